@@ -1,0 +1,51 @@
+"""Growing a forest inside one task, for stores too small to be worth a cluster-wide fit."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from shelfwave.columns import FEATURES, NODE, TARGET
+from shelfwave.models.forest import LEAF
+
+_BINS = 64
+_MIN_LEAF_ROWS = 20
+
+
+def grow_forest(train: pd.DataFrame, n_trees: int, max_depth: int, seed: int) -> pd.DataFrame:
+    """The nodes of regression trees on bootstrap samples, split at quantiles of the features."""
+    values, target = train[FEATURES].to_numpy(float), train[TARGET].to_numpy(float)
+    thresholds = np.quantile(values, np.arange(1, _BINS) / _BINS, axis=0).T
+    bins = np.stack([np.searchsorted(edges, x) for edges, x in zip(thresholds, values.T)], axis=1)
+    cells = bins + np.arange(len(FEATURES)) * _BINS
+
+    def grow(node_no: int, rows: np.ndarray) -> Iterator[tuple]:
+        split = _best_split(cells[rows], target[rows]) if node_no < 2**max_depth else None
+        if split is None:
+            yield node_no, LEAF, 0.0, target[rows].mean()
+            return
+        feature, last_bin = split
+        yield node_no, FEATURES[feature], thresholds[feature, last_bin], target[rows].mean()
+        goes_left = bins[rows, feature] <= last_bin
+        yield from grow(2 * node_no, rows[goes_left])
+        yield from grow(2 * node_no + 1, rows[~goes_left])
+
+    random = np.random.default_rng(seed)
+    samples = (random.integers(len(train), size=len(train)) for _ in range(n_trees))
+    nodes = [(tree_no, *node) for tree_no, rows in enumerate(samples) for node in grow(1, rows)]
+    return pd.DataFrame(nodes, columns=NODE)
+
+
+def _best_split(cells: np.ndarray, target: np.ndarray) -> tuple[int, int] | None:
+    """The feature and last left bin that remove the most squared error, if any remove some."""
+
+    def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:
+        totals = np.bincount(cells.ravel(), weights, len(FEATURES) * _BINS)
+        return totals.reshape(-1, _BINS).cumsum(axis=1)
+
+    n_left = up_to_each_bin(None)
+    n_right = len(target) - n_left
+    surplus = up_to_each_bin(np.repeat(target - target.mean(), len(FEATURES)))
+    allowed = np.minimum(n_left, n_right) >= _MIN_LEAF_ROWS
+    gain = np.divide(surplus**2, n_left * n_right, out=np.zeros_like(surplus), where=allowed)
+    return divmod(int(gain.argmax()), _BINS) if gain.max() > 0 else None

@@ -1,0 +1,26 @@
+"""Small DataFrame idioms that several operators share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept from computing the columns over again.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it,
+    which repeats costly parsing for every mention. It does not push through a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1.
+
+    Spark applies the limit in each task before the shuffle, so a huge group does no harm.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)

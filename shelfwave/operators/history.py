@@ -1,0 +1,35 @@
+"""The part of a long history that an incremental update has to look at."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwave.columns import READING, SERIES, SERIES_ORDER
+from shelfwave.operators.frames import top_per_group
+
+# How far back a series that reports most days is sure to have the rows that a window needs.
+_USUAL_LOOKBACK_DAYS = 31
+
+
+def history_around(silver: DataFrame, changes: DataFrame, rows_before: int) -> DataFrame:
+    """For each series in ``changes``, its readings from the first changed day on, and at least
+    ``rows_before`` earlier ones where it has them. ``changed_from`` is that day.
+
+    Most series are served by the recent part of silver, which a date filter confines the scan
+    to. Older data is searched only for the series that are new or were silent for a while.
+    """
+    day, changed_from = F.col("date"), F.col("changed_from")
+    readings = silver.select(*READING)
+    starts = changes.groupBy(*SERIES).agg(F.min("date").alias("changed_from"))
+    first_change = F.lit(changes.agg(F.min("date").cast("string")).first()[0]).cast("date")
+
+    is_recent = day >= F.date_sub(changed_from, _USUAL_LOOKBACK_DAYS)
+    recent = (
+        readings.where(day >= F.date_sub(first_change, _USUAL_LOOKBACK_DAYS))
+        .join(starts, SERIES)
+        .where(is_recent)
+    )
+    counts = recent.groupBy(*SERIES).agg(F.count_if(day < changed_from).alias("n_before"))
+    lacking = starts.join(counts.where(F.col("n_before") >= rows_before), SERIES, "left_anti")
+    newest_first = [F.desc(name) for name in SERIES_ORDER]
+    older = readings.join(lacking, SERIES).where(~is_recent)
+    return recent.unionByName(top_per_group(older, SERIES, newest_first, rows_before).drop("rank"))

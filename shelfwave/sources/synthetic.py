@@ -1,0 +1,54 @@
+"""Made-up demand of any size, for trying the jobs out and for load tests."""
+
+import datetime as dt
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The shape of a made-up series: ranges are drawn from uniformly.
+LEVEL_RANGE = (5.0, 50.0)
+DAILY_TREND_RANGE = (-0.05, 0.05)
+WEEKLY_AMPLITUDE = 2.0
+NOISE_SHARE_OF_LEVEL = 0.1
+SPIKE_PROBABILITY = 0.02
+SPIKE_FACTOR_RANGE = (3.0, 6.0)
+
+
+def generate_demand(
+    spark: SparkSession,
+    n_stores: int = 10,
+    n_items: int = 50,
+    n_days: int = 60,
+    first_day: dt.date = dt.date(2014, 1, 1),
+    seed: int = 42,
+) -> DataFrame:
+    """One reading per store, item and day, with a level, trend, weekly cycle, noise and spikes.
+
+    Every draw is a hash of the seed and the row, so neither partitioning nor a retried task
+    changes a value.
+    """
+
+    def draw(purpose: str, key: str, low: float = 0.0, high: float = 1.0) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), key), 11)
+        return low + (high - low) * bits / 2.0**53
+
+    series, day = F.col("series"), F.col("day")
+    grid = spark.range(n_stores * n_items * n_days).withColumns(
+        {"series": F.floor(F.col("id") / n_days), "day": (F.col("id") % n_days).cast("int")}
+    )
+    # The Box-Muller transform makes a standard normal value of two uniform ones.
+    normal = F.sqrt(-2 * F.log1p(-draw("radius", "id"))) * F.cos(math.tau * draw("angle", "id"))
+    usual = (
+        draw("level", "series", *LEVEL_RANGE) * (1 + NOISE_SHARE_OF_LEVEL * normal)
+        + draw("trend", "series", *DAILY_TREND_RANGE) * day
+        + WEEKLY_AMPLITUDE * F.sin(math.tau * day / 7)
+    )
+    is_spike = draw("spike", "id") < SPIKE_PROBABILITY
+    factor = F.when(is_spike, draw("factor", "id", *SPIKE_FACTOR_RANGE)).otherwise(1.0)
+    return grid.select(
+        F.date_add(F.lit(first_day), day).alias("date"),
+        F.format_string("STORE_%02d", F.floor(series / n_items) + 1).alias("store_id"),
+        F.format_string("ITEM_%03d", series % n_items + 1).alias("item_id"),
+        F.round(F.greatest(usual, F.lit(0.0)) * factor, 4).alias("demand"),
+    )
