@@ -1,6 +1,7 @@
 """Applying a model to the rows of a table or stream."""
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -64,17 +65,25 @@ class ServingModel:
         shipped = self._shipped
 
         @F.pandas_udf(result_type)
-        def apply_model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            predictor = cloudpickle.loads(shipped.value)
-            for batch in batches:
-                yield function(predictor, batch)
+        def apply_model(batch: pd.DataFrame) -> pd.Series:
+            return function(shipped.value, batch)
 
         return apply_model(F.struct(*columns))
 
     @cached_property
     def _shipped(self) -> Broadcast:
-        # Unlike a plain broadcast, this also carries classes defined in a script or notebook.
         pickled = cloudpickle.dumps(self.predictor)
         if len(pickled) > MAX_MODEL_BYTES:
             raise ValueError(f"A model of {len(pickled)} bytes is too large to send to every task")
-        return SparkSession.active().sparkContext.broadcast(pickled)
+        return SparkSession.active().sparkContext.broadcast(_Cloudpickled(pickled))
+
+
+@dataclass(frozen=True)
+class _Cloudpickled:
+    """Unpickles as the object inside. A plain broadcast cannot carry a class that was defined
+    in a script or notebook."""
+
+    pickled: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)

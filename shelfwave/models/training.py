@@ -18,7 +18,7 @@ from shelfwave.models.serving import ServingModel
 # Enough candidate thresholds to tell all 53 weeks apart.
 MAX_BINS = 64
 # Every task of a pass sends the split statistics of all open nodes, however few its rows are.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -41,7 +41,11 @@ def valid_rows(bronze: DataFrame, *keep: str) -> DataFrame:
     for name in READING:
         # Implied by the rules, but only in this form can the scan skip data for it.
         bronze = bronze.where(F.col(name).isNotNull())
-    return typed_rows(bronze, *keep).where(broken_rule().isNull())
+    valid = typed_rows(bronze, *keep).where(broken_rule().isNull())
+    # No null is left to replace. This only marks the columns as not nullable in the schema,
+    # which spares table writers a pass to check them.
+    unused = {"date": dt.date(1970, 1, 1), "store_id": "", "item_id": "", "demand": 0.0}
+    return valid.withColumns({name: F.coalesce(name, F.lit(unused[name])) for name in READING})
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ def features_as_known(bronze: DataFrame) -> DataFrame:
     ``known_at`` is the reading's first load time. Later loads never change a result, so a
     backtest on these features cannot profit from late deliveries.
     """
+    # Times travel as numbers, because Arrow would tag them with the session's time zone.
     readings = (
         valid_rows(bronze, "ingested_at")
         .groupBy(*READING)
-        .agg(F.min("ingested_at").alias("known_at"))
+        .agg(F.unix_micros(F.min("ingested_at")).alias("known_at"))
     )
     oversized = find_oversized(readings, SERIES, SERIES_ORDER)
     if not oversized:
@@ -105,7 +106,7 @@ def _features(rows: DataFrame) -> DataFrame:
     squares = shift * shift + sum(F.zeroifnull((x - shift) * (x - shift)) for x in offsets)
     return rows.withColumn("shift", sum(map(F.zeroifnull, offsets)) / n_values).select(
         *READING,
-        "known_at",
+        F.timestamp_micros("known_at").alias("known_at"),
         F.get("earlier", 0).alias("lag_1"),
         F.get("earlier", WEEK - 1).alias("lag_7"),
         (F.col("demand") + shift).alias("rolling_mean_7"),

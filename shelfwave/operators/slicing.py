@@ -121,7 +121,7 @@ def with_sliding_columns(
     inner = sliced.withColumns(columns(in_slice)).where(frame_fits)
     edges = sliced.where(near_cut).withColumns(over_group).where(~frame_fits)
     ordinary = rows.where(~oversized.contains).withColumns(over_group)
-    return ordinary.unionByName(inner.unionByName(edges).drop("n_before", "n_after"))
+    return ordinary.unionByName(inner.unionByName(edges).select(*ordinary.columns))
 
 
 def with_running_totals(

@@ -1,7 +1,6 @@
 """The scoring jobs: forecasts for gold, and answers to logged requests."""
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,7 +52,7 @@ def score(
     # Half a write could hold one of a day's two values, and the day would pass for done.
     predictions.finish_interrupted_writes()
     rows = scored(not_yet_scored(gold, predictions.read(), model))
-    return ScoringRun(model, scored_at, predictions.append_once(rows, uuid.uuid4().hex))
+    return ScoringRun(model, scored_at, predictions.append_once(rows))
 
 
 def predictions_of(warehouse: Warehouse, run: ScoringRun) -> DataFrame:

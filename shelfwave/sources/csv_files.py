@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import PROVENANCE, READING, SERIES
 from shelfwave.functions.parsing import split_csv_line
-from shelfwave.sources.tables import quoted
+from shelfwave.sources.tables import MAX_BATCH_BYTES, quoted
 
 # Header names become table columns. More than this many means that files lack their headers.
 MAX_COLUMNS = 1_000
@@ -28,9 +28,9 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return _whole_files(spark.read, path)
 
 
-def stream_landing_folder(spark: SparkSession, path: str, max_batch_bytes: int) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """``read_landing_folder`` as a stream of the files that appear."""
-    return _whole_files(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), path)
+    return _whole_files(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), path)
 
 
 def _whole_files(reader, path: str) -> DataFrame:

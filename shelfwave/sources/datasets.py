@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwave.sources import specs
-
-# Bounds the work of one micro-batch when a stream has a long backlog to catch up on.
-MAX_BATCH_BYTES = 64 * 1024**3
+from shelfwave.sources.tables import MAX_BATCH_BYTES
 
 SCHEMAS = {
     "demand_raw": specs.BRONZE.schema,

@@ -19,6 +19,8 @@ from shelfwave.sources.specs import COLUMNS, Partitioning, TableSpec
 
 logger = logging.getLogger(__name__)
 
+# Bounds the work of one micro-batch when a stream has a long backlog to catch up on.
+MAX_BATCH_BYTES = 64 * 1024**3
 # Parquet tables accept NOT NULL and forget it, so the declaration is also kept as a property.
 _REQUIRED_PROPERTY = "shelfwave.required"
 
@@ -78,7 +80,8 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """Follow a table that is only ever appended to."""
-        return self.spark.readStream.table(self.name).select(*self.spec.columns)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.table(self.name).select(*self.spec.columns)
 
     def describe(self) -> DataFrame:
         """The stored columns as the catalog has them, each with the table's row count."""
@@ -108,11 +111,13 @@ class Table:
         self._begin_write(rows)
         return self._insert(rows)
 
-    def append_once(self, rows: DataFrame, write_id: str) -> int:
-        """Add ``rows`` exactly once, however often a write of that id is tried or stopped.
+    def append_once(self, rows: DataFrame, write_id: str | None = None) -> int:
+        """Add all of ``rows`` exactly once, even if the application stops halfway.
 
-        The rows must differ from those of other writes, as they do with a load time.
+        A later write with the same id adds nothing. The rows must differ from those of other
+        writes, as they do with a load time.
         """
+        write_id = write_id or uuid.uuid4().hex
         self._begin_write(rows)
         if self._journal.is_done(write_id):
             return 0
@@ -146,12 +151,12 @@ class Table:
         To delete as well, pass as ``replacing`` all the keys to clear, those of ``rows`` too.
         """
         changes = rows if replacing is None else replacing
-        self.merge(
-            changes,
-            lambda stored: stored.join(changes.select(*key), list(key), "left_anti").unionByName(
-                rows.select(*stored.columns)
-            ),
-        )
+
+        def combine(stored: DataFrame) -> DataFrame:
+            untouched = stored.join(changes.select(*key), list(key), "left_anti")
+            return untouched.unionByName(self._conform(rows))
+
+        self.merge(changes, combine)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` falls in as ``combine(their stored rows)``."""
@@ -180,7 +185,7 @@ class Table:
         self.finish_interrupted_writes()
 
     def _refuse_missing_values(self, rows: DataFrame) -> None:
-        if not self.spec.required:
+        if not any(rows.schema[name].nullable for name in self.spec.required):
             return
         # A search for offenders is pushed below shuffles and into scans; counting would not be.
         required = rows.select(*self.spec.required)
