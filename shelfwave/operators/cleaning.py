@@ -15,6 +15,7 @@ from shelfwave.functions.fingerprint import row_hash
 from shelfwave.functions.parsing import parse_day, parse_number
 from shelfwave.functions.scores import is_finite
 from shelfwave.operators.frames import evaluate_once
+from shelfwave.operators.slicing import gather_series
 
 _DAY_COLUMN = re.compile(r"d_(\d+)")
 
@@ -38,16 +39,20 @@ def broken_rule(day: str = "date", demand: str = "demand") -> Column:
 
 def valid_rows(bronze: DataFrame, *keep: str) -> DataFrame:
     """The valid rows, typed, repeats included."""
-    for name in READING:
-        # Implied by the rules, but only in this form can the scan skip data for it.
-        bronze = bronze.where(F.col(name).isNotNull())
-    valid = typed_rows(bronze, *keep).where(broken_rule().isNull())
+    # Implied by the rules, but only in this form can the scan skip data for it.
+    filled = bronze.where(" AND ".join(f"{name} IS NOT NULL" for name in READING))
+    valid = typed_rows(filled, *keep).where(broken_rule().isNull())
     # No null is left to replace. This only marks the columns as not nullable in the schema,
     # which spares table writers a pass to check them.
     unused = {"date": dt.date(1970, 1, 1), "store_id": "", "item_id": "", "demand": 0.0}
     return valid.withColumns({name: F.coalesce(name, F.lit(unused[name])) for name in READING})
 
 
+def valid_by_series(bronze: DataFrame, *keep: str) -> DataFrame:
+    """``valid_rows``, laid out for work within each series."""
+    return gather_series(valid_rows(bronze, *keep), sized_by=bronze)
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, each with its ``reason``."""
     typed = bronze.withColumns(
@@ -60,10 +65,10 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 def clean(bronze: DataFrame) -> DataFrame:
     """Silver: each distinct valid reading once, with its fingerprint.
 
-    5 and 5.00 are one reading; two different values for one day both stay. Repeats are merged
-    in each task before the shuffle, and fingerprints are taken after it.
+    5 and 5.00 are one reading; two different values for one day both stay. Fingerprints are
+    taken after the one shuffle, which features built on the result usually share.
     """
-    return with_row_hash(valid_rows(bronze).distinct())
+    return with_row_hash(valid_by_series(bronze).distinct())
 
 
 def with_row_hash(readings: DataFrame) -> DataFrame:

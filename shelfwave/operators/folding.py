@@ -31,19 +31,15 @@ def fold_series(
     left, so the result is that of one long fold. A recurrence that forgets its past settles in
     two passes. One that does not is finished a slice at a time.
     """
-
-    def pack(readings: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER)))
-        return readings.groupBy(*_SLICE_KEY).agg(in_order.alias("readings"))
+    in_order = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER))).alias("readings")
+    final_state = F.aggregate("readings", F.col("entry"), step).alias("state")
 
     def fold(slices: DataFrame) -> DataFrame:
-        state = F.aggregate("readings", F.col("entry"), step)
-        return slices.select(*_SLICE_KEY, "entry", state.alias("state"))
+        return slices.select(*_SLICE_KEY, "entry", final_state)
 
     def fold_whole(readings: DataFrame) -> DataFrame:
-        # Partitioning by series alone also serves the per-series aggregates that follow.
-        slices = pack(readings.repartition(*SERIES).withColumn(SLICE, F.lit(0)))
-        return fold(slices.withColumn("entry", start)).drop("entry")
+        series = readings.groupBy(*SERIES).agg(in_order)
+        return fold(series.withColumns({SLICE: F.lit(0), "entry": start})).drop("entry")
 
     readings = silver.select(*READING)
     oversized = find_oversized(readings, SERIES, SERIES_ORDER)
@@ -51,7 +47,7 @@ def fold_series(
         return fold_whole(readings)
 
     sliced = oversized.cut(readings.where(oversized.contains), [*SERIES, *SERIES_ORDER])
-    slices = materialize(pack(sliced.repartition(oversized.n_slices, *_SLICE_KEY)))
+    slices = materialize(sliced.groupBy(*_SLICE_KEY).agg(in_order))
     states = materialize(fold(slices.withColumn("entry", start)))
     handed_over = F.lag(hand_over(F.col("state"))).over(Window.partitionBy(*SERIES).orderBy(SLICE))
     for passes_done in itertools.count(1):

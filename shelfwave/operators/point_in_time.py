@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_ORDER
-from shelfwave.operators.cleaning import valid_rows
+from shelfwave.operators.cleaning import valid_by_series
 from shelfwave.operators.features import WEEK
 from shelfwave.operators.slicing import SLICE, find_oversized
 from shelfwave.sources.folders import materialize
@@ -22,7 +22,7 @@ def features_as_known(bronze: DataFrame) -> DataFrame:
     """
     # Times travel as numbers, because Arrow would tag them with the session's time zone.
     readings = (
-        valid_rows(bronze, "ingested_at")
+        valid_by_series(bronze, "ingested_at")
         .groupBy(*READING)
         .agg(F.unix_micros(F.min("ingested_at")).alias("known_at"))
     )

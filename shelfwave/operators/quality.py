@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import PROVENANCE, READING, SERIES, SERIES_DAY
 from shelfwave.functions.dates import each_day, utc_day
-from shelfwave.operators.cleaning import broken_rule, typed_rows, valid_rows
+from shelfwave.operators.cleaning import broken_rule, typed_rows, valid_by_series, valid_rows
 from shelfwave.operators.slicing import gather_series
 from shelfwave.sources.tables import quoted
 
@@ -63,7 +63,7 @@ def source_file_audit(bronze: DataFrame) -> DataFrame:
 def conflicting_day_values(bronze: DataFrame) -> DataFrame:
     """The days on which a series has several different values, which distort its lags."""
     readings = (
-        valid_rows(bronze, "ingested_at")
+        valid_by_series(bronze, "ingested_at")
         .groupBy(*READING)
         .agg(
             F.count("*").alias("n_deliveries"),

@@ -10,6 +10,7 @@ The order columns must tell the rows of a group apart.
 """
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ _MAX_SLICES = 100_000
 # With more oversized groups than this, all groups are sliced instead of listing those.
 _MAX_LISTED_GROUPS = 1_000
 _PROBES_PER_SLICE = 32
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 12
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -53,24 +54,27 @@ class Oversized:
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def find_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Oversized | None:
+def find_oversized(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] | None
+) -> Oversized | None:
     """Find the oversized groups, if any. This decides how rows are processed, never which.
 
-    Sizes are estimated from rows picked by hash, a filter that Spark applies right at the
-    scan. Input that is no larger than one slice altogether is not looked at.
+    Sizes are estimated from one row in a few thousand. Rows that ``order`` tells apart are
+    picked by hash, a filter that Spark applies before any shuffle; others are picked at random.
+    Input that is only about one slice altogether is not looked at.
     """
     limit = slice_rows(rows.sparkSession)
-    identities = rows.select(*keys, *order)
-    if _estimated_bytes(identities) <= limit * _BYTES_PER_ROW:
+    identities = rows.select(*keys, *(order or ()))
+    if _is_gathered(identities, keys) or _estimated_bytes(identities) <= limit * _BYTES_PER_ROW:
         return None
 
     stride = max(1, limit // _PROBES_PER_SLICE)
+    if order:
+        probes = identities.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+    else:
+        probes = identities.sample(1 / stride, seed=0)
     group = F.xxhash64(F.lit(0), *keys)
-    sizes = (
-        identities.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-        .groupBy(group.alias("group"))
-        .agg((F.count("*") * stride).alias("n_rows"))
-    )
+    sizes = probes.groupBy(group.alias("group")).agg((F.count("*") * stride).alias("n_rows"))
     found = sizes.where(F.col("n_rows") > limit).limit(_MAX_LISTED_GROUPS + 1).collect()
     if not found:
         return None
@@ -85,13 +89,23 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def gather_series(silver: DataFrame) -> DataFrame:
+def _is_gathered(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether an earlier step has already brought each group into one task."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return layout.startswith("hashpartitioning") and set(re.findall(r"(\w+)#", layout)) <= set(keys)
+
+
+def gather_series(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Shuffle by series now, unless one is oversized.
 
-    An aggregate by day and a window by series after it then share that shuffle. Otherwise they
-    take one each, and the first reduces the oversized series to its days.
+    The aggregates and windows that follow within a series then share this shuffle. Otherwise
+    each takes its own, and aggregates shrink the oversized series before theirs. ``sized_by``
+    may name a superset of ``rows`` that is cheaper to read.
     """
-    return silver if find_oversized(silver, SERIES, SERIES_ORDER) else silver.repartition(*SERIES)
+    measured = rows if sized_by is None else sized_by
+    if _is_gathered(measured, SERIES) or find_oversized(measured, SERIES, None):
+        return rows
+    return rows.repartition(*SERIES)
 
 
 def with_sliding_columns(
