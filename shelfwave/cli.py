@@ -16,6 +16,7 @@ from shelfwave.queries.catalog import QUERIES
 from shelfwave.session import build_session
 from shelfwave.sources import csv_files, specs
 from shelfwave.sources.datasets import DataFolder
+from shelfwave.sources.folders import scratch_scope
 from shelfwave.sources.synthetic import generate_demand
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming import demand, ingest, requests
@@ -221,4 +222,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfwave").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.local)
-    args.method(Commands(spark, args))
+    with scratch_scope():
+        args.method(Commands(spark, args))

@@ -41,7 +41,7 @@ def fit_smoothing(silver: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
     slices = fold_series(
         silver,
         start=at_levels([F.lit(None).cast("double")] * len(weights)),
-        step=step,
+        advance=lambda state, readings: F.aggregate(readings, state, step),
         hand_over=lambda state: at_levels([state[name] for name in level_names]),
     )
 

@@ -17,6 +17,8 @@ from shelfwave.models.serving import ServingModel
 
 # Enough candidate thresholds to tell all 53 weeks apart.
 MAX_BINS = 64
+# Breiman's leaf size for regression. Smaller leaves memorise single spikes.
+MIN_LEAF_ROWS = 5
 # Every task of a pass sends the split statistics of all open nodes, however few its rows are.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -95,6 +97,7 @@ def fit_forest(
         seed=settings.random_state,
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
+        minInstancesPerNode=MIN_LEAF_ROWS,
     )
     return forest.fit(with_feature_vector(laid_out_for_trees(train, n_rows)))
 

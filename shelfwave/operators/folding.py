@@ -18,13 +18,14 @@ _PARALLEL_PASSES = 3
 def fold_series(
     silver: DataFrame,
     start: Column,
-    step: Callable[[Column, Column], Column],
+    advance: Callable[[Column, Column], Column],
     hand_over: Callable[[Column], Column],
 ) -> DataFrame:
-    """Fold ``step(state, reading)`` over each series; return the ``state`` after each slice.
+    """Fold each series from the state ``start``; return the ``state`` after each of its slices.
 
-    An ordinary series is one slice. ``hand_over`` makes the state that a slice starts from out
-    of the one that the slice before it ended with, by clearing the results gathered so far.
+    An ordinary series is one slice. ``advance(state, readings)`` takes a state through an array
+    of readings in order. ``hand_over`` turns the state at the end of a slice into the one that
+    the next starts from, by clearing the results gathered so far.
 
     The slices of an oversized series are folded side by side, at first all from ``start``.
     Those that turn out to have started from the wrong state are folded again until none is
@@ -32,7 +33,7 @@ def fold_series(
     two passes. One that does not is finished a slice at a time.
     """
     in_order = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER))).alias("readings")
-    final_state = F.aggregate("readings", F.col("entry"), step).alias("state")
+    final_state = advance(F.col("entry"), F.col("readings")).alias("state")
 
     def fold(slices: DataFrame) -> DataFrame:
         return slices.select(*_SLICE_KEY, "entry", final_state)

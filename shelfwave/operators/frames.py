@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About 130 MB as a hash table in each executor.
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def quoted(name: str) -> str:
+    """A column name, such as one from a CSV header, as Spark needs it to be written."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters kept from computing the columns over again.
@@ -24,3 +32,15 @@ def top_per_group(
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a large table before it is joined with the few keys of ``wanted``.
+
+    Only the 8-byte hashes of the keys are broadcast, and only if a count shows that they are
+    few. Otherwise ``rows`` stay as they are, and the join shuffles them all.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwave.columns import READING, SERIES, SERIES_ORDER
-from shelfwave.operators.frames import top_per_group
+from shelfwave.columns import READING, SERIES, SERIES_DAY
+from shelfwave.operators.frames import narrowed_to
+from shelfwave.sources.folders import materialize
 
 # How far back a series that reports most days is sure to have the rows that a window needs.
 _USUAL_LOOKBACK_DAYS = 31
@@ -18,18 +19,24 @@ def history_around(silver: DataFrame, changes: DataFrame, rows_before: int) -> D
     to. Older data is searched only for the series that are new or were silent for a while.
     """
     day, changed_from = F.col("date"), F.col("changed_from")
-    readings = silver.select(*READING)
-    starts = changes.groupBy(*SERIES).agg(F.min("date").alias("changed_from"))
-    first_change = F.lit(changes.agg(F.min("date").cast("string")).first()[0]).cast("date")
-
     is_recent = day >= F.date_sub(changed_from, _USUAL_LOOKBACK_DAYS)
-    recent = (
-        readings.where(day >= F.date_sub(first_change, _USUAL_LOOKBACK_DAYS))
+    starts = materialize(changes.groupBy(*SERIES).agg(F.min("date").alias("changed_from")))
+    horizon = starts.agg(F.unix_date(F.min(changed_from)) - _USUAL_LOOKBACK_DAYS).first()[0]
+
+    readings = silver.select(*READING)
+    since_horizon = readings.where(day >= F.date_from_unix_date(F.lit(horizon)))
+    lately = narrowed_to(since_horizon, starts, SERIES)
+    # Days are counted in place of rows, because the calendar bounds them for any series.
+    well_covered = (
+        lately.select(*SERIES_DAY)
+        .distinct()
         .join(starts, SERIES)
-        .where(is_recent)
+        .where(is_recent & (day < changed_from))
+        .groupBy(*SERIES)
+        .count()
+        .where(F.col("count") >= rows_before)
     )
-    counts = recent.groupBy(*SERIES).agg(F.count_if(day < changed_from).alias("n_before"))
-    lacking = starts.join(counts.where(F.col("n_before") >= rows_before), SERIES, "left_anti")
-    newest_first = [F.desc(name) for name in SERIES_ORDER]
-    older = readings.join(lacking, SERIES).where(~is_recent)
-    return recent.unionByName(top_per_group(older, SERIES, newest_first, rows_before).drop("rank"))
+    lacking = materialize(starts.join(well_covered, SERIES, "left_anti"))
+    recent = lately.join(starts, SERIES).where(is_recent)
+    older = narrowed_to(readings, lacking, SERIES).join(lacking, SERIES).where(~is_recent)
+    return materialize(recent.unionByName(older))

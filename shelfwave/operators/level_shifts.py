@@ -9,6 +9,7 @@ from shelfwave.operators.folding import fold_series
 from shelfwave.operators.slicing import with_running_totals
 from shelfwave.sources.folders import materialize
 
+_CHUNK_ROWS = 512
 _ALARM = (
     "struct<date: date, demand: double, direction: string,"
     " baseline_mean: double, baseline_std: double>"
@@ -62,9 +63,24 @@ def cusum_level_shifts(
         )
 
     no_alarms = F.array().cast(f"array<{_ALARM}>")
-    folded = fold_series(
-        silver, _state(no_alarms), step, lambda state: state.withField("alarms", no_alarms)
-    )
+
+    def without_alarms(state: Column) -> Column:
+        return state.withField("alarms", no_alarms)
+
+    def advance(state: Column, readings: Column) -> Column:
+        # Spark copies the state at every step, so earlier alarms wait outside the inner fold.
+        def through_chunk(before: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(readings, first, _CHUNK_ROWS),
+                without_alarms(before),
+                step,
+                lambda after: after.withField("alarms", F.concat(before.alarms, after.alarms)),
+            )
+
+        chunk_starts = F.sequence(F.lit(1), F.size(readings), F.lit(_CHUNK_ROWS))
+        return F.aggregate(chunk_starts, state, through_chunk)
+
+    folded = fold_series(silver, _state(no_alarms), advance, without_alarms)
     alarms = materialize(folded.select(*SERIES, F.inline("state.alarms")))
     return with_running_totals(alarms, SERIES, SERIES_ORDER, {"shift_no": F.lit(1)}).select(
         *SERIES,

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfwave.models.registry import MODEL_NAME, load_serving_model
 from shelfwave.models.serving import ServingModel
 from shelfwave.operators.prediction_review import compact_predictions
-from shelfwave.operators.requests import answer_requests, refused_requests
+from shelfwave.operators.requests import answer_requests, refused_requests, validate_requests
 from shelfwave.operators.scoring import not_yet_scored, score_gold
 from shelfwave.sources import specs
+from shelfwave.sources.folders import materialize, scratch_scope
 from shelfwave.sources.warehouse import Warehouse
 
 
@@ -72,8 +73,11 @@ def record_refusals(warehouse: Warehouse, validated: DataFrame) -> int:
     return rejects.insert_missing(refused_requests(validated), ["request_id"])
 
 
-def respond(warehouse: Warehouse, validated: DataFrame, model: ServingModel) -> int:
+def respond(warehouse: Warehouse, requests: DataFrame, model: ServingModel) -> int:
     """Store a refusal or an answer for each request that has none; return the answers added."""
-    record_refusals(warehouse, validated)
-    responses = warehouse.table(specs.RESPONSES)
-    return responses.append(answer_requests(responses.missing(validated, ["request_id"]), model))
+    with scratch_scope():
+        validated = materialize(validate_requests(requests))
+        record_refusals(warehouse, validated)
+        responses = warehouse.table(specs.RESPONSES)
+        unanswered = responses.missing(validated, ["request_id"])
+        return responses.append(answer_requests(unanswered, model))

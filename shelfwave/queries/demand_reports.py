@@ -28,15 +28,24 @@ MONTHLY_SEASONALITY_SQL = f"""
     FROM ({READINGS_SQL}) GROUP BY ALL ORDER BY ALL"""
 
 
+def series_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deviation, mean and number of readings of every series."""
+    return reports.series_volatility(Inputs(spark, data_dir).silver())
+
+
+SERIES_VOLATILITY_SQL = f"""
+    SELECT store_id, item_id, stddev_samp(demand) AS demand_std, avg(demand) AS demand_avg,
+           count(*) AS n_days
+    FROM ({READINGS_SQL}) GROUP BY store_id, item_id"""
+
+
 def most_volatile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 series whose demand varies most."""
     return reports.most_volatile_series(Inputs(spark, data_dir).silver())
 
 
 MOST_VOLATILE_SERIES_SQL = f"""
-    SELECT store_id, item_id, stddev_samp(demand) AS demand_std, avg(demand) AS demand_avg,
-           count(*) AS n_days
-    FROM ({READINGS_SQL}) GROUP BY store_id, item_id
+    FROM ({SERIES_VOLATILITY_SQL})
     ORDER BY round(demand_std, 6) DESC NULLS LAST, store_id, item_id LIMIT 20"""
 
 

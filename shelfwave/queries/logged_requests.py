@@ -11,7 +11,7 @@ from shelfwave.queries.forecasts import forecast_sql, shock_columns_sql
 from shelfwave.queries.inputs import Inputs
 from shelfwave.queries.layers import DECIMAL_PATTERN
 from shelfwave.sources import specs
-from shelfwave.sources.folders import materialize, materialized
+from shelfwave.sources.folders import materialize
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_REQUESTS_SQL = f"""
     WITH requests AS (
         SELECT DISTINCT request_id,
-               CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*{{') THEN body END AS object
+               if(json_valid(body) AND regexp_matches(body, '^\\s*{{'), body, NULL) AS object
         FROM predict_requests),
     given AS (
         SELECT request_id, key AS name, max_by(value ->> '$', id) AS text
@@ -56,8 +56,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer logged requests with the serving model; refused ones go to a rejects table."""
     inputs = Inputs(spark, data_dir)
     model, warehouse = inputs.serving_model(), inputs.warehouse()
-    with materialized(inputs.validated_requests()) as validated:
-        respond(warehouse, validated, model)
+    respond(warehouse, inputs.read("predict_requests"), model)
     return warehouse.table(specs.RESPONSES).read().select("request_id", *RESPONSE)
 
 

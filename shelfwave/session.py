@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the default INT96, this timestamp type has statistics that filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the hot keys of a join even where that costs a later aggregate its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Forest training shuffles large arrays of split statistics.

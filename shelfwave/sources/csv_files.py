@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import PROVENANCE, READING, SERIES
 from shelfwave.functions.parsing import split_csv_line
-from shelfwave.sources.tables import MAX_BATCH_BYTES, quoted
+from shelfwave.operators.frames import quoted
+from shelfwave.sources.tables import MAX_BATCH_BYTES
 
 # Header names become table columns. More than this many means that files lack their headers.
 MAX_COLUMNS = 1_000

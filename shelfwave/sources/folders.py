@@ -5,12 +5,15 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder as Hadoop's file system API sees it: local, HDFS or an object store."""
@@ -68,7 +71,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return Folder(spark, shared) / "shelfwave"
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return Folder(spark, _single_machine_scratch())
 
@@ -91,14 +94,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used in place of ``checkpoint()`` because it is far smaller, lets readers skip
     columns and tells the optimizer the true size.
     """
-    return StagedRows(rows, scratch_folder(rows.sparkSession)).rows
+    staged = StagedRows(rows, scratch_folder(rows.sparkSession))
+    if (scope := _scope.get()) is not None:
+        scope.callback(staged.discard)
+    return staged.rows
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for rows that are not needed after the block."""
-    staged = StagedRows(rows, scratch_folder(rows.sparkSession))
-    try:
-        yield staged.rows
-    finally:
-        staged.discard()
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes when it ends. Outside a scope, such rows are kept."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield

@@ -7,12 +7,13 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfwave.operators.frames import narrowed_to, quoted
 from shelfwave.sources.folders import Folder
 from shelfwave.sources.journal import Journal
 from shelfwave.sources.specs import COLUMNS, Partitioning, TableSpec
@@ -34,11 +35,6 @@ class MissingValuesError(ValueError):
         self.n_null = n_null
 
 
-def quoted(name: str) -> str:
-    """A column name, such as one from a CSV header, as Spark needs it to be written."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def sql_text(text: str) -> str:
     """A string literal for DDL, which takes no parameter markers."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -101,10 +97,11 @@ class Table:
 
     def widen(self, rows: DataFrame) -> None:
         """Add the columns of ``rows`` that the table lacks. Stored rows read null there."""
-        known = self._stored().columns
-        added = [f"{quoted(name)} {kind}" for name, kind in rows.dtypes if name not in known]
+        added = {name: kind for name, kind in rows.dtypes if name not in self._stored_types}
         if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
+            columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in added.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+            self._stored_types |= added
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, keeping the table's schema and its earlier rows."""
@@ -126,7 +123,10 @@ class Table:
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored. Equal keys must share a partition."""
-        stored_keys = self.read_overlapping(rows).select(*key)
+        partitions = self._partitions_of(rows)
+        if partitions == set():
+            return rows
+        stored_keys = narrowed_to(self._read_partitions(partitions).select(*key), rows, key)
         return rows.join(stored_keys, list(key), "left_anti").select(*rows.columns)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
@@ -137,7 +137,7 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema with those of ``rows``."""
         self._begin_write(rows)
-        if rows.dtypes != self.read().dtypes:
+        if rows.dtypes != self._visible_types:
             layout = {self._partitioning.column: "date"} if self._partitioning else {}
             self.spark.sql(f"DROP TABLE {self.name}")
             self._declare(dict(rows.dtypes) | layout)
@@ -197,12 +197,12 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types; absent ones get their default."""
 
-        def value(name: str):
+        def value(name: str) -> Column:
             if name in rows.columns:
                 return F.col(quoted(name))
             return F.expr(self.spec.defaults.get(name, "NULL"))
 
-        return rows.select(*(value(n).cast(kind).alias(n) for n, kind in self.read().dtypes))
+        return rows.select(*(value(n).cast(kind).alias(n) for n, kind in self._visible_types))
 
     def _insert(self, rows: DataFrame, overwrite: Collection[dt.date] | None = None) -> int:
         """Append, or overwrite the partitions that get rows and those named in ``overwrite``."""
@@ -247,6 +247,7 @@ class Table:
             COMMENT {sql_text(spec.comment)}
             TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = {sql_text(",".join(spec.required))})
         """)
+        self._stored_types = dict(types)
         self._register_partitions()
 
     def _required_columns(self) -> list[str]:
@@ -258,10 +259,19 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    @cached_property
+    def _stored_types(self) -> dict[str, str]:
+        return dict(self._stored().dtypes)
+
+    @property
+    def _visible_types(self) -> list[tuple[str, str]]:
+        hidden = self._partitioning and self._partitioning.column
+        return [(name, kind) for name, kind in self._stored_types.items() if name != hidden]
+
     @property
     def _partitioning(self) -> Partitioning | None:
         layout = self.spec.partitioning
-        return layout if layout and layout.column in self.spark.table(self.name).columns else None
+        return layout if layout and layout.column in self._stored_types else None
 
     def _register_partitions(self) -> None:
         if self._partitioning and self._folder.matches("*=*"):

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwave.sources.folders import scratch_scope
 from shelfwave.sources.warehouse import Warehouse
 
 
@@ -17,9 +18,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it where it stopped."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy_up)
         .outputMode(output_mode)
         .option("checkpointLocation", (warehouse.root / f"streams/{name}").path)
         .trigger(**trigger)

@@ -22,7 +22,7 @@ from shelfwave.operators.history import history_around
 from shelfwave.operators.reports import WINDOW_DAYS, store_demand_windows
 from shelfwave.operators.shocks import BASELINE_ROWS, is_shock, prior_window_shocks
 from shelfwave.sources import specs
-from shelfwave.sources.folders import materialized
+from shelfwave.sources.folders import materialize
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming.batches import start_batches
 
@@ -39,9 +39,9 @@ def follow_demand(
     """Apply ``updates``, in order, to the distinct clean readings of each micro-batch."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        with materialized(clean(batch).select(*READING)) as readings:
-            for update in updates:
-                update(warehouse, readings)
+        readings = materialize(clean(batch).select(*READING))
+        for update in updates:
+            update(warehouse, readings)
 
     return start_batches(bronze.select(*READING), warehouse, name, apply, every)
 
@@ -54,23 +54,20 @@ def update_silver(warehouse: Warehouse, readings: DataFrame) -> None:
 def update_gold(warehouse: Warehouse, readings: DataFrame) -> None:
     """Rebuild the features of the readings and of their neighbours."""
     history = history_around(warehouse.silver.read(), readings, rows_before=WEEK + 1)
-    with (
-        materialized(history.join(readings, READING, "left_anti")) as others,
-        materialized(changed_features(others, readings)) as changed,
-    ):
-        warehouse.gold.upsert(changed, READING)
+    others = materialize(history.join(readings, READING, "left_anti"))
+    warehouse.gold.upsert(materialize(changed_features(others, readings)), READING)
 
 
 def update_shock_alerts(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Judge each series again from its earliest new reading on.
+    """Label each series again from its earliest new reading on.
 
     A late reading changes the baseline of those after it, so alerts are raised, revised and
     withdrawn alike.
     """
-    with materialized(history_around(warehouse.silver.read(), readings, BASELINE_ROWS)) as history:
-        is_open = F.col("date") >= F.col("changed_from")
-        alerts = prior_window_shocks(history).where(is_open & is_shock())
-        warehouse.table(specs.SHOCK_ALERTS).upsert(alerts, READING, history.where(is_open))
+    history = history_around(warehouse.silver.read(), readings, rows_before=BASELINE_ROWS)
+    is_open = F.col("date") >= F.col("changed_from")
+    alerts = prior_window_shocks(history).where(is_open & is_shock())
+    warehouse.table(specs.SHOCK_ALERTS).upsert(alerts, READING, replacing=history.where(is_open))
 
 
 def update_store_windows(warehouse: Warehouse, readings: DataFrame) -> None:
@@ -78,11 +75,11 @@ def update_store_windows(warehouse: Warehouse, readings: DataFrame) -> None:
     key, reach = ["store_id", "window_start"], WINDOW_DAYS - 1
     starts = each_day(F.date_sub("date", reach), F.col("date")).alias("window_start")
     store_days = readings.select("store_id", "date").distinct()
-    with materialized(store_days.select("store_id", starts).distinct()) as touched:
-        ends = F.array("window_start", F.date_add("window_start", reach))
-        nearby = warehouse.silver.read_overlapping(touched.select(F.explode(ends).alias("date")))
-        windows = store_demand_windows(nearby).join(touched, key, "left_semi")
-        warehouse.table(specs.STORE_WINDOWS).upsert(windows, key, touched)
+    touched = materialize(store_days.select("store_id", starts).distinct())
+    ends = F.array("window_start", F.date_add("window_start", reach))
+    nearby = warehouse.silver.read_overlapping(touched.select(F.explode(ends).alias("date")))
+    windows = store_demand_windows(nearby).join(touched, key, "left_semi")
+    warehouse.table(specs.STORE_WINDOWS).upsert(windows, key, replacing=touched)
 
 
 def update_latest_forecasts(model: ServingModel) -> Update:
@@ -92,6 +89,8 @@ def update_latest_forecasts(model: ServingModel) -> Update:
     """
 
     def update(warehouse: Warehouse, readings: DataFrame) -> None:
+        arrived = materialize(last_readings(readings))
+
         def combine(stored: DataFrame) -> DataFrame:
             known = stored.join(arrived, SERIES, "left_semi").select(*SERIES, F.inline("recent"))
             current = current_features(arrived.unionByName(known).distinct())
@@ -99,7 +98,6 @@ def update_latest_forecasts(model: ServingModel) -> Update:
                 current.withColumn("y_hat", model.forecast())
             )
 
-        with materialized(last_readings(readings)) as arrived:
-            warehouse.table(specs.LATEST_FORECASTS).merge(arrived, combine)
+        warehouse.table(specs.LATEST_FORECASTS).merge(arrived, combine)
 
     return update

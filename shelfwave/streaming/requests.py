@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwave.models.serving import ServingModel
-from shelfwave.operators.requests import (
-    hourly_traffic,
-    match_reports,
-    usable_reports,
-    validate_requests,
-)
+from shelfwave.operators.requests import hourly_traffic, match_reports, usable_reports
 from shelfwave.plans.scoring import respond
 from shelfwave.sources import specs
-from shelfwave.sources.folders import materialized
+from shelfwave.sources.folders import materialize
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming.batches import start_batches
 
@@ -28,8 +23,7 @@ def serve_requests(
     """Answer or refuse each request once, however late or often it is delivered."""
 
     def serve(batch: DataFrame, _: int) -> None:
-        with materialized(validate_requests(batch)) as validated:
-            respond(warehouse, validated, model)
+        respond(warehouse, batch, model)
 
     return start_batches(requests, warehouse, "requests", serve, every)
 
@@ -45,8 +39,7 @@ def monitor_requests(warehouse: Warehouse, every: str | None = None) -> Streamin
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        with materialized(batch) as changed:
-            warehouse.table(specs.HOURLY_REQUESTS).upsert(changed, ["hour_start"])
+        warehouse.table(specs.HOURLY_REQUESTS).upsert(materialize(batch), ["hour_start"])
 
     return start_batches(hours, warehouse, "request_monitor", store, every, output_mode="update")
 
@@ -69,15 +62,13 @@ def match_actuals(
     shifted = [instant + F.make_interval(hours=F.lit(24 * n)) for n in range(-days, days + 1)]
 
     def match(batch: DataFrame, _: int) -> None:
-        with materialized(batch.distinct()) as arrived:
-            actuals.insert_missing(arrived.select(*_REPORT).dropna(), _REPORT)
-            around = arrived.select(F.explode(F.array(*shifted)))
-            nearby_responses = responses.read_overlapping(around.toDF("received_at"))
-            nearby_reports = actuals.read_overlapping(around.toDF("observed_at"))
-            touched = nearby_responses.join(
-                arrived.select("request_id").distinct(), "request_id", "left_semi"
-            )
-            with materialized(match_reports(touched, nearby_reports, within_hours)) as matches:
-                warehouse.table(specs.FORECAST_MATCHES).insert_missing(matches, _REPORT)
+        arrived = materialize(batch.distinct())
+        actuals.insert_missing(arrived.select(*_REPORT).dropna(), _REPORT)
+        around = arrived.select(F.explode(F.array(*shifted)))
+        nearby_responses = responses.read_overlapping(around.toDF("received_at"))
+        nearby_reports = actuals.read_overlapping(around.toDF("observed_at"))
+        touched = nearby_responses.join(arrived.select("request_id").distinct(), "request_id")
+        matches = materialize(match_reports(materialize(touched), nearby_reports, within_hours))
+        warehouse.table(specs.FORECAST_MATCHES).insert_missing(matches, _REPORT)
 
     return start_batches(events, warehouse, "forecast_matches", match, every)

@@ -50,7 +50,8 @@ def test_alert_thresholds(spark, data_dir):
 
 def test_active_series(spark, data_dir, silver):
     sold = silver[silver.demand > 0]
-    periods = pd.concat(sold.assign(period=sold.date.dt.strftime(f)) for f in ("%Y-%m", "%Y", "all"))
+    formats = ["%Y-%m", "%Y", "all"]
+    periods = pd.concat(sold.assign(period=sold.date.dt.strftime(each)) for each in formats)
     exact = periods.drop_duplicates(["period", *SERIES]).groupby("period").item_id
     estimates = demand_reports.approx_active_series(spark, data_dir).toPandas().set_index("period")
     assert dict(estimates.n_series) == pytest.approx(dict(exact.size()), rel=0.05, abs=2)

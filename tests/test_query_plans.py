@@ -32,13 +32,21 @@ def plan_of(capsys):
     return explain
 
 
-def test_cleaning_parses_once_and_shuffles_once_without_fingerprints(awkward, plan_of):
+@pytest.mark.parametrize(
+    ("slice_rows", "steps"),
+    [
+        (10_000, ["Exchange", "HashAggregate", "HashAggregate"]),
+        (200, ["HashAggregate", "Exchange", "HashAggregate"]),
+    ],
+    ids=["ordinary series are gathered first", "copies in hot series are merged first"],
+)
+def test_cleaning_parses_once_and_shuffles_four_columns_once(
+    awkward, plan_of, set_slice_rows, slice_rows, steps
+):
+    set_slice_rows(slice_rows)
     plan = plan_of(awkward.silver(), "formatted")
-    assert re.findall(r"\) (HashAggregate|Exchange)\nInput \[(\d)]", plan) == [
-        ("HashAggregate", "4"),
-        ("Exchange", "4"),
-        ("HashAggregate", "4"),
-    ]
+    inputs = re.findall(r"\) (HashAggregate|Exchange)\nInput \[(\d)]", plan)
+    assert inputs == [(step, "4") for step in steps]
     assert sum("RLIKE" in line for line in plan.splitlines()) == 1
     assert "ReadSchema: struct<date:string,store_id:string,item_id:string,demand:string>" in plan
 
@@ -48,6 +56,10 @@ def test_all_features_come_from_one_sort_and_one_window(silver, plan_of):
     assert steps == ["Window", "Sort", "Exchange"]
 
 
+def test_bronze_to_gold_takes_a_single_shuffle(awkward, plan_of):
+    assert plan_of(awkward.gold()).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES_DAY
+from shelfwave.operators import frames
 from shelfwave.queries.layers import create_layer_tables
 from shelfwave.sources import specs
-from shelfwave.sources.folders import materialized, scratch_folder
+from shelfwave.sources.folders import materialize, scratch_folder, scratch_scope
 from shelfwave.sources.tables import MissingValuesError
 from shelfwave.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -94,6 +95,13 @@ def test_upsert_leaves_the_files_of_other_months_alone(spark, warehouse):
     assert files_of_march() == before
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_only_missing_rows_are_inserted(spark, silver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
+    assert silver.insert_missing(readings(spark, series([1, 2, 3, 4])), READING) == 1
+    assert_same_rows(stored(silver), series([1, 2, 3, 4]) + MARCH)
+
+
 def test_an_interrupted_upsert_loses_no_bystanders(spark, silver):
     with crash_while_writing(specs.SILVER, after_rows=1):
         silver.upsert(readings(spark, series([7])), SERIES_DAY)
@@ -126,10 +134,12 @@ def test_tables_are_found_again_without_their_catalog(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_are_removed(spark):
-    with materialized(spark.range(3)) as rows:
-        file = Path(urlparse(rows.inputFiles()[0]).path)
+    kept = materialize(spark.range(2))
+    with scratch_scope():
+        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.parent.exists()
+    assert kept.count() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
