@@ -1,4 +1,4 @@
-"""Small DataFrame idioms that several operators share."""
+"""Small DataFrame idioms that operators and tables share."""
 
 from collections.abc import Sequence
 

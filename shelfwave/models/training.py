@@ -98,6 +98,10 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
         minInstancesPerNode=MIN_LEAF_ROWS,
+        # Rows remember their nodes instead of walking each tree again on every level. A lost
+        # executor's share is recomputed from a lineage too short to be worth a checkpoint.
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
     return forest.fit(with_feature_vector(laid_out_for_trees(train, n_rows)))
 

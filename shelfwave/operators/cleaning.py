@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_DAY
+from shelfwave.frames import evaluate_once
 from shelfwave.functions.fingerprint import row_hash
 from shelfwave.functions.parsing import parse_day, parse_number
 from shelfwave.functions.scores import is_finite
-from shelfwave.operators.frames import evaluate_once
 from shelfwave.operators.slicing import gather_series
 
 _DAY_COLUMN = re.compile(r"d_(\d+)")

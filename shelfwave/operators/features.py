@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, READING, SERIES, SERIES_ORDER, TARGET
+from shelfwave.frames import top_per_group
 from shelfwave.functions.dates import calendar_features, each_day
 from shelfwave.functions.scores import mean_and_deviation, shock_flag, shock_score
 from shelfwave.operators.cleaning import daily_demand
-from shelfwave.operators.frames import top_per_group
 from shelfwave.operators.slicing import gather_series, with_sliding_columns
 
 # Features look this many rows back, so a row's features follow from the last eight readings.

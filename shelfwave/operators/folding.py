@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_ORDER
-from shelfwave.operators.frames import top_per_group
+from shelfwave.frames import top_per_group
 from shelfwave.operators.slicing import SLICE, find_oversized
 from shelfwave.sources.folders import materialize
 

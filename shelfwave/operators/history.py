@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_DAY
-from shelfwave.operators.frames import narrowed_to
+from shelfwave.frames import narrowed_to
 from shelfwave.sources.folders import materialize
 
 # How far back a series that reports most days is sure to have the rows that a window needs.

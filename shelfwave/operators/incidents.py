@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import SERIES, SERIES_DAY, SERIES_ORDER
+from shelfwave.frames import top_per_group
 from shelfwave.operators.cleaning import daily_demand
-from shelfwave.operators.frames import top_per_group
 from shelfwave.operators.shocks import is_shock
 from shelfwave.operators.slicing import gather_series
 from shelfwave.sources.folders import materialize

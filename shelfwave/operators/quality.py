@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import PROVENANCE, READING, SERIES, SERIES_DAY
+from shelfwave.frames import quoted
 from shelfwave.functions.dates import each_day, utc_day
 from shelfwave.operators.cleaning import broken_rule, typed_rows, valid_by_series, valid_rows
-from shelfwave.operators.frames import quoted
 from shelfwave.operators.slicing import gather_series
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import CALENDAR_FEATURES, FEATURES, RESPONSE
+from shelfwave.frames import evaluate_once
 from shelfwave.functions.parsing import parse_json_object, parse_number
 from shelfwave.functions.scores import SHOCK_THRESHOLD, is_finite, shock_flag, shock_score
 from shelfwave.models.serving import ServingModel
-from shelfwave.operators.frames import evaluate_once
 
 # The least and greatest value of the request fields that have bounds.
 _BOUNDS = {

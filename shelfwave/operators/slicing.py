@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwave.columns import SERIES
+from shelfwave.columns import SERIES, SERIES_ORDER
 from shelfwave.sources.folders import materialize
 
 SLICE = "slice_no"
@@ -99,11 +99,11 @@ def gather_series(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFra
     """Shuffle by series now, unless one is oversized.
 
     The aggregates and windows that follow within a series then share this shuffle. Otherwise
-    each takes its own, and aggregates shrink the oversized series before theirs. ``sized_by``
-    may name a superset of ``rows`` that is cheaper to read.
+    each takes its own, and aggregates shrink the oversized series before theirs. Rows that are
+    not yet distinct readings are ``sized_by`` the raw table that they come from.
     """
-    measured = rows if sized_by is None else sized_by
-    if _is_gathered(measured, SERIES) or find_oversized(measured, SERIES, None):
+    measured, order = (rows, SERIES_ORDER) if sized_by is None else (sized_by, None)
+    if _is_gathered(measured, SERIES) or find_oversized(measured, SERIES, order):
         return rows
     return rows.repartition(*SERIES)
 

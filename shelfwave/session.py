@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where that costs a later aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch runs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Forest training shuffles large arrays of split statistics.

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwave.columns import PROVENANCE, READING, SERIES
+from shelfwave.frames import quoted
 from shelfwave.functions.parsing import split_csv_line
-from shelfwave.operators.frames import quoted
-from shelfwave.sources.tables import MAX_BATCH_BYTES
+from shelfwave.sources.catalog_tables import MAX_BATCH_BYTES
 
 # Header names become table columns. More than this many means that files lack their headers.
 MAX_COLUMNS = 1_000

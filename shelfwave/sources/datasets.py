@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwave.sources import specs
-from shelfwave.sources.tables import MAX_BATCH_BYTES
+from shelfwave.sources.catalog_tables import MAX_BATCH_BYTES
 
 SCHEMAS = {
     "demand_raw": specs.BRONZE.schema,

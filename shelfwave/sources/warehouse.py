@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwave.operators.frames import quoted
+from shelfwave.frames import quoted
 from shelfwave.sources import specs
+from shelfwave.sources.catalog_tables import sql_text
 from shelfwave.sources.folders import Folder, scratch_folder
-from shelfwave.sources.tables import Table, sql_text
+from shelfwave.sources.tables import Table
 
 
 class Warehouse:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwave.frames import narrowed_to
 from shelfwave.models.serving import ServingModel
 from shelfwave.operators.requests import hourly_traffic, match_reports, usable_reports
 from shelfwave.plans.scoring import respond
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize
+from shelfwave.sources.tables import Table
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming.batches import start_batches
 
@@ -64,11 +66,13 @@ def match_actuals(
     def match(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct())
         actuals.insert_missing(arrived.select(*_REPORT).dropna(), _REPORT)
-        around = arrived.select(F.explode(F.array(*shifted)))
-        nearby_responses = responses.read_overlapping(around.toDF("received_at"))
-        nearby_reports = actuals.read_overlapping(around.toDF("observed_at"))
-        touched = nearby_responses.join(arrived.select("request_id").distinct(), "request_id")
-        matches = materialize(match_reports(materialize(touched), nearby_reports, within_hours))
+
+        def nearby(table: Table, time_column: str) -> DataFrame:
+            around = arrived.select(F.explode(F.array(*shifted)).alias(time_column))
+            return narrowed_to(table.read_overlapping(around), arrived, ["request_id"])
+
+        sides = nearby(responses, "received_at"), nearby(actuals, "observed_at")
+        matches = materialize(match_reports(*sides, within_hours))
         warehouse.table(specs.FORECAST_MATCHES).insert_missing(matches, _REPORT)
 
     return start_batches(events, warehouse, "forecast_matches", match, every)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=4,
         settings={
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shelfwave import frames
 from shelfwave.columns import READING, SERIES_DAY
-from shelfwave.operators import frames
 from shelfwave.queries.layers import create_layer_tables
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize, scratch_folder, scratch_scope
@@ -102,6 +103,18 @@ def test_only_missing_rows_are_inserted(spark, silver, monkeypatch, broadcast_li
     assert_same_rows(stored(silver), series([1, 2, 3, 4]) + MARCH)
 
 
+def test_retried_tasks_write_and_count_their_rows_once(spark, silver):
+    def fail_once_after_some_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+
+    added = series(range(40), item="I2")
+    rows = readings(spark, added)
+    assert silver.append(rows.mapInArrow(fail_once_after_some_rows, rows.schema)) == 40
+    assert_same_rows(stored(silver), JANUARY + MARCH + added)
+
+
 def test_an_interrupted_upsert_loses_no_bystanders(spark, silver):
     with crash_while_writing(specs.SILVER, after_rows=1):
         silver.upsert(readings(spark, series([7])), SERIES_DAY)
@@ -133,6 +146,31 @@ def test_tables_are_found_again_without_their_catalog(spark, tmp_path):
     assert second.bronze.read().collect() == first.bronze.read().collect()
 
 
+def test_partitions_that_a_crash_left_unregistered_are_found(spark, warehouse):
+    warehouse.silver.append(readings(spark, JANUARY))
+    spark.sql(f"ALTER TABLE {warehouse.silver.name} DROP PARTITION (partition_month='2014-01-01')")
+    reopened = Warehouse(spark, warehouse.root.path, warehouse.schema)
+    assert reopened.silver.insert_missing(readings(spark, JANUARY), READING) == 0
+
+
+def test_a_folder_with_other_content_is_not_taken_for_a_table(spark, tmp_path):
+    (tmp_path / "silver").mkdir()
+    (tmp_path / "silver/prices.txt").write_text("1")
+    spark.range(1).write.parquet(str(tmp_path / "bronze"))
+    warehouse = Warehouse(spark, str(tmp_path), "in_a_used_folder")
+    for spec in (specs.SILVER, specs.BRONZE):
+        with pytest.raises(FileExistsError):
+            warehouse.table(spec)
+
+
+def test_an_emptied_table_can_be_opened_again(spark, warehouse):
+    warehouse.silver.append(readings(spark, JANUARY))
+    warehouse.silver.replace(warehouse.silver.read().limit(0))
+    reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.schema}_again")
+    assert reopened.silver.append(readings(spark, MARCH)) == 2
+    assert_same_rows(stored(reopened.silver), MARCH)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_are_removed(spark):
     kept = materialize(spark.range(2))
     with scratch_scope():
