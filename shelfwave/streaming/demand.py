@@ -36,7 +36,11 @@ def follow_demand(
     name: str = "demand",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply ``updates``, in order, to the distinct clean readings of each micro-batch."""
+    """Apply ``updates``, in order, to the distinct clean readings of each micro-batch.
+
+    Progress is kept under ``name``. To add an update to a stream that has already run, give it
+    a new name: bronze is then read again from its start, which the other updates tolerate.
+    """
 
     def apply(batch: DataFrame, _: int) -> None:
         readings = materialize(clean(batch).select(*READING))

@@ -10,7 +10,7 @@ from shelfwave.queries import streams
 from shelfwave.sources import specs
 from shelfwave.sources.datasets import DataFolder
 from shelfwave.streaming import demand, ingest, requests
-from tests.awkward_data import SCHEMAS, awkward_tables, day, instant, write_rows
+from tests.awkward_data import SCHEMAS, awkward_tables, day, instant, request_body, write_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.crashes import crash_while_writing
 from tests.rows import column
@@ -34,6 +34,13 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, str(tmp_path))
 
 
+def catch_up(*running) -> None:
+    for stream in running:
+        # The first call may be answered by a look at the folder from before the last delivery.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+
+
 def test_files_are_loaded_exactly_once(inbox, warehouse, awkward_dir):
     def run():
         ingest.ingest_files(warehouse, inbox.stream("demand_files")).awaitTermination()
@@ -90,7 +97,7 @@ def test_a_late_row_withdraws_an_alert_while_the_stream_runs(inbox, warehouse):
         inbox.deliver("demand_raw", rows)
 
     def alerted_days():
-        stream.processAllAvailable()
+        catch_up(stream)
         return column(warehouse.table(specs.SHOCK_ALERTS).read(), "date")
 
     deliver({n: 10 + n % 3 for n in (0, 1, 2, 4, 5, 6, 7)} | {70: 30})
@@ -129,3 +136,26 @@ def test_requests_are_answered_counted_and_matched_once(inbox, warehouse, awkwar
         (specs.FORECAST_MATCHES, streams.STREAM_JOIN_ACTUALS_SQL),
     ]:
         assert_same_rows(warehouse.table(spec).read().drop("response"), run_sql(sql, awkward_dir))
+
+
+def test_the_request_streams_run_side_by_side_from_an_empty_start(inbox, warehouse, awkward):
+    inbox.deliver("predict_requests", [])
+    inbox.deliver("request_actuals", [])
+    logged, reports = inbox.stream("predict_requests"), inbox.stream("request_actuals")
+    running = [
+        requests.serve_requests(warehouse, logged, awkward.serving_model(), every="1 second"),
+        requests.monitor_requests(warehouse, every="1 second"),
+        requests.match_actuals(warehouse, reports, every="1 second"),
+    ]
+    try:
+        catch_up(*running)
+        inbox.deliver("request_actuals", [(1, instant(2), 5.0)])
+        inbox.deliver("predict_requests", [(1, instant(0), request_body()), (2, instant(0), None)])
+        catch_up(*running)
+    finally:
+        for stream in running:
+            stream.stop()
+
+    (hour,) = warehouse.table(specs.HOURLY_REQUESTS).read().collect()
+    assert (hour.n_requests, hour.n_refused) == (2, 1)
+    assert column(warehouse.table(specs.FORECAST_MATCHES).read(), "actual") == [5.0]

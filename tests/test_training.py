@@ -32,6 +32,7 @@ from shelfwave.queries import model_training
 from shelfwave.queries.feature_sets import TRAIN_VALID_SPLIT_SQL
 from shelfwave.queries.forecasts import ROWS_WITH_TARGET_DATE_SQL
 from shelfwave.queries.inputs import Inputs
+from shelfwave.queries.layers import NIGHTLY_CSV_TO_GOLD_SQL
 from shelfwave.queries.shock_reports import PRIOR_WINDOW_SHOCKS_SQL
 from shelfwave.sources import specs
 from tests.compare import assert_same_rows, run_sql
@@ -86,6 +87,25 @@ def test_a_recorded_run_can_be_registered_later_and_serves_what_was_fitted(awkwa
     assert importances.importance.sum() == pytest.approx(1)
 
 
+def test_the_training_job_reports_from_its_stored_records(spark, awkward_dir):
+    sizes = run_sql(TRAIN_VALID_SPLIT_SQL, awkward_dir).to_pandas().split.value_counts()
+    (row,) = model_training.train_and_register(spark, awkward_dir).collect()
+    assert row[:9] == ("next_day_demand", 12, "Champion", 100, 10, 42, sizes.train, sizes.valid, 9)
+    assert 0 < row.mae <= row.rmse
+
+
+def test_only_the_best_candidate_is_reported_with_a_version(spark, awkward_dir):
+    rows = model_training.tune_forecast_forest(spark, awkward_dir).orderBy("mae").collect()
+    assert sorted(row[:2] for row in rows) == [(10, 5), (10, 10), (100, 5), (100, 10)]
+    assert [(row.is_best, row.version) for row in rows] == [(True, 12)] + [(False, None)] * 3
+
+
+def test_past_demand_matters_more_than_the_calendar(spark, awkward_dir):
+    ranked = model_training.forest_feature_importance(spark, awkward_dir).collect()
+    shares = {row.feature: row.importance for row in ranked}
+    assert shares["lag_1"] + shares["lag_7"] + shares["rolling_mean_7"] > 0.5
+
+
 def test_an_empty_side_is_an_error_and_registers_nothing(awkward):
     warehouse = awkward.warehouse_with_gold()
     with pytest.raises(ValueError, match="both train and validation"):
@@ -140,6 +160,16 @@ def test_the_daily_cycle_scores_with_the_model_it_trained(awkward):
     assert warehouse.predictions.read().count() == awkward.predictions().count() + n_complete
 
 
+def test_the_daily_cycle_scores_every_complete_row_of_both_sources(spark, awkward_dir):
+    scored = model_training.daily_cycle(spark, awkward_dir).toArrow()
+    complete = run_sql(f"FROM ({NIGHTLY_CSV_TO_GOLD_SQL}) WHERE lag_7 IS NOT NULL", awkward_dir)
+    shared = [*READING, "rolling_std_7"]
+    assert_same_rows(scored.select(shared), complete.select(shared))
+    rows = scored.to_pandas()
+    expected = (rows.demand - rows.y_hat).abs() / (rows.rolling_std_7 + 1e-6)
+    assert rows.shock_score.to_numpy() == pytest.approx(expected.to_numpy())
+
+
 def test_backtest_folds_do_not_see_their_test_period(spark, larger_sample_dir):
     too_early, start, end = dt.date(2014, 1, 1), dt.date(2016, 1, 1), dt.date(2016, 3, 31)
     silver = Inputs(spark, larger_sample_dir).silver()
