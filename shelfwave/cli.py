@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwave.models.registry import MODEL_NAME, resolve_version
+from shelfwave.models.serving import ServingModel
 from shelfwave.models.training import ForestSettings, Periods
 from shelfwave.operators.cleaning import wide_to_long
 from shelfwave.plans import daily, etl, incremental, scoring, training
@@ -154,13 +155,32 @@ class Commands:
         stream = demand.follow_demand(self.warehouse, bronze, updates, every=self.args.every)
         stream.awaitTermination()
 
+    @command(_WAREHOUSE, _MODEL, _EVERY)
+    def stream_forecasts(self):
+        """keep each series' latest features and forecast current from bronze"""
+        updates = [demand.update_latest_forecasts(self._model())]
+        bronze = self.warehouse.bronze.read_stream()
+        stream = demand.follow_demand(self.warehouse, bronze, updates, "forecasts", self.args.every)
+        stream.awaitTermination()
+
     @command(_WAREHOUSE, _DATA_DIR, _MODEL, _EVERY)
     def stream_requests(self):
         """answer the forecast requests that appear in predict_requests.parquet"""
-        model = scoring.serving_model(self.warehouse, self.args.model, self.args.version)
+        model = self._model()
         logged = DataFolder(self.spark, self.args.data_dir).stream("predict_requests")
         requests.serve_requests(self.warehouse, logged, model, self.args.every).awaitTermination()
 
+    @command(_WAREHOUSE, _EVERY)
+    def stream_monitor(self):
+        """keep hourly figures on the requests that stream-requests handles"""
+        requests.monitor_requests(self.warehouse, self.args.every).awaitTermination()
+
+    @command(_WAREHOUSE, _DATA_DIR, _EVERY)
+    def stream_actuals(self):
+        """match answered requests with the reports that appear in request_actuals.parquet"""
+        reports = DataFolder(self.spark, self.args.data_dir).stream("request_actuals")
+        requests.match_actuals(self.warehouse, reports, every=self.args.every).awaitTermination()
+
     @command(_WAREHOUSE, [("name", {"choices": REPORTS})], _OUTPUT)
     def report(self):
         """run a report on the stored tables"""
@@ -191,6 +211,9 @@ class Commands:
             return csv_files.read_bulk_records(self.spark, self.args.landing)
         return csv_files.file_records(csv_files.read_landing_folder(self.spark, self.args.landing))
 
+    def _model(self) -> ServingModel:
+        return scoring.serving_model(self.warehouse, self.args.model, self.args.version)
+
     def _forest(self) -> ForestSettings:
         return ForestSettings(self.args.n_estimators, self.args.max_depth, self.args.random_state)
 

@@ -6,7 +6,7 @@ from shelfwave.plans.reporting import REPORTS
 from shelfwave.queries.catalog import QUERIES, equivalent_sql
 from shelfwave.queries.inputs import Inputs
 from shelfwave.sources import specs
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
@@ -30,6 +30,19 @@ def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
     assert counts == {"bronze": 360, "silver": 360, "gold_features": 360, "gold_predictions": 318}
 
 
+def test_stream_commands_fill_their_tables(awkward, awkward_dir):
+    warehouse = awkward.warehouse([specs.MODEL_REGISTRY, specs.FOREST_NODES], [specs.BRONZE])
+    for words, spec, query in [
+        (["stream-forecasts"], specs.LATEST_FORECASTS, "stream_latest_forecasts"),
+        (["stream-requests", awkward_dir], specs.RESPONSES, "stream_score_requests"),
+        (["stream-monitor"], specs.HOURLY_REQUESTS, "stream_request_monitor"),
+        (["stream-actuals", awkward_dir], specs.FORECAST_MATCHES, "stream_join_actuals"),
+    ]:
+        main([words[0], "--schema", warehouse.schema, warehouse.root.path, *words[1:]])
+        expected = run_sql(equivalent_sql(query), awkward_dir)
+        assert_same_rows(warehouse.table(spec).read().select(expected.column_names), expected)
+
+
 @pytest.fixture(scope="module")
 def full_warehouse(spark, awkward_dir):
     models = [specs.TRAINING_RUNS, specs.MODEL_REGISTRY, specs.FOREST_NODES]
