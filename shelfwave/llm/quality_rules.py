@@ -1,8 +1,9 @@
 """Rule statistics of documents, and an isolation forest that finds the anomalous ones.
 
 Random splits set an unusual document apart in few steps, so a short mean path through random
-trees marks an anomaly (Liu, Ting and Zhou, "Isolation Forest", 2008). The trees never see a
-label; labels only decide how anomalous a document may be.
+trees marks an anomaly (Liu, Ting and Zhou, "Isolation Forest", 2008). The trees are grown on
+good documents, because junk of one kind is common enough to hide among its like. Labels of both
+kinds then decide how anomalous a document may be.
 """
 
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ STATISTICS = [
 
 _REPEAT_WINDOW = 3
 _SCORE_STEPS = 1000
+# Rates that differ by much less than this are alike, even if all good documents agree exactly.
+_LEAST_RANGE = 0.05
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -106,13 +109,15 @@ def fails_base_rules() -> Column:
 
 
 def _rates() -> Column:
-    """The statistics as shares, so that length alone makes no document anomalous."""
+    """The statistics as rates, so that length alone makes no document anomalous.
+
+    Repeated lines are left out: their words already count as repeated.
+    """
     pairs = [
         ("word_chars", "n_words"),
-        ("n_symbols", "word_chars"),
+        ("n_symbols", "n_words"),
         ("n_capitals", "word_chars"),
-        ("n_other_marks", "word_chars"),
-        ("n_dup_lines", "n_lines"),
+        ("n_other_marks", "n_words"),
         ("n_repeat_words", "n_words"),
     ]
     return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in pairs))
@@ -120,11 +125,18 @@ def _rates() -> Column:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees in arrays: node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """Complete binary trees in arrays: node ``n`` has the children ``2n`` and ``2n + 1``.
+
+    A node remembers the range of its rows. Had a row beyond it been among them, the node's random
+    cut would have set it apart with a chance that grows with its distance, and its path counts as
+    that much shorter. So the trees also recognise what none of their rows was like.
+    """
 
     features: np.ndarray
     cuts: np.ndarray
-    path_lengths: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    paths_left: np.ndarray
     usual_path: float
 
     @classmethod
@@ -133,35 +145,40 @@ class IsolationForest:
         tree_rows = min(tree_rows, len(rows))
         height = max(tree_rows - 1, 1).bit_length()
         shape = (n_trees, 2 ** (height + 1))
-        features, cuts, paths = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
+        features, paths_left = np.zeros(shape, np.intp), np.zeros(shape)
+        cuts, lows, highs = (np.full(shape, value) for value in (np.inf, -np.inf, np.inf))
 
         def grow(tree: int, node: int, depth: int, sample: np.ndarray) -> None:
-            varying = np.flatnonzero((sample != sample[:1]).any(axis=0))
-            if depth == height or not len(varying):
+            if depth == height or len(sample) < 2:
                 # Below a leaf every cut is infinite, so rows slide down to its leftmost descendant.
-                paths[tree, node << (height - depth)] = depth + _usual_path(len(sample))
+                paths_left[tree, node << (height - depth)] = _usual_path(len(sample))
                 return
-            feature = features[tree, node] = random.choice(varying)
+            feature = features[tree, node] = random.integers(sample.shape[1])
             values = sample[:, feature]
-            cut = cuts[tree, node] = random.uniform(values.min(), values.max())
+            low, high = lows[tree, node], highs[tree, node] = values.min(), values.max()
+            cut = cuts[tree, node] = random.uniform(low, high)
             grow(tree, 2 * node, depth + 1, sample[values <= cut])
-            grow(tree, 2 * node + 1, depth + 1, sample[values > cut])
+            grow(tree, 2 * node + 1, depth + 1, sample[values > cut] if low < high else sample)
 
         for tree in range(n_trees):
             grow(tree, 1, 0, rows[random.permutation(len(rows))[:tree_rows]])
-        return cls(features, cuts, paths, max(_usual_path(tree_rows), 1.0))
+        return cls(features, cuts, lows, highs, paths_left, max(_usual_path(tree_rows), 1.0))
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1; ordinary rows score about 0.5 or less."""
-        height = self.cuts.shape[1].bit_length() - 2
-        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        total = np.zeros(len(rows))
-        for features, cuts, paths in zip(self.features, self.cuts, self.path_lengths):
-            nodes = np.ones(len(rows), np.intp)
-            for _ in range(height):
-                nodes = 2 * nodes + (values[row_starts + features[nodes]] > cuts[nodes])
-            total += paths[nodes]
-        return 2 ** (-total / len(self.cuts) / self.usual_path)
+        paths = [self._path_lengths(tree, rows) for tree in range(len(self.cuts))]
+        return 2 ** (-sum(paths) / len(paths) / self.usual_path)
+
+    def _path_lengths(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        nodes, length, survival = np.ones(len(rows), np.intp), np.zeros(len(rows)), 1.0
+        for _ in range(self.cuts.shape[1].bit_length() - 2):
+            values = rows[np.arange(len(rows)), self.features[tree][nodes]]
+            cut, low, high = (limits[tree][nodes] for limits in (self.cuts, self.lows, self.highs))
+            beyond = np.abs(values - np.clip(values, low, high))
+            length += survival * np.isfinite(cut)
+            survival *= 1 - beyond / (beyond + high - low + _LEAST_RANGE)
+            nodes = 2 * nodes + (values > cut)
+        return length + survival * self.paths_left[tree][nodes]
 
 
 def _usual_path(n_rows: int) -> float:
@@ -180,7 +197,7 @@ def judge_by_rules(
     """Each document's statistics, ``base_failed``, ``anomaly_score`` and whether it is ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. The forest is fitted on at
-    most ``sample_rows`` labelled documents. A document is kept if it passes the base rules and its
+    most ``sample_rows`` good documents. A document is kept if it passes the base rules and its
     score is at most the threshold that misjudges the fewest of all labelled documents. Without
     both good and bad labels there is no threshold, and the base rules decide alone.
 
@@ -191,7 +208,8 @@ def judge_by_rules(
     statistics = stage(rule_statistics(docs)).withColumn("base_failed", fails_base_rules())
     labelled = stage(statistics.where(~F.col("base_failed")).join(usable_labels(labels), "doc_id"))
     sample = (
-        labelled.select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), _rates().alias("rates"))
+        labelled.where(F.col("quality") == 1)
+        .select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), _rates().alias("rates"))
         .orderBy("draw", "rates")
         .limit(sample_rows)
         .collect()
