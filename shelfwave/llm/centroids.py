@@ -73,15 +73,20 @@ def _nearest(
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid points to its nearest others, and to the next in a ring that joins them all."""
+    """Each centroid points to its nearest others, and to those 1, 2, 4, ... places on in a ring.
+
+    Halving leaves related centroids next to each other, so the ring has shortcuts at every scale.
+    """
 
     centroids: np.ndarray
     edges: np.ndarray
 
     @classmethod
     def of(cls, centroids: np.ndarray) -> "CentroidGraph":
-        near = _nearest(centroids, centroids, min(_DEGREE, len(centroids)))
-        return cls(centroids, np.column_stack([near, np.roll(np.arange(len(centroids)), -1)]))
+        count = len(centroids)
+        near = _nearest(centroids, centroids, min(_DEGREE, count))
+        shortcuts = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
+        return cls(centroids, np.column_stack([near, shortcuts]))
 
     def search(self, points: np.ndarray, beam: int) -> Nearby:
         """About the ``beam`` nearest centroids of each point."""
