@@ -1,4 +1,5 @@
 import gzip
+import re
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
@@ -94,7 +95,8 @@ def test_spark_pushes_header_filters_down(spark, tmp_path, members, capsys):
         chosen = records().where(condition)
         assert sorted(row.record_type for row in chosen.collect()) == expected
     chosen.explain()
-    assert "PushedFilters: [In(record_type" in capsys.readouterr().out
+    (left_to_spark,) = re.findall(r"\) Filter (.*)", capsys.readouterr().out)
+    assert "payload" in left_to_spark and "record_type" not in left_to_spark
 
 
 def test_unwanted_payloads_are_not_decoded(tmp_path, members):
