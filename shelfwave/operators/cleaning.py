@@ -15,7 +15,6 @@ from shelfwave.frames import evaluate_once
 from shelfwave.functions.fingerprint import row_hash
 from shelfwave.functions.parsing import parse_day, parse_number
 from shelfwave.functions.scores import is_finite
-from shelfwave.operators.slicing import gather_series
 
 _DAY_COLUMN = re.compile(r"d_(\d+)")
 
@@ -48,11 +47,6 @@ def valid_rows(bronze: DataFrame, *keep: str) -> DataFrame:
     return valid.withColumns({name: F.coalesce(name, F.lit(unused[name])) for name in READING})
 
 
-def valid_by_series(bronze: DataFrame, *keep: str) -> DataFrame:
-    """``valid_rows``, laid out for work within each series."""
-    return gather_series(valid_rows(bronze, *keep), sized_by=bronze)
-
-
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, each with its ``reason``."""
     typed = bronze.withColumns(
@@ -65,10 +59,10 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 def clean(bronze: DataFrame) -> DataFrame:
     """Silver: each distinct valid reading once, with its fingerprint.
 
-    5 and 5.00 are one reading; two different values for one day both stay. Fingerprints are
-    taken after the one shuffle, which features built on the result usually share.
+    5 and 5.00 are one reading; two different values for one day both stay. Each task merges its
+    own repeats before the shuffle, and fingerprints are taken after it.
     """
-    return with_row_hash(valid_by_series(bronze).distinct())
+    return with_row_hash(valid_rows(bronze).distinct())
 
 
 def with_row_hash(readings: DataFrame) -> DataFrame:

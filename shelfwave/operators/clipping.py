@@ -36,9 +36,8 @@ def clipped_series_baseline(silver: DataFrame, threshold: float = SHOCK_THRESHOL
     oversized = find_oversized(silver, SERIES, SERIES_ORDER)
     if not oversized:
         return _clip_within_tasks(values, threshold)
-    return _clip_within_tasks(values.where(~oversized.contains), threshold).unionByName(
-        _clip_across_tasks(materialize(values.where(oversized.contains)), threshold)
-    )
+    ordinary, large = oversized.split(values)
+    return _clip_within_tasks(ordinary, threshold).unionByName(_clip_across_tasks(large, threshold))
 
 
 def _clip(values: np.ndarray, threshold: float) -> tuple:

@@ -47,8 +47,11 @@ def fold_series(
     if not oversized:
         return fold_whole(readings)
 
-    sliced = oversized.cut(readings.where(oversized.contains), [*SERIES, *SERIES_ORDER])
-    slices = materialize(sliced.groupBy(*_SLICE_KEY).agg(in_order))
+    ordinary, large = oversized.split(readings)
+    sliced = oversized.cut(large, [*SERIES, *SERIES_ORDER])
+    # One slice to a file, so that a pass over a few slices reads no others.
+    by_number = sliced.repartitionByRange(oversized.n_slices, SLICE)
+    slices = materialize(by_number.groupBy(*_SLICE_KEY).agg(in_order))
     states = materialize(fold(slices.withColumn("entry", start)))
     handed_over = F.lag(hand_over(F.col("state"))).over(Window.partitionBy(*SERIES).orderBy(SLICE))
     for passes_done in itertools.count(1):
@@ -57,10 +60,10 @@ def fold_series(
             .where(~F.col("due").eqNullSafe(F.col("entry")))
             .select(*_SLICE_KEY, F.col("due").alias("entry"))
         )
-        if stale.isEmpty():
-            break
         if passes_done >= _PARALLEL_PASSES:
             stale = top_per_group(stale, SERIES, [SLICE], 1)
-        kept = states.join(stale, _SLICE_KEY, "left_anti")
-        states = materialize(kept.unionByName(fold(slices.join(stale, _SLICE_KEY))))
-    return fold_whole(readings.where(~oversized.contains)).unionByName(states.drop("entry"))
+        if not (numbers := stale.agg(F.collect_set(SLICE)).first()[0]):
+            break
+        refolded = fold(slices.where(F.col(SLICE).isin(numbers)).join(stale, _SLICE_KEY))
+        states = materialize(states.join(stale, _SLICE_KEY, "left_anti").unionByName(refolded))
+    return fold_whole(ordinary).unionByName(states.drop("entry"))

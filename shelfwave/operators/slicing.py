@@ -10,7 +10,6 @@ The order columns must tell the rows of a group apart.
 """
 
 import math
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ _MAX_SLICES = 100_000
 # With more oversized groups than this, all groups are sliced instead of listing those.
 _MAX_LISTED_GROUPS = 1_000
 _PROBES_PER_SLICE = 32
-_BYTES_PER_ROW = 12
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -45,6 +43,11 @@ class Oversized:
     contains: Column
     n_slices: int
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary and of the oversized groups, from one evaluation of ``rows``."""
+        stored = materialize(rows)
+        return stored.where(~self.contains), stored.where(self.contains)
+
     def cut(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Number ``rows`` into slices of about equal size that follow each other in ``order``.
 
@@ -54,25 +57,15 @@ class Oversized:
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def find_oversized(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] | None
-) -> Oversized | None:
+def find_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Oversized | None:
     """Find the oversized groups, if any. This decides how rows are processed, never which.
 
-    Sizes are estimated from one row in a few thousand. Rows that ``order`` tells apart are
-    picked by hash, a filter that Spark applies before any shuffle; others are picked at random.
-    Input that is only about one slice altogether is not looked at.
+    Sizes are estimated from one row in a few thousand, picked by a hash: a filter that Spark
+    applies before any shuffle.
     """
     limit = slice_rows(rows.sparkSession)
-    identities = rows.select(*keys, *(order or ()))
-    if _is_gathered(identities, keys) or _estimated_bytes(identities) <= limit * _BYTES_PER_ROW:
-        return None
-
     stride = max(1, limit // _PROBES_PER_SLICE)
-    if order:
-        probes = identities.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-    else:
-        probes = identities.sample(1 / stride, seed=0)
+    probes = rows.select(*keys, *order).where(F.xxhash64(*keys, *order) % stride == 0)
     group = F.xxhash64(F.lit(0), *keys)
     sizes = probes.groupBy(group.alias("group")).agg((F.count("*") * stride).alias("n_rows"))
     found = sizes.where(F.col("n_rows") > limit).limit(_MAX_LISTED_GROUPS + 1).collect()
@@ -85,27 +78,15 @@ def find_oversized(
     return Oversized(contains, min(math.ceil(n_rows / limit), _MAX_SLICES))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _is_gathered(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether an earlier step has already brought each group into one task."""
-    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
-    return layout.startswith("hashpartitioning") and set(re.findall(r"(\w+)#", layout)) <= set(keys)
-
-
-def gather_series(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Shuffle by series now, unless one is oversized.
+def gather_series(readings: DataFrame) -> DataFrame:
+    """Shuffle distinct readings by series now, unless one series is oversized.
 
     The aggregates and windows that follow within a series then share this shuffle. Otherwise
-    each takes its own, and aggregates shrink the oversized series before theirs. Rows that are
-    not yet distinct readings are ``sized_by`` the raw table that they come from.
+    each takes its own, and aggregates shrink the oversized series before theirs.
     """
-    measured, order = (rows, SERIES_ORDER) if sized_by is None else (sized_by, None)
-    if _is_gathered(measured, SERIES) or find_oversized(measured, SERIES, order):
-        return rows
-    return rows.repartition(*SERIES)
+    if find_oversized(readings, SERIES, SERIES_ORDER):
+        return readings
+    return readings.repartition(*SERIES)
 
 
 def with_sliding_columns(
@@ -122,10 +103,11 @@ def with_sliding_columns(
     if not oversized:
         return rows.withColumns(over_group)
 
+    ordinary, large = oversized.split(rows)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.row_number().over(in_slice)
-    sliced = oversized.cut(rows.where(oversized.contains), [*keys, *order]).withColumns(
+    sliced = oversized.cut(large, [*keys, *order]).withColumns(
         {"n_before": position - 1, "n_after": F.count("*").over(whole_slice) - position}
     )
     # A row whose frame crosses a cut is computed among the rows near the cuts of its group,
@@ -134,7 +116,7 @@ def with_sliding_columns(
     near_cut = F.least("n_before", "n_after") < before + after
     inner = sliced.withColumns(columns(in_slice)).where(frame_fits)
     edges = sliced.where(near_cut).withColumns(over_group).where(~frame_fits)
-    ordinary = rows.where(~oversized.contains).withColumns(over_group)
+    ordinary = ordinary.withColumns(over_group)
     return ordinary.unionByName(inner.unionByName(edges).select(*ordinary.columns))
 
 
@@ -152,9 +134,9 @@ def with_running_totals(
     if not oversized:
         return rows.withColumns(running(*keys))
 
+    ordinary, large = oversized.split(rows)
     # Joining on a struct lets null keys match each other.
-    sliced = oversized.cut(rows.where(oversized.contains), [*keys, *order])
-    sliced = sliced.withColumn("slice_key", F.struct(*keys, SLICE))
+    sliced = oversized.cut(large, [*keys, *order]).withColumn("slice_key", F.struct(*keys, SLICE))
     earlier_slices = (
         Window.partitionBy(*(f"slice_key.{key}" for key in keys))
         .orderBy(f"slice_key.{SLICE}")
@@ -172,5 +154,5 @@ def with_running_totals(
             for name, own in running("slice_key").items()
         }
     )
-    ordinary = rows.where(~oversized.contains).withColumns(running(*keys))
+    ordinary = ordinary.withColumns(running(*keys))
     return ordinary.unionByName(continued.select(*ordinary.columns))
