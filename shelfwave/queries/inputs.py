@@ -11,7 +11,7 @@ from shelfwave.operators.features import demand_features
 from shelfwave.operators.requests import validate_requests
 from shelfwave.operators.shocks import prior_window_shocks
 from shelfwave.sources import specs
-from shelfwave.sources.csv_files import file_records
+from shelfwave.sources.csv_files import file_deliveries, file_records
 from shelfwave.sources.datasets import DataFolder
 from shelfwave.sources.warehouse import Warehouse
 
@@ -34,6 +34,9 @@ class Inputs(DataFolder):
     def landed_records(self) -> DataFrame:
         return file_records(self.read("demand_files"))
 
+    def landed_deliveries(self) -> DataFrame:
+        return file_deliveries(self.read("demand_files"))
+
     def silver(self) -> DataFrame:
         return clean(self.bronze())
 

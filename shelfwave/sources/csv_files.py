@@ -7,15 +7,15 @@ from shelfwave.columns import PROVENANCE, READING, SERIES
 from shelfwave.frames import quoted
 from shelfwave.functions.parsing import split_csv_line
 from shelfwave.sources.catalog_tables import MAX_BATCH_BYTES
+from shelfwave.sources.folders import materialize
 
-# Header names become table columns. More than this many means that files lack their headers.
-MAX_COLUMNS = 1_000
-_LINES_PER_TASK = 50_000
+_BLOCK_CHARS = 1_000_000
 _RECORDS_PER_EXPORT_FILE = 5_000_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIRST_LINE = rf"{_BYTE_ORDER_MARK}?(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_BLOCK_OF_LINES = rf"(?s).{{1,{_BLOCK_CHARS}}}+[^\n]*+\n?"
 _STANDARD_CSV = {
     "header": True,
     "escape": '"',
@@ -53,7 +53,11 @@ def _header() -> Column:
 
 def added_columns(files: DataFrame) -> DataFrame:
     """The header names beyond bronze's own, each with the earliest file that has it."""
-    names = files.select("arrived_at", "file_path", F.explode(_header()).alias("column_name"))
+    return _added_columns(files.withColumn("header", _header()))
+
+
+def _added_columns(headed: DataFrame) -> DataFrame:
+    names = headed.select("arrived_at", "file_path", F.explode("header").alias("column_name"))
     return (
         names.where(~F.col("column_name").isin("", *READING, *PROVENANCE))
         .groupBy("column_name")
@@ -65,34 +69,42 @@ def file_records(files: DataFrame) -> DataFrame:
     """One row of unchecked text per record of the landed ``files``, with its ``source_file``.
 
     Fields bind to their own file's header, whatever its case or order, where Spark's CSV
-    reader would bind all files to one header by position. Further header names become further
-    columns. Empty and missing fields are null, empty lines are skipped, and a record never
-    spans lines, so a stray quote spoils one record at most.
+    reader would bind all files to one header by position. Further header names, however many,
+    become further columns. Empty and missing fields are null, empty lines are skipped, and a
+    record never spans lines, so a stray quote spoils one record at most.
+
+    The files are read once, at this call, so that the columns and the records agree.
     """
-    found = added_columns(files).select("column_name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files name over {MAX_COLUMNS} columns; do they all have a header?")
-    names = [*READING, *sorted(row.column_name for row in found)]
-
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    positions = [F.array_position("header", name).cast("int") - 1 for name in names]
-    lines = (
-        files.withColumn("header", _header())
-        .withColumn("positions", F.array(*positions))
-        .select(
-            "file_path",
-            "positions",
-            F.posexplode(F.array_remove(F.split(text, r"\r?\n"), "")).alias("line_no", "line"),
-        )
-        .where(F.col("line_no") > 0)
-        .repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_TASK))
+    blocks = materialize(_blocks(files))
+    added = sorted(row[0] for row in _added_columns(blocks).select("column_name").collect())
+    return _records(blocks, [*READING, *added])
+
+
+def file_deliveries(files: DataFrame) -> DataFrame:
+    """Like ``file_records``, with only the four usual columns and the file's ``delivered_at``."""
+    return _records(_blocks(files), READING, F.col("arrived_at").alias("delivered_at"))
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """Each file's ``header`` with runs of whole lines, spread over tasks before they are parsed."""
+    body = F.regexp_replace("content", _FIRST_LINE, "")
+    runs = F.posexplode_outer(F.regexp_extract_all(body, F.lit(_BLOCK_OF_LINES), 0))
+    headed = files.withColumn("header", _header())
+    blocks = headed.select("file_path", "arrived_at", "header", runs.alias("block_no", "block"))
+    return blocks.repartition("file_path", "block_no")
+
+
+def _records(blocks: DataFrame, names: list[str], *keep: Column) -> DataFrame:
+    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name) - 1)
+    lines = blocks.withColumn("positions", positions.cast("array<int>")).withColumn(
+        "line", F.explode(F.array_remove(F.split("block", r"\r?\n"), ""))
     )
     values = [
         F.nullif(F.get("fields", F.col("positions")[number]), F.lit("")).alias(name)
         for number, name in enumerate(names)
     ]
     return lines.withColumn("fields", split_csv_line(F.col("line"))).select(
-        *values, F.col("file_path").alias("source_file")
+        *values, F.col("file_path").alias("source_file"), *keep
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwave.sources.csv_files import file_records
-from shelfwave.sources.folders import materialize
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming.batches import start_batches
 
@@ -21,7 +20,7 @@ def ingest_files(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        records = file_records(materialize(batch)).withColumn("ingested_at", F.current_timestamp())
+        records = file_records(batch).withColumn("ingested_at", F.current_timestamp())
         warehouse.bronze.widen(records)
         warehouse.bronze.append_once(records, f"{stream_id}-{batch_id}")
 

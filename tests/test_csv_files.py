@@ -2,10 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING
+from shelfwave.plans import etl
+from shelfwave.queries.inputs import Inputs
 from shelfwave.sources import csv_files
-from shelfwave.sources.synthetic import generate_demand
+from shelfwave.sources.datasets import SCHEMAS
+from shelfwave.streaming.ingest import ingest_files
+from tests.awkward_data import instant, write_folder
 from tests.compare import assert_same_rows
-from tests.rows import NEW_YEAR, readings
+from tests.rows import NEW_YEAR, column, readings, series
 
 
 @pytest.fixture
@@ -29,10 +33,20 @@ def test_each_landed_file_binds_to_its_own_header(spark, landing):
     )
 
 
-def test_a_flood_of_header_names_is_an_error(awkward, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="header"):
-        awkward.landed_records()
+def test_any_number_of_header_names_loads_in_batch_and_as_a_stream(spark, warehouse, tmp_path):
+    files = [(f"{n}.csv", instant(0), f"demand,extra {n}\n{n},x") for n in range(1_001)]
+    inputs = Inputs(spark, write_folder(tmp_path, {"demand_files": files}))
+    assert etl.ingest(warehouse, inputs.landed_records()) == 1_001
+    ingest_files(warehouse, inputs.stream("demand_files")).awaitTermination()
+    assert column(warehouse.bronze.read().where("`extra 1000` = 'x'"), "demand") == ["1000"] * 2
+
+
+def test_a_large_file_is_parsed_by_several_tasks(spark):
+    content = "demand\r\n" + "".join(f"{n}\r\n" for n in range(800_000))
+    files = spark.createDataFrame([("a.csv", instant(0), content)], SCHEMAS["demand_files"])
+    parsed = csv_files.file_deliveries(files).withColumn("task", F.spark_partition_id())
+    totals = parsed.agg(F.sum(F.col("demand").cast("long")), F.count_distinct("task")).first()
+    assert totals == (sum(range(800_000)), 2)
 
 
 def test_bulk_load_reads_text_and_refuses_mixed_headers(spark, landing):
@@ -53,20 +67,4 @@ def test_export_reads_back_exactly(spark, tmp_path):
 
 def test_export_does_not_overwrite(spark, landing):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        csv_files.write_export(generate_demand(spark, 1, 1, 1), str(landing))
-
-
-def test_made_up_demand_has_the_stated_shape(spark):
-    sample = generate_demand(spark).toPandas()
-    assert len(sample.drop_duplicates(["date", "store_id", "item_id"])) == len(sample) == 30_000
-    assert (sample.store_id.max(), sample.item_id.max()) == ("STORE_10", "ITEM_050")
-    level = sample.groupby(["store_id", "item_id"]).demand.transform("median")
-    assert sample.demand.min() >= 0
-    assert level.mean() == pytest.approx(27.5, abs=2)
-    assert (sample.demand > 2 * level).mean() == pytest.approx(0.02, abs=0.004)
-
-
-def test_made_up_demand_depends_only_on_the_seed(spark):
-    first_store = generate_demand(spark, 3, 4, 20).where(F.col("store_id") == "STORE_01")
-    assert first_store.collect() == generate_demand(spark, 1, 4, 20).collect()
-    assert first_store.collect() != generate_demand(spark, 1, 4, 20, seed=1).collect()
+        csv_files.write_export(readings(spark, series([1])), str(landing))
