@@ -3,22 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER_OUTPUT = "com.fasterxml.jackson.core.io.NumberOutput"
+
 
 def shortest_text(number: Column) -> Column:
     """A double in its shortest digits: 5.0, 12.25, 4.0E-4, 1.25E7.
 
-    Before Java 19 the cast gives some very large and very small values more digits than they
-    need. Those are rounded again, so that a fingerprint survives a Java upgrade.
+    Before Java 19 a cast gives some values more digits than they need. The JSON library that
+    Spark ships has the later algorithm, so a fingerprint is the same on every Java.
     """
-    text = number.cast("string")
-
-    def if_exact(decimals: int) -> Column:
-        rounded = F.format_string(f"%.{decimals}E", number)
-        trimmed = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-        return F.when(rounded.cast("double") == number, trimmed)
-
-    may_be_too_long = (F.length(text) > 18) & text.contains("E")
-    return F.when(may_be_too_long, F.coalesce(if_exact(14), if_exact(15), text)).otherwise(text)
+    return F.java_method(F.lit(_NUMBER_OUTPUT), F.lit("toString"), number, F.lit(True))
 
 
 def row_hash() -> Column:

@@ -12,6 +12,20 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf',((?:"{_QUOTED}"?)?[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED})"?(.*)'
 
+_NO_LIMIT = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+# No option lifts the parser's limit on the length of a name. So in a text that could break it,
+# well-formed names are cut to 100 characters. Other strings are matched only to step over them.
+_MAX_NAME_BYTES = 50_000
+_JSON_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'("{_JSON_CHARACTER}{{100}}+){_JSON_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
+
 
 def parse_day(text: Column) -> Column:
     """A real calendar day written exactly yyyy-MM-dd."""
@@ -46,11 +60,12 @@ def parse_json_object(text: Column, fields: list[str]) -> Column:
     a digest of the text, which the text cannot imitate.
     """
     digest = F.md5(text)
+    shortened = F.regexp_replace(text, _LONG_NAME, "$1$2$3")
+    text = F.when(F.octet_length(text) > _MAX_NAME_BYTES, shortened).otherwise(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"'), digest, F.lit('"}]'))
     schema = f"array<struct<{', '.join(f'`{name}`: string' for name in fields)}>>"
-    standard_json = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     whole = F.filter(
-        F.array(F.from_json(wrapped, schema, standard_json)),
+        F.array(F.from_json(wrapped, schema, _STANDARD_JSON)),
         lambda pair: (F.size(pair) == 2) & (F.get(pair, 1)[fields[0]] == digest),
     )
     return F.get(F.get(whole, 0), 0)

@@ -75,6 +75,25 @@ def test_doubles_are_written_in_their_shortest_digits(spark):
     assert [Decimal(text) for text in texts] == [Decimal(repr(value)) for value in values]
 
 
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.floats(1e-300, allow_infinity=False), max_size=50), st.randoms(use_true_random=True))
+def test_shortest_digits_equal_pythons_at_every_magnitude(spark, values, rng):
+    values += [rng.uniform(1, 10) * 10.0**power for power in range(-307, 308) for _ in range(5)]
+    values += [rng.uniform(1e17, 1e19) for _ in range(2_000)] + [2.0**n for n in range(-999, 999)]
+    texts = apply(spark, shortest_text, values, "double")
+    assert [Decimal(text) for text in texts] == [Decimal(repr(value)) for value in values]
+
+
+def test_other_fields_are_ignored_whatever_their_size(spark):
+    name = '"' + 'n\\"é' * 20_000 + '"'
+    extras = ['"b": ' + "[" * 5_000 + "]" * 5_000, '"b": ' + "9" * 5_000, f"{name} : {name}"]
+    bodies = [f'{{"c": "\\"", {extra}, "a": 1}}' for extra in extras]
+    # A broken escape, made up for this test, at the far end of a long name.
+    bodies.append(f'{{{name[:-1]}\\x": 0, "a": 1}}')
+    parsed = apply(spark, lambda text: parse_json_object(text, ["a"]), bodies)
+    assert parsed == [("1",), ("1",), ("1",), None]
+
+
 def test_fingerprint(spark):
     (digest,) = readings(spark, series([5])).select(row_hash()).first()
     assert digest == "7d11442b2e7492031ac1ce7578b42f180282d247f710b01270dff6e044cc0300"
