@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # About 130 MB as a hash table in each executor.
 MAX_BROADCAST_KEYS = 4_000_000
+_SALTS = 64
 
 
 def quoted(name: str) -> str:
@@ -44,3 +45,13 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join with a much smaller table, dealing the rows of each key over many tasks.
+
+    ``spread_by`` names columns that vary among the rows of a key.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), _SALTS))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, "salt"]).drop("salt")

@@ -1,10 +1,9 @@
 """Declaring Parquet tables in the session catalog, and reading all or part of them."""
 
-import datetime as dt
 from collections.abc import Collection, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.frames import quoted
@@ -41,12 +40,12 @@ class CatalogTable:
         if self.spark.catalog.tableExists(self.name):
             # A crash can leave files in partitions that the catalog has not heard of.
             self._register_partitions()
-        elif self._folder.matches("[!._]*"):
+        elif self.has_files():
             self._declare(self._types_in_files())
         else:
             types = self.spec.column_types
             if partitioned and self.spec.partitioning:
-                types[self.spec.partitioning.column] = "date"
+                types[self.spec.partitioning.column] = self.spec.partitioning.kind
             self._declare(types)
 
     def widen(self, rows: DataFrame) -> None:
@@ -64,6 +63,14 @@ class CatalogTable:
         """Read only the partitions that ``rows`` would be written to."""
         return self._read_partitions(self._partitions_of(rows))
 
+    def read_between(self, first_day: Column, last_day: Column) -> DataFrame:
+        """The rows whose ``date`` lies in a period, from only the months that it meets."""
+        stored, layout = self._stored(), self._partitioning
+        if layout:
+            in_months = F.col(layout.column).between(F.trunc(first_day, "month"), last_day)
+            stored = stored.where(in_months).drop(layout.column)
+        return stored.where(F.col("date").between(first_day, last_day))
+
     def read_stream(self) -> DataFrame:
         """Follow a table that is only ever appended to."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
@@ -85,6 +92,10 @@ class CatalogTable:
         counted = stored.agg(F.count("*").alias("row_count"))
         return counted.select(F.inline(F.array(*columns)), "row_count")
 
+    def has_files(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return self._folder.matches("[!._]*")
+
     def _types_in_files(self) -> dict[str, str]:
         is_parquet = self._folder.matches("*.parquet") or self._folder.matches("*=*/*.parquet")
         if is_parquet:
@@ -146,24 +157,26 @@ class CatalogTable:
         if self._partitioning and self._folder.matches("*=*"):
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _stored_partitions(self) -> set[dt.date]:
+    def _stored_partitions(self) -> set[str]:
+        """Partitions are named by text, as Python's dates cover fewer years than Spark's."""
         if not self._partitioning:
             return set()
         shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {dt.date.fromisoformat(row.partition.split("=")[1]) for row in shown}
+        return {row.partition.split("=")[1] for row in shown}
 
-    def _partitions_of(self, rows: DataFrame) -> set[dt.date] | None:
+    def _partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The stored partitions that ``rows`` fall in; None for an unpartitioned table."""
         if not self._partitioning:
             return None
         stored = self._stored_partitions()
-        touched = rows.select(self._partitioning.value()).distinct()
+        touched = rows.select(self._partitioning.value().cast("string")).distinct()
         return stored & {row[0] for row in touched.collect()} if stored else set()
 
-    def _read_partitions(self, partitions: Collection[dt.date] | None) -> DataFrame:
+    def _read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         stored, layout = self._stored(), self._partitioning
         if not layout:
             return stored
         if partitions is not None:
-            stored = stored.where(F.col(layout.column).isin(sorted(partitions)))
+            values = [F.lit(name).cast(layout.kind) for name in sorted(partitions)]
+            stored = stored.where(F.col(layout.column).isin(values))
         return stored.drop(layout.column)

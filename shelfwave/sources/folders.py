@@ -45,10 +45,20 @@ class Folder:
         self._fs.mkdirs(self._path)
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file. An existing file is an error."""
         stream = self._fs.create(self._path.suffix(f"/{name}"), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self, name: str) -> bytes:
+        stream = self._fs.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import (
     FEATURES,
+    MODEL,
     NODE,
     PREDICTION,
     PROVENANCE,
     READING,
     RESPONSE,
+    SERIES,
     SERIES_DAY,
     TARGET,
 )
@@ -55,6 +57,16 @@ COLUMNS = {
     "model_version": ("string", "Version that made the forecast"),
     "scored_at": ("timestamp", "When the scoring run started"),
     "n_logged": ("bigint", "How often the prediction was logged"),
+    "day_kind": ("string", "missing, stock_out, shock or normal"),
+    "repaired_demand": ("double", "Demand of a normal day, or an estimate from the nearest ones"),
+    "adjustment": ("double", "Repaired demand less the demand that was reported"),
+    "n_scored": ("bigint", "Rows of the day that were scored again"),
+    "old_score": ("double", "Greatest shock score of the day before it was restated"),
+    "new_score": ("double", "Greatest shock score of the day after it was restated"),
+    "alert_change": ("string", "raised, withdrawn, kept or none"),
+    "restatement_id": ("string", "Identifies the new readings that caused a restatement"),
+    "session_no": ("int", "Counts the starts of real-time scoring, from 1"),
+    "loaded_at": ("timestamp", "When the session loaded its model"),
     "request_id": ("bigint", "Identifies a forecast request"),
     "received_at": ("timestamp", "When the request came in"),
     "body": ("string", "The request as it was sent"),
@@ -90,10 +102,11 @@ COLUMNS = {
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date column that is derived on write, names a row's folder and is hidden on read."""
+    """A column that is derived on write, names a row's folder and is hidden on read."""
 
     column: str
     value: Callable[[], Column]
+    kind: str = "date"
 
 
 @dataclass(frozen=True)
@@ -123,6 +136,10 @@ def _by_day(instant: str) -> Partitioning:
     return Partitioning("partition_day", lambda: utc_day(instant))
 
 
+def _by_series(n_buckets: int) -> Partitioning:
+    return Partitioning("partition_bucket", lambda: F.pmod(F.hash(*SERIES), n_buckets), "int")
+
+
 BRONZE = TableSpec(
     "bronze",
     "Every CSV record ever loaded, as unchecked text",
@@ -159,6 +176,26 @@ QUARANTINE = TableSpec(
     [*BRONZE.columns, "reason"],
     types=BRONZE.types,
 )
+WITHDRAWN_ROWS = TableSpec(
+    "withdrawn_rows",
+    "Bronze rows of loads that were taken back",
+    BRONZE.columns,
+    types=BRONZE.types,
+)
+SERIES_STARTS = TableSpec(
+    "series_starts", "Days of which the earliest is no later than a series' first", SERIES_DAY
+)
+REPAIRED_HISTORY = TableSpec(
+    "repaired_history",
+    "Ordinary demand of every day, with estimates for shocks, stock-outs and gaps",
+    [*READING, "day_kind", "repaired_demand", "adjustment"],
+    partitioning=_by_month("date"),
+)
+ALERT_CHANGES = TableSpec(
+    "alert_changes",
+    "What scoring a day again did to its alert",
+    [*SERIES_DAY, "n_scored", "old_score", "new_score", "alert_change", "restatement_id"],
+)
 LATEST_DEMAND = TableSpec(
     "latest_demand",
     "The most recently delivered value of each series and day",
@@ -190,12 +227,13 @@ LATEST_FORECASTS = TableSpec(
     "latest_forecasts",
     "Current features and next-day forecast of each series",
     [*READING, *FEATURES, "y_hat", "recent"],
+    partitioning=_by_series(32),
 )
 
 RESPONSES = TableSpec(
     "responses",
     "Answers to forecast requests",
-    ["request_id", "received_at", *RESPONSE, "response"],
+    ["request_id", "received_at", *RESPONSE, "response", "session_no"],
     partitioning=_by_day("received_at"),
 )
 REJECTED_REQUESTS = TableSpec(
@@ -204,6 +242,16 @@ REJECTED_REQUESTS = TableSpec(
     ["request_id", "received_at", "body", "errors"],
     partitioning=_by_day("received_at"),
 )
+REJECTED_LINES = TableSpec(
+    "rejected_lines",
+    "Lines of request files that were refused or unreadable",
+    [*REJECTED_REQUESTS.columns, "source_file"],
+)
+MODEL_LOADS = TableSpec(
+    "model_loads",
+    "The model that each session of real-time scoring loaded",
+    ["session_no", *MODEL, "loaded_at"],
+)
 HOURLY_REQUESTS = TableSpec(
     "hourly_requests",
     "Traffic, refusals and alerts of real-time scoring by the hour",

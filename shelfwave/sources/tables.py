@@ -1,6 +1,5 @@
 """Checked, counted and repeatable writes to Parquet tables. Each has one writer at a time."""
 
-import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -68,13 +67,16 @@ class Table(CatalogTable):
         return self._insert(self.missing(rows, key))
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the table's rows and schema with those of ``rows``."""
+        """Replace the table's rows and schema with those of ``rows``, which may be read from it.
+
+        The old rows stay until all the new ones are computed. Spark sees to that where it
+        overwrites partitions; otherwise the new rows are staged first.
+        """
         self._begin_write(rows)
-        if rows.dtypes != self._visible_types:
-            layout = {self._partitioning.column: "date"} if self._partitioning else {}
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._declare(dict(rows.dtypes) | layout)
-        return self._insert(rows, overwrite=self._stored_partitions())
+        if not self.has_files() or (self._partitioning and rows.dtypes == self._visible_types):
+            return self._switch_to(rows)
+        with self._journal.writing("replace", uuid.uuid4().hex, rows) as staged:
+            return self._switch_to(staged)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -111,10 +113,19 @@ class Table(CatalogTable):
                 columns = list(map(quoted, rows.columns))
                 arrived = narrowed_to(self.read().select(*columns), rows, columns)
                 self._insert(rows.exceptAll(arrived))
+            elif mode == "replace":
+                self._switch_to(rows)
             else:
                 self._insert(rows, overwrite=set())
             self._journal.mark_done(write_id)
 
+    def _switch_to(self, rows: DataFrame) -> int:
+        if rows.dtypes != self._visible_types:
+            layout = self._partitioning
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._declare(dict(rows.dtypes) | ({layout.column: layout.kind} if layout else {}))
+        return self._insert(rows, overwrite=self._stored_partitions())
+
     def _begin_write(self, rows: DataFrame) -> None:
         self._refuse_missing_values(rows)
         self.finish_interrupted_writes()
@@ -139,7 +150,7 @@ class Table(CatalogTable):
 
         return rows.select(*(value(n).cast(kind).alias(n) for n, kind in self._visible_types))
 
-    def _insert(self, rows: DataFrame, overwrite: Collection[dt.date] | None = None) -> int:
+    def _insert(self, rows: DataFrame, overwrite: Collection[str] | None = None) -> int:
         """Append, or overwrite the partitions that get rows and those named in ``overwrite``."""
         rows, layout = self._conform(rows), self._partitioning
         metrics = [F.count("*").alias("n_rows")]
@@ -151,7 +162,7 @@ class Table(CatalogTable):
         rows.sparkSession.catalog.refreshTable(self.name)
         rows.observe(observation, *metrics).write.insertInto(self.name, overwrite is not None)
         written = observation.get
-        for emptied in set(map(str, overwrite or ())) - set(written.get("partitions", ())):
+        for emptied in set(overwrite or ()) - set(written.get("partitions", ())):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({layout.column} = '{emptied}') "
                 f"SELECT {', '.join('NULL' for _ in rows.columns[:-1])} WHERE false"

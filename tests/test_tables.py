@@ -74,6 +74,21 @@ def test_replace_takes_the_new_rows_and_schema_and_keeps_the_comments(spark, sil
     assert spark.table(silver.name).schema["date"].metadata["comment"]
 
 
+@pytest.mark.parametrize("last_column", ["row_hash", "note"], ids=["same schema", "new schema"])
+def test_a_failed_rebuild_keeps_the_old_rows(spark, silver, last_column):
+    failing = F.when(F.col("demand") < 30, "x").otherwise(F.raise_error("simulated failure"))
+    with pytest.raises(Exception, match="simulated failure"):
+        silver.replace(readings(spark, series(range(60))).withColumn(last_column, failing))
+    assert_same_rows(stored(silver), JANUARY + MARCH)
+
+
+def test_an_interrupted_change_of_schema_is_finished_by_the_next_writer(spark, silver):
+    with crash_while_writing(specs.SILVER, after_rows=1):
+        silver.replace(readings(spark, MARCH).withColumn("note", F.lit("x")))
+    silver.finish_interrupted_writes()
+    assert_same_rows(silver.read(), [(*row, "x") for row in MARCH])
+
+
 def test_replace_with_nothing_empties_the_table(spark, silver):
     assert silver.replace(readings(spark, JANUARY).where(F.lit(False))) == 0
     assert silver.read().count() == 0
