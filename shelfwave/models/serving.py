@@ -1,6 +1,5 @@
 """Applying a model to the rows of a table or stream."""
 
-import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,11 +8,12 @@ from typing import Protocol
 import numpy as np
 import pandas as pd
 from numpy.typing import ArrayLike
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES
+from shelfwave.shipping import ship
 
 MAX_MODEL_BYTES = 512 * 1024**2
 
@@ -72,18 +72,4 @@ class ServingModel:
 
     @cached_property
     def _shipped(self) -> Broadcast:
-        pickled = cloudpickle.dumps(self.predictor)
-        if len(pickled) > MAX_MODEL_BYTES:
-            raise ValueError(f"A model of {len(pickled)} bytes is too large to send to every task")
-        return SparkSession.active().sparkContext.broadcast(_Cloudpickled(pickled))
-
-
-@dataclass(frozen=True)
-class _Cloudpickled:
-    """Unpickles as the object inside. A plain broadcast cannot carry a class that was defined
-    in a script or notebook."""
-
-    pickled: bytes
-
-    def __reduce__(self):
-        return pickle.loads, (self.pickled,)
+        return ship(self.predictor, MAX_MODEL_BYTES)
