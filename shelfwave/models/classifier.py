@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shelfwave.columns import FEATURES, TARGET
 from shelfwave.functions.scores import EPSILON, shock_flag, shock_score
-from shelfwave.models.training import laid_out_for_trees
+from shelfwave.models.training import ForestSettings, laid_out_for_trees
 
 LABEL = "next_is_shock"
 
@@ -30,7 +30,9 @@ def with_next_is_shock(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, shock_flag(score))
 
 
-def fit_shock_classifier(train: DataFrame, seed: int = 42) -> PipelineModel:
+def fit_shock_classifier(
+    train: DataFrame, settings: ForestSettings = ForestSettings(n_estimators=20, max_depth=6)
+) -> PipelineModel:
     """Fit a forest to labelled rows, from their seven features and their own demand.
 
     Regression trees on a 0/1 label estimate its probability. MLlib's classification trees
@@ -46,13 +48,13 @@ def fit_shock_classifier(train: DataFrame, seed: int = 42) -> PipelineModel:
         RandomForestRegressor(
             labelCol=LABEL,
             predictionCol="shock_probability",
-            numTrees=20,
-            maxDepth=6,
+            numTrees=settings.n_estimators,
+            maxDepth=settings.max_depth,
             minInstancesPerNode=20,
-            seed=seed,
+            seed=settings.random_state,
         ),
     ]
-    return Pipeline(stages=stages).fit(laid_out_for_trees(train, sum(classes.values())))
+    return Pipeline(stages=stages).fit(laid_out_for_trees(train, settings.n_partitions))
 
 
 def with_shock_probability(rows: DataFrame, classifier: PipelineModel) -> DataFrame:

@@ -1,24 +1,34 @@
-"""One next-day forest per store, as an alternative to the global model."""
+"""One next-day forest per store, as an alternative to the global model.
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor
+The trees of all stores grow together, one level per pass. A pass sends each row down the trees of
+its store, and sums the labels by store, tree, node, feature and bin. Each node's best split is
+read off those histograms, so no task ever holds a store's rows.
+"""
+
+import math
+from itertools import accumulate
 
 import pandas as pd
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwave.columns import FEATURES, READING, TARGET
-from shelfwave.models.forest import Forest
-from shelfwave.models.small_forest import grow_forest
-from shelfwave.models.training import ForestSettings, fit_forest, save_forest
+from shelfwave.columns import CALENDAR_FEATURES, FEATURES, READING, TARGET
+from shelfwave.frames import salted_join, top_per_group
+from shelfwave.models.forest import LEAF, Forest
+from shelfwave.models.training import ForestSettings
 from shelfwave.operators.slicing import slice_rows
-from shelfwave.sources.folders import materialize, new_scratch_folder
-from shelfwave.sources.specs import STORE_FOREST_NODES
+from shelfwave.sources.folders import materialize
+
+STORE_SETTINGS = ForestSettings(n_estimators=10, max_depth=6)
 
-STORE_SETTINGS = ForestSettings(n_estimators=10, max_depth=7)
-_SLICES_PER_TASK = 5
-_CONCURRENT_FITS = 8
+_MIN_LEAF_ROWS = 20
+# Demand is binned on a logarithmic scale, which suits stores of any volume without a look at them.
+_BINS_PER_DOUBLING = 6
+# A bootstrap sample holds each row a Poisson(1) number of times; this is that distribution.
+_DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(8)))
+
+_TREE = ["store_id", "tree_no"]
+_NODE = [*_TREE, "node_no"]
 
 
 def store_sizes(split: DataFrame) -> DataFrame:
@@ -35,48 +45,110 @@ def fit_store_forests(
     min_rows: int = 2_000,
     settings: ForestSettings = STORE_SETTINGS,
 ) -> DataFrame:
-    """The nodes of a forest for each store with ``min_rows``, fitted to all its train rows.
-
-    Stores that fit a task are trained side by side in one job. Each larger one gets a
-    distributed MLlib fit.
-    """
-    task_rows = _SLICES_PER_TASK * slice_rows(train.sparkSession)
-    eligible = sizes.where(F.col("n_train") >= min_rows)
-    small = eligible.where(F.col("n_train") <= task_rows)
-    large = eligible.where(F.col("n_train") > task_rows)
-    shape = settings.n_estimators, settings.max_depth, settings.random_state
-
-    def fit_in_task(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = grow_forest(rows.sort_values([*FEATURES, TARGET]), *shape)
-        return nodes.assign(store_id=rows["store_id"].iloc[0])
-
-    nodes = (
-        train.select("store_id", *FEATURES, TARGET)
-        .join(small, "store_id", "left_semi")
-        .groupBy("store_id")
-        .applyInPandas(fit_in_task, STORE_FOREST_NODES.schema)
+    """The nodes of a forest for each store with ``min_rows``, fitted to all its train rows."""
+    rows = train.select(
+        "store_id",
+        TARGET,
+        F.xxhash64(F.lit(settings.random_state), *READING).alias("draw"),
+        F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("values"),
+        F.array(*map(_bin, FEATURES)).alias("bins"),
+    )
+    rows = materialize(rows.repartition("draw"))
+    nodes = sizes.where(F.col("n_train") >= min_rows).select(
+        "store_id",
+        F.explode(F.sequence(F.lit(0), F.lit(settings.n_estimators - 1))).alias("tree_no"),
+        F.lit(1).alias("node_no"),
+        F.lit(None).cast("int").alias("feature_no"),
+        F.lit(0.0).alias("threshold"),
+        F.lit(0.0).alias("node_value"),
+    )
+    for depth in range(settings.max_depth):
+        grown = _split_nodes(_histograms(rows, nodes, depth))
+        nodes = materialize(nodes.where(F.col("node_no") < 2**depth).unionByName(grown))
+    return nodes.select(
+        "store_id",
+        F.col("tree_no").cast("bigint"),
+        F.col("node_no").cast("bigint"),
+        F.lit([LEAF, *FEATURES])[F.zeroifnull(F.col("feature_no") + 1)].alias("feature"),
+        "threshold",
+        "node_value",
     )
-    return nodes if large.isEmpty() else nodes.unionByName(_fit_distributed(train, large, settings))
 
 
-def _fit_distributed(train: DataFrame, stores: DataFrame, settings: ForestSettings) -> DataFrame:
-    spark = train.sparkSession
-    folder = new_scratch_folder(spark, "store_forests").path
-    # Clustered by store, so that each fit skips the files of the others.
-    by_store = ["store_id", "item_id", "date", "demand"]
-    clustered = train.join(stores, "store_id", "left_semi").repartitionByRange(*by_store)
-    rows = materialize(clustered.sortWithinPartitions("store_id"))
+def _bin(feature: str) -> Column:
+    if feature in CALENDAR_FEATURES:
+        return F.col(feature)
+    return F.ceil(_BINS_PER_DOUBLING * F.log2(1 + F.col(feature))).try_cast("int")
 
-    @inheritable_thread_target(spark)
-    def fit(store_id: str) -> None:
-        name = uuid.uuid4().hex
-        model = fit_forest(rows.where(F.col("store_id") == store_id), settings)
-        nodes = save_forest(spark, model, f"{folder}/models/{name}")
-        nodes.withColumn("store_id", F.lit(store_id)).write.parquet(f"{folder}/nodes/{name}")
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        list(pool.map(fit, (store.store_id for store in stores.toLocalIterator())))
-    return spark.read.schema(STORE_FOREST_NODES.schema).parquet(f"{folder}/nodes/*")
+def _histograms(rows: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
+    """The weight and label sum of each bin, for the nodes at ``depth``."""
+    test = F.when(
+        F.col("feature_no").isNotNull(), F.struct("node_no", F.struct("feature_no", "threshold"))
+    )
+    trees = nodes.groupBy(*_TREE).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(test))).alias("tests")
+    )
+    uniform = F.pmod(F.xxhash64("draw", "tree_no"), 2**30) / 2**30
+    weight = sum((uniform >= share).cast("int") for share in _DRAWN_AT_MOST)
+    reached = (
+        salted_join(rows, trees, "store_id", ["draw"])
+        .withColumns({"weight": weight, "node_no": F.lit(1)})
+        .where(uniform >= _DRAWN_AT_MOST[0])
+    )
+    for _ in range(depth):
+        # A leaf has no test, so the rows that reach one end here.
+        reached = reached.withColumn("test", F.col("tests")[F.col("node_no")])
+        goes_right = F.col("values")[F.col("test.feature_no")] > F.col("test.threshold")
+        reached = reached.withColumn("node_no", 2 * F.col("node_no") + goes_right.cast("int"))
+    bins = F.when(F.col("node_no").isNotNull(), F.col("bins"))
+    return (
+        reached.select("*", F.posexplode(bins).alias("feature_no", "bin"))
+        .groupBy(*_NODE, "feature_no", "bin")
+        .agg(
+            F.sum("weight").alias("n"),
+            F.sum(F.col("weight") * F.col(TARGET)).alias("total"),
+            F.max(F.col("values")[F.col("feature_no")]).alias("threshold"),
+        )
+    )
+
+
+def _split_nodes(histograms: DataFrame) -> DataFrame:
+    """Each node with the split that removes the most squared error, and its children as leaves."""
+    by_bin = Window.partitionBy(*_NODE, "feature_no").orderBy("threshold")
+    all_bins = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_left, n_all = (F.sum("n").over(frame) for frame in (by_bin, all_bins))
+    left, whole = (F.sum("total").over(frame) for frame in (by_bin, all_bins))
+    candidates = histograms.repartition(*_NODE).withColumns(
+        {
+            "n_left": n_left,
+            "n_right": n_all - n_left,
+            "node_value": whole / n_all,
+            "left_value": left / n_left,
+            "right_value": F.try_divide(whole - left, n_all - n_left),
+        }
+    )
+    # Sums depend in their last bits on the order of addition, which must not decide a split.
+    gap = F.abs(F.col("left_value") - F.col("right_value"))
+    is_allowed = (F.least("n_left", "n_right") >= _MIN_LEAF_ROWS) & (gap > 1e-9 * F.abs("node_value"))
+    merit = F.when(is_allowed, gap * F.sqrt("n_left") * F.sqrt("n_right")).cast("float")
+    best = top_per_group(candidates, _NODE, [merit.desc(), "feature_no", "threshold"], 1)
+
+    def node(number: Column, value: str, splits: Column) -> Column:
+        return F.struct(
+            number.alias("node_no"),
+            F.when(splits, F.col("feature_no")).alias("feature_no"),
+            F.when(splits, F.col("threshold")).otherwise(0.0).alias("threshold"),
+            F.col(value).alias("node_value"),
+        )
+
+    own, never = F.col("node_no"), F.lit(False)
+    family = F.array(
+        node(own, "node_value", is_allowed),
+        node(2 * own, "left_value", never),
+        node(2 * own + 1, "right_value", never),
+    )
+    return best.select(*_TREE, F.inline(F.slice(family, 1, F.when(is_allowed, 3).otherwise(1))))
 
 
 def forecast_by_store(valid: DataFrame, sizes: DataFrame, store_nodes: DataFrame) -> DataFrame:
@@ -90,7 +162,7 @@ def forecast_by_store(valid: DataFrame, sizes: DataFrame, store_nodes: DataFrame
     shard = F.pmod(F.xxhash64(*READING), "n_shards").alias("shard")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
     kept = [*READING, TARGET, "n_train"]
-    rows = valid.join(stores, "store_id").select(*kept, *FEATURES, shard)
+    rows = salted_join(valid, stores, "store_id", READING).select(*kept, *FEATURES, shard)
     nodes = store_nodes.join(stores, "store_id").select(*store_nodes.columns, every_shard)
 
     def forecast(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:

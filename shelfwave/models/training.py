@@ -1,7 +1,6 @@
 """The global next-day forest: splitting by time, fitting with MLlib and measuring errors."""
 
 import datetime as dt
-import math
 from dataclasses import dataclass
 
 import pandas as pd
@@ -12,23 +11,29 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, NODE, READING, TARGET
 from shelfwave.functions.scores import mae, rmse
-from shelfwave.models.forest import LEAF
+from shelfwave.models.forest import LEAF, MAX_NODES
 from shelfwave.models.serving import ServingModel
+from shelfwave.sources.folders import scratch_folder
 
 # Enough candidate thresholds to tell all 53 weeks apart.
 MAX_BINS = 64
 # Breiman's leaf size for regression. Smaller leaves memorise single spikes.
 MIN_LEAF_ROWS = 5
-# Every task of a pass sends the split statistics of all open nodes, however few its rows are.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_PASSES_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """Equal settings and rows give the same forest on any cluster.
+
+    The bootstrap is drawn per partition, so ``n_partitions`` is as much part of a forest as its
+    seed. Allow about two million train rows for each.
+    """
+
     n_estimators: int = 100
     max_depth: int = 10
     random_state: int = 42
+    n_partitions: int = 8
 
 
 @dataclass(frozen=True)
@@ -70,25 +75,30 @@ def with_feature_vector(rows: DataFrame, inputs: list[str] = FEATURES) -> DataFr
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
 
-def laid_out_for_trees(rows: DataFrame, n_rows: int) -> DataFrame:
+def laid_out_for_trees(rows: DataFrame, n_partitions: int) -> DataFrame:
     """Partition and sort training rows by their values alone.
 
-    MLlib draws its bootstrap samples by position, so this makes a fit repeatable whatever files
-    the rows came from. Neighbouring rows also take the same paths through the trees, which
+    MLlib draws its bootstrap samples by position, so this makes a fit repeatable whatever the
+    files and the cluster. Neighbouring rows also take the same paths through the trees, which
     spares the processor's caches.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return rows.repartition(n_tasks, *READING).sortWithinPartitions("rolling_mean_7", *READING)
+    return rows.repartition(n_partitions, *READING).sortWithinPartitions("rolling_mean_7", *READING)
+
+
+def require_servable(settings: ForestSettings, n_rows: int) -> None:
+    """Refuse, before any fitting, a forest that could be too large to send to every task."""
+    n_leaves = min(2**settings.max_depth, max(n_rows // MIN_LEAF_ROWS, 1))
+    if settings.n_estimators * (2 * n_leaves - 1) > MAX_NODES:
+        raise ValueError(f"A forest with {settings} could have over {MAX_NODES} nodes")
 
 
 def fit_forest(
     train: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> RandomForestRegressionModel:
     """Fit a random forest to all ``train`` rows, with every feature eligible at each split."""
-    n_rows = train.count()
-    if n_rows == 0:
-        raise ValueError("There are no rows to train on")
+    context = train.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(train.sparkSession).path)
     forest = RandomForestRegressor(
         labelCol=TARGET,
         predictionCol="y_hat",
@@ -98,12 +108,12 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
         minInstancesPerNode=MIN_LEAF_ROWS,
-        # Rows remember their nodes instead of walking each tree again on every level. A lost
-        # executor's share is recomputed from a lineage too short to be worth a checkpoint.
+        # Rows remember their nodes instead of walking each tree again on every level. The
+        # checkpoints bound what has to be replayed after the loss of an executor.
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
     )
-    return forest.fit(with_feature_vector(laid_out_for_trees(train, n_rows)))
+    return forest.fit(with_feature_vector(laid_out_for_trees(train, settings.n_partitions)))
 
 
 def save_forest(spark: SparkSession, model: RandomForestRegressionModel, path: str) -> DataFrame:
@@ -134,23 +144,6 @@ def _number_nodes(tree: pd.DataFrame) -> pd.DataFrame:
     return tree.assign(node_no=tree["id"].map(number))[NODE]
 
 
-def cut_down(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The smaller forest inside a larger one: its first trees, down to a lesser depth.
-
-    Trees are independent and grow from the top, so this is a forest fitted with ``settings``.
-    """
-    is_last_level = F.col("node_no") >= 2**settings.max_depth
-    return nodes.where(
-        (F.col("tree_no") < settings.n_estimators)
-        & (F.col("node_no") < 2 ** (settings.max_depth + 1))
-    ).withColumns(
-        {
-            "feature": F.when(is_last_level, LEAF).otherwise(F.col("feature")),
-            "threshold": F.when(is_last_level, 0.0).otherwise(F.col("threshold")),
-        }
-    )
-
-
 def feature_importance(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
     """Each feature's share of the squared error that the trees' splits remove, largest first."""
     shares = zip(FEATURES, model.featureImportances.toArray().tolist())
@@ -159,11 +152,7 @@ def feature_importance(spark: SparkSession, model: RandomForestRegressionModel)
     return spark.createDataFrame(table, "feature string, importance double, importance_rank int")
 
 
-def forecast_errors(valid: DataFrame, models: list[ServingModel]) -> list[dict[str, float]]:
-    """Each model's ``mae`` and ``rmse`` on the validation rows, to 4 places, in one pass."""
-    forecasts = {f"y_hat_{number}": model.forecast() for number, model in enumerate(models)}
-    errors = [
-        F.struct(F.round(mae(y, TARGET), 4).alias("mae"), F.round(rmse(y, TARGET), 4).alias("rmse"))
-        for y in forecasts
-    ]
-    return [each.asDict() for each in valid.withColumns(forecasts).agg(*errors).first()]
+def forecast_errors(valid: DataFrame, model: ServingModel) -> dict[str, float | None]:
+    """A model's ``mae`` and ``rmse`` on the validation rows, to 4 places; None without any."""
+    errors = (F.round(error("y_hat", TARGET), 4).alias(error.__name__) for error in (mae, rmse))
+    return model.with_forecast(valid).agg(*errors).first().asDict()

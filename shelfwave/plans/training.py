@@ -1,7 +1,8 @@
 """The training jobs: fit on gold, record the run, and promote it.
 
 A run's forest is stored in the ``forest_nodes`` table, from which it is served. The folder
-``runs/<run id>`` holds its JSON summary, its feature importances and the MLlib model.
+``runs/<run id>`` holds its JSON summary, its feature importances and the MLlib model. For a
+user's own model it holds the summary and the pickled model.
 """
 
 import datetime as dt
@@ -9,51 +10,56 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES
 from shelfwave.models import classifier, store_forests
 from shelfwave.models.forest import collect_forest
-from shelfwave.models.registry import CHAMPION, MODEL_NAME
+from shelfwave.models.registry import CHAMPION, MODEL_NAME, resolve_version
 from shelfwave.models.runs import newest_run_id
-from shelfwave.models.serving import ServingModel
+from shelfwave.models.serving import Predictor, ServingModel
 from shelfwave.models.training import (
     ForestSettings,
     Periods,
-    cut_down,
     feature_importance,
     fit_forest,
     forecast_errors,
     require_both_sides,
+    require_servable,
     save_forest,
     train_rows,
     train_valid_split,
     validation_rows,
 )
 from shelfwave.sources import specs
-from shelfwave.sources.folders import Folder, materialize, new_scratch_folder
+from shelfwave.sources.folders import Folder, materialize
 from shelfwave.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+CUSTOM_MODEL_FILE = "model.pickle"
+
 
 @dataclass(frozen=True)
 class TrainingRun:
     run_id: str
     start_time: dt.datetime
-    settings: ForestSettings
+    model_type: str
+    settings: ForestSettings | None
     n_train: int
     n_valid: int
-    metrics: dict[str, float]
+    metrics: dict[str, float | None]
 
     @property
-    def params(self) -> dict[str, str | int]:
-        described = {"model_type": "random_forest", "features": ",".join(FEATURES)}
-        return described | asdict(self.settings)
+    def params(self) -> dict[str, str | int | None]:
+        described = {"model_type": self.model_type, "features": ",".join(FEATURES)}
+        sizes = ("n_estimators", "max_depth", "random_state")
+        return described | {name: getattr(self.settings, name, None) for name in sizes}
 
 
 def run_folder(warehouse: Warehouse, run_id: str) -> Folder:
@@ -66,17 +72,33 @@ def train(
     """Fit the forest on gold, measure it on the validation period and record the run."""
     run_id, start_time = uuid.uuid4().hex, dt.datetime.now(dt.UTC)
     split = train_valid_split(warehouse.gold.read(), periods)
-    sizes = require_both_sides(split)
+    n_train, n_valid = require_both_sides(split)
+    require_servable(settings, n_train)
 
     fitted = fit_forest(train_rows(split), settings)
     folder = run_folder(warehouse, run_id)
     nodes = materialize(save_forest(warehouse.spark, fitted, (folder / "model").path))
     write_importances(feature_importance(warehouse.spark, fitted), folder)
+    warehouse.table(specs.FOREST_NODES).append(nodes.withColumn("run_id", F.lit(run_id)))
 
-    (metrics,) = forecast_errors(validation_rows(split), [ServingModel(collect_forest(nodes))])
-    run = TrainingRun(run_id, start_time, settings, *sizes, metrics)
-    _record(warehouse, [run], run, nodes)
-    return run
+    metrics = forecast_errors(validation_rows(split), ServingModel(collect_forest(nodes)))
+    run = TrainingRun(run_id, start_time, "random_forest", settings, n_train, n_valid, metrics)
+    return _record(warehouse, run)
+
+
+def record_custom_model(
+    warehouse: Warehouse, predictor: Predictor, periods: Periods = Periods()
+) -> TrainingRun:
+    """Measure a user's own model on the validation period, save it and record it as a run.
+
+    It is pickled, so whoever can write to the warehouse can run code in the jobs that serve it.
+    """
+    run_id, start_time = uuid.uuid4().hex, dt.datetime.now(dt.UTC)
+    valid = validation_rows(train_valid_split(warehouse.gold.read(), periods))
+    metrics = forecast_errors(valid, ServingModel(predictor))
+    run_folder(warehouse, run_id).write_bytes(CUSTOM_MODEL_FILE, cloudpickle.dumps(predictor))
+    kind = type(predictor).__name__
+    return _record(warehouse, TrainingRun(run_id, start_time, kind, None, 0, valid.count(), metrics))
 
 
 def register(warehouse: Warehouse, run_id: str | None = None, name: str = MODEL_NAME) -> int:
@@ -86,13 +108,31 @@ def register(warehouse: Warehouse, run_id: str | None = None, name: str = MODEL_
     """
     runs = warehouse.table(specs.TRAINING_RUNS).read()
     run_id = newest_run_id(runs if run_id is None else runs.where(F.col("run_id") == run_id))
-    registry = warehouse.table(specs.MODEL_REGISTRY)
-    earlier = registry.read().where(F.col("model_name") == name)
-    version = (earlier.agg(F.max("version")).first()[0] or 0) + 1
+    version = highest_version(warehouse, name) + 1
+    _make_champion(warehouse, name, version, run_id)
+    return version
+
+
+def promote(warehouse: Warehouse, version: int, name: str = MODEL_NAME) -> None:
+    """Make a registered version the Champion, as for a rollback."""
+    resolved = resolve_version(warehouse.table(specs.MODEL_REGISTRY).read(), name, version)
+    _make_champion(warehouse, name, version, resolved.run_id)
+
+
+def highest_version(warehouse: Warehouse, name: str = MODEL_NAME) -> int:
+    """0 if the name has no version."""
+    return _registrations(warehouse, name).agg(F.max("version")).first()[0] or 0
+
+
+def _registrations(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.table(specs.MODEL_REGISTRY).read().where(F.col("model_name") == name)
+
+
+def _make_champion(warehouse: Warehouse, name: str, version: int, run_id: str) -> None:
     # The new row must be the name's newest even if an earlier writer's clock ran ahead.
     after_all_others = F.max("promoted_at") + F.expr("INTERVAL 1 MICROSECOND")
-    registry.append(
-        earlier.agg(
+    warehouse.table(specs.MODEL_REGISTRY).append(
+        _registrations(warehouse, name).agg(
             F.lit(name).alias("model_name"),
             F.lit(version).alias("version"),
             F.lit(run_id).alias("run_id"),
@@ -101,7 +141,6 @@ def register(warehouse: Warehouse, run_id: str | None = None, name: str = MODEL_
         )
     )
     logger.info("Run %s is now version %d and Champion of %s", run_id, version, name)
-    return version
 
 
 def train_and_register(
@@ -121,28 +160,17 @@ def tune(
     max_depths: Sequence[int] = (5, 10),
     periods: Periods = Periods(),
     name: str = MODEL_NAME,
+    settings: ForestSettings = ForestSettings(),
 ) -> list[TrainingRun]:
-    """Record a run for every combination of sizes and promote the one with the lowest MAE.
+    """Train ``settings`` in every combination of sizes, and promote the run with the lowest MAE.
 
-    Of equally good ones the smaller wins. The candidates are nested in the largest, so one fit
-    yields them all. Returns the runs, best first.
+    Of equally good ones the smaller wins. Returns the runs, best first.
     """
-    start_time = dt.datetime.now(dt.UTC)
-    split = train_valid_split(warehouse.gold.read(), periods)
-    sizes = require_both_sides(split)
-
-    largest = fit_forest(train_rows(split), ForestSettings(max(n_estimators), max(max_depths)))
-    path = new_scratch_folder(warehouse.spark, "forest").path
-    nodes = materialize(save_forest(warehouse.spark, largest, path))
-    grid = [ForestSettings(*size) for size in sorted(product(n_estimators, max_depths))]
-    models = [ServingModel(collect_forest(cut_down(nodes, settings))) for settings in grid]
-
     runs = [
-        TrainingRun(uuid.uuid4().hex, start_time, settings, *sizes, metrics)
-        for settings, metrics in zip(grid, forecast_errors(validation_rows(split), models))
+        train(warehouse, replace(settings, n_estimators=n_trees, max_depth=depth), periods)
+        for n_trees, depth in sorted(product(n_estimators, max_depths))
     ]
     runs.sort(key=lambda run: run.metrics["mae"])
-    _record(warehouse, runs, runs[0], cut_down(nodes, runs[0].settings))
     register(warehouse, runs[0].run_id, name)
     return runs
 
@@ -172,15 +200,14 @@ def write_importances(importances: DataFrame, folder: Folder) -> None:
     ranked.write.csv((folder / "feature_importance").path, header=True)
 
 
-def _record(
-    warehouse: Warehouse, runs: list[TrainingRun], kept: TrainingRun, nodes: DataFrame
-) -> None:
-    """Store the forest of the run ``kept``, and only then list the runs in the history."""
-    warehouse.table(specs.FOREST_NODES).append(nodes.withColumn("run_id", F.lit(kept.run_id)))
-    for run in runs:
-        summary = json.dumps({"params": run.params, "metrics": run.metrics}, indent=2)
-        run_folder(warehouse, run.run_id).write_text("summary.json", summary)
-        logger.info("Run %s with %s has the errors %s", run.run_id, run.settings, run.metrics)
-    rows = [(run.run_id, run.start_time, run.params, run.metrics) for run in runs]
-    history = warehouse.spark.createDataFrame(rows, specs.TRAINING_RUNS.schema)
+def _record(warehouse: Warehouse, run: TrainingRun) -> TrainingRun:
+    """Write the summary of a run whose model is stored, and list the run in the history."""
+    summary = {"params": run.params, "metrics": run.metrics}
+    if run.settings:
+        summary["n_partitions"] = run.settings.n_partitions
+    run_folder(warehouse, run.run_id).write_text("summary.json", json.dumps(summary, indent=2))
+    row = (run.run_id, run.start_time, run.params, run.metrics)
+    history = warehouse.spark.createDataFrame([row], specs.TRAINING_RUNS.schema)
     warehouse.table(specs.TRAINING_RUNS).append(history.repartition(1))
+    logger.info("Run %s with %s has the errors %s", run.run_id, run.params, run.metrics)
+    return run

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,11 +15,9 @@ from shelfwave.columns import FEATURES, READING, SERIES, SERIES_ORDER, TARGET
 from shelfwave.models import store_forests
 from shelfwave.models.backtest import rolling_origin_backtest
 from shelfwave.models.forest import Forest
-from shelfwave.models.small_forest import grow_forest
 from shelfwave.models.training import (
     ForestSettings,
     Periods,
-    cut_down,
     feature_importance,
     fit_forest,
     save_forest,
@@ -76,6 +75,7 @@ def test_a_recorded_run_can_be_registered_later_and_serves_what_was_fitted(awkwa
     assert_same_rows(served, fitted.transform(with_feature_vector(valid)).select(served.columns))
 
     summary = json.loads((folder / "summary.json").read_text())
+    assert summary.pop("n_partitions") == SMALL.n_partitions
     assert summary["metrics"]["mae"] == round(mae(served.toPandas(), "y_hat"), 4)
     recorded = warehouse.table(specs.TRAINING_RUNS).read().where(F.col("run_id") == run.run_id)
     assert recorded.select("params", "metrics").first().asDict(recursive=True) == summary
@@ -125,11 +125,18 @@ def test_a_named_run_becomes_champion_even_after_a_clock_ran_ahead(awkward):
     assert training.register(warehouse, "run3", name="another") == 1
 
 
-def test_a_cut_down_forest_is_the_one_fitted_from_any_layout(spark, train, tmp_path):
-    shallow = ForestSettings(n_estimators=4, max_depth=2)
-    deep = save_forest(spark, fit_forest(train, SMALL), str(tmp_path / "deep"))
-    direct = save_forest(spark, fit_forest(train.repartition(3), shallow), str(tmp_path / "direct"))
-    assert_same_rows(cut_down(deep, shallow), direct)
+def test_a_forest_does_not_depend_on_the_files_or_the_cluster(spark, train, tmp_path, monkeypatch):
+    forests = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted = fit_forest(train.repartition(cores), SMALL)
+        forests.append(save_forest(spark, fitted, str(tmp_path / str(cores))))
+    assert_same_rows(*forests)
+
+
+def test_a_forest_too_large_to_serve_is_refused_before_the_fit(awkward):
+    with pytest.raises(ValueError, match="nodes"):
+        training.train(awkward.warehouse_with_gold(), ForestSettings(n_estimators=100_000))
 
 
 def test_a_forest_without_splits_has_no_importances(spark, train):
@@ -149,13 +156,16 @@ def test_tuning_records_every_candidate_and_promotes_only_the_best(awkward):
     valid = validation_rows(train_valid_split(warehouse.gold.read()))
     served = scoring.serving_model(warehouse).with_forecast(valid).toPandas()
     assert round(mae(served, "y_hat"), 4) == best.metrics["mae"]
+    assert training.run_folder(warehouse, best.run_id).has("feature_importance")
+    for run in others:
+        assert training.train(warehouse, run.settings).metrics == run.metrics
 
 
 def test_the_daily_cycle_scores_with_the_model_it_trained(awkward):
     warehouse = awkward.warehouse(extending=[specs.BRONZE, specs.PREDICTIONS, *HISTORY])
     day = daily.daily_cycle(warehouse, awkward.landed_records(), SMALL)
     n_complete = warehouse.gold.read().dropna(subset=FEATURES).count()
-    appended = scoring.predictions_of(warehouse, day.scoring_run).groupBy("model_version").count()
+    appended = day.scoring_run.rows.groupBy("model_version").count()
     assert appended.collect() == [("12", n_complete)]
     assert warehouse.predictions.read().count() == awkward.predictions().count() + n_complete
 
@@ -171,25 +181,41 @@ def test_the_daily_cycle_scores_every_complete_row_of_both_sources(spark, awkwar
 
 
 def test_backtest_folds_do_not_see_their_test_period(spark, larger_sample_dir):
-    too_early, start, end = dt.date(2014, 1, 1), dt.date(2016, 1, 1), dt.date(2016, 3, 31)
-    silver = Inputs(spark, larger_sample_dir).silver()
-    empty, fold = sorted(rolling_origin_backtest(silver, [too_early, start]).collect())
-    assert (empty.n_train, empty.baseline_mae, empty.mae, empty.rmse) == (0, None, None, None)
-
+    folds = sorted(model_training.rolling_origin_backtest(spark, larger_sample_dir).collect())
     rows = run_sql(ROWS_WITH_TARGET_DATE_SQL, larger_sample_dir).to_pandas()
-    test = rows[rows.date.between(start, end)]
-    assert fold.n_train == ((rows.date >= too_early) & (rows.target_date < start)).sum()
-    assert fold.n_test == len(test)
-    assert fold.baseline_mae == pytest.approx(mae(test, "rolling_mean_7"))
-    assert fold.mae <= min(fold.rmse, 1.1 * fold.baseline_mae)
+    starts = [dt.date(2015, 10, 1), dt.date(2016, 1, 1), dt.date(2016, 4, 1), dt.date(2016, 7, 1)]
+    for fold, (start, end) in zip(folds, pairwise(starts), strict=True):
+        test = rows[(rows.date >= start) & (rows.date < end)]
+        n_train = ((rows.date >= dt.date(2014, 1, 1)) & (rows.target_date < start)).sum()
+        assert fold[:3] == (start, n_train, len(test))
+        assert fold.baseline_mae == pytest.approx(mae(test, "rolling_mean_7"))
+        assert fold.mae <= min(fold.rmse, 1.1 * fold.baseline_mae)
+
 
+def test_a_fold_without_train_rows_has_no_errors(awkward):
+    (fold,) = rolling_origin_backtest(awkward.silver(), [dt.date(2015, 10, 1)]).collect()
+    assert (fold.n_train, fold.baseline_mae, fold.mae, fold.rmse) == (0, None, None, None)
 
-def test_a_small_forest_learns_a_rule_of_two_features():
+
+def test_a_store_forest_learns_a_rule_of_two_features(spark):
     rows = pd.DataFrame(np.random.default_rng(0).integers(1, 8, (2_000, 7)), columns=FEATURES)
     rows[TARGET] = 10.0 * (rows.dow > 5) + 2.0 * (rows.lag_1 > 3)
-    nodes = grow_forest(rows, n_trees=3, max_depth=5, seed=1)
+    rows = rows.assign(date=dt.date(2014, 1, 1), store_id="S", item_id="I", demand=rows.index)
+    train = spark.createDataFrame(rows.assign(split="train"))
+    sizes = store_forests.store_sizes(train)
+    nodes = store_forests.fit_store_forests(train, sizes, settings=SMALL).toPandas()
     assert Forest(nodes).predict(rows) == pytest.approx(rows[TARGET].to_numpy())
-    assert len(nodes) == 3 * 7
+    assert len(nodes) == 4 * 7
+
+
+def test_store_forecasts_do_not_depend_on_slices_or_partitions(train, set_slice_rows):
+    sizes = store_forests.store_sizes(train.withColumn("split", F.explode(F.lit(["train", "valid"]))))
+    forecasts = []
+    for slice_rows, partitions in [(30, 1), (30_000, 5)]:
+        set_slice_rows(slice_rows)
+        nodes = store_forests.fit_store_forests(train.repartition(partitions), sizes, 10, SMALL)
+        forecasts.append(store_forests.forecast_by_store(train, sizes, nodes).toArrow())
+    assert_same_rows(*forecasts)
 
 
 def test_store_forests_on_held_out_rows(spark, larger_sample_dir, sides):
@@ -218,6 +244,8 @@ def test_small_and_oversized_stores_learn_only_from_their_own_rows(train, set_sl
 def test_the_classifier_ranks_held_out_shocks_above_quiet_days(spark, larger_sample_dir, tmp_path):
     warehouse = Inputs(spark, larger_sample_dir).warehouse_with_gold()
     scored = training.train_classifier(warehouse, str(tmp_path / "model"))
+    from_query = model_training.train_shock_classifier(spark, larger_sample_dir)
+    assert_same_rows(from_query, scored.select(*READING, "next_is_shock", "shock_probability"))
     valid = scored.toPandas()
 
     labels = run_sql(PRIOR_WINDOW_SHOCKS_SQL, larger_sample_dir).to_pandas()
