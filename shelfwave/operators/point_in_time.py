@@ -1,14 +1,12 @@
 """Features as they could have been computed at the time each reading arrived."""
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_ORDER
-from shelfwave.operators.cleaning import valid_by_series
+from shelfwave.operators.cleaning import valid_rows
 from shelfwave.operators.features import WEEK
 from shelfwave.operators.slicing import SLICE, find_oversized
 from shelfwave.sources.folders import materialize
@@ -22,40 +20,68 @@ def features_as_known(bronze: DataFrame) -> DataFrame:
     """
     # Times travel as numbers, because Arrow would tag them with the session's time zone.
     readings = (
-        valid_by_series(bronze, "ingested_at")
+        valid_rows(bronze, "ingested_at")
         .groupBy(*READING)
         .agg(F.unix_micros(F.min("ingested_at")).alias("known_at"))
     )
     oversized = find_oversized(readings, SERIES, SERIES_ORDER)
     if not oversized:
         return _features(_with_earlier(readings, SERIES))
-    sliced = oversized.cut(readings.where(oversized.contains), [*SERIES, *SERIES_ORDER])
-    ordinary = _with_earlier(readings.where(~oversized.contains), SERIES)
-    return _features(ordinary.unionByName(_with_earlier_across_slices(sliced)))
+    ordinary, large = oversized.split(readings)
+    sliced = _with_earlier_across_slices(oversized.cut(large, [*SERIES, *SERIES_ORDER]))
+    return _features(_with_earlier(ordinary, SERIES).unionByName(sliced))
 
 
-def _replay_arrivals(group: pa.Table) -> pa.Table:
+def _with_earlier(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``earlier``: the up to seven preceding values known at the row's time, nearest first.
 
-    A row without a reading sorts last and so asks for the last values known at its time.
+    Where the seven preceding rows were all known in time, that is a plain window. Only the other
+    rows search back, and only through the rows that could be among their seven.
     """
-    group = group.sort_by([(name, "ascending") for name in SERIES_ORDER])
-    n_readings = group.num_rows - group["demand"].null_count
-    known: list[int] = []
-    preceding: list[list[int]] = [[]] * group.num_rows
-    for position in np.argsort(group["known_at"].to_numpy(), kind="stable").tolist():
-        place = bisect_left(known, position)
-        preceding[position] = known[max(0, place - WEEK) : place][::-1]
-        if position < n_readings:
-            known.insert(place, position)
-    positions = pa.array(preceding, pa.list_(pa.int32()))
-    values = group["demand"].combine_chunks().take(positions.values)
-    return group.append_column("earlier", pa.ListArray.from_arrays(positions.offsets, values))
+    forwards = Window.partitionBy(*keys).orderBy(*SERIES_ORDER)
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, SERIES_ORDER))
+    before, after = forwards.rowsBetween(-WEEK, -1), backwards.rowsBetween(-WEEK, -1)
+    known_at = F.col("known_at")
+    judged = rows.withColumn("asks", (F.max(known_at).over(before) > known_at).eqNullSafe(True))
+    in_time = judged.withColumn("earlier", F.reverse(F.collect_list("demand").over(before)))
 
+    first_asked_at = F.min(F.when(F.col("asks"), known_at)).over(backwards)
+    may_answer = F.max("asks").over(after) | (F.max(known_at).over(after) > first_asked_at)
+    involved = judged.withColumn("involved", F.col("asks") | may_answer).where("involved")
+    searched = _search_back(involved.drop("involved"), keys)
+    return in_time.where("NOT asks").unionByName(searched).drop("asks")
 
-def _with_earlier(rows: DataFrame, keys: list[str]) -> DataFrame:
+
+def _search_back(rows: DataFrame, keys: list[str]) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return rows.groupBy(*keys).applyInArrow(_replay_arrivals, f"{schema}, earlier array<double>")
+    return rows.groupBy(*keys).applyInArrow(_answer_askers, f"{schema}, earlier array<double>")
+
+
+def _answer_askers(group: pa.Table) -> pa.Table:
+    """The rows that ``asks`` marks, with ``earlier``. All of them step back at once, by leaps.
+
+    A row without a reading sorts last and so asks for the last values known at its time.
+    """
+    group = group.sort_by([(name, "ascending") for name in SERIES_ORDER])
+    n_readings = group.num_rows - group["demand"].null_count
+    times, askers = group["known_at"].to_numpy(), np.flatnonzero(group["asks"].to_numpy())
+
+    # Place 0 stands before the first reading and stops every search.
+    soonest = [np.insert(times[:n_readings], 0, np.iinfo(np.int64).min)]
+    places = np.arange(n_readings + 1)
+    for level in range(n_readings.bit_length() - 1):
+        soonest.append(np.minimum(soonest[-1], soonest[-1][np.maximum(places - 2**level, 0)]))
+
+    place, found = np.minimum(askers, n_readings), []
+    for _ in range(WEEK):
+        for level in reversed(range(len(soonest))):
+            place = place - 2**level * (soonest[level][place] > times[askers])
+        found.append(place)
+        place = np.maximum(place - 1, 0)
+    found = np.column_stack(found)
+    offsets = np.insert(np.cumsum((found > 0).sum(axis=1)), 0, 0).astype(np.int32)
+    values = group["demand"].combine_chunks().take(found[found > 0] - 1)
+    return group.take(askers).append_column("earlier", pa.ListArray.from_arrays(offsets, values))
 
 
 def _with_earlier_across_slices(sliced: DataFrame) -> DataFrame:
@@ -85,9 +111,9 @@ def _with_earlier_across_slices(sliced: DataFrame) -> DataFrame:
         .select(*question, F.explode(F.slice(can_answer[SLICE], 1, WEEK)).alias(SLICE))
     )
     nearest_first = F.sort_array(F.collect_list(F.struct(SLICE, "earlier")), asc=False)
+    asked = sliced.unionByName(questions, allowMissingColumns=True)
     answers = (
-        _with_earlier(sliced.unionByName(questions, allowMissingColumns=True), [*SERIES, SLICE])
-        .where(F.col("asker").isNotNull())
+        _search_back(asked.withColumn("asks", F.col("asker").isNotNull()), [*SERIES, SLICE])
         .groupBy(*question)
         .agg(F.flatten(nearest_first["earlier"]).alias("further"))
     )

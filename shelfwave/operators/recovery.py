@@ -2,20 +2,22 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import READING, SERIES, SERIES_ORDER
-from shelfwave.functions.scores import EPSILON, SHOCK_THRESHOLD
-from shelfwave.operators.shocks import prior_window_shocks
-from shelfwave.operators.slicing import SLICE, Oversized, find_oversized
+from shelfwave.functions.scores import EPSILON, SHOCK_THRESHOLD, shock_score
+from shelfwave.operators.shocks import is_shock, prior_window_shocks
+from shelfwave.operators.slicing import SLICE, Oversized, find_oversized, slice_rows
 from shelfwave.sources.folders import materialize
 
 _SHOCK = [*READING, "direction"]
 _BASELINE = ["prior_mean", "prior_std"]
+_SLICE_KEY = [*SERIES, SLICE]
 _SEARCH_RESULT = (
     "date date, store_id string, item_id string, demand double, direction string, recovered_on date"
 )
+_QUICK_ROWS = 7
 _READINGS_PER_STEP = 256
 _NEVER = np.iinfo(np.int32).max
 
@@ -26,16 +28,37 @@ def shock_recovery_time(silver: DataFrame, threshold: float = SHOCK_THRESHOLD) -
     There is no time limit; ``recovered_on`` and ``recovery_days`` are null if demand never
     returns.
     """
-    oversized = find_oversized(silver, SERIES, SERIES_ORDER)
-    ordinary = silver.where(~oversized.contains) if oversized else silver
-    labelled = prior_window_shocks(ordinary, threshold).withColumn("is_reading", F.lit(True))
-    shocks = _search(labelled, SERIES, threshold)
-    if oversized:
-        labelled = prior_window_shocks(silver.where(oversized.contains), threshold)
-        shocks = shocks.unionByName(_search_in_slices(labelled, oversized, threshold))
+    if oversized := find_oversized(silver, SERIES, SERIES_ORDER):
+        ordinary, large = oversized.split(silver.select(*READING))
+        shocks = _search_in_series(ordinary, threshold).unionByName(
+            _search_in_slices(large, oversized, threshold)
+        )
+    else:
+        shocks = _search_in_series(silver, threshold)
     return shocks.withColumn("recovery_days", F.datediff("recovered_on", "date"))
 
 
+def _search_in_series(silver: DataFrame, threshold: float) -> DataFrame:
+    """A window settles the usual quick recoveries. Only what follows another shock is searched."""
+    series = Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
+
+    def day_if_recovered(rows_ahead: int) -> Column:
+        day, demand = (F.lead(name, rows_ahead).over(series) for name in SERIES_ORDER)
+        return F.when((day > F.col("date")) & (shock_score(demand, *_BASELINE) < threshold), day)
+
+    soon = F.coalesce(*map(day_if_recovered, range(1, _QUICK_ROWS + 1)))
+    labelled = prior_window_shocks(silver, threshold).withColumn("recovered_on", soon)
+    is_open = is_shock() & F.isnull("recovered_on")
+    to_search = labelled.withColumns(
+        {
+            "direction": F.when(is_open, F.col("direction")),
+            "is_reading": F.max(is_open).over(series),
+        }
+    )
+    settled = labelled.where(is_shock() & ~is_open).select(*_SHOCK, "recovered_on")
+    return settled.unionByName(_search(to_search.where("is_reading"), SERIES, threshold))
+
+
 def _search(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     """In each group, look up the rows that have a direction among those that are readings."""
 
@@ -73,30 +96,52 @@ def _first_days_in_range(readings: pa.Table, shocks: pa.Table, threshold: float)
     return found
 
 
-def _search_in_slices(labelled: DataFrame, oversized: Oversized, threshold: float) -> DataFrame:
-    """Slice oversized series by value, and send each shock to the slices that its range meets.
+def _search_in_slices(silver: DataFrame, oversized: Oversized, threshold: float) -> DataFrame:
+    """Slice oversized series in time order, and let each shock go through the slices after it.
 
-    The two ends of each range are sliced along with the readings, which finds those slices
-    without a range join.
+    A shock is sliced along with the readings, at the first place where it could recover. Each pass
+    takes it through twice as many slices as the last, so it visits few more than it must.
     """
-    labelled = materialize(labelled.select(*_SHOCK, *_BASELINE))
-    mean = F.col("prior_mean")
-    # Slightly too wide, so that rounding cannot lose a slice. The search itself is exact.
-    reach = 1.001 * threshold * (F.col("prior_std") + EPSILON) + 1e-12 * mean
-    range_ends = labelled.dropna(subset="direction").withColumn(
-        "value", F.explode(F.array(mean - reach, mean + reach))
+    labelled = materialize(prior_window_shocks(silver, threshold).select(*_SHOCK, *_BASELINE))
+    # Slightly too low, so that rounding cannot lose a reading. The search itself is exact.
+    lowest = 0.999 * F.col("prior_mean") - 1.001 * threshold * (F.col("prior_std") + EPSILON)
+    shocks = labelled.dropna(subset="direction").withColumns(
+        {"day": F.date_add("date", 1), "value": F.nanvl(lowest, F.lit(-1.0))}
     )
-    readings = labelled.select(*READING, F.col("demand").alias("value"))
-    sliced = oversized.cut(
-        range_ends.unionByName(readings, allowMissingColumns=True), [*SERIES, "value"]
+    places = labelled.select(*READING, F.col("date").alias("day"), F.col("demand").alias("value"))
+    sliced = oversized.cut(shocks.unionByName(places, True), [*SERIES, "day", "value"])
+
+    readings = sliced.where(F.isnull("direction")).select(*READING, SLICE)
+    last_slice = F.max(SLICE).over(Window.partitionBy(*SERIES))
+    ends = sliced.select(*_SLICE_KEY).distinct().withColumn("last_slice", last_slice)
+    waiting = sliced.dropna(subset="direction").drop("day", "value").join(ends, _SLICE_KEY)
+
+    done, n_slices = None, 2
+    while True:
+        visited = materialize(_visit(waiting, readings, n_slices, threshold))
+        goes_on = F.isnull("recovered_on") & (F.col(SLICE) + n_slices <= F.col("last_slice"))
+        settled = visited.where(~goes_on).select(*_SHOCK, "recovered_on")
+        done = settled if done is None else done.union(settled)
+        waiting = visited.where(goes_on).drop("recovered_on")
+        if waiting.isEmpty():
+            return done
+        waiting = waiting.withColumn(SLICE, F.col(SLICE) + n_slices)
+        n_slices *= 2
+
+
+def _visit(waiting: DataFrame, readings: DataFrame, n_slices: int, threshold: float) -> DataFrame:
+    """Add what each shock finds in its next slices. A crowded slice is searched in shards."""
+    until = F.least(F.col(SLICE) + n_slices - 1, "last_slice")
+    visits = waiting.withColumn(SLICE, F.explode(F.sequence(SLICE, until)))
+    crowds = visits.groupBy(*_SLICE_KEY).count()
+    n_shards = 1 + (crowds.agg(F.max("count")).first()[0] or 0) // slice_rows(visits.sparkSession)
+
+    hosts = readings.join(crowds, _SLICE_KEY, "left_semi").withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
     )
-    visits = (
-        sliced.dropna(subset="direction")
-        .groupBy(*_SHOCK, *_BASELINE)
-        .agg(F.sequence(F.min(SLICE), F.max(SLICE)).alias(SLICE))
-        .withColumn(SLICE, F.explode(SLICE))
+    rows = visits.withColumn("shard", F.pmod(F.hash(*READING), n_shards)).unionByName(hosts, True)
+    found = _search(
+        rows.withColumn("is_reading", F.isnull("direction")), [*_SLICE_KEY, "shard"], threshold
     )
-    is_reading = F.isnull("direction")
-    rows = sliced.where(is_reading).drop("value").unionByName(visits)
-    found = _search(rows.withColumn("is_reading", is_reading), [*SERIES, SLICE], threshold)
-    return found.groupBy(*_SHOCK).agg(F.min("recovered_on").alias("recovered_on"))
+    first_found = found.groupBy(*READING).agg(F.min("recovered_on").alias("recovered_on"))
+    return waiting.join(first_found, READING)

@@ -32,21 +32,12 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(
-    ("slice_rows", "steps"),
-    [
-        (10_000, ["Exchange", "HashAggregate", "HashAggregate"]),
-        (200, ["HashAggregate", "Exchange", "HashAggregate"]),
-    ],
-    ids=["ordinary series are gathered first", "copies in hot series are merged first"],
-)
-def test_cleaning_parses_once_and_shuffles_four_columns_once(
-    awkward, plan_of, set_slice_rows, slice_rows, steps
-):
-    set_slice_rows(slice_rows)
+def test_cleaning_starts_no_job_and_merges_copies_before_its_shuffle(spark, awkward, plan_of):
+    spark.sparkContext.setJobGroup("building", "")
     plan = plan_of(awkward.silver(), "formatted")
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("building") == []
     inputs = re.findall(r"\) (HashAggregate|Exchange)\nInput \[(\d)]", plan)
-    assert inputs == [(step, "4") for step in steps]
+    assert inputs == [("HashAggregate", "4"), ("Exchange", "4"), ("HashAggregate", "4")]
     assert sum("RLIKE" in line for line in plan.splitlines()) == 1
     assert "ReadSchema: struct<date:string,store_id:string,item_id:string,demand:string>" in plan
 
@@ -56,8 +47,8 @@ def test_all_features_come_from_one_sort_and_one_window(silver, plan_of):
     assert steps == ["Window", "Sort", "Exchange"]
 
 
-def test_bronze_to_gold_takes_a_single_shuffle(awkward, plan_of):
-    assert plan_of(awkward.gold()).count("Exchange") == 1
+def test_bronze_to_gold_shuffles_once_for_copies_and_once_for_series(awkward, plan_of):
+    assert plan_of(awkward.gold()).count("Exchange") == 2
 
 
 @pytest.mark.parametrize(
@@ -78,7 +69,10 @@ def test_series_operators_shuffle_once_and_stay_in_the_jvm(silver, plan_of, oper
 
 
 def test_the_recovery_search_reuses_the_shuffle_of_the_labels(silver, plan_of):
-    assert plan_of(shock_recovery_time(silver)).count("Exchange") == 1
+    recoveries = shock_recovery_time(silver)
+    recoveries.collect()
+    final_plan = plan_of(recoveries).partition("Initial Plan")[0]
+    assert re.findall(r"- (\w*Exchange)", final_plan) == ["Exchange", "ReusedExchange"]
 
 
 def test_rankings_are_cut_before_they_are_shuffled(silver, gold, plan_of):

@@ -1,5 +1,6 @@
 """Oversized groups give the same results as ordinary ones, and never reach one task whole."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -7,25 +8,24 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwave.columns import SERIES, SERIES_ORDER
-from shelfwave.operators import slicing
+from shelfwave.operators import point_in_time, recovery, slicing
 from shelfwave.operators.level_shifts import cusum_level_shifts
 from shelfwave.operators.selection import kth_smallest
 from shelfwave.queries.catalog import QUERIES, equivalent_sql
 from tests.awkward_data import HOT
 from tests.compare import assert_same_rows, assert_same_table, run_sql
-from tests.rows import readings, series
+from tests.rows import NEW_YEAR, readings, series
 
 
 @pytest.fixture
 def cuts(monkeypatch) -> list[int]:
-    """Has even tiny inputs measured, and records the slices due for each oversized finding."""
+    """Records the slices due for each oversized finding."""
     found, oversized = [], slicing.Oversized
 
     def recording(contains, n_slices):
         found.append(n_slices)
         return oversized(contains, n_slices)
 
-    monkeypatch.setattr(slicing, "_BYTES_PER_ROW", 0)
     monkeypatch.setattr(slicing, "Oversized", recording)
     return found
 
@@ -106,6 +106,51 @@ def test_a_baseline_is_carried_through_many_quiet_slices(spark, set_slice_rows,
     assert cuts == [6]
 
 
+def rows_given_to(monkeypatch, module, name: str) -> list[int]:
+    """Records how many rows each call of a function gets."""
+    counts, function = [], getattr(module, name)
+
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return function(rows, *others)
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def test_the_recovery_search_grows_in_proportion_to_a_hot_series(spark, set_slice_rows, monkeypatch):
+    set_slice_rows(300)
+    searched = rows_given_to(monkeypatch, recovery, "_search")
+    rng, totals = random.Random(2), []
+    for n_days in (150, 300):
+        days = [NEW_YEAR + dt.timedelta(number // 20) for number in range(20 * n_days)]
+        silver = readings(spark, [(day, "S", "I", rng.expovariate(0.05)) for day in days])
+        recovery.shock_recovery_time(silver)
+        totals.append(sum(searched) - sum(totals))
+    assert 1.7 < totals[1] / totals[0] < 2.3
+
+
+def test_quick_recoveries_need_no_search(spark, monkeypatch):
+    searched = rows_given_to(monkeypatch, recovery, "_search")
+    silver = readings(spark, series([5] * 7 + [50, 5, 5]))
+    assert [row.recovery_days for row in recovery.shock_recovery_time(silver).collect()] == [1]
+    assert searched == [0]
+
+
+def test_only_the_neighbours_of_a_late_row_search_back(spark, monkeypatch):
+    searched = rows_given_to(monkeypatch, point_in_time, "_search_back")
+    is_late = (F.col("item_id") == "late") & (F.col("demand") == 100)
+    bronze = readings(spark, series(range(300)), series(range(300), item="late")).withColumns(
+        {
+            "ingested_at": F.timestamp_seconds(F.when(is_late, 999).otherwise(F.col("demand"))),
+            **{name: F.col(name).cast("string") for name in SERIES_ORDER},
+        }
+    )
+    skipping = point_in_time.features_as_known(bronze).where("lag_7 = demand - 8")
+    assert sorted(row.demand for row in skipping.collect()) == list(range(101, 108))
+    assert searched == [15]
+
+
 def test_kth_smallest_is_exact(spark):
     rng = random.Random(5)
     values = [rng.random() for _ in range(30_000)] + [0.5] * 15_000
