@@ -41,7 +41,7 @@ STREAM_CLEAN_DEDUP_SQL = layers.SILVER_CLEAN_SQL
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gold current from the bronze stream, so that scoring need not wait for the night."""
     inputs = Inputs(spark, data_dir)
-    return _follow_demand(inputs, demand.update_silver, demand.update_gold).gold.read()
+    return _follow_demand(inputs, demand.for_new_readings(demand.update_gold)).gold.read()
 
 
 STREAM_GOLD_FEATURES_SQL = layers.GOLD_FEATURES_SQL
@@ -50,7 +50,7 @@ STREAM_GOLD_FEATURES_SQL = layers.GOLD_FEATURES_SQL
 def stream_shock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise spike and drop alerts as demand arrives, and correct them after late rows."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _follow_demand(inputs, demand.update_silver, demand.update_shock_alerts)
+    warehouse = _follow_demand(inputs, demand.for_new_readings(demand.update_shock_alerts))
     return warehouse.table(specs.SHOCK_ALERTS).read()
 
 
@@ -60,7 +60,7 @@ STREAM_SHOCK_ALERTS_SQL = f"SELECT * EXCLUDE (is_shock_label) FROM ({SHOCKS_SQL}
 def stream_store_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's demand over sliding seven-day windows current."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _follow_demand(inputs, demand.update_silver, demand.update_store_windows)
+    warehouse = _follow_demand(inputs, demand.for_new_readings(demand.update_store_windows))
     return warehouse.table(specs.STORE_WINDOWS).read()
 
 
@@ -96,7 +96,8 @@ def _serve_requests(inputs: Inputs) -> Warehouse:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time scoring: load the serving model once and answer requests as they arrive."""
-    return _serve_requests(Inputs(spark, data_dir)).table(specs.RESPONSES).read().drop("response")
+    responses = _serve_requests(Inputs(spark, data_dir)).table(specs.RESPONSES)
+    return responses.read().drop("response", "session_no")
 
 
 REQUEST_TIMES_SQL = "SELECT DISTINCT request_id, received_at FROM predict_requests"

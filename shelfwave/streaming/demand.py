@@ -2,9 +2,9 @@
 
 One stream cleans each micro-batch once and hands the readings to any number of updates::
 
-    follow_demand(warehouse, bronze, [update_silver, update_shock_alerts, update_store_windows])
+    follow_demand(warehouse, bronze, [for_new_readings(update_gold, update_shock_alerts)])
 
-The updates that read silver come after ``update_silver``.
+An update gives the same result whether or not silver holds the readings yet.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwave.columns import READING, SERIES
+from shelfwave.frames import narrowed_to
 from shelfwave.functions.dates import each_day
 from shelfwave.models.serving import ServingModel
 from shelfwave.operators.cleaning import clean, with_row_hash
-from shelfwave.operators.features import WEEK, changed_features, current_features, last_readings
-from shelfwave.operators.history import history_around
+from shelfwave.operators.features import changed_features, current_features, last_readings
 from shelfwave.operators.reports import WINDOW_DAYS, store_demand_windows
-from shelfwave.operators.shocks import BASELINE_ROWS, is_shock, prior_window_shocks
+from shelfwave.operators.shocks import is_shock, prior_window_shocks
+from shelfwave.plans.history import history_around, note_series_starts
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize
 from shelfwave.sources.warehouse import Warehouse
@@ -38,8 +39,8 @@ def follow_demand(
 ) -> StreamingQuery:
     """Apply ``updates``, in order, to the distinct clean readings of each micro-batch.
 
-    Progress is kept under ``name``. To add an update to a stream that has already run, give it
-    a new name: bronze is then read again from its start, which the other updates tolerate.
+    Progress is kept under ``name``. To fill a table from the past, run its update on its own under
+    a new name, which reads bronze from its start.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -50,40 +51,63 @@ def follow_demand(
     return start_batches(bronze.select(*READING), warehouse, name, apply, every)
 
 
+def for_new_readings(*updates: Update) -> Update:
+    """Apply ``updates`` to the readings that silver lacks, and then add those to silver.
+
+    Resent rows thus cost one lookup. Until silver is written the readings count as new, so a batch
+    that is stopped early is simply done again.
+    """
+
+    def update(warehouse: Warehouse, readings: DataFrame) -> None:
+        new = materialize(warehouse.silver.missing(readings, READING))
+        if new.isEmpty():
+            return
+        for each in updates:
+            each(warehouse, new)
+        note_series_starts(warehouse, new)
+        warehouse.silver.append(with_row_hash(new))
+
+    return update
+
+
 def update_silver(warehouse: Warehouse, readings: DataFrame) -> None:
     """Add the readings that silver lacks."""
+    note_series_starts(warehouse, readings)
     warehouse.silver.insert_missing(with_row_hash(readings), READING)
 
 
 def update_gold(warehouse: Warehouse, readings: DataFrame) -> None:
     """Rebuild the features of the readings and of their neighbours."""
-    history = history_around(warehouse.silver.read(), readings, rows_before=WEEK + 1)
-    others = materialize(history.join(readings, READING, "left_anti"))
-    warehouse.gold.upsert(materialize(changed_features(others, readings)), READING)
+    changed = changed_features(history_around(warehouse, readings), readings)
+    warehouse.gold.upsert(materialize(changed), READING)
 
 
 def update_shock_alerts(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Label each series again from its earliest new reading on.
+    """Label the readings, and again those whose baseline they enter.
 
     A late reading changes the baseline of those after it, so alerts are raised, revised and
     withdrawn alike.
     """
-    history = history_around(warehouse.silver.read(), readings, rows_before=BASELINE_ROWS)
-    is_open = F.col("date") >= F.col("changed_from")
-    alerts = prior_window_shocks(history).where(is_open & is_shock())
-    warehouse.table(specs.SHOCK_ALERTS).upsert(alerts, READING, replacing=history.where(is_open))
+    arrived = readings.withColumn("follows_change", F.lit(True))
+    history = history_around(warehouse, readings).unionByName(arrived)
+    alerts = prior_window_shocks(history).where(F.col("follows_change") & is_shock())
+    table = warehouse.table(specs.SHOCK_ALERTS)
+    table.upsert(alerts, READING, replacing=history.where("follows_change"))
 
 
 def update_store_windows(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Total again the windows that hold one of the readings."""
-    key, reach = ["store_id", "window_start"], WINDOW_DAYS - 1
+    """Total again the windows that hold one of the readings, from only the days in them."""
+    key, store_day, reach = ["store_id", "window_start"], ["store_id", "date"], WINDOW_DAYS - 1
     starts = each_day(F.date_sub("date", reach), F.col("date")).alias("window_start")
-    store_days = readings.select("store_id", "date").distinct()
+    store_days = readings.select(*store_day).distinct()
     touched = materialize(store_days.select("store_id", starts).distinct())
-    ends = F.array("window_start", F.date_add("window_start", reach))
-    nearby = warehouse.silver.read_overlapping(touched.select(F.explode(ends).alias("date")))
-    windows = store_demand_windows(nearby).join(touched, key, "left_semi")
-    warehouse.table(specs.STORE_WINDOWS).upsert(windows, key, replacing=touched)
+
+    covered = each_day(F.col("window_start"), F.date_add("window_start", reach)).alias("date")
+    days = touched.select("store_id", covered).distinct()
+    stored = narrowed_to(warehouse.silver.read_overlapping(days), days, store_day).select(*READING)
+    windows = store_demand_windows(stored.unionByName(readings).distinct())
+    table = warehouse.table(specs.STORE_WINDOWS)
+    table.upsert(windows.join(touched, key, "left_semi"), key, replacing=touched)
 
 
 def update_latest_forecasts(model: ServingModel) -> Update:

@@ -16,6 +16,7 @@ from tests.crashes import crash_while_writing
 from tests.rows import column
 
 TABLES = awkward_tables()
+FROM_SILVER = [demand.update_store_windows, demand.update_shock_alerts, demand.update_gold]
 
 
 class Inbox(DataFolder):
@@ -60,11 +61,8 @@ def test_files_are_loaded_exactly_once(inbox, warehouse, awkward_dir):
 
 def test_tables_that_follow_bronze(inbox, warehouse, awkward, awkward_dir):
     updates = [
-        demand.update_silver,
         demand.update_latest_forecasts(awkward.serving_model()),
-        demand.update_store_windows,
-        demand.update_shock_alerts,
-        demand.update_gold,
+        demand.for_new_readings(*FROM_SILVER),
     ]
 
     def run():
@@ -91,6 +89,24 @@ def test_tables_that_follow_bronze(inbox, warehouse, awkward, awkward_dir):
         assert_same_rows(warehouse.table(spec).read().drop("recent"), run_sql(sql, awkward_dir))
 
 
+def test_the_first_and_last_possible_days_pass_through_every_update(inbox, warehouse, awkward):
+    updates = [demand.update_silver, *FROM_SILVER]
+    updates.append(demand.update_latest_forecasts(awkward.serving_model()))
+    for value in ("1", "2"):
+        ends = [(end, "S", "I", value, instant(0), "f") for end in ("0001-01-01", "9999-12-31")]
+        inbox.deliver("demand_raw", ends)
+        demand.follow_demand(warehouse, inbox.stream("demand_raw"), updates).awaitTermination()
+
+    windows = warehouse.table(specs.STORE_WINDOWS).read().orderBy("window_start")
+    assert windows.select(F.col("window_start").cast("string"), "total_demand").collect() == [
+        *((f"0000-12-{n}", 3.0) for n in range(26, 32)),
+        ("0001-01-01", 3.0),
+        *((f"9999-12-{n}", 3.0) for n in range(25, 32)),
+    ]
+    assert column(warehouse.gold.read(), "lag_1", "date", "demand") == [None, 1, 2, 1]
+    assert column(warehouse.table(specs.LATEST_FORECASTS).read(), "rolling_mean_7") == [1.5]
+
+
 def test_a_late_row_withdraws_an_alert_while_the_stream_runs(inbox, warehouse):
     def deliver(values: dict[int, int]):
         rows = [(str(day(n)), "S", "I", str(v), instant(99), "f") for n, v in values.items()]
@@ -135,7 +151,8 @@ def test_requests_are_answered_counted_and_matched_once(inbox, warehouse, awkwar
         (specs.HOURLY_REQUESTS, streams.STREAM_REQUEST_MONITOR_SQL),
         (specs.FORECAST_MATCHES, streams.STREAM_JOIN_ACTUALS_SQL),
     ]:
-        assert_same_rows(warehouse.table(spec).read().drop("response"), run_sql(sql, awkward_dir))
+        stored = warehouse.table(spec).read().drop("response", "session_no")
+        assert_same_rows(stored, run_sql(sql, awkward_dir))
 
 
 def test_the_request_streams_run_side_by_side_from_an_empty_start(inbox, warehouse, awkward):
