@@ -28,14 +28,14 @@ def _is_acceptable(name: str) -> Column:
     return acceptable
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, *keep: str) -> DataFrame:
     """Decode each request once, however often it was logged.
 
     All seven features are required, as finite numbers, bare or in a string. An accepted
     request gets its features. A refused one keeps its ``body`` and gets ``errors``: the fields
     at fault, or the word body if it is not one JSON object.
     """
-    logged = ["request_id", "received_at", "body"]
+    logged = ["request_id", "received_at", "body", *keep]
     decoded = requests.select(*logged, parse_json_object(F.col("body"), FEATURES).alias("json"))
     numbers = evaluate_once(decoded).select(
         *logged,
@@ -56,6 +56,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             accepted.alias("is_accepted"),
             "errors",
             *(F.when(accepted, F.col(name)).cast(kind).alias(name) for name, kind in types.items()),
+            *keep,
         )
         .distinct()
     )

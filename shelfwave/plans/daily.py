@@ -1,9 +1,12 @@
-"""A whole day in schedule order."""
+"""Jobs in sequence: a whole day, and the adoption of a user's own model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfwave.models.registry import MODEL_NAME
+from shelfwave.models.serving import Predictor
 from shelfwave.models.training import ForestSettings, Periods
 from shelfwave.plans import etl, scoring, training
 from shelfwave.sources.warehouse import Warehouse
@@ -21,9 +24,19 @@ def daily_cycle(
     records: DataFrame,
     settings: ForestSettings = ForestSettings(),
     periods: Periods = Periods(),
+    show: Sequence[str] = (),
 ) -> DayReport:
     """Take CSV ``records`` through to gold, retrain and promote, then score with the Champion."""
     warehouse.create_layers()
     rows_written = etl.nightly(warehouse, records)
     run, _ = training.train_and_register(warehouse, settings, periods)
-    return DayReport(rows_written, run, scoring.score(warehouse))
+    return DayReport(rows_written, run, scoring.score(warehouse, show=show))
+
+
+def adopt_model(
+    warehouse: Warehouse, predictor: Predictor, name: str = MODEL_NAME, periods: Periods = Periods()
+) -> tuple[training.TrainingRun, scoring.ScoringRun]:
+    """Evaluate and record a user's own model, make it the Champion and score what it has not."""
+    run = training.record_custom_model(warehouse, predictor, periods)
+    training.register(warehouse, run.run_id, name)
+    return run, scoring.score(warehouse, name, only_new=True)

@@ -1,16 +1,20 @@
 """The scoring jobs: forecasts for gold, and answers to logged requests."""
 
 import datetime as dt
+import pickle
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwave.models.registry import MODEL_NAME, load_serving_model
+from shelfwave.models.forest import load_forests
+from shelfwave.models.registry import MODEL_NAME, resolve_version
 from shelfwave.models.serving import ServingModel
 from shelfwave.operators.prediction_review import compact_predictions
 from shelfwave.operators.requests import answer_requests, refused_requests, validate_requests
 from shelfwave.operators.scoring import not_yet_scored, score_gold
+from shelfwave.plans.training import CUSTOM_MODEL_FILE, run_folder
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize, scratch_scope
 from shelfwave.sources.warehouse import Warehouse
@@ -18,47 +22,58 @@ from shelfwave.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """What one run appended: ``n_rows`` predictions by ``model``, stamped ``scored_at``."""
+    """The ``n_rows`` predictions by ``model`` that one run appended, stamped ``scored_at``."""
 
     model: ServingModel
     scored_at: dt.datetime
     n_rows: int
+    rows: DataFrame
 
 
 def serving_model(
     warehouse: Warehouse, name: str = MODEL_NAME, version: int | None = None
 ) -> ServingModel:
-    """Load the version asked for, else the Champion, else the highest. None is an error."""
-    registry = warehouse.table(specs.MODEL_REGISTRY).read()
-    return load_serving_model(registry, warehouse.table(specs.FOREST_NODES).read(), name, version)
+    """Load the version asked for, else the Champion, else the highest. None is an error.
+
+    It may be a forest or a user's own model.
+    """
+    resolved = resolve_version(warehouse.table(specs.MODEL_REGISTRY).read(), name, version)
+    folder = run_folder(warehouse, resolved.run_id)
+    if folder.has(CUSTOM_MODEL_FILE):
+        predictor = pickle.loads(folder.read_bytes(CUSTOM_MODEL_FILE))
+    else:
+        nodes = warehouse.table(specs.FOREST_NODES).read()
+        (predictor,) = load_forests(nodes, [resolved.run_id]).values()
+    return ServingModel(predictor, name, str(resolved.version))
 
 
 def score(
-    warehouse: Warehouse, name: str = MODEL_NAME, version: int | None = None, only_new: bool = False
+    warehouse: Warehouse,
+    model: ServingModel | str = MODEL_NAME,
+    version: int | None = None,
+    only_new: bool = False,
+    show: Sequence[str] = (),
 ) -> ScoringRun:
-    """Score every complete gold row with the serving model and append the predictions.
+    """Score every complete gold row with a model, given or named, and append the predictions.
 
     With ``only_new``, the series-days that this version has scored before are skipped, so a
-    rerun adds nothing.
+    rerun adds nothing. The run's ``rows`` also have the gold columns named in ``show``.
     """
-    model = serving_model(warehouse, name, version)
+    if isinstance(model, str):
+        model = serving_model(warehouse, model, version)
     gold, predictions = warehouse.gold.read(), warehouse.predictions
-    scored_at = dt.datetime.now(dt.UTC)
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return score_gold(rows, model).withColumn("scored_at", F.lit(scored_at))
+    if only_new:
+        # Half a write could hold one of a day's two values, and the day would pass for done.
+        predictions.finish_interrupted_writes()
+        gold = not_yet_scored(gold, predictions.read(), model)
 
-    if not only_new:
-        return ScoringRun(model, scored_at, predictions.append(scored(gold)))
-    # Half a write could hold one of a day's two values, and the day would pass for done.
-    predictions.finish_interrupted_writes()
-    rows = scored(not_yet_scored(gold, predictions.read(), model))
-    return ScoringRun(model, scored_at, predictions.append_once(rows))
-
-
-def predictions_of(warehouse: Warehouse, run: ScoringRun) -> DataFrame:
-    """The stored predictions of one run."""
-    return warehouse.predictions.read().where(F.col("scored_at") == run.scored_at)
+    scored_at = dt.datetime.now(dt.UTC)
+    rows = score_gold(gold, model).withColumn("scored_at", F.lit(scored_at))
+    if show:
+        rows = materialize(rows.select(*predictions.spec.columns, *show))
+    n_rows = predictions.append_once(rows) if only_new else predictions.append(rows)
+    stored = predictions.read().where(F.col("scored_at") == scored_at)
+    return ScoringRun(model, scored_at, n_rows, rows if show else stored)
 
 
 def compact(warehouse: Warehouse) -> int:
@@ -73,11 +88,14 @@ def record_refusals(warehouse: Warehouse, validated: DataFrame) -> int:
     return rejects.insert_missing(refused_requests(validated), ["request_id"])
 
 
-def respond(warehouse: Warehouse, requests: DataFrame, model: ServingModel) -> int:
+def respond(
+    warehouse: Warehouse, requests: DataFrame, model: ServingModel, session_no: int | None = None
+) -> int:
     """Store a refusal or an answer for each request that has none; return the answers added."""
     with scratch_scope():
         validated = materialize(validate_requests(requests))
         record_refusals(warehouse, validated)
         responses = warehouse.table(specs.RESPONSES)
         unanswered = responses.missing(validated, ["request_id"])
-        return responses.append(answer_requests(unanswered, model))
+        answers = answer_requests(unanswered, model)
+        return responses.append(answers.withColumn("session_no", F.lit(session_no)))

@@ -3,12 +3,14 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, PREDICTION, READING, TARGET
 from shelfwave.models.serving import ServingModel
 from shelfwave.models.training import train_valid_split, validation_rows
 from shelfwave.operators import features, model_checks, prediction_review, scoring
-from shelfwave.plans.scoring import predictions_of, score
+from shelfwave.plans.daily import adopt_model
+from shelfwave.plans.scoring import score
 from shelfwave.queries.feature_sets import TRAIN_VALID_SPLIT_SQL
 from shelfwave.queries.inputs import Inputs
 from shelfwave.queries.layers import GOLD_FEATURES_SQL
@@ -55,7 +57,7 @@ def shock_columns_sql(value: str, expected: str) -> str:
 def batch_score_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job: forecast every complete gold row, flag shocks, append the predictions."""
     warehouse = Inputs(spark, data_dir).warehouse_with_gold(reading=_STORED_MODELS)
-    return predictions_of(warehouse, score(warehouse)).select(*PREDICTION)
+    return score(warehouse).rows.select(*PREDICTION)
 
 
 BATCH_SCORE_CHAMPION_SQL = f"""
@@ -69,7 +71,7 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Inputs(spark, data_dir).warehouse_with_gold(
         reading=_STORED_MODELS, extending=[specs.PREDICTIONS]
     )
-    return predictions_of(warehouse, score(warehouse, only_new=True)).select(*PREDICTION)
+    return score(warehouse, only_new=True).rows.select(*PREDICTION)
 
 
 SCORE_INCREMENTAL_SQL = f"""
@@ -92,15 +94,42 @@ def score_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_gold(Inputs(spark, data_dir).gold(), model).select(*PREDICTION)
 
 
+WEIGHTED_SUM_SQL = """
+    0.3 * lag_1 + 0.2 * lag_7 + 0.5 * rolling_mean_7 - 0.1 * rolling_std_7 + 0.05 * dow
+    + 0.01 * weekofyear + 0.02 * month"""
+
 SCORE_CUSTOM_MODEL_SQL = f"""
-    SELECT date, store_id, item_id,
-           0.3 * lag_1 + 0.2 * lag_7 + 0.5 * rolling_mean_7 - 0.1 * rolling_std_7 + 0.05 * dow
-               + 0.01 * weekofyear + 0.02 * month AS y_hat,
+    SELECT date, store_id, item_id, {WEIGHTED_SUM_SQL} AS y_hat,
            {shock_columns_sql("demand", "y_hat")},
            'custom' AS model_name, 'unknown' AS model_version
     FROM ({SCORABLE_ROWS_SQL})"""
 
 
+def register_and_score_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a user's own model and score with it by name; a second scoring adds nothing."""
+    warehouse = Inputs(spark, data_dir).warehouse_with_gold(
+        extending=[specs.TRAINING_RUNS, specs.MODEL_REGISTRY, specs.PREDICTIONS]
+    )
+    run, first = adopt_model(warehouse, WeightedSum())
+    appended = first.rows.union(score(warehouse, only_new=True).rows)
+    recorded = warehouse.table(specs.TRAINING_RUNS).read().where(F.col("run_id") == run.run_id)
+    with_errors = appended.withColumn("metrics", recorded.select("metrics").scalar())
+    return with_errors.select(*PREDICTION, "metrics.*")
+
+
+REGISTER_AND_SCORE_CUSTOM_MODEL_SQL = f"""
+    WITH scored AS (
+        SELECT date, store_id, item_id, {WEIGHTED_SUM_SQL} AS y_hat,
+               {shock_columns_sql("demand", "y_hat")}, 'next_day_demand' AS model_name,
+               (SELECT coalesce(max(version), 0) + 1 FROM model_registry
+                WHERE model_registry.model_name = 'next_day_demand')::VARCHAR AS model_version
+        FROM ({SCORABLE_ROWS_SQL})),
+    errors AS (SELECT {WEIGHTED_SUM_SQL} - target_next_day AS error FROM ({VALIDATION_ROWS_SQL}))
+    SELECT *, (SELECT round(avg(abs(error)), 4) FROM errors) AS mae,
+           (SELECT round(sqrt(avg(error * error)), 4) FROM errors) AS rmse
+    FROM scored ANTI JOIN prediction_log USING (date, store_id, item_id, model_name, model_version)"""
+
+
 def aligned_shock_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag shocks by comparing each forecast with the demand it predicts, that of the next row."""
     inputs = Inputs(spark, data_dir)

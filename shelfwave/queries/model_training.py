@@ -16,7 +16,6 @@ from shelfwave.models.training import (
     train_valid_split,
     validation_rows,
 )
-from shelfwave.operators.scoring import score_gold
 from shelfwave.plans import daily, training
 from shelfwave.queries.inputs import Inputs
 from shelfwave.sources import specs
@@ -72,10 +71,8 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole day: landed files to gold, retrain and promote, score with the new Champion."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(extending=[specs.BRONZE, specs.PREDICTIONS, *_MODEL_HISTORY])
-    day = daily.daily_cycle(warehouse, inputs.landed_records())
-    # Stored predictions do not say which of a day's values they are for, so show them from gold.
-    scored = score_gold(warehouse.gold.read(), day.scoring_run.model)
-    return scored.select(*READING, "rolling_std_7", *RESPONSE)
+    day = daily.daily_cycle(warehouse, inputs.landed_records(), show=["demand", "rolling_std_7"])
+    return day.scoring_run.rows.select(*READING, "rolling_std_7", *RESPONSE)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Real-time scoring, its hourly monitor, and its forecasts matched with later reports."""
 
+import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,16 +21,39 @@ _REPORT = ["request_id", "observed_at", "actual"]
 
 
 def serve_requests(
-    warehouse: Warehouse, requests: DataFrame, model: ServingModel, every: str | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    model: ServingModel,
+    every: str | None = None,
+    loaded_at: dt.datetime | None = None,
 ) -> StreamingQuery:
-    """Answer or refuse each request once, however late or often it is delivered."""
+    """Answer or refuse each request once, however late or often it is delivered.
+
+    Each start is a new session, which keeps its model until it stops and stamps its answers with
+    its number. ``model_loads`` records the model and ``loaded_at``, by default the current time.
+    """
+    loads = warehouse.table(specs.MODEL_LOADS)
+    loads.append(
+        loads.read().agg(
+            (F.coalesce(F.max("session_no"), F.lit(0)) + 1).alias("session_no"),
+            F.lit(model.name).alias("model_name"),
+            F.lit(model.version).alias("model_version"),
+            F.lit(loaded_at or dt.datetime.now(dt.UTC)).alias("loaded_at"),
+        )
+    )
+    session_no = latest_session(warehouse).session_no
 
     def serve(batch: DataFrame, _: int) -> None:
-        respond(warehouse, batch, model)
+        respond(warehouse, batch, model, session_no)
 
     return start_batches(requests, warehouse, "requests", serve, every)
 
 
+def latest_session(warehouse: Warehouse) -> Row | None:
+    """What the last session of ``serve_requests`` loaded and when, wherever the Champion is now."""
+    return warehouse.table(specs.MODEL_LOADS).read().orderBy(F.desc("session_no")).first()
+
+
 def monitor_requests(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the hourly figures current from what ``serve_requests`` stores.
 
