@@ -11,14 +11,13 @@ from shelfwave.models.registry import MODEL_NAME, resolve_version
 from shelfwave.models.serving import ServingModel
 from shelfwave.models.training import ForestSettings, Periods
 from shelfwave.operators.cleaning import wide_to_long
-from shelfwave.plans import daily, etl, incremental, scoring, training
+from shelfwave.plans import corrections, daily, etl, incremental, request_files, scoring, training
 from shelfwave.plans.reporting import REPORTS
 from shelfwave.queries.catalog import QUERIES
 from shelfwave.session import build_session
 from shelfwave.sources import csv_files, specs
 from shelfwave.sources.datasets import DataFolder
 from shelfwave.sources.folders import scratch_scope
-from shelfwave.sources.synthetic import generate_demand
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming import demand, ingest, requests
 
@@ -43,6 +42,10 @@ _FOREST = [
     (f"--{name.replace('_', '-')}", {"type": int, "default": value})
     for name, value in vars(ForestSettings()).items()
 ]
+_LOAD_DAYS = [
+    (f"{end}_day", {"type": dt.date.fromisoformat, "help": f"{end} UTC day of the loads"})
+    for end in ("first", "last")
+]
 _EVERY = [("--every", {"help": "keep running, with a batch every interval such as '1 minute'"})]
 _DATA_DIR = [("data_dir", {"help": "folder of Parquet extracts"})]
 _OUTPUT = [("--output", {"help": "write all rows as Parquet to this new folder"})]
@@ -103,7 +106,20 @@ class Commands:
     def backfill(self):
         """add older history from a sheet with one column per day"""
         sheet = self.spark.read.csv(self.args.sheet, header=True)
-        incremental.backfill(self.warehouse, wide_to_long(sheet, self.args.first_day))
+        older = wide_to_long(sheet, self.args.first_day)
+        incremental.backfill(self.warehouse, older, self.args.sheet)
+
+    @command(_WAREHOUSE, _RECORDS, _MODEL, _OUTPUT)
+    def restate(self):
+        """load CSV files, score the days that they add or alter, and show the alert changes"""
+        model = self.args.model, self.args.version
+        self._deliver(corrections.restate_predictions(self.warehouse, self._records(), *model))
+
+    @command(_WAREHOUSE, _LOAD_DAYS)
+    def withdraw(self):
+        """take back the loads of a period, and repair silver and gold"""
+        done = corrections.withdraw_loads(self.warehouse, self.args.first_day, self.args.last_day)
+        print({"withdrawn": done.n_withdrawn, "deleted": done.n_deleted, "updated": done.n_updated})
 
     @command(_WAREHOUSE, _FOREST, _PERIODS)
     def train(self):
@@ -115,6 +131,11 @@ class Commands:
         """make a recorded run the next version and the Champion"""
         print(training.register(self.warehouse, self.args.run, self.args.model))
 
+    @command(_WAREHOUSE, [("version", {"type": int})], _MODEL_NAME)
+    def promote(self):
+        """make a registered version the Champion"""
+        training.promote(self.warehouse, self.args.version, self.args.model)
+
     @command(_WAREHOUSE, _MODEL_NAME, _PERIODS)
     def tune(self):
         """compare forests of several sizes and promote the best"""
@@ -132,9 +153,23 @@ class Commands:
 
     @command(_WAREHOUSE, _MODEL)
     def model_info(self):
-        """show which version and run would be served"""
+        """show which version would be served, and what real-time scoring loaded and when"""
         registry = self.warehouse.table(specs.MODEL_REGISTRY).read()
         print(resolve_version(registry, self.args.model, self.args.version).asDict())
+        if session := requests.latest_session(self.warehouse):
+            print(session.asDict() | {"loaded_at": session.loaded_at.astimezone().isoformat()})
+
+    @command(
+        _WAREHOUSE,
+        [("requests", {"help": "folder of JSON lines with request_id, received_at and body"})],
+        [("answers", {"help": "folder that the JSON answers are added to"})],
+        _MODEL,
+    )
+    def answer(self):
+        """answer the forecast requests in JSON files"""
+        args = self.args
+        folders, model = (args.requests, args.answers), (args.model, args.version)
+        print(request_files.answer_files(self.warehouse, *folders, *model)._asdict())
 
     @command(_WAREHOUSE, _LANDING, _EVERY)
     def stream_files(self):
@@ -196,16 +231,6 @@ class Commands:
         """write silver as CSV files"""
         csv_files.write_export(self.warehouse.silver.read(), self.args.folder)
 
-    @command(
-        _NEW_FOLDER,
-        [("--stores", {"type": int, "default": 10}), ("--items", {"type": int, "default": 50})],
-        [("--days", {"type": int, "default": 60})],
-    )
-    def sample(self):
-        """write made-up demand as CSV files"""
-        readings = generate_demand(self.spark, self.args.stores, self.args.items, self.args.days)
-        csv_files.write_export(readings, self.args.folder)
-
     def _records(self) -> DataFrame:
         if self.args.bulk:
             return csv_files.read_bulk_records(self.spark, self.args.landing)

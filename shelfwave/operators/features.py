@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwave.columns import FEATURES, READING, SERIES, SERIES_ORDER, TARGET
+from shelfwave.columns import FEATURES, READING, SERIES, SERIES_DAY, SERIES_ORDER, TARGET
 from shelfwave.frames import top_per_group
 from shelfwave.functions.dates import calendar_features, each_day
 from shelfwave.functions.scores import mean_and_deviation, shock_flag, shock_score
 from shelfwave.operators.cleaning import daily_demand
 from shelfwave.operators.slicing import gather_series, with_sliding_columns
+from shelfwave.sources.folders import materialize
 
 # Features look this many rows back, so a row's features follow from the last eight readings.
 WEEK = 7
@@ -66,10 +67,38 @@ def changed_features(history: DataFrame, new_readings: DataFrame) -> DataFrame:
         sees_new_row = F.max("is_new").over(series.rowsBetween(-WEEK, 1))
         return F.when(F.col("is_new"), "inserted").when(sees_new_row, "updated")
 
-    readings = history.select(*READING, F.lit(False).alias("is_new")).unionByName(
+    readings = _joined(history, new_readings)
+    return _gold_rows(readings, change_kind=change_kind).dropna(subset="change_kind")
+
+
+def days_with_new_features(history: DataFrame, new_readings: DataFrame) -> DataFrame:
+    """The series-days with a complete row that is new, or has a new one among its seven before."""
+
+    def sees_new_row(series: WindowSpec) -> Column:
+        return F.max("is_new").over(series.rowsBetween(-WEEK, 0))
+
+    rows = _gold_rows(_joined(history, new_readings), sees_new_row=sees_new_row)
+    return scorable_rows(rows).where("sees_new_row").select(*SERIES_DAY).distinct()
+
+
+def features_after_removal(history: DataFrame, removed: DataFrame) -> DataFrame:
+    """The gold rows that change when ``removed`` leave ``history`` behind, with a ``change_kind``.
+
+    A removed reading is ``deleted`` and has its former values. The row before it and the seven
+    after it are ``updated``.
+    """
+    former = materialize(changed_features(history, removed))
+    survives = F.col("change_kind") == "updated"
+    updated = demand_features(history).join(
+        former.where(survives).select(*READING, "change_kind"), READING
+    )
+    return former.where(~survives).withColumn("change_kind", F.lit("deleted")).unionByName(updated)
+
+
+def _joined(history: DataFrame, new_readings: DataFrame) -> DataFrame:
+    return history.select(*READING, F.lit(False).alias("is_new")).unionByName(
         new_readings.select(*READING, F.lit(True).alias("is_new"))
     )
-    return _gold_rows(readings, change_kind=change_kind).dropna(subset="change_kind")
 
 
 def scorable_rows(gold: DataFrame) -> DataFrame:

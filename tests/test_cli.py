@@ -1,12 +1,18 @@
+import json
+
 import pytest
 
 from shelfwave.cli import main
 from shelfwave.plans import etl
 from shelfwave.plans.reporting import REPORTS
+from shelfwave.plans.request_files import read_answers
 from shelfwave.queries.catalog import QUERIES, equivalent_sql
 from shelfwave.queries.inputs import Inputs
 from shelfwave.sources import specs
+from shelfwave.sources.csv_files import write_export
+from tests.awkward_data import request_body
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import readings, series
 
 
 def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
@@ -16,7 +22,8 @@ def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
 
     warehouse = ["--schema", "from_the_command_line", tmp_path / "warehouse"]
     periods = ["--train-end", "2014-02-10", "--valid-end", "2014-03-01"]
-    run("sample", tmp_path / "landing", "--stores", 2, "--items", 3)
+    sold = [series([(n * item) % 11 for n in range(60)], item=f"I{item}") for item in range(6)]
+    write_export(readings(spark, *sold), str(tmp_path / "landing"))
     written = run("nightly", *warehouse, tmp_path / "landing")
     assert written == str({"bronze": 360, "silver": 360, "gold_features": 360})
 
@@ -30,7 +37,7 @@ def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
     assert counts == {"bronze": 360, "silver": 360, "gold_features": 360, "gold_predictions": 318}
 
 
-def test_stream_commands_fill_their_tables(awkward, awkward_dir):
+def test_stream_commands_fill_their_tables(awkward, awkward_dir, capsys):
     warehouse = awkward.warehouse([specs.MODEL_REGISTRY, specs.FOREST_NODES], [specs.BRONZE])
     for words, spec, query in [
         (["stream-forecasts"], specs.LATEST_FORECASTS, "stream_latest_forecasts"),
@@ -42,6 +49,35 @@ def test_stream_commands_fill_their_tables(awkward, awkward_dir):
         expected = run_sql(equivalent_sql(query), awkward_dir)
         assert_same_rows(warehouse.table(spec).read().select(expected.column_names), expected)
 
+    main(["promote", "--schema", warehouse.schema, warehouse.root.path, "10"])
+    main(["model-info", "--schema", warehouse.schema, warehouse.root.path])
+    champion, loaded = capsys.readouterr().out.splitlines()
+    assert "'version': 10" in champion
+    assert "'model_version': '9'" in loaded and "'loaded_at'" in loaded
+
+
+def test_request_files_are_answered_once_and_bad_lines_are_kept(spark, awkward, tmp_path, capsys):
+    def line(request_id: int, body: str | None) -> str:
+        fields = {"request_id": request_id, "received_at": "2016-08-01T09:00:00Z", "body": body}
+        return json.dumps(fields)
+
+    # The last three lines are broken on purpose.
+    refused = 'not\n"JSON" é'
+    lines = [line(1, request_body())] * 2 + [line(2, refused), "", "{cut", "[]", '{"request_id": 3}']
+    (tmp_path / "requests/monday").mkdir(parents=True)
+    (tmp_path / "requests/monday/a.json").write_text("\n".join(lines))
+    warehouse = awkward.warehouse([specs.MODEL_REGISTRY, specs.FOREST_NODES])
+    folders = [warehouse.root.path, str(tmp_path / "requests"), str(tmp_path / "answers")]
+    for count in (1, 0):
+        main(["answer", "--schema", warehouse.schema, *folders])
+        assert capsys.readouterr().out.strip() == str({"n_scored": count, "n_refused": count})
+
+    answers = read_answers(spark, folders[-1]).select("request_id", "n_lines", "status", "errors")
+    assert_same_rows(answers, [(1, 2, 200, None), (2, 1, 422, "body")])
+    rejects = warehouse.table(specs.REJECTED_LINES).read().where("source_file LIKE '%a.json'")
+    expected = [(refused, "body"), *((broken, "line") for broken in lines[-3:])]
+    assert_same_rows(rejects.select("body", "errors"), expected)
+
 
 @pytest.fixture(scope="module")
 def full_warehouse(spark, awkward_dir):

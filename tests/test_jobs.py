@@ -1,15 +1,25 @@
 """Jobs can be repeated, and run again after a stop, with the same tables as the result."""
 
+import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwave.columns import PREDICTION
+from shelfwave.columns import PREDICTION, READING, SERIES_DAY
+from shelfwave.models.serving import ServingModel
 from shelfwave.operators.cleaning import clean, latest_per_day, valid_rows
-from shelfwave.plans import etl, incremental, scoring
+from shelfwave.operators.scoring import score_gold
+from shelfwave.plans import corrections, daily, etl, incremental, scoring
 from shelfwave.queries import forecasts, layers, updates
 from shelfwave.sources import specs
+from shelfwave.sources.warehouse import Warehouse
+from shelfwave.streaming.demand import for_new_readings, update_gold, update_shock_alerts
 from tests.compare import assert_same_rows, run_sql
 from tests.crashes import crash_while_writing
+from tests.rows import readings, series
 
 STORED_MODELS = [specs.MODEL_REGISTRY, specs.FOREST_NODES]
 
@@ -26,6 +36,14 @@ def with_silver(awkward):
     return warehouse
 
 
+@pytest.fixture
+def with_layers(awkward):
+    warehouse = awkward.warehouse(STORED_MODELS, [specs.BRONZE], partitioned=True)
+    etl.rebuild_silver(warehouse)
+    etl.rebuild_gold(warehouse)
+    return warehouse
+
+
 def test_a_failed_stage_stops_the_nightly_job_and_a_rerun_completes_it(awkward, full_rebuild):
     warehouse = awkward.warehouse(extending=[specs.BRONZE], partitioned=True)
     records = awkward.landed_records()
@@ -71,14 +89,76 @@ def test_the_order_of_deliveries_does_not_change_the_latest_values(awkward, ware
     assert_same_rows(warehouse.table(specs.LATEST_DEMAND).read(), expected)
 
 
-def test_a_resumed_backfill_keeps_both_values_of_a_day(spark, awkward_dir, with_silver):
+def test_a_resumed_backfill_keeps_both_values_of_a_day_even_after_a_rebuild(
+    spark, awkward, awkward_dir, with_layers
+):
     older = layers.wide_to_long(spark, awkward_dir)
-    with crash_while_writing(specs.SILVER, after_rows=40):
-        incremental.backfill(with_silver, older)
-    incremental.backfill(with_silver, older)
-    assert incremental.backfill(with_silver, older).n_rows == 0
-    expected = run_sql(updates.BACKFILL_FROM_WIDE_SQL, awkward_dir).drop_columns("origin")
-    assert_same_rows(with_silver.gold.read(), expected)
+    for table in (specs.BRONZE, specs.SILVER):
+        with crash_while_writing(table, after_rows=40):
+            incremental.backfill(with_layers, older, "sheet")
+    incremental.backfill(with_layers, older, "sheet")
+    assert incremental.backfill(with_layers, older, "sheet").n_rows == 0
+
+    expected = run_sql(updates.BACKFILL_FROM_WIDE_SQL, awkward_dir)
+    assert_same_rows(with_layers.gold.read(), expected.drop_columns("origin"))
+    loaded = with_layers.bronze.read().where("source_file = 'sheet' AND ingested_at IS NOT NULL")
+    assert loaded.count() == expected["origin"].to_pylist().count("sheet")
+    assert_same_rows(clean(with_layers.bronze.read()), with_layers.silver.read())
+
+
+def test_a_resumed_restatement_loses_and_repeats_no_prediction(awkward, awkward_dir, with_layers):
+    first = scoring.score(with_layers)
+    records = awkward.landed_records()
+    with crash_while_writing(specs.PREDICTIONS, after_rows=5):
+        corrections.restate_predictions(with_layers, records)
+    changes = corrections.restate_predictions(with_layers, records)
+    assert corrections.restate_predictions(with_layers, records).isEmpty()
+
+    expected = run_sql(updates.RESTATE_STALE_PREDICTIONS_SQL, awkward_dir)
+    assert_same_rows(changes, expected)
+    stored = with_layers.predictions.read()
+    assert stored.count() == first.n_rows + sum(expected["n_scored"].to_pylist())
+    last_run = F.max("scored_at").over(Window.partitionBy(*SERIES_DAY))
+    latest = stored.withColumn("last_run", last_run).where("scored_at = last_run")
+    in_full = score_gold(with_layers.gold.read(), first.model)
+    assert_same_rows(latest.select(*PREDICTION), in_full.select(*PREDICTION))
+
+
+def test_a_resumed_withdrawal_equals_a_rebuild_without_the_loads(awkward, awkward_dir, with_layers):
+    for table in (specs.WITHDRAWN_ROWS, specs.SILVER, specs.BRONZE):
+        with crash_while_writing(table, after_rows=5):
+            corrections.withdraw_loads(with_layers, *updates.FAULTY_LOADS)
+    assert corrections.withdraw_loads(with_layers, *updates.FAULTY_LOADS)[:3] == (0, 0, 0)
+
+    bronze, audit = with_layers.bronze.read(), with_layers.table(specs.WITHDRAWN_ROWS).read()
+    assert_same_rows(bronze.union(audit), awkward.bronze())
+    assert_same_rows(with_layers.silver.read(), clean(bronze))
+    expected = run_sql(updates.GOLD_WITHOUT_FAULTY_LOADS_SQL, awkward_dir)
+    assert_same_rows(with_layers.gold.read(), expected)
+
+
+def test_an_update_neither_reads_nor_rewrites_distant_months(spark, warehouse):
+    def deliver(*rows) -> None:
+        text = readings(spark, *rows).selectExpr(*(f"string({name}) {name}" for name in READING))
+        for_new_readings(update_gold, update_shock_alerts)(warehouse, clean(text).select(*READING))
+
+    def files(pattern: str) -> set[Path]:
+        return set(Path(urlparse(warehouse.root.path).path).glob(f"{pattern}/*.parquet"))
+
+    values = [None if n == 195 else 90 if n % 10 == 9 else 5 for n in range(365)]
+    deliver(series(values[:-1]))
+    deliver(series(values))
+    # These months are corrupted on purpose, so that any look at them fails.
+    for file in files("silver/*=2014-0[1-4]-01") | files("silver/*=2014-10-01"):
+        file.write_text("unreadable")
+    before = files("*/*=2014-*") - files("*/*=2014-07-01")
+
+    deliver(series([None] * 195 + [90]))
+    deliver(series([1], item="new", first_day=dt.date(2015, 1, 1)))
+    assert files("*/*=2014-*") - files("*/*=2014-07-01") == before
+    assert warehouse.gold.read().count() == 366
+    # The late value follows a spike, so it is none itself, and it masks one of the 36 others.
+    assert warehouse.table(specs.SHOCK_ALERTS).read().count() == 35
 
 
 def test_scoring_appends_and_takes_an_explicit_version(awkward):
@@ -98,6 +178,22 @@ def test_incremental_scoring_loses_and_repeats_nothing(awkward, awkward_dir):
     assert_same_rows(warehouse.predictions.read().select(*PREDICTION), expected)
 
 
+def test_a_custom_model_scores_directly_and_by_name_in_a_later_session(spark, awkward):
+    class Constant:
+        def predict(self, features):
+            return [42.0] * len(features)
+
+    warehouse = awkward.warehouse_with_gold()
+    direct = scoring.score(warehouse, ServingModel(Constant()), only_new=True)
+    assert scoring.score(warehouse, direct.model, only_new=True).n_rows == 0
+    run, adopted = daily.adopt_model(warehouse, Constant(), "constant")
+    assert (run.params["model_type"], adopted.n_rows) == ("Constant", direct.n_rows)
+
+    reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.schema}_again")
+    rows = scoring.score(reopened, "constant", version=1).rows
+    assert rows.groupBy("y_hat", "model_version").count().collect() == [(42, "1", direct.n_rows)]
+
+
 def test_scoring_without_a_model_is_an_error(warehouse):
     with pytest.raises(LookupError):
         scoring.score(warehouse)
