@@ -14,6 +14,8 @@ from shelfwave.functions.scores import (
 from shelfwave.operators.slicing import with_sliding_columns
 
 BASELINE_ROWS = 7
+# A score against a window that includes the row stays below 2.27, so it needs a lower threshold.
+OWN_WINDOW_THRESHOLD = 2.0
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
 

@@ -8,9 +8,11 @@ from shelfwave.models import clustering, registry, runs, smoothing, trend
 from shelfwave.models.training import train_valid_split, validation_rows
 from shelfwave.operators import (
     clipping,
+    detector_trials,
     incidents,
     level_shifts,
     model_checks,
+    planning,
     prediction_review,
     quality,
     recovery,
@@ -71,6 +73,9 @@ REPORTS: dict[str, Report] = {
     "cluster_weekly_profiles": _of(
         clustering.cluster_profiles, _of(clustering.weekly_profiles, _silver)
     ),
+    "repair_demand_history": _of(planning.repaired_history, _silver),
+    "classify_demand_patterns": _of(planning.demand_patterns, _silver),
+    "planted_shock_recall": _of(detector_trials.planted_shock_recall, _silver, serving_model),
     "shock_hit_rate": _of(prediction_review.shock_hit_rate, _predictions, _gold),
     "predictions_with_labels": _outcomes,
     "prior_label_hit_rate": _of(prediction_review.hit_rate_by_store, _outcomes),

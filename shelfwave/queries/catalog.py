@@ -15,6 +15,7 @@ from shelfwave.queries import (
     logged_requests,
     model_history,
     model_training,
+    planning,
     series_models,
     shock_reports,
     streams,
@@ -31,6 +32,7 @@ _TOPICS = [
     demand_reports,
     shock_reports,
     series_models,
+    planning,
     model_training,
     model_history,
     forecasts,

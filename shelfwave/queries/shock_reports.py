@@ -21,7 +21,7 @@ TOP_SHOCKS_SQL = f"""
 
 def baseline_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row against its own rolling window, and label shocks from 2 deviations."""
-    return shocks.baseline_z_scores(Inputs(spark, data_dir).gold(), threshold=2.0)
+    return shocks.baseline_z_scores(Inputs(spark, data_dir).gold(), shocks.OWN_WINDOW_THRESHOLD)
 
 
 BASELINE_Z_SCORES_SQL = f"""
