@@ -98,7 +98,7 @@ class CentroidGraph:
         return Nearby(*map(np.concatenate, zip(*found)))
 
     def _search_block(self, points: np.ndarray, beam: int) -> Nearby:
-        """Beam search for all points at once: whatever enters a beam is expanded in the next step."""
+        """Beam search for all points at once; what enters a beam is expanded in the next step."""
         count = len(self.centroids)
         entries = np.arange(0, count, -(-count // _ENTRIES))
         reached = (np.arange(len(points))[:, None] * count + entries).ravel()

@@ -15,9 +15,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwave.frames import top_per_group
 from shelfwave.llm.batches import text_slices
 from shelfwave.llm.labels import usable_labels
+from shelfwave.llm.sampling import bounded_sample
 from shelfwave.llm.staging import stage
 
 ACCEPT_SCORE = 0.7
@@ -48,9 +48,9 @@ class CompressionClassifier:
         """Learn from at most ``sample_docs`` texts and ``sample_bytes`` of each class.
 
         ``labels`` has ``doc_id`` and ``quality``. The calibration uses sizes from dictionaries that
-        never saw the text, weighted to the class shares of all labels. Empty texts and unusable
-        labels are left out. Without texts of both classes, every text scores the smoothed share of
-        good labels, which is 0.5 if there are none.
+        never saw the text, weighted to the class shares of all labels. The sample leaves out
+        unusable labels, empty texts and any that would fill a quarter of it. Without texts of both
+        classes, every text scores the smoothed share of good labels, which is 0.5 without any.
         """
         labelled = stage(usable_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
         counts = {0: 0, 1: 0} | dict(labelled.groupBy("quality").count().collect())
@@ -106,10 +106,11 @@ def drop_low_quality(
 def _sample_texts(
     docs: DataFrame, labelled: DataFrame, sample_docs: int, sample_bytes: int
 ) -> tuple[list[bytes], list[bytes]]:
-    drawn = top_per_group(labelled, ["quality"], [F.xxhash64("doc_id")], sample_docs)
+    classes = (labelled.where(F.col("quality") == label) for label in (0, 1))
+    drawn = DataFrame.union(*(bounded_sample(ids, "doc_id", sample_docs) for ids in classes))
     texts = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(drawn), "doc_id")
     size = F.length("text")
-    so_far = F.sum(size).over(Window.partitionBy("quality").orderBy("rank", "text"))
+    so_far = F.sum(size).over(Window.partitionBy("quality").orderBy(F.hash("doc_id"), "text"))
     rows = (
         texts.where(size.between(1, sample_bytes // 4))
         .distinct()

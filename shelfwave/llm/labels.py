@@ -1,4 +1,4 @@
-"""Quality labels: ``doc_id`` and ``quality``, which is 1 for a good document and 0 for a bad one."""
+"""Quality labels: ``doc_id`` and ``quality``, which is 1 for good text and 0 for bad."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ count as padded with zeros, and repeated rows count once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,16 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwave.frames import top_per_group
-from shelfwave.llm.batches import (
-    Columns,
-    as_lists,
-    map_batches,
-    map_groups,
-    rank_in_run,
-    run_bounds,
-)
+from shelfwave.llm.batches import Columns, as_lists, map_batches, rank_in_run, run_bounds
 from shelfwave.llm.centroids import CentroidGraph, Nearby, balanced_centroids
 from shelfwave.llm.grouping import with_group_totals
+from shelfwave.llm.sampling import bounded_sample
 from shelfwave.llm.staging import stage
 
 _BLOCK_ROWS = 256
@@ -43,7 +37,7 @@ _RANKED = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Pruning:
-    """A query reads those of its ``beam`` nearest lists that are within ``ratio`` of the nearest."""
+    """A query reads its ``beam`` nearest lists, if they are within ``ratio`` of the nearest."""
 
     beam: int
     ratio: float
@@ -51,7 +45,7 @@ class Pruning:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """``postings`` has ``list_no``, ``vec_id`` and ``embedding``; ``graph`` is None if it is empty."""
+    """``postings`` has ``list_no``, ``vec_id`` and ``embedding``; an empty index has no graph."""
 
     postings: DataFrame
     graph: CentroidGraph | None
@@ -130,7 +124,7 @@ class PostingIndex:
         )
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, n_trials: int = 256) -> Pruning:
-        """The tightest pruning with which ``n_trials`` queries find ``recall`` of their true best."""
+        """The tightest pruning that lets ``n_trials`` queries find ``recall`` of the true best."""
         trials = _sample(usable_vectors(queries), n_trials, seed=1)
         vectors = self.postings.groupBy("vec_id", "embedding").agg(
             F.collect_list("list_no").alias("lists")
@@ -180,8 +174,7 @@ def exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Dat
 
 
 def _sample(vectors: DataFrame, n_rows: int, seed: int) -> pa.RecordBatch:
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(n_rows)
-    return pa.concat_batches(drawn.toArrow().to_batches())
+    return pa.concat_batches(bounded_sample(vectors, "vec_id", n_rows, seed).toArrow().to_batches())
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
@@ -203,7 +196,7 @@ def _query_points(embeddings: pa.Array, graph: CentroidGraph) -> np.ndarray:
     return np.column_stack([queries / np.where(norms > 0, norms, 1), np.zeros(len(queries))])
 
 
-def _route(vectors: DataFrame, choose_lists) -> DataFrame:
+def _route(vectors: DataFrame, choose_lists: Callable[[pa.Array], Nearby]) -> DataFrame:
     """A copy of each vector for every ``list_no`` that is chosen for it."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -217,7 +210,7 @@ def _route(vectors: DataFrame, choose_lists) -> DataFrame:
     return routed.select(F.explode("lists").alias("list_no"), "vec_id", "embedding")
 
 
-def _blocks(batches) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _BLOCK_ROWS):
             yield batch.slice(first, _BLOCK_ROWS)
@@ -225,6 +218,7 @@ def _blocks(batches) -> Iterator[pa.RecordBatch]:
 
 def _scan(parts: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     """Hold one part of a list in memory while the queries that read it stream past."""
+    # One row per list, and ``max_lists`` bounds those.
     part_counts = F.broadcast(parts.select("list_no", "n_parts").distinct())
     held = parts.withColumns(
         {"part": F.pmod(F.xxhash64("vec_id"), "n_parts"), "is_query": F.lit(False)}
@@ -288,19 +282,29 @@ def _best_among(vectors: pa.RecordBatch, queries: pa.RecordBatch, k: int) -> Col
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    def best_overall(batch: pa.RecordBatch) -> Columns:
-        counts = batch["vec_ids"].value_lengths().to_numpy()
-        queries = np.repeat(batch["query_id"].to_numpy(), counts)
-        ids, scores = (batch[name].flatten().to_numpy() for name in ("vec_ids", "scores"))
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    return map_batches(by_query, partial(_rank_found, k=k), _RANKED)
+
+
+def _rank_found(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
+    """Each query's best overall. Of a query that goes on in the next batch, only those are held."""
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+
+    def ranked(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> Columns:
+        ranks = rank_in_run(queries) + 1
+        return {"query_id": queries, "rank": ranks, "vec_id": ids, "score": scores}
+
+    for batch in batches:
+        asked = batch["query_id"].to_numpy()
+        more = [
+            np.repeat(asked, batch["vec_ids"].value_lengths().to_numpy()),
+            *(batch[name].flatten().to_numpy() for name in ("vec_ids", "scores")),
+        ]
+        queries, ids, scores = columns = [np.concatenate(pair) for pair in zip(held, more)]
         order = np.lexsort((ids, -scores, queries))
         order = order[np.union1d(run_bounds(queries[order]), run_bounds(ids[order]))[:-1]]
-        ranks = rank_in_run(queries[order]) + 1
-        order = order[ranks <= k]
-        return {
-            "query_id": queries[order],
-            "rank": ranks[ranks <= k],
-            "vec_id": ids[order],
-            "score": scores[order],
-        }
-
-    return map_groups(found, "query_id", best_overall, _RANKED)
+        order = order[rank_in_run(queries[order]) < k]
+        is_last = queries[order] == asked[-1]
+        yield ranked(*(values[order[~is_last]] for values in columns))
+        held = [values[order[is_last]] for values in columns]
+    yield ranked(*held)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwave.llm.batches import Columns, map_texts, run_bounds
 from shelfwave.llm.labels import usable_labels
+from shelfwave.llm.sampling import bounded_sample
 from shelfwave.llm.staging import stage
 from shelfwave.llm.words import ODD, Words
 
@@ -207,13 +208,8 @@ def judge_by_rules(
     """
     statistics = stage(rule_statistics(docs)).withColumn("base_failed", fails_base_rules())
     labelled = stage(statistics.where(~F.col("base_failed")).join(usable_labels(labels), "doc_id"))
-    sample = (
-        labelled.where(F.col("quality") == 1)
-        .select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), _rates().alias("rates"))
-        .orderBy("draw", "rates")
-        .limit(sample_rows)
-        .collect()
-    )
+    good = labelled.where(F.col("quality") == 1).select("doc_id", _rates().alias("rates"))
+    sample = bounded_sample(good, "doc_id", sample_rows, seed).collect()
     forest = IsolationForest.fit(np.array([row.rates for row in sample]), n_trees, tree_rows, seed)
 
     @F.arrow_udf("double")

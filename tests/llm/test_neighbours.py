@@ -33,7 +33,7 @@ def recall(found: dict[int, list], rows: list, k: int) -> float:
         del scores[query_id]
         best = sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:k]
         assert len(answers) == len(best)
-        assert [a.score for a in answers] == pytest.approx([scores[a.vec_id] for a in answers], 1e-12)
+        assert all(a.score == pytest.approx(scores[a.vec_id], 1e-12) for a in answers)
         assert answers == sorted(answers, key=lambda answer: (-answer.score, answer.vec_id))
         shares.append(len({answer.vec_id for answer in answers} & set(best)) / len(best))
     return mean(shares)

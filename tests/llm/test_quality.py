@@ -49,7 +49,8 @@ def labels(spark):
 
 def test_base_statistics_equal_brute_force(spark, labels):
     half = prose("half", 25)
-    rows = [*odd_rows(), (1, "a\n\na\n \n \na\r\na"), (2, "b b b b"), (3, "<é> #|\n"), (4, "b b b")]
+    rows = odd_rows()
+    rows += [(1, "a\n\na\n \n \na\r\na"), (2, "b b b b"), (3, "<é> #|\n"), (4, "b b b")]
     rows += [(5, f"{half} {prose('rest', 50)} {half}"), (6, f"{half} {prose('rest', 49)} {half}")]
     found = judge_by_rules(documents(spark, rows), labels).select("doc_id", *BASE).collect()
     assert Counter(found) == Counter((i, *base_statistics(text)) for i, text in rows)
@@ -87,7 +88,8 @@ def test_compression_scores_unlabelled_and_odd_rows(spark, corpus, labels):
 def test_without_both_classes_the_score_is_the_share_of_good_labels(spark, corpus, rows, score):
     docs = documents(spark, corpus[:5])
     classifier = CompressionClassifier.fit(docs, labels_for(spark, rows))
-    assert [r.score for r in score_quality(docs, classifier).collect()] == pytest.approx([score] * 5)
+    scores = [row.score for row in score_quality(docs, classifier).collect()]
+    assert scores == pytest.approx([score] * 5)
     assert score_quality(documents(spark, []), classifier).collect() == []
 
 
