@@ -18,6 +18,8 @@ _CONTEXT_BONUS = 0.35
 _DOUBT_PENALTY = 0.2
 # Words that suggest an example, or a number that belongs to a thing and not to a person.
 _DOUBT_WORDS = ("example", "sample", "dummy", "version", "order", "invoice", "serial", "isbn")
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex")
+_PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax")
 
 _MARK, _MARK_STAND_IN = "\x00", "\x01"
 
@@ -89,7 +91,7 @@ RECOGNIZERS = (
         r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
         hint=r"[0-9](?:[ -]?[0-9]){11}",
         score=0.8,
-        context=("card", "credit", "debit", "visa", "mastercard", "amex"),
+        context=_CARD_WORDS,
         validate=passes_luhn,
     ),
     Recognizer(
@@ -97,15 +99,31 @@ RECOGNIZERS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         hint=r"\+[0-9]",
         score=0.75,
-        context=("phone", "telephone", "tel", "mobile", "call", "fax"),
+        context=_PHONE_WORDS,
         validate=lambda match: F.length(_digits(match)).between(9, 15),
     ),
+    # Next to another number, the two patterns above take both for one and find it too long.
+    Recognizer(
+        "adjoined_card",
+        r"(?<=[0-9][ -])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[ -][0-9])",
+        hint=r"[0-9]{13}",
+        score=0.6,
+        context=_CARD_WORDS,
+        validate=passes_luhn,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+[0-9]{1,3} \(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?=[ ().-]++[0-9])",
+        hint=r"\+[0-9]",
+        score=0.6,
+        context=_PHONE_WORDS,
+    ),
     Recognizer(
         "local_phone",
         r"(?<![0-9+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         hint=r"[0-9][ .-][0-9]{4}",
         score=0.3,
-        context=("phone", "telephone", "tel", "mobile", "call", "fax"),
+        context=_PHONE_WORDS,
     ),
     Recognizer(
         "ssn",
@@ -146,7 +164,7 @@ def personal_spans(text: Column, min_score: float = 0.5) -> Column:
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then as
     ``RECOGNIZERS`` lists their kinds. Spans of different kinds may overlap. No context takes an
-    email, ip, card, phone or iban below 0.5; the other kinds reach it only with context.
+    email, ip, card, phone or iban below 0.5; a local phone or an ssn needs context to reach it.
     """
     none = F.array().cast(_SPANS_TYPE)
     by_kind = [

@@ -44,7 +44,7 @@ def find(spark, texts: list[str | None]) -> list:
 def test_core_kinds_equal_the_plain_expressions_on_random_text(spark):
     draw = random.Random(3)
     parts = ["a", "_", "@", "a@b.c", ".", "-", " ", "+", "+1", "(", "0", "00", "255", "256", "1.2"]
-    parts += ["1.2.3.4", CARD, "000000000000", "9" * 30, "😀", "\0", "﻿", "\n", " example "]
+    parts += ["1.2.3.4", CARD, "000000000000", "9" * 30, "😀", "\0", "\ufeff", "\n", " example "]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(3000)]
     texts += [text for _, text in odd_rows()]
     for text, row in zip(texts, find(spark, texts), strict=True):
@@ -65,6 +65,10 @@ def test_checksums_confirm_and_context_scores(spark):
         "123-45-6789 is my SSN": [("ssn", 0, 11, 0.75)],
         "666-45-6789 is my SSN": [],
         "123-45-6789": [],
+        "+1 (555) 010-4477 4111111111111111": [
+            ("adjoined_phone", 0, 17, 0.6),
+            ("adjoined_card", 18, 34, 0.6),
+        ],
     }
     assert [row.spans for row in find(spark, list(expected))] == list(expected.values())
 
@@ -75,8 +79,8 @@ def test_overlapping_spans_get_one_tag(spark):
 
 
 def test_long_texts_take_linear_time_and_no_stack(spark):
-    texts = ["a" * 500_000 + " @", "1 " * 200_000, "a@b" + ".c" * 100_000, "é a@b.example " * 20_000]
-    rows = find(spark, texts)
+    texts = ["a" * 500_000 + " @", "1 " * 200_000, "a@b" + ".c" * 100_000]
+    rows = find(spark, [*texts, "é a@b.example " * 20_000])
     assert [len(row.spans) for row in rows] == [0, 0, 1, 20_000]
     assert rows[3].text == "é <EMAIL> " * 20_000
 
