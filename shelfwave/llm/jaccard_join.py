@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from shelfwave.llm.batches import Columns, as_lists, map_texts
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals
-from shelfwave.llm.metric_join import TASK_LOAD, link_within_regions
-from shelfwave.llm.staging import stage, stage_numbered
+from shelfwave.llm.metric_join import TASK_LOAD, exact_threshold, link_within_regions
+from shelfwave.llm.staging import interim_stages, stage, stage_numbered
 from shelfwave.llm.words import Words
 
 _SETS = "doc_id long, fingerprint binary, size long, shingles array<long>"
@@ -42,9 +42,7 @@ def similarity_classes(
     without an id takes no part and has a null component. Repeated rows are copies of each other,
     and each gets a result. No rows give no rows, and other columns are ignored.
     """
-    similarity = Fraction(str(threshold))
-    if not 0 < similarity <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
+    similarity = exact_threshold(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     share = min(_FIRST_LOOK * (1 - similarity), Fraction(1))
@@ -78,8 +76,9 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Rows without an id stay, once per text.
     """
-    classes = similarity_classes(docs, shingle_words, threshold)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    with interim_stages() as keep:
+        classes = similarity_classes(docs, shingle_words, threshold)
+        copies = keep(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 

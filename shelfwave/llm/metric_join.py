@@ -39,6 +39,13 @@ _OUTER_DISTANCE = 0.5
 _MEMBER = ["region", "key", "label", "size"]
 
 
+def exact_threshold(threshold: float) -> Fraction:
+    """A similarity as a ratio of small integers, so that ties with it are decided exactly."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def link_within_regions(
     members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int = TASK_LOAD
 ) -> DataFrame:

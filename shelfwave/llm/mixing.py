@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwave.llm.batches import Columns, map_batches, map_texts, ranges
@@ -121,7 +121,7 @@ class Mix:
         self._quotas = [-(-int(targets[source]) // self._block_words) for source in sources]
 
     def draws(self) -> DataFrame:
-        """One row per use of a document: its ``epoch``, the ``words`` taken, ``shard`` and ``position``."""
+        """Each use of a document: its ``epoch``, ``words`` taken, ``shard`` and ``position``."""
         return self._placed().select("doc_id", "source", "epoch", "words", "shard", "position")
 
     def usage(self) -> DataFrame:
@@ -170,7 +170,7 @@ class Mix:
         return uses.join(blocks, ["source_no", "block"])
 
 
-def _identity(text_tag):
+def _identity(text_tag: Column) -> Column:
     return F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), "source", text_tag.alias("text_tag")
     ).alias("identity")

@@ -9,7 +9,6 @@ Excerpts that start at places chosen by content therefore join the clusters too,
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from shelfwave.llm import spans
 from shelfwave.llm.batches import Columns, as_lists, map_texts, offsets_of, ranges, run_bounds
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals
-from shelfwave.llm.metric_join import link_within_regions
+from shelfwave.llm.metric_join import exact_threshold, link_within_regions
 from shelfwave.llm.staging import stage
 from shelfwave.llm.words import Words, minimizers, scramble
 
@@ -124,7 +123,7 @@ def _verified_links(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRul
     read = spans.with_bytes(samples, texts).select("key", "text").dropDuplicates(["key"])
     sets = stage(map_texts(read, shingle_sets, "key long, shingles array<long>"))
     sizes = sets.select("key", F.col("key").alias("label"), F.size("shingles").alias("size"))
-    return link_within_regions(members.join(sizes, "key"), sets, Fraction(str(rules.threshold)))
+    return link_within_regions(members.join(sizes, "key"), sets, exact_threshold(rules.threshold))
 
 
 def _units(batch: pa.RecordBatch, rules: ParagraphRules) -> Columns:

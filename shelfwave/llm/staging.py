@@ -1,9 +1,14 @@
 """Cutting lineage between the steps of an operator."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwave.sources.folders import materialize
+from shelfwave.sources.folders import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,3 +31,11 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_numbered(rows: DataFrame, name: str) -> DataFrame:
     """Stage ``rows`` with a unique number each, which being written down keeps stable."""
     return stage(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+@contextmanager
+def interim_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block stages when it ends, except what the function given to it stages."""
+    outside = copy_context()
+    with scratch_scope():
+        yield partial(outside.run, stage)

@@ -32,7 +32,7 @@ def compressed_record(headers: Mapping[str, object], block: bytes, level: int) -
 
 
 class Record:
-    """The record at ``offset``, of which only the ``headers`` have been read; names in lower case."""
+    """The record at ``offset``, read as far as its ``headers``, whose names are in lower case."""
 
     def __init__(self, file: BinaryIO, offset: int):
         self.offset, self._file = offset, file

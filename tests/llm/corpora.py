@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\n\x0b\x0c\r"),
         (9004, "one"),
-        (9005, "﻿😀 no break\x00 \x1c İ"),
+        (9005, "\ufeff😀 no\u00a0break\x00 \x1c İ"),
         (9006, prose("long", 60_000)),
         (9007, "x" * 3000),
         (9008, prose("twice", 70)),

@@ -53,8 +53,8 @@ def test_a_hot_group_is_joined_in_several_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(4000).withColumn("key", F.lit(7))
     totalled = with_group_totals(rows, ["key"], {"n": F.count("*")}, ["id"])
-    looked_up = look_up(rows, session.createDataFrame([(7, 4000)], "key int, n long"), "key", ["id"])
-    for joined in (totalled, looked_up):
+    table = session.createDataFrame([(7, 4000)], "key int, n long")
+    for joined in (totalled, look_up(rows, table, "key", ["id"])):
         tasks = Counter(joined.select(F.spark_partition_id(), "n").collect())
         assert {n for _, n in tasks} == {4000}
         assert sum(tasks.values()) == 4000 and max(tasks.values()) < 1200

@@ -30,9 +30,8 @@ def test_clusters_equal_brute_force(spark):
         rows.append((doc_id, "\n".join([*shared, "A short line.", prose(("own", doc_id), 30)])))
     lines = {(i, line): shingles_of(line, 5) for i, text in rows for line in text.split("\n")}
     lines = {key: value for key, value in lines.items() if len(words_of(key[1])) >= 20}
-    links = [
-        (a, b) for (a, x), (b, y) in combinations(lines.items(), 2) if 5 * len(x & y) >= 4 * len(x | y)
-    ]
+    pairs = combinations(lines.items(), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
     first = smallest_reachable(lines, links)
     expected = {
         i: "\n".join(line * (first.get((i, line), (i,))[0] == i) for line in text.split("\n"))

@@ -48,7 +48,8 @@ def test_removal_equals_brute_force_on_odd_rows(spark, length, bucket_bytes):
     # These two characters share their first byte, so the repeat ends inside them.
     rows += [(7, prose("half", 50) + "é"), (8, prose("half", 50) + "è"), (8, "ab" * 150)]
     rows += [(100 + i, edited(prose("copied", 120), i, i % 6)) for i in range(30)]
-    rows += [(200 + i, f"{prose(i, 30)} {prose('line', 10 + i)} {prose(-i, 30)}") for i in range(30)]
+    for i in range(30):
+        rows.append((200 + i, f"{prose(i, 30)} {prose('line', 10 + i)} {prose(-i, 30)}"))
     found = remove_repeated_strings(documents(spark, rows), length, bucket_bytes).collect()
     assert Counter(
         (row.doc_id, row.n_bytes, tuple(row.removed), bytes(row.kept)) for row in found

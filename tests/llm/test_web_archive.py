@@ -33,7 +33,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     tricky, long = "é😀\r\n\r\nWARC/1.1\r\n\0", prose("page", 200_000)
     rows = [(5, "http://a.example", tricky), (3, "http://b.example/\r\nX: 1", tricky)]
     rows += [(5, None, tricky), (None, None, tricky), (1, "", None), (2, "u", ""), (7, "v", long)]
-    pages = spark.createDataFrame(rows, PAGES).withColumns({"original": F.lit(1), "payload": F.lit(2)})
+    clashing = {"original": F.lit(1), "payload": F.lit(2)}
+    pages = spark.createDataFrame(rows, PAGES).withColumns(clashing)
     folder = str(tmp_path / "with space")
     archive_pages(pages, f"file:{folder}")
 
@@ -71,10 +72,8 @@ def test_no_rows(spark, tmp_path):
 @pytest.fixture
 def members() -> list[bytes]:
     kinds = [("warcinfo", None), ("resource", "http://a.example"), ("metadata", "ftp://b.example")]
-    return [
-        compressed_record({"WARC-Type": kind, "WARC-Target-URI": uri}, prose(kind, 9000).encode(), 1)
-        for kind, uri in kinds
-    ]
+    headers = [{"WARC-Type": kind, "WARC-Target-URI": uri} for kind, uri in kinds]
+    return [compressed_record(each, prose(each["WARC-Type"], 9000).encode(), 1) for each in headers]
 
 
 def test_spark_pushes_header_filters_down(spark, tmp_path, members, capsys):
