@@ -130,7 +130,8 @@ def _split_nodes(histograms: DataFrame) -> DataFrame:
     )
     # Sums depend in their last bits on the order of addition, which must not decide a split.
     gap = F.abs(F.col("left_value") - F.col("right_value"))
-    is_allowed = (F.least("n_left", "n_right") >= _MIN_LEAF_ROWS) & (gap > 1e-9 * F.abs("node_value"))
+    is_real = gap > 1e-9 * F.abs("node_value")
+    is_allowed = is_real & (F.least("n_left", "n_right") >= _MIN_LEAF_ROWS)
     merit = F.when(is_allowed, gap * F.sqrt("n_left") * F.sqrt("n_right")).cast("float")
     best = top_per_group(candidates, _NODE, [merit.desc(), "feature_no", "threshold"], 1)
 

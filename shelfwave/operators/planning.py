@@ -40,7 +40,9 @@ def repaired_history(silver: DataFrame, min_usual_demand: float = 2.0) -> DataFr
         .where(_rounded("usual_demand") >= min_usual_demand)
         .select(*SERIES, each_day(F.col("start_date"), F.col("end_date")).alias("date"))
     )
-    kind = F.when(F.col("is_out"), "stock_out").when(F.col("has_shock"), "shock").otherwise("normal")
+    kind = (
+        F.when(F.col("is_out"), "stock_out").when(F.col("has_shock"), "shock").otherwise("normal")
+    )
     reported = days.join(stock_outs.withColumn("is_out", F.lit(True)), SERIES_DAY, "left")
 
     forwards = Window.partitionBy(*SERIES).orderBy("date")

@@ -97,8 +97,8 @@ def record_custom_model(
     valid = validation_rows(train_valid_split(warehouse.gold.read(), periods))
     metrics = forecast_errors(valid, ServingModel(predictor))
     run_folder(warehouse, run_id).write_bytes(CUSTOM_MODEL_FILE, cloudpickle.dumps(predictor))
-    kind = type(predictor).__name__
-    return _record(warehouse, TrainingRun(run_id, start_time, kind, None, 0, valid.count(), metrics))
+    run = TrainingRun(run_id, start_time, type(predictor).__name__, None, 0, valid.count(), metrics)
+    return _record(warehouse, run)
 
 
 def register(warehouse: Warehouse, run_id: str | None = None, name: str = MODEL_NAME) -> int:

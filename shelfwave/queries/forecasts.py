@@ -127,7 +127,8 @@ REGISTER_AND_SCORE_CUSTOM_MODEL_SQL = f"""
     errors AS (SELECT {WEIGHTED_SUM_SQL} - target_next_day AS error FROM ({VALIDATION_ROWS_SQL}))
     SELECT *, (SELECT round(avg(abs(error)), 4) FROM errors) AS mae,
            (SELECT round(sqrt(avg(error * error)), 4) FROM errors) AS rmse
-    FROM scored ANTI JOIN prediction_log USING (date, store_id, item_id, model_name, model_version)"""
+    FROM scored
+    ANTI JOIN prediction_log USING (date, store_id, item_id, model_name, model_version)"""
 
 
 def aligned_shock_scores(spark: SparkSession, data_dir: str) -> DataFrame:

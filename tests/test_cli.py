@@ -63,7 +63,8 @@ def test_request_files_are_answered_once_and_bad_lines_are_kept(spark, awkward,
 
     # The last three lines are broken on purpose.
     refused = 'not\n"JSON" é'
-    lines = [line(1, request_body())] * 2 + [line(2, refused), "", "{cut", "[]", '{"request_id": 3}']
+    lines = [line(1, request_body()), line(1, request_body()), line(2, refused), ""]
+    lines += ["{cut", "[]", '{"request_id": 3}']
     (tmp_path / "requests/monday").mkdir(parents=True)
     (tmp_path / "requests/monday/a.json").write_text("\n".join(lines))
     warehouse = awkward.warehouse([specs.MODEL_REGISTRY, specs.FOREST_NODES])

@@ -76,7 +76,7 @@ def test_doubles_are_written_in_their_shortest_digits(spark):
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.floats(1e-300, allow_infinity=False), max_size=50), st.randoms(use_true_random=True))
+@given(st.lists(st.floats(1e-300, allow_infinity=False)), st.randoms(use_true_random=True))
 def test_shortest_digits_equal_pythons_at_every_magnitude(spark, values, rng):
     values += [rng.uniform(1, 10) * 10.0**power for power in range(-307, 308) for _ in range(5)]
     values += [rng.uniform(1e17, 1e19) for _ in range(2_000)] + [2.0**n for n in range(-999, 999)]

@@ -118,7 +118,7 @@ def rows_given_to(monkeypatch, module, name: str) -> list[int]:
     return counts
 
 
-def test_the_recovery_search_grows_in_proportion_to_a_hot_series(spark, set_slice_rows, monkeypatch):
+def test_the_recovery_search_grows_linearly_with_a_hot_series(spark, set_slice_rows, monkeypatch):
     set_slice_rows(300)
     searched = rows_given_to(monkeypatch, recovery, "_search")
     rng, totals = random.Random(2), []

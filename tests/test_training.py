@@ -209,8 +209,8 @@ def test_a_store_forest_learns_a_rule_of_two_features(spark):
 
 
 def test_store_forecasts_do_not_depend_on_slices_or_partitions(train, set_slice_rows):
-    sizes = store_forests.store_sizes(train.withColumn("split", F.explode(F.lit(["train", "valid"]))))
-    forecasts = []
+    split = train.withColumn("split", F.explode(F.lit(["train", "valid"])))
+    sizes, forecasts = store_forests.store_sizes(split), []
     for slice_rows, partitions in [(30, 1), (30_000, 5)]:
         set_slice_rows(slice_rows)
         nodes = store_forests.fit_store_forests(train.repartition(partitions), sizes, 10, SMALL)

@@ -155,8 +155,9 @@ def test_forecast_error_by_week(run):
     rows = [row(1, 4), row(1, 6), row(7, 10)]
     log = [predicted(0, y_hat=99.0, scored=1), predicted(0, y_hat=8.0, scored=2)]
     log += [predicted(2, y_hat=1.0), predicted(3, y_hat=math.inf), predicted(6, y_hat=6.0)]
+    log.append(predicted(7, y_hat=1.0))
     assert_same_rows(
-        run("forecast_error_by_week", demand_raw=rows, prediction_log=[*log, predicted(7, y_hat=1.0)]),
+        run("forecast_error_by_week", demand_raw=rows, prediction_log=log),
         [
             ("m", "1", day(0), 3, 2, 3.5, math.sqrt(12.5), -0.5),
             ("m", "1", day(7), 1, 0, None, None, None),
@@ -242,7 +243,8 @@ def test_conflicting_day_values(run):
 def test_compact_prediction_log(run):
     log = [predicted(0, y_hat=9.0), predicted(0, y_hat=1.0, scored=2), predicted(0, scored=2)]
     log += [predicted(0, y_hat=y_hat, version=None) for y_hat in (math.inf, math.nan)]
-    assert_same_rows(run("compact_prediction_log", prediction_log=log), [(*log[1], 3), (*log[4], 2)])
+    compacted = run("compact_prediction_log", prediction_log=log)
+    assert_same_rows(compacted, [(*log[1], 3), (*log[4], 2)])
 
 
 def test_compare_registered_versions(run):
@@ -275,9 +277,8 @@ def test_training_run_history(run):
     runs = [(run_id, at(0), None, {"mae": mae}) for run_id, mae in errors.items()]
     registry = [("x", 1, "a", "Champion", at(1)), ("x", 1, "a", None, at(2))]
     registry += [("y", 1, "a", None, at(1)), ("y", 2, "c", "champion", at(2))]
-    history = run(
-        "training_run_history", training_runs=[*runs, ("e", at(0), None, None)], model_registry=registry
-    )
+    runs.append(("e", at(0), None, None))
+    history = run("training_run_history", training_runs=runs, model_registry=registry)
     assert_same_rows(
         history.select("run_id", "mae_rank", "n_versions", "was_champion"),
         [("a", 1, 2, True), ("b", 1, 0, False), ("c", 3, 1, False)]
