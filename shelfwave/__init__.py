@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few helpers that run in Python workers travel with their tasks, so executors need only
-# NumPy, pandas and Arrow, and can never run another version of this package than the job does.
+# The code that runs in Python workers travels with its tasks, so executors need only this
+# package's dependencies, and can never run another version of it than the job does.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
