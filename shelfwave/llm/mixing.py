@@ -72,7 +72,7 @@ class Mix:
     ``weights`` is given the sources, by code point with null last, and returns their weights; one
     that it leaves out is not used. The mix is ``share`` times the corpus, less if all sources reach
     ``max_epochs``. Each source gives its target, rounded down, by cutting its last document short.
-    One number per source passes through the Spark driver. The same seed gives the same mix.
+    Only one number per source is collected. The same seed gives the same mix.
 
     Texts of any length are used whole; null and wordless ones have size 0 and are never drawn. A
     null source is a source of its own. Every row is a document, whether or not its id is null or
