@@ -13,13 +13,17 @@ from shelfwave.models.training import ForestSettings, Periods, fit_forest, with_
 from shelfwave.operators.features import features_with_target_date
 from shelfwave.sources.folders import materialize
 
+# Early folds have seen a week only once or twice, and deep trees would learn its level by heart.
+# Fine bins let shallow ones still tell the few large series apart.
+FOLD_SETTINGS = ForestSettings(n_estimators=20, max_depth=5, max_bins=512)
+
 
 def rolling_origin_backtest(
     silver: DataFrame,
     test_starts: Sequence[dt.date],
     test_months: int = 3,
     train_start: dt.date = Periods.train_start,
-    settings: ForestSettings = ForestSettings(n_estimators=10, max_depth=8),
+    settings: ForestSettings = FOLD_SETTINGS,
 ) -> DataFrame:
     """Per test start, the errors of a fresh forest and of the rolling mean in the months after.
 

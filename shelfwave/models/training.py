@@ -15,8 +15,6 @@ from shelfwave.models.forest import LEAF, MAX_NODES
 from shelfwave.models.serving import ServingModel
 from shelfwave.sources.folders import scratch_folder
 
-# Enough candidate thresholds to tell all 53 weeks apart.
-MAX_BINS = 64
 # Breiman's leaf size for regression. Smaller leaves memorise single spikes.
 MIN_LEAF_ROWS = 5
 _PASSES_PER_CHECKPOINT = 8
@@ -27,13 +25,15 @@ class ForestSettings:
     """Equal settings and rows give the same forest on any cluster.
 
     The bootstrap is drawn per partition, so ``n_partitions`` is as much part of a forest as its
-    seed. Allow about two million train rows for each.
+    seed. Allow about two million train rows for each. ``max_bins`` is the number of candidate
+    thresholds per feature; the default tells all 53 weeks apart.
     """
 
     n_estimators: int = 100
     max_depth: int = 10
     random_state: int = 42
     n_partitions: int = 8
+    max_bins: int = 64
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def fit_forest(
         maxDepth=settings.max_depth,
         seed=settings.random_state,
         featureSubsetStrategy="all",
-        maxBins=MAX_BINS,
+        maxBins=settings.max_bins,
         minInstancesPerNode=MIN_LEAF_ROWS,
         # Rows remember their nodes instead of walking each tree again on every level. The
         # checkpoints bound what has to be replayed after the loss of an executor.

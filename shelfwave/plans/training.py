@@ -10,7 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 
 from pyspark import cloudpickle
@@ -204,7 +204,7 @@ def _record(warehouse: Warehouse, run: TrainingRun) -> TrainingRun:
     """Write the summary of a run whose model is stored, and list the run in the history."""
     summary = {"params": run.params, "metrics": run.metrics}
     if run.settings:
-        summary["n_partitions"] = run.settings.n_partitions
+        summary["settings"] = asdict(run.settings)
     run_folder(warehouse, run.run_id).write_text("summary.json", json.dumps(summary, indent=2))
     row = (run.run_id, run.start_time, run.params, run.metrics)
     history = warehouse.spark.createDataFrame([row], specs.TRAINING_RUNS.schema)

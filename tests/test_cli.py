@@ -38,7 +38,7 @@ def test_from_made_up_files_to_a_report(spark, tmp_path, capsys):
 
 
 def test_stream_commands_fill_their_tables(awkward, awkward_dir, capsys):
-    warehouse = awkward.warehouse([specs.MODEL_REGISTRY, specs.FOREST_NODES], [specs.BRONZE])
+    warehouse = awkward.warehouse([specs.FOREST_NODES], [specs.MODEL_REGISTRY, specs.BRONZE])
     for words, spec, query in [
         (["stream-forecasts"], specs.LATEST_FORECASTS, "stream_latest_forecasts"),
         (["stream-requests", awkward_dir], specs.RESPONSES, "stream_score_requests"),

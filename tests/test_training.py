@@ -75,7 +75,7 @@ def test_a_recorded_run_can_be_registered_later_and_serves_what_was_fitted(awkwa
     assert_same_rows(served, fitted.transform(with_feature_vector(valid)).select(served.columns))
 
     summary = json.loads((folder / "summary.json").read_text())
-    assert summary.pop("n_partitions") == SMALL.n_partitions
+    assert ForestSettings(**summary.pop("settings")) == SMALL
     assert summary["metrics"]["mae"] == round(mae(served.toPandas(), "y_hat"), 4)
     recorded = warehouse.table(specs.TRAINING_RUNS).read().where(F.col("run_id") == run.run_id)
     assert recorded.select("params", "metrics").first().asDict(recursive=True) == summary
