@@ -3,7 +3,7 @@
 One dictionary is built from good text and one from bad. A text resembles the class whose
 dictionary compresses it better, so the normalised difference of its two sizes is evidence, which
 logistic calibration turns into a probability. The calibration also sees how well the text
-compresses at all, since text that only repeats itself needs neither dictionary.
+compresses on its own, since text that only repeats itself needs neither dictionary.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -139,6 +139,7 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
 
 
 def _compressors(dictionaries: Iterable[bytes]) -> list[zstandard.ZstdCompressor]:
+    """One for each dictionary, and a last one without."""
     return [
         zstandard.ZstdCompressor(
             _LEVEL,
@@ -146,19 +147,19 @@ def _compressors(dictionaries: Iterable[bytes]) -> list[zstandard.ZstdCompressor
             write_content_size=False,
             write_dict_id=False,
         )
-        for dictionary in dictionaries
+        for dictionary in (*dictionaries, b"")
     ]
 
 
 def _evidence(compressors: list[zstandard.ZstdCompressor], texts: Sequence[bytes]) -> np.ndarray:
-    """Per text: the normalised size difference, the log of the better compression ratio, and 1."""
-    sizes = np.ones((len(texts), 3))
+    """Per text: the normalised size difference, the log of its own compression ratio, and 1."""
+    sizes = np.ones((len(texts), 4))
     for size, text in zip(sizes, texts):
         blocks = _blocks(text)
         size += [*(sum(map(len, map(one.compress, blocks))) for one in compressors), len(text)]
-    as_bad, as_good, plain = sizes.T
+    as_bad, as_good, alone, plain = sizes.T
     difference = (as_bad - as_good) / (as_bad + as_good)
-    ratio = np.minimum(np.minimum(as_bad, as_good) / plain, 1)
+    ratio = np.minimum(alone / plain, 1)
     return np.column_stack([difference, np.log(ratio), np.ones(len(texts))])
 
 
