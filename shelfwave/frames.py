@@ -54,4 +54,5 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), _SALTS))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    # Spark would judge the copies by the size of the table, and broadcast them.
+    return salted.join(copies.hint("shuffle_hash"), [key, "salt"]).drop("salt")
