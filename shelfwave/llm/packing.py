@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from shelfwave.llm.batches import Columns, map_batches, text_slices
 from shelfwave.llm.grouping import with_sum_before
 from shelfwave.llm.staging import stage
-from shelfwave.llm.tokens import text_encoder
+from shelfwave.llm.tokens import TextEncoder
+from shelfwave.shipping import ship
 
 CAPACITY = 2048
 
 _ID_BYTES = 4
+_MAX_VOCABULARY_BYTES = 128 * 2**20
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -56,10 +58,11 @@ def token_pieces(
     are ignored.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
+    encoder = ship(TextEncoder(vocabulary), _MAX_VOCABULARY_BYTES)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode = text_encoder(vocabulary)
+        encode = encoder.value.encode
         for batch in text_slices(batches):
             pieces = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
@@ -90,7 +93,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     full_bins = dict(numbered.groupBy("class").agg(F.expr("count(*) div class")).collect())
     is_full = F.col("bin") < _by_class(full_bins)
-    last_loads = dict(numbered.where(~is_full).groupBy("class").agg(F.sum("piece.length")).collect())
+    last_bins = numbered.where(~is_full).groupBy("class")
+    last_loads = dict(last_bins.agg(F.sum("piece.length")).collect())
     first_ids, n_full = {}, 0
     for piece_class in sorted(full_bins):
         first_ids[piece_class] = n_full
@@ -106,7 +110,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, ``doc_ids`` and piece ``lengths``."""
+    """Each sequence's ``ids``, padded to ``capacity``, its ``doc_ids`` and piece ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length")))
     ids = F.expr("listagg(ids) within group (order by `offset`)")
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))

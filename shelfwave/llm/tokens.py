@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable
+from functools import cached_property
 from struct import pack
 
 import pyarrow as pa
@@ -37,32 +37,48 @@ _WORD_WISE_STEPS = {
     },
 }
 
-# Latin-1 letters and closing marks, which those steps only lower-case and part from each other.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?)]*)")
-_CACHED_WORDS = 600_000
+# Latin-1 letters, which those steps only lower-case and part from any other ASCII after them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-~]*)")
+# About 200 MB in each worker.
+_CACHED_WORDS = 1_300_000
+_LONGEST_CACHED_WORD = 40
 
 # Byte-level vocabularies write the bytes that are not printable as the code points from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
-def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
-    """A function from texts to their ids, as little-endian 32-bit numbers. Null is empty.
+class TextEncoder:
+    """Turns texts into ids, as little-endian 32-bit numbers. Null is empty.
 
     ``vocabulary`` is the file's content. No special token is added, and nothing is truncated.
     Where the vocabulary treats each word on its own, a word's ids are computed once and reused.
+    Broadcast an unused encoder, and each worker keeps its words from one task to the next.
     """
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
-    if not _is_word_wise(json.loads(vocabulary)):
-        return lambda texts: [_ids(tokenizer, text or "") for text in texts.to_pylist()]
-    ids_of_word = _WordIds(tokenizer).__getitem__
-    return lambda texts: [
-        b"".join(map(ids_of_word, text.split()))
-        for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    ]
+    def __init__(self, vocabulary: str):
+        self._vocabulary = vocabulary
+        self._is_word_wise = _is_word_wise(json.loads(vocabulary))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self._is_word_wise:
+            return [_ids(self._tokenizer, text or "") for text in texts.to_pylist()]
+        ids_of_word = self._word_ids.__getitem__
+        return [
+            b"".join(map(ids_of_word, text.split()))
+            for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        ]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _word_ids(self) -> "_WordIds":
+        return _WordIds(self._tokenizer)
 
 
 def _is_word_wise(spec: dict) -> bool:
@@ -87,15 +103,22 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
+        if word.islower() and word.isalpha():
+            ids = self._from_model(text)
+        elif not (plain := _PLAIN_WORD.fullmatch(text)):
             ids = _ids(self._tokenizer, text)
         elif (stem := plain[1].lower()) != text:
             ids = self[stem.encode()] + self[plain[2].encode()]
         else:
-            symbols = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
-            tokens = self._tokenize(symbols)
-            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            ids = self._from_model(word.decode("latin-1").translate(_BYTE_SYMBOLS))
         if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+            # Frequent words come early, so the newest are the ones least missed.
+            for _ in range(_CACHED_WORDS // 4):
+                self.popitem()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
         return ids
+
+    def _from_model(self, symbols: str) -> bytes:
+        ids = [token.id for token in self._tokenize(symbols)]
+        return pack(f"<{len(ids)}I", *ids)

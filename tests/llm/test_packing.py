@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfwave.llm.packing import assemble_sequences, piece_lengths, place_pieces, token_pieces
 from shelfwave.llm.queries import VOCABULARY, harmonic_packing
-from shelfwave.llm.tokens import text_encoder
+from shelfwave.llm.tokens import TextEncoder
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 
 
@@ -34,8 +34,10 @@ def ids_of():
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_equals_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
-    encode = text_encoder(vocabulary_file(name).read_text(encoding="utf-8"))
-    fragments = st.sampled_from(["<|endoftext|>", "'s", " ", "\n", "́", "ΟΔΟΣ", "İ", ".", "Aß"])
+    encode = TextEncoder(vocabulary_file(name).read_text(encoding="utf-8")).encode
+    fragments = st.sampled_from(
+        ["<|endoftext|>", "'s", " ", "\n", "\u0301", "ΟΔΟΣ", "İ", ".", "Aß"]
+    )
     latin = st.text(st.characters(max_codepoint=255), max_size=5)
 
     @settings(deadline=None, max_examples=400)
@@ -90,7 +92,7 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, ids_of):
 
 
 def test_full_sequences_hold_as_many_pieces_as_their_class(spark):
-    pieces = spark.range(500).selectExpr("id", "id % 100 + 1 as length", "'x' as offset", "1 as class")
+    pieces = spark.range(500).selectExpr("id", "id % 100 + 1 length", "'x' offset", "1 class")
     sequences = defaultdict(list)
     for piece in place_pieces(pieces, capacity=100).collect():
         sequences[piece.sequence_id].append(100 // piece.length)
