@@ -111,9 +111,10 @@ def _verified_links(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRul
     # A bucket is named after its first paragraph, so a pair that collides often meets about once.
     members = stage(colliding.select("region", "key").distinct())
     samples = (
-        paragraphs.select(*spans.SPAN, "key")
-        .dropDuplicates(["key"])
+        paragraphs.groupBy("key")
+        .agg(F.min(F.struct(*spans.SPAN)).alias("first"))
         .join(members, "key", "left_semi")
+        .select("first.*", "key")
     )
 
     def shingle_sets(batch: pa.RecordBatch) -> Columns:
