@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library works with any session and never changes the settings of the one it is given.
+The library works with any session. Training gives it a checkpoint folder if it has none.
 """
 
 from collections.abc import Mapping
