@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfwave.llm import spans
 from shelfwave.llm.batches import Columns, map_groups, map_texts, ranges, run_bounds
 from shelfwave.llm.grouping import with_group_totals
-from shelfwave.llm.staging import stage, stage_numbered
+from shelfwave.llm.staging import interim_stages, stage, stage_numbered
 from shelfwave.llm.words import ODD, Texts, minimizers
 
 BUCKET_BYTES = 1_500_000
@@ -34,7 +34,6 @@ _FIRST_DEPTH = 2 * _POINTER_BITS // 8
 
 # ``lead`` is the distance from a stretch's first suffix to the q-gram that it chose.
 _STRETCH_SCHEMA = f"{spans.SPAN_SCHEMA}, lead int, bucket long, fingerprint long"
-_STRETCH = [*spans.SPAN, "lead", "bucket", "fingerprint"]
 
 
 def remove_repeated_strings(
@@ -54,30 +53,36 @@ def remove_repeated_strings(
     if not 0 < 2 * match_bytes <= bucket_bytes <= 2**_POINTER_BITS - _SORT_BYTES:
         raise ValueError("bucket_bytes must hold two matches and be under two million")
     texts = spans.tagged_texts(docs)
-    stretches = stage(
-        map_texts(texts, partial(_stretches, match_bytes=match_bytes), _STRETCH_SCHEMA)
-    )
-    shared = with_group_totals(
-        stretches, ["bucket"], {"n": F.count("*")}, ["doc_id", "start"], having=F.col("n") > 1
-    )
-    copied, varied = _compare_whole(shared.select(*_STRETCH))
-    varied = stage(spans.with_bytes(varied, texts).dropDuplicates(["number"]))
+    with interim_stages() as keep:
+        repeats = keep(_repeated_spans(texts, match_bytes, bucket_bytes))
+    result = spans.cut_out(texts, repeats)
+    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def _repeated_spans(texts: DataFrame, match_bytes: int, bucket_bytes: int) -> DataFrame:
+    with interim_stages() as keep:
+        cut = partial(_stretches, match_bytes=match_bytes)
+        stretches = stage(map_texts(texts, cut, _STRETCH_SCHEMA))
+        shared = with_group_totals(
+            stretches, ["bucket"], {"n": F.count("*")}, ["doc_id", "start"], having=F.col("n") > 1
+        )
+        counted = keep(_with_copies(shared.drop("n")))
+    varied = stage(spans.with_bytes(_varied(counted), texts).dropDuplicates(["number"]))
 
     fits = F.col("n_bytes") <= bucket_bytes
-    repeats, to_sort = [copied], [varied.where(fits)]
+    repeats, to_sort = [_copied(counted)], [varied.where(fits)]
     for leads_per_bucket in (isqrt(match_bytes), 1):
         if (oversized := varied.where(~fits)).isEmpty():
             break
-        copied, varied = _compare_whole(_split(oversized, leads_per_bucket, match_bytes))
-        varied = stage(varied)
-        repeats.append(copied)
+        counted = stage(_with_copies(_split(oversized, leads_per_bucket, match_bytes)))
+        varied = stage(_varied(counted))
+        repeats.append(_copied(counted))
         to_sort.append(varied.where(fits))
 
     buckets = reduce(DataFrame.unionByName, to_sort).select(*spans.SPAN, "bucket", "text")
     refine = partial(_refine_buckets, match_bytes=match_bytes)
-    repeats.append(stage(map_groups(buckets, "bucket", refine, spans.SPAN_SCHEMA)))
-    result = spans.cut_out(texts, reduce(DataFrame.union, repeats))
-    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    repeats.append(map_groups(buckets, "bucket", refine, spans.SPAN_SCHEMA))
+    return reduce(DataFrame.union, repeats)
 
 
 def _gram_bytes(match_bytes: int) -> int:
@@ -107,22 +112,27 @@ def _stretches(batch: pa.RecordBatch, match_bytes: int) -> Columns:
     }
 
 
-def _compare_whole(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of stretches that have an exact copy, and what is left to sort.
+def _with_copies(stretches: DataFrame) -> DataFrame:
+    """Number the stretches, and count how often each occurs as a whole."""
+    totals = {"copies": F.count("*"), "first_number": F.min("number")}
+    numbered = stage_numbered(stretches, "number")
+    return with_group_totals(numbered, ["bucket", "fingerprint"], totals, ["number"]).drop(
+        "fingerprint"
+    )
+
+
+def _copied(counted: DataFrame) -> DataFrame:
+    return counted.where(F.col("copies") > 1).select(*spans.SPAN)
+
+
+def _varied(counted: DataFrame) -> DataFrame:
+    """What is left to sort, with the ``n_bytes`` of each bucket.
 
     That is one of each distinct stretch, in the buckets where some stretch has no copy and is not
     alone. So a passage weighs the same in the sort, however often it was copied.
     """
-    counted = stage(
-        with_group_totals(
-            stage_numbered(stretches, "number"),
-            ["bucket", "fingerprint"],
-            {"copies": F.count("*"), "first_number": F.min("number")},
-            ["number"],
-        )
-    )
-    varied = with_group_totals(
-        counted.where(F.col("number") == F.col("first_number")),
+    return with_group_totals(
+        counted.where(F.col("number") == F.col("first_number")).drop("first_number"),
         ["bucket"],
         {
             "n_distinct": F.count("*"),
@@ -131,9 +141,7 @@ def _compare_whole(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
         },
         ["number"],
         having=(F.col("n_distinct") > 1) & (F.col("fewest_copies") == 1),
-    )
-    copied = counted.where(F.col("copies") > 1).select(*spans.SPAN)
-    return copied, varied.select(*stretches.columns, "number", "n_bytes").drop("fingerprint")
+    ).drop("copies", "n_distinct", "fewest_copies")
 
 
 def _split(oversized: DataFrame, leads_per_bucket: int, match_bytes: int) -> DataFrame:
