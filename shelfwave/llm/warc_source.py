@@ -1,4 +1,4 @@
-"""The ``warc`` data source: ``spark.read.format("warc")`` and ``df.write.format("warc")``.
+"""The ``warc`` data source: ``read_records`` and ``df.write.format("warc")``.
 
 The reader plans partitions of whole files and takes over the filters on header columns. It parses
 a record's headers first, and inflates the payload only if they pass. Paths are opened with Arrow's
@@ -18,10 +18,11 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
+from shelfwave.frames import evaluate_once
 from shelfwave.llm.warc_records import Record, compressed_record, records
 
 # The columns that repeat a header field.
@@ -70,6 +71,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def read_records(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records that satisfy ``where``, whose conditions on headers the reader takes over.
+
+    Prefer this to ``spark.read.format("warc")``. Spark 4.1 keeps one reader per loaded DataFrame,
+    so the filters pushed for one use of it would apply to all. Here, later filters stay in Spark.
+    """
+    register(spark)
+    return evaluate_once(spark.read.format("warc").options(**options).load(path).where(where))
+
+
 class WarcDataSource(datasource.DataSource):
     """Reads one row per record; writes rows of ``headers`` (a map) and ``block`` (binary)."""
 

@@ -98,8 +98,7 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest``. A response's size and digest are computed from what
     was read. A revisit has no html, and gives them in its headers.
     """
-    warc_source.register(spark)
-    records = spark.read.format("warc").load(folder)
+    records = warc_source.read_records(spark, folder, "record_type IN ('response', 'revisit')")
     is_response, headers = F.col("record_type") == "response", F.col("headers")
     size = F.when(is_response, F.length("payload")).otherwise(
         headers["payload-length"].try_cast("long")
@@ -107,7 +106,7 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(is_response, payload_digest(F.col("payload"))).otherwise(
         F.substring_index("payload_digest", ":", -1)
     )
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.select(
         headers["page-id"].try_cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),
         "record_type",

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 
-from shelfwave.llm import warc_source
 from shelfwave.llm.queries import warc_round_trip
 from shelfwave.llm.warc_records import compressed_record
-from shelfwave.llm.warc_source import WarcReader
+from shelfwave.llm.warc_source import WarcReader, read_records
 from shelfwave.llm.web_archive import archive_pages, read_archived_pages
 from tests.llm.corpora import prose, sample_rows
 
@@ -80,24 +79,27 @@ def test_spark_pushes_header_filters_down(spark, tmp_path, members, capsys):
     for number, member in enumerate(members):
         (tmp_path / f"{number}.warc.gz").write_bytes(member)
     (tmp_path / "failed-attempt.warc.gz.open").write_bytes(members[1])
-    warc_source.register(spark)
-
-    def records():
-        return spark.read.format("warc").option("partitionBytes", 1).load(str(tmp_path))
-
-    assert records().rdd.getNumPartitions() == 3
+    assert read_records(spark, str(tmp_path), partitionBytes=1).rdd.getNumPartitions() == 3
     for condition, expected in {
         "not startswith(target_uri, 'ftp')": ["resource"],
         "target_uri is null": ["warcinfo"],
         "record_type in ('resource', 'metadata') and length(payload) > 9": ["metadata", "resource"],
     }.items():
-        chosen = records().where(condition)
+        chosen = read_records(spark, str(tmp_path), condition)
         assert sorted(row.record_type for row in chosen.collect()) == expected
     chosen.explain()
     (left_to_spark,) = re.findall(r"\) Filter (.*)", capsys.readouterr().out)
     assert "payload" in left_to_spark and "record_type" not in left_to_spark
 
 
+def test_the_filters_of_one_use_do_not_leak_into_another(spark, tmp_path, members):
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    records = read_records(spark, str(tmp_path))
+    both = records.where("record_type = 'resource'").union(records.where("target_uri IS NULL"))
+    assert [row.record_type for row in both.collect()] == ["resource", "warcinfo"]
+    assert records.count() == 3
+
+
 def test_unwanted_payloads_are_not_decoded(tmp_path, members):
     # The middle record's payload is corrupted on purpose.
     members[1] = members[1][:-2000] + bytes(2000)
