@@ -112,6 +112,21 @@ def test_zero_demand_runs(run):
     )
 
 
+def test_shock_recovery_time(run):
+    # 13 is just within three deviations of the frozen baseline, and a drop from the 30s before it.
+    # A shock's own day never counts.
+    slow = sold([*QUIET, *[30] * 20, None, 13])
+    never = [*sold([*QUIET, 0], item="never"), row(7, 9, item="never")]
+    assert_same_rows(
+        run("shock_recovery_time", demand_raw=slow + never),
+        [
+            (day(7), "S", "I", 30.0, "spike", day(28), 21),
+            (day(28), "S", "I", 13.0, "drop", None, None),
+            (day(7), "S", "never", 0.0, "drop", None, None),
+        ],
+    )
+
+
 def test_shock_impact_rollup(run):
     january, february = dt.date(2016, 1, 1), dt.date(2016, 2, 1)
     rows = sold([*QUIET, 25], "A") + sold([*QUIET, 4], "B", first=21)
