@@ -45,7 +45,7 @@ class Pruning:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """``postings`` has ``list_no``, ``vec_id`` and ``embedding``; an empty index has no graph."""
+    """``postings`` has each vector with a ``list_no`` and ``copy_no``; if none, no ``graph``."""
 
     postings: DataFrame
     graph: CentroidGraph | None
@@ -73,7 +73,7 @@ class PostingIndex:
             F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))
         ).first()
         if not count:
-            return cls(vectors.withColumn("list_no", F.lit(0)), None, 0.0)
+            return cls(vectors.withColumns({"copy_no": F.lit(0), "list_no": F.lit(0)}), None, 0.0)
 
         sample = _matrix(_sample(vectors, sample_rows, seed)["embedding"], width)
         n_lists = min(math.isqrt(count), max_lists)
@@ -126,11 +126,13 @@ class PostingIndex:
     def calibrate(self, queries: DataFrame, k: int, recall: float, n_trials: int = 256) -> Pruning:
         """The tightest pruning that lets ``n_trials`` queries find ``recall`` of the true best."""
         trials = _sample(usable_vectors(queries), n_trials, seed=1)
-        vectors = self.postings.groupBy("vec_id", "embedding").agg(
-            F.collect_list("list_no").alias("lists")
+        truth = (
+            exact_neighbours(self.postings.where(F.col("copy_no") == 0), trials, k)
+            .join(self.postings, "vec_id")
+            .groupBy("query_id", "vec_id")
+            .agg(F.collect_set("list_no").alias("lists"))
+            .collect()
         )
-        truth = exact_neighbours(vectors, trials, k).join(vectors, "vec_id")
-        truth = truth.select("query_id", "lists").collect()
         trial_of = {query_id: i for i, query_id in enumerate(trials["vec_id"].to_pylist())}
         n_lists = len(self.graph.centroids)
         points = _query_points(trials["embedding"], self.graph)
@@ -197,7 +199,7 @@ def _query_points(embeddings: pa.Array, graph: CentroidGraph) -> np.ndarray:
 
 
 def _route(vectors: DataFrame, choose_lists: Callable[[pa.Array], Nearby]) -> DataFrame:
-    """A copy of each vector for every ``list_no`` that is chosen for it."""
+    """A copy of each vector for every ``list_no`` that is chosen for it, numbered from 0."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _blocks(batches):
@@ -207,7 +209,7 @@ def _route(vectors: DataFrame, choose_lists: Callable[[pa.Array], Nearby]) -> Da
 
     vector_type = vectors.schema["embedding"].dataType.simpleString()
     routed = map_batches(vectors, route, f"vec_id long, embedding {vector_type}, lists array<long>")
-    return routed.select(F.explode("lists").alias("list_no"), "vec_id", "embedding")
+    return routed.select(F.posexplode("lists").alias("copy_no", "list_no"), "vec_id", "embedding")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
