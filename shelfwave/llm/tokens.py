@@ -39,8 +39,8 @@ _WORD_WISE_STEPS = {
 
 # Latin-1 letters, which those steps only lower-case and part from any other ASCII after them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-~]*)")
-# About 200 MB in each worker.
-_CACHED_WORDS = 1_300_000
+# About 90 MB in each worker.
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
 
 # Byte-level vocabularies write the bytes that are not printable as the code points from U+0100 on.
