@@ -116,9 +116,10 @@ class Mix:
             with_sum_before(stage(planned), "source_no", identity, F.col("size"), "start", seed)
         )
 
-        self._seed, self._shard_blocks = seed, shard_blocks
+        self._seed = seed
         self._block_words = max(block_words, math.ceil(total / _MAX_BLOCKS))
         self._quotas = [-(-int(targets[source]) // self._block_words) for source in sources]
+        self._n_shards = -(-sum(self._quotas) // shard_blocks)
 
     def draws(self) -> DataFrame:
         """Each use of a document: its ``epoch``, ``words`` taken, ``shard`` and ``position``."""
@@ -146,7 +147,7 @@ class Mix:
         return (
             mostly_taken.select(_identity(F.col("text_tag")), "shard", "position")
             .join(rows, "identity")
-            .repartition("shard")
+            .repartitionById(max(self._n_shards, 1), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "position")
             .select("row.*")
         )
@@ -166,8 +167,9 @@ class Mix:
             .withColumns({"offset": offset, "words": F.least("size", F.col("wanted") - offset)})
             .withColumn("block", F.expr(f"`offset` div {self._block_words}"))
         )
-        blocks = _deal_blocks(uses.sparkSession, self._quotas, self._shard_blocks, self._seed)
-        return uses.join(blocks, ["source_no", "block"])
+        blocks = _deal_blocks(uses.sparkSession, self._quotas, self._n_shards, self._seed)
+        # Spark would judge the blocks by the number of shards, and broadcast them.
+        return uses.join(blocks.hint("merge"), ["source_no", "block"])
 
 
 def _identity(text_tag: Column) -> Column:
@@ -187,9 +189,8 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return map_texts(texts, count_words, "doc_id long, source string, text_tag int, size long")
 
 
-def _deal_blocks(spark: SparkSession, quotas: list[int], shard_blocks: int, seed: int) -> DataFrame:
+def _deal_blocks(spark: SparkSession, quotas: list[int], n_shards: int, seed: int) -> DataFrame:
     """The ``shard`` of every ``block`` of every ``source_no``."""
-    n_shards = -(-sum(quotas) // shard_blocks)
     blocks = np.array(quotas, np.int64)
     strides = np.array([_stride(quota) for quota in quotas], np.int64)
 
