@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwave.frames import narrowed_to
 from shelfwave.llm.batches import Columns, as_lists, map_texts
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals
@@ -55,8 +56,9 @@ def similarity_classes(
     )
 
     whole = partial(_shingle_sets, shingle_words=shingle_words, share=Fraction(1))
-    sets = map_texts(texts.join(originals, "doc_id", "left_semi"), whole, _SETS)
-    sets = stage_numbered(sets.dropDuplicates(["doc_id", "fingerprint"]), "key")
+    sets = map_texts(narrowed_to(texts, originals, ["doc_id"]), whole, _SETS)
+    identity = ["doc_id", "fingerprint"]
+    sets = stage_numbered(sets.dropDuplicates(identity).join(originals, identity, "semi"), "key")
     links = link_within_regions(_first_regions(sets, similarity), sets, similarity, task_load)
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
