@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from shelfwave.frames import narrowed_to
 from shelfwave.llm.batches import Columns, as_lists, map_texts
 from shelfwave.llm.components import connected_components
-from shelfwave.llm.grouping import look_up, with_group_totals
+from shelfwave.llm.grouping import look_up
 from shelfwave.llm.metric_join import TASK_LOAD, exact_threshold, link_within_regions
+from shelfwave.llm.shingle_tally import tally_shingles
 from shelfwave.llm.staging import interim_stages, stage, stage_numbered
 from shelfwave.llm.words import Words
 
@@ -28,6 +29,8 @@ _SETS = "doc_id long, fingerprint binary, size long, shingles array<long>"
 
 # The first look covers this many times the share of shingles that a partner may lack.
 _FIRST_LOOK = Fraction(3, 2)
+# Shingles with more holders are looked up only by the sets that have hardly any others.
+_RARE_HOLDERS = 16
 
 
 def similarity_classes(
@@ -102,26 +105,21 @@ def _enough_for_a_link(shared: Column, similarity: Fraction) -> Column:
     return shared * similarity.denominator >= F.col("size") * similarity.numerator
 
 
+def _mostly_frequent(sets: DataFrame, tally: DataFrame, similarity: Fraction) -> DataFrame:
+    """The sets that have enough shingles for a link without those that ``tally`` found rare."""
+    rare = tally.dropna(subset="key").groupBy("key").agg(F.sum("count").alias("n_rare"))
+    n_others = F.col("size") - F.coalesce("n_rare", F.lit(0))
+    return sets.join(rare, "key", "left").where(_enough_for_a_link(n_others, similarity))
+
+
 def _possibly_linked(sketches: DataFrame, similarity: Fraction) -> DataFrame:
     """Leave out the documents proved to have too many shingles that no other document has.
 
     Every document lists the same part of the hash range, so a shingle listed once is truly unique.
     This settles most of a corpus while shuffling a small share of its shingles.
     """
-    unique = (
-        sketches.select("key", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("key").alias("key"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_unique"))
-    )
-    at_most_shared = F.col("size") - F.coalesce("n_unique", F.lit(0))
-    return (
-        sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        .join(unique, "key", "left")
-        .where(_enough_for_a_link(at_most_shared, similarity))
-    )
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+    return _mostly_frequent(linkable, tally_shingles(sketches, rare_up_to=1), similarity)
 
 
 def _first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -131,20 +129,30 @@ def _first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
     frequent, the first one that two similar sets share must be followed, in both, by enough others
     for a link. So a set joins the pivots of just those shingles, and boilerplate makes no region.
     """
-    shared = with_group_totals(
-        sets.select("key", F.explode("shingles").alias("shingle")),
-        ["shingle"],
-        {"holders": F.count("*"), "region": F.min("key")},
-        spread_by=["key"],
-        having=F.col("holders") > 1,
-    )
-    from_frequent = Window.partitionBy("key").orderBy(F.desc("holders"), "region")
-    return stage(
-        shared.groupBy("key", "holders", "region")
-        .count()
-        .withColumn("from_here_on", F.sum("count").over(from_frequent))
-        .join(sets.select("key", "size", F.col("doc_id").alias("label")), "key")
-        .where(_enough_for_a_link(F.col("from_here_on"), similarity))
-        .select("region", "key", "label", "size")
-        .distinct()
+    from_rare = Window.partitionBy("key").orderBy("holders", F.desc("region"))
+    from_here_on = F.col("size") - F.sum("count").over(from_rare) + F.col("count")
+    with interim_stages() as keep:
+        return keep(
+            _rarest_shingles(sets, similarity)
+            .groupBy("key", "holders", F.col("first_holder").alias("region"))
+            .agg(F.sum("count").alias("count"))
+            .join(sets.select("key", "size", F.col("doc_id").alias("label")), "key")
+            .withColumn("from_here_on", from_here_on)
+            .where((F.col("holders") > 1) & _enough_for_a_link(F.col("from_here_on"), similarity))
+            .select("region", "key", "label", "size")
+            .distinct()
+        )
+
+
+def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Counts of each set's rare shingles, and of its frequent ones if those alone could link it."""
+    tally = stage(tally_shingles(sets, _RARE_HOLDERS))
+    in_need = stage(_mostly_frequent(sets, tally, similarity).select("key"))
+    shingles = (
+        narrowed_to(sets, in_need, ["key"])
+        .join(in_need, "key", "semi")
+        .select("key", F.explode("shingles").alias("shingle"))
     )
+    frequent = tally.where(F.col("key").isNull()).drop("key")
+    looked_up = look_up(shingles, frequent, "shingle", ["key"])
+    return tally.unionByName(looked_up).dropna(subset=["key", "holders"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwave.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from shelfwave.llm.metric_join import link_within_regions
 from shelfwave.llm.queries import jaccard_classes
+from shelfwave.llm.shingle_tally import BLOCK_SHINGLES, tally_shingles
 from tests.llm.corpora import (
     documents,
     edited,
@@ -50,6 +51,40 @@ def test_classes_equal_brute_force_on_odd_rows(spark):
     assert {(2, 17, 1), (4, 16, 4), (9004, 1, 5), (140, 97, 116)} <= set(found)
 
 
+def test_links_that_rest_on_frequent_shingles_alone(spark):
+    """Groups of near copies on both sides of the size from which shingles count as frequent."""
+    rows = [
+        (100 * n + i, f"{prose(n, 100)} {prose(f'{n}/{i}', 1 + i % 14)}")
+        for n in (15, 16, 17, 40)
+        for i in range(n)
+    ]
+    found = similarity_classes(documents(spark, rows), 4, 0.85).collect()
+    assert Counter(found) == brute_force(rows, 4, 85)
+    assert {row.component_id for row in found} == {1500, 1600, 1700, 4000}
+
+
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 40])
+def test_tally_equals_brute_force_for_any_blocks(spark, block_shingles):
+    draw = random.Random(0)
+    sets = {key: {-(2**63), *draw.sample(range(-300, 300), key % 12)} for key in range(300)}
+    sets |= {300: set(), 301: {2**63 - 1}}
+    expected = Counter()
+    for shingle in set().union(*sets.values()):
+        keys = [key for key in sets if shingle in sets[key]]
+        rows = [(key, None) for key in keys] if len(keys) <= 3 else [(None, shingle)]
+        expected.update((*row, len(keys), min(keys)) for row in rows)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    frame = session.createDataFrame(
+        [(key, list(members)) for key, members in sets.items()], "key long, shingles array<long>"
+    )
+    found = Counter()
+    for *row, count in tally_shingles(frame, 3, block_shingles).collect():
+        found[tuple(row)] += count
+    assert found == expected
+
+
 @pytest.mark.parametrize("task_load", [10**6, 12_000])
 def test_voronoi_recursion_loses_no_link(spark, task_load):
     """Clouds of sets around a few centres, from tightly linked to just out of reach."""
