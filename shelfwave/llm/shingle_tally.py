@@ -19,7 +19,7 @@ from shelfwave.llm.batches import Columns, as_lists, map_batches, offsets_of, ru
 
 # The shingles that a task works on at once, in about 60 MB.
 BLOCK_SHINGLES = 500_000
-_MIN_BUCKETS = 32
+_MIN_TASKS = 32
 
 # Entries are held as an array with these three rows. A weight is a number of holders.
 _ENTRY = ("shingles", "keys", "weights")
@@ -38,14 +38,25 @@ def tally_shingles(
     ``block_shingles`` changes no total.
     """
     sets = sets.select("key", "shingles")
-    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    n_buckets = max(-(-total // block_shingles), _MIN_BUCKETS)
+    n_tasks, n_buckets = _layout(sets, block_shingles)
     deal = partial(_deal, rare_up_to=rare_up_to, block_shingles=block_shingles, n_buckets=n_buckets)
-    packets = map_batches(sets, deal, _PACKETS).repartition("bucket").sortWithinPartitions("bucket")
+    packets = (
+        map_batches(sets, deal, _PACKETS)
+        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
+        .sortWithinPartitions("bucket")
+    )
     tally = partial(_tally, rare_up_to=rare_up_to, block_shingles=block_shingles)
     return map_batches(packets, tally, _TALLY)
 
 
+def _layout(sets: DataFrame, block_shingles: int) -> tuple[int, int]:
+    """The numbers of tasks and of buckets. Each task gets equally many, of about a block each."""
+    n_blocks = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) / block_shingles
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max(round(n_blocks), _MIN_TASKS), partitions)
+    return n_tasks, n_tasks * max(round(n_blocks / n_tasks), 1)
+
+
 def _deal(
     batches: Iterator[pa.RecordBatch], rare_up_to: int, block_shingles: int, n_buckets: int
 ) -> Iterator[Columns]:
