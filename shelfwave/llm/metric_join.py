@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwave.frames import top_per_group
+from shelfwave.frames import narrowed_to, top_per_group
 from shelfwave.llm.batches import Columns, map_groups, offsets_of, ranges, run_bounds
 from shelfwave.llm.grouping import with_group_totals
 from shelfwave.llm.staging import stage
@@ -79,7 +79,8 @@ def link_within_regions(
         members = stage(_cells(large, sets, threshold, task_load))
         links.append(members.select(F.col("old_label").alias("a"), F.col("label").alias("b")))
 
-    loaded = reduce(DataFrame.union, leaves).join(sets.select("key", "shingles"), "key")
+    regions = reduce(DataFrame.union, leaves)
+    loaded = regions.join(narrowed_to(sets.select("key", "shingles"), regions, ["key"]), "key")
     join_regions = partial(_join_regions, threshold=threshold)
     links.append(map_groups(loaded, "region", join_regions, "a long, b long"))
     return reduce(DataFrame.union, links)
