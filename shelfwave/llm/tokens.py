@@ -2,12 +2,17 @@
 
 import json
 import re
-from functools import cached_property
+from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from shelfwave.llm.batches import offsets_of, ranges
+from shelfwave.llm.words import Words
+
 # The steps before the model in vocabularies that lower-case, drop white space and mark word ends.
 _WORD_WISE_STEPS = {
     "normalizer": {
@@ -38,10 +43,14 @@ _WORD_WISE_STEPS = {
 }
 
 # Latin-1 letters, which those steps only lower-case and part from any other ASCII after them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-~]*)")
-# About 90 MB in each worker.
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 40
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-~]{0,8})")
+_CACHED_ENDINGS = 4096
+
+# The table of words and the store of their ids take 16 MB each, in every worker.
+_SLOT = np.dtype([("hash", np.uint64), ("start", np.uint32), ("count", np.uint32)])
+_ID = np.dtype("<u4")
+_SLOT_BITS = 20
+_STORE_BYTES = 16 * 2**20
 
 # Byte-level vocabularies write the bytes that are not printable as the code points from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -63,11 +72,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._is_word_wise:
             return [_ids(self._tokenizer, text or "") for text in texts.to_pylist()]
-        ids_of_word = self._word_ids.__getitem__
-        return [
-            b"".join(map(ids_of_word, text.split()))
-            for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        ]
+        words = Words(texts)
+        ids, counts = self._word_ids.look_up(words)
+        bounds = offsets_of(counts)[words.bounds].tolist()
+        return [ids[first:end].tobytes() for first, end in pairwise(bounds)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -95,29 +103,52 @@ def _ids(tokenizer: Tokenizer, text: str) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The ids of the words seen so far. Plain words go straight to the model, which is faster."""
+class _WordIds:
+    """The ids of recent words, in flat arrays that need a fraction of a dictionary's memory.
+
+    A word is known by its 64-bit hash, which gives it one slot; the latest word keeps that slot.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
+        self._ending_ids = lru_cache(_CACHED_ENDINGS)(partial(_ids, tokenizer))
+        self._table, self._store = np.zeros(2**_SLOT_BITS, _SLOT), bytearray()
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and how many each word has."""
+        if len(self._store) > _STORE_BYTES:
+            self._table.fill(0)
+            self._store.clear()
+        slots = (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        found = self._table.take(slots)
+        missed = np.flatnonzero(found["hash"] != words.hashes)
+        _, firsts, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
+        self._table[slots[missed[firsts]]] = added = self._add(words, missed[firsts])
+        found[missed] = added[which]
+        starts, counts = (found[field].astype(np.int64) for field in ("start", "count"))
+        return np.frombuffer(self._store, _ID)[ranges(starts, counts)], counts
+
+    def _add(self, words: Words, new: np.ndarray) -> np.ndarray:
+        """Append the ids of the ``new`` words to the store, and return their table entries."""
+        data = words.texts.bytes.tobytes()
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        ids = [self._encode(data[start:end]) for start, end in spans]
+        added = np.empty(len(new), _SLOT)
+        added["hash"] = words.hashes[new]
+        added["count"] = [len(own) // _ID.itemsize for own in ids]
+        added["start"] = len(self._store) // _ID.itemsize + offsets_of(added["count"])[:-1]
+        self._store += b"".join(ids)
+        return added
+
+    def _encode(self, word: bytes) -> bytes:
+        """Plain words go straight to the model, which is faster."""
         text = word.decode(errors="replace")
-        if word.islower() and word.isalpha():
-            ids = self._from_model(text)
-        elif not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _ids(self._tokenizer, text)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            ids = self._from_model(word.decode("latin-1").translate(_BYTE_SYMBOLS))
-        if len(self) >= _CACHED_WORDS:
-            # Frequent words come early, so the newest are the ones least missed.
-            for _ in range(_CACHED_WORDS // 4):
-                self.popitem()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        if word.isalpha():
+            return self._from_model(text.lower())
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            return _ids(self._tokenizer, text)
+        symbols = plain[1].lower().encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return self._from_model(symbols) + self._ending_ids(plain[2])
 
     def _from_model(self, symbols: str) -> bytes:
         ids = [token.id for token in self._tokenize(symbols)]
