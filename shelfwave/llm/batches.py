@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,11 +15,25 @@ Columns = Mapping[str, object]
 # Arrays over this much text stay in the processor's cache.
 _SLICE_BYTES = 256 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to 2 MB, unless the session has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of a batch outside the
+    heap. Spark reads the limit when a job runs, so it has to stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
+    prefer_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwave.llm.batches import text_slices
+from shelfwave.llm.batches import prefer_small_batches, text_slices
 from shelfwave.llm.labels import usable_labels
 from shelfwave.llm.sampling import bounded_sample
 from shelfwave.llm.staging import stage
@@ -92,6 +92,7 @@ def score_quality(
     whether or not its id is null or repeated. No rows give no rows. Other columns stay, except
     those of the two names.
     """
+    prefer_small_batches(docs.sparkSession)
     scored = docs.withColumn("score", classifier.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= accept_score).cast("int"))
 
@@ -100,6 +101,7 @@ def drop_low_quality(
     docs: DataFrame, classifier: CompressionClassifier, accept_score: float = ACCEPT_SCORE
 ) -> DataFrame:
     """The documents that score at least ``accept_score``, with all their columns."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(classifier.score(F.col("text")) >= accept_score)
 
 

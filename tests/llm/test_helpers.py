@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfwave.llm.batches import map_groups
+from shelfwave.llm.batches import map_batches, map_groups
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals, with_sum_before
 from shelfwave.llm.words import Words, minimizers
@@ -46,6 +46,17 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     assert sorted(found) == sorted(rows.groupBy("group").count().collect())
 
 
+def test_batches_of_text_are_small_unless_the_session_sets_a_size(spark):
+    def largest_batch(session):
+        texts = session.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 100_000))
+        sizes = map_batches(texts, lambda batches: ({"n": [b.nbytes]} for b in batches), "n long")
+        return max(row.n for row in sizes.collect())
+
+    own_limit = spark.newSession()
+    own_limit.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(spark.newSession()) < 3_000_000 < largest_batch(own_limit)
+
+
 def test_a_hot_group_is_joined_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "8")
