@@ -6,6 +6,7 @@ components of the verified links are the clusters, and each stays in its first d
 
 A passage pasted into the middle of a line is no paragraph of its own, and banding would miss it.
 Excerpts that start at places chosen by content therefore join the clusters too, by equality.
+So does each text as a whole, so that a copy also loses the short lines between its paragraphs.
 """
 
 from dataclasses import dataclass
@@ -40,10 +41,11 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
 class ParagraphRules:
     """What counts as repeated.
 
-    A paragraph is a line of at least ``min_words`` words. Two are near copies if their shingles,
-    with A-Z in lower case, have a similarity of ``threshold`` or more. Such a pair collides with
-    probability ``recall`` at least. Every exact repeat of ``passage_words`` words, wherever it
-    lies, holds an excerpt of ``excerpt_words`` words that is found.
+    A paragraph is a line, or a run of shorter lines, of at least ``min_words`` words. A text with
+    fewer words is one paragraph. Two are near copies if their shingles, with A-Z in lower case,
+    have a similarity of ``threshold`` or more. Such a pair collides with probability ``recall`` at
+    least. Every exact repeat of ``passage_words`` words, wherever it lies, holds an excerpt of
+    ``excerpt_words`` words that is found.
     """
 
     min_words: int = 20
@@ -128,20 +130,20 @@ def _verified_links(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRul
 
 
 def _units(batch: pa.RecordBatch, rules: ParagraphRules) -> Columns:
-    """The paragraphs, with their bands, and the excerpts. Equal shingles give equal keys."""
+    """Paragraphs with their bands, whole texts and excerpts. Equal shingles give equal keys."""
     words = Words(pc.ascii_lower(batch["text"]))
     shingles = scramble(words.shingles(rules.shingle_words))
 
-    lines = np.searchsorted(words.starts, words.texts.line_bounds())
-    is_paragraph = np.diff(lines) >= rules.min_words
+    paragraph_firsts, paragraph_ends = _paragraphs(words, rules.min_words)
+    wholes = np.unique(words.bounds)
     _, passages = words.windows(rules.passage_words)
     anchors = minimizers(shingles, rules.passage_words - rules.excerpt_words + 1)[passages]
     anchors = anchors[run_bounds(anchors)[:-1]]
 
-    n_paragraphs = int(is_paragraph.sum())
-    first = np.concatenate([lines[:-1][is_paragraph], anchors])
-    end = np.concatenate([lines[1:][is_paragraph], anchors + rules.excerpt_words])
-    n_shingles = end - first - rules.shingle_words + 1
+    n_paragraphs = len(paragraph_firsts)
+    first = np.concatenate([paragraph_firsts, wholes[:-1], anchors])
+    end = np.concatenate([paragraph_ends, wholes[1:], anchors + rules.excerpt_words])
+    n_shingles = np.maximum(end - first - rules.shingle_words + 1, 1)
     sums = np.insert(np.cumsum(shingles), 0, 0)
     bands = _bands(shingles, first[:n_paragraphs], n_shingles[:n_paragraphs], rules)
 
@@ -153,11 +155,27 @@ def _units(batch: pa.RecordBatch, rules: ParagraphRules) -> Columns:
         "end": words.ends[end - 1] - words.texts.bounds[row],
         "key": (sums[first + n_shingles] - sums[first]).view(np.int64),
         "bands": as_lists(
-            bands.ravel(), np.repeat([bands.shape[1], 0], [n_paragraphs, len(anchors)])
+            bands.ravel(), np.repeat([bands.shape[1], 0], [n_paragraphs, len(first) - n_paragraphs])
         ),
     }
 
 
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the one after its last.
+
+    Short lines are first joined between blank lines, which keeps wrapped paragraphs apart. What is
+    still short is then joined across them, like the items of a spaced list.
+    """
+    bounds = np.searchsorted(words.starts, words.texts.line_bounds())
+    blank_lines = bounds[1:][np.diff(bounds) == 0]
+    for breaks in (np.union1d(words.bounds, blank_lines), words.bounds):
+        is_long = np.diff(bounds) >= min_words
+        bounds = np.unique(np.concatenate([breaks, bounds[:-1][is_long], bounds[1:][is_long]]))
+    between_texts = np.isin(bounds, words.bounds)
+    is_paragraph = (np.diff(bounds) >= min_words) | (between_texts[:-1] & between_texts[1:])
+    return bounds[:-1][is_paragraph], bounds[1:][is_paragraph]
+
+
 def _bands(
     shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, rules: ParagraphRules
 ) -> np.ndarray:

@@ -15,6 +15,16 @@ from tests.llm.corpora import (
 )
 
 
+def wrapped(text: str, width: int, line_break: str = "\n") -> str:
+    words = words_of(text)
+    return line_break.join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+
+
+def remaining(spark, texts: list[str]) -> list[str]:
+    found = remove_repeated_paragraphs(documents(spark, enumerate(texts))).collect()
+    return [row.text for row in sorted(found)]
+
+
 def test_bands_are_tuned_to_the_recall():
     assert tune_bands(0.8, 0.995, 24) == (8, 3)
     assert tune_bands(0.8, 0.995, 128) == (18, 6)
@@ -60,5 +70,33 @@ def test_passages_pasted_into_lines_go_and_odd_rows_stay(spark):
     assert untouched == Counter((i, text or "") for i, text in rows if i not in cut)
 
 
+def test_short_copies_go_whole_and_a_lone_stock_line_stays(spark):
+    stock = prose("stock", 8)
+    originals = [
+        *(wrapped(prose(n, n), 6) for n in (1, 4, 5, 19, 20, 29, 49)),
+        f"{prose('title', 4)}\n{prose('body', 25)}\n{stock}",
+        stock,
+    ]
+    clean = [f"{prose(('above', n), 30)}\n{stock}\n{prose(('below', n), 30)}" for n in range(2)]
+    found = remaining(spark, [*originals, *clean, *originals])
+    assert found == [*originals, *clean, *[""] * len(originals)]
+
+
+def test_near_copies_go_however_their_lines_are_broken(spark):
+    """Shorter than a passage, so that only the bands can find them."""
+    text, own = prose("wrapped", 44), [prose(("own", n), 30) for n in range(3)]
+    above, below = wrapped(own[0], 7), wrapped(own[1], 7)
+    texts = [
+        wrapped(text, 9),
+        wrapped(f"{text} one", 6, "\r\n"),
+        wrapped(f"{text} two", 5, "\n\n"),
+        f"{text} three",
+        f"{above}\n\n{wrapped(f'{text} four', 7)}\n\n{below}",
+        f"{own[2]}\n{wrapped(f'{text} five', 8)}",
+    ]
+    expected = [texts[0], "", "", "", f"{above}\n\n\n\n{below}", f"{own[2]}\n"]
+    assert remaining(spark, texts) == expected
+
+
 def test_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
