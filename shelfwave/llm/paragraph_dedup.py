@@ -7,25 +7,30 @@ components of the verified links are the clusters, and each stays in its first d
 A passage pasted into the middle of a line is no paragraph of its own, and banding would miss it.
 Excerpts that start at places chosen by content therefore join the clusters too, by equality.
 So does each text as a whole, so that a copy also loses the short lines between its paragraphs.
+A repeated excerpt is then extended word by word, as far as any earlier document agrees with it.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwave.frames import narrowed_to
 from shelfwave.llm import spans
 from shelfwave.llm.batches import Columns, as_lists, map_texts, offsets_of, ranges, run_bounds
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals
 from shelfwave.llm.metric_join import exact_threshold, link_within_regions
-from shelfwave.llm.staging import stage
-from shelfwave.llm.words import Words, minimizers, scramble
+from shelfwave.llm.staging import interim_stages, stage
+from shelfwave.llm.words import ODD, Words, minimizers, scramble
 
 _OCCURRENCE = ["doc_id", "start"]
+_UNIT = [*spans.SPAN, "left_margin", "right_margin", "key"]
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -45,7 +50,7 @@ class ParagraphRules:
     fewer words is one paragraph. Two are near copies if their shingles, with A-Z in lower case,
     have a similarity of ``threshold`` or more. Such a pair collides with probability ``recall`` at
     least. Every exact repeat of ``passage_words`` words, wherever it lies, holds an excerpt of
-    ``excerpt_words`` words that is found.
+    ``excerpt_words`` words that is found, and is cut from its first word to its last.
     """
 
     min_words: int = 20
@@ -74,31 +79,140 @@ def remove_repeated_paragraphs(
     No rows give no rows, and other columns are ignored.
     """
     texts = spans.tagged_texts(docs)
+    with interim_stages() as keep:
+        shared = keep(_shared(_clustered_units(texts, rules)))
+    with interim_stages() as keep:
+        extensions = keep(_repeated_parts(_open_margins(shared), texts, rules))
+    removals = shared.where("is_repeat").select(*spans.SPAN).union(extensions)
+    return spans.cut_out(texts, removals).select(
+        "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", "removed"
+    )
+
+
+def _clustered_units(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Every paragraph, whole text and excerpt, under the key of its cluster."""
     units = stage(
         map_texts(
             texts.where(F.col("doc_id").isNotNull()),
             lambda batch: _units(batch, rules),
-            f"{spans.SPAN_SCHEMA}, key long, bands array<long>",
+            f"{spans.SPAN_SCHEMA}, left_margin int, right_margin int, key long, bands array<long>",
         )
     )
     paragraphs, excerpts = units.where(F.size("bands") > 0), units.where(F.size("bands") == 0)
 
     components = connected_components(_verified_links(paragraphs, texts, rules))
     clustered = look_up(paragraphs, components.withColumnRenamed("node", "key"), "key", _OCCURRENCE)
-    clustered = clustered.select(*spans.SPAN, F.coalesce("component", "key").alias("key"))
+    clustered = clustered.withColumn("key", F.coalesce("component", "key"))
+    return stage(clustered.select(*_UNIT)).union(excerpts.select(*_UNIT))
+
+
+def _shared(units: DataFrame) -> DataFrame:
+    """The spans whose key is in several documents. Outside the first, each ``is_repeat``."""
     shared = with_group_totals(
-        stage(clustered).union(excerpts.select(*spans.SPAN, "key")),
+        units,
         ["key"],
         {"first_doc": F.min("doc_id"), "last_doc": F.max("doc_id")},
         _OCCURRENCE,
         having=F.col("first_doc") != F.col("last_doc"),
     )
-    removals = stage(shared.where(F.col("doc_id") != F.col("first_doc")).select(*spans.SPAN))
-    return spans.cut_out(texts, removals).select(
-        "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", "removed"
+    is_repeat = F.col("doc_id") != F.col("first_doc")
+    return shared.select(*units.columns, is_repeat.alias("is_repeat"))
+
+
+def _open_margins(shared: DataFrame) -> DataFrame:
+    """The margins that have to be compared, with one key per excerpt and side."""
+    excerpts = look_up(shared, _open_sides(shared.where("is_repeat")), "key", _OCCURRENCE)
+    excerpts = stage(excerpts.where(F.col("left_open") | F.col("right_open")))
+
+    def margin(side: str, start: Column, end: Column) -> DataFrame:
+        return excerpts.where(F.col(f"{side}_open") & (start < end)).select(
+            *spans.DOCUMENT,
+            start.alias("start"),
+            end.alias("end"),
+            F.lit(side == "left").alias("is_left"),
+            F.xxhash64("key", F.lit(side)).alias("key"),
+        )
+
+    left = margin("left", F.col("start") - F.col("left_margin"), F.col("start"))
+    return left.union(margin("right", F.col("end"), F.col("end") + F.col("right_margin")))
+
+
+def _open_sides(repeats: DataFrame) -> DataFrame:
+    """The keys of excerpts with a margin that somewhere goes beyond what is cut anyway."""
+    in_order = Window.partitionBy(*spans.DOCUMENT).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    runs = (
+        repeats.withColumn("opening", opening)
+        .withColumn("run_start", F.max("opening").over(in_order))
+        .withColumn("run_end", F.max("end").over(Window.partitionBy(*spans.DOCUMENT, "run_start")))
+    )
+    sides = {
+        "left_open": F.col("start") - F.col("left_margin") < F.col("run_start"),
+        "right_open": F.col("end") + F.col("right_margin") > F.col("run_end"),
+    }
+    return (
+        runs.where(sides["left_open"] | sides["right_open"])
+        .groupBy("key")
+        .agg(*(F.bool_or(is_open).alias(name) for name, is_open in sides.items()))
     )
 
 
+def _repeated_parts(margins: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Spans that cover each margin as far as an earlier document's with the same key agrees.
+
+    Margins are compared whole, then in pieces, then by the word. A piece is split further only in
+    the first document that has it, and only if another document goes on differently from there.
+    """
+    reach = max(rules.passage_words - rules.excerpt_words, 1)
+    schema = f"{spans.SPAN_SCHEMA}, is_left boolean, key long, outer_key long"
+    is_repeat = F.col("doc_id") != F.col("first_doc")
+    found = []
+    for step in sorted({reach, isqrt(reach), 1}, reverse=True):
+        wanted = narrowed_to(texts, margins.select("doc_id").distinct(), ["doc_id"])
+        split = partial(_split_outwards, step=step)
+        pieces = stage(map_texts(spans.with_bytes(margins, wanted), split, schema))
+        pieces = stage(
+            with_group_totals(pieces, ["outer_key"], {"first_doc": F.min("doc_id")}, _OCCURRENCE)
+        )
+        found.append(pieces.where(is_repeat).select(*spans.SPAN))
+        if step > 1:
+            margins = stage(_shared(pieces.where(~is_repeat).select(*spans.SPAN, "is_left", "key")))
+    return reduce(DataFrame.union, found)
+
+
+def _split_outwards(batch: pa.RecordBatch, step: int) -> Columns:
+    """Cut margins into touching pieces of ``step`` words, counted from the excerpt.
+
+    ``key`` stands for everything from the excerpt up to a piece, and ``outer_key`` includes it.
+    """
+    words = Words(pc.ascii_lower(batch["text"].view(pa.string())))
+    is_left, start, end, key = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("is_left", "start", "end", "key")
+    )
+    row, word = words.windows(1)
+    distance = word - words.bounds[row]
+    outwards = np.where(is_left[row], words.bounds[row + 1] - 1 - distance, word)
+    placed = scramble(words.hashes[outwards] + distance.astype(np.uint64) * ODD)
+    sums = np.insert(np.cumsum(placed), 0, 0)
+    base = scramble(key.view(np.uint64)) - sums[words.bounds[:-1]]
+
+    near = np.flatnonzero(distance % step == 0)
+    row = row[near]
+    far = np.minimum(near + step, words.bounds[row + 1])
+    last = outwards[far - 1]
+    outer = np.where(is_left[row], words.starts[last], words.ends[last])
+    outer += start[row] - words.texts.bounds[row]
+    inner = np.where(distance[near] == 0, np.where(is_left, end, start)[row], np.roll(outer, 1))
+    return {
+        **{name: batch[name].take(row) for name in (*spans.DOCUMENT, "is_left")},
+        "start": np.minimum(inner, outer),
+        "end": np.maximum(inner, outer),
+        "key": (base[row] + sums[near]).view(np.int64),
+        "outer_key": (base[row] + sums[far]).view(np.int64),
+    }
+
+
 def _verified_links(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     """Links between the keys of different paragraphs that collide and are truly similar."""
     colliding = with_group_totals(
@@ -130,7 +244,10 @@ def _verified_links(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRul
 
 
 def _units(batch: pa.RecordBatch, rules: ParagraphRules) -> Columns:
-    """Paragraphs with their bands, whole texts and excerpts. Equal shingles give equal keys."""
+    """Paragraphs with their bands, whole texts and excerpts. Equal shingles give equal keys.
+
+    An excerpt's margins are the bytes on either side that a passage holding it can reach.
+    """
     words = Words(pc.ascii_lower(batch["text"]))
     shingles = scramble(words.shingles(rules.shingle_words))
 
@@ -148,11 +265,17 @@ def _units(batch: pa.RecordBatch, rules: ParagraphRules) -> Columns:
     bands = _bands(shingles, first[:n_paragraphs], n_shingles[:n_paragraphs], rules)
 
     row = np.searchsorted(words.bounds, first, side="right") - 1
+    reach = np.zeros_like(first)
+    reach[len(first) - len(anchors) :] = rules.passage_words - rules.excerpt_words
+    outer_first = np.maximum(first - reach, words.bounds[row])
+    outer_end = np.minimum(end + reach, words.bounds[row + 1])
     return {
         "doc_id": batch["doc_id"].take(row),
         "text_tag": batch["text_tag"].take(row),
         "start": words.starts[first] - words.texts.bounds[row],
         "end": words.ends[end - 1] - words.texts.bounds[row],
+        "left_margin": words.starts[first] - words.starts[outer_first],
+        "right_margin": words.ends[outer_end - 1] - words.ends[end - 1],
         "key": (sums[first + n_shingles] - sums[first]).view(np.int64),
         "bands": as_lists(
             bands.ravel(), np.repeat([bands.shape[1], 0], [n_paragraphs, len(first) - n_paragraphs])

@@ -64,12 +64,24 @@ def test_passages_pasted_into_lines_go_and_odd_rows_stay(spark):
     for doc_id, text in pasted[8:]:
         ((start, end),) = cut[doc_id].removed
         gone = text.encode()[start:end].decode()
-        assert gone in passages[doc_id % 8] and len(words_of(gone)) >= 32
+        assert gone == passages[doc_id % 8]
         assert cut[doc_id].text == text.replace(gone, "")
     untouched = Counter((row.doc_id, row.text) for row in found if not row.n_removed)
     assert untouched == Counter((i, text or "") for i, text in rows if i not in cut)
 
 
+def test_a_repeat_is_cut_as_far_as_any_earlier_document_has_it(spark):
+    """Each text has a word more at both ends, so an excerpt's first holder never has them all."""
+    words = words_of(prose("growing", 90))
+    parts = [words[20 - n : 70 + n] for n in range(21)]
+    texts = [f"a{n} {wrapped(' '.join(part), 3 + n, '  ')} z{n}" for n, part in enumerate(parts)]
+    own = [prose(("own", n), 60) for n in range(21)]
+    found = remaining(spark, [f"{own[n]} {text}" for n, text in enumerate(texts)])
+    expected = [f"{own[n]} a{n} {part[0]}  {part[-1]} z{n}" for n, part in enumerate(parts)]
+    assert found[0] == f"{own[0]} {texts[0]}"
+    assert list(map(words_of, found[1:])) == list(map(words_of, expected[1:]))
+
+
 def test_short_copies_go_whole_and_a_lone_stock_line_stays(spark):
     stock = prose("stock", 8)
     originals = [
