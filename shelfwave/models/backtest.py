@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, TARGET
 from shelfwave.functions.scores import mae, rmse
-from shelfwave.models.training import ForestSettings, Periods, fit_forest, with_feature_vector
+from shelfwave.models.forest import Forest
+from shelfwave.models.serving import ServingModel
+from shelfwave.models.training import ForestSettings, Periods, fit_forest
 from shelfwave.operators.features import features_with_target_date
 from shelfwave.sources.folders import materialize
 
@@ -39,7 +41,7 @@ def rolling_origin_backtest(
         test = rows.where(F.col("date").between(start, F.add_months(start, test_months) - 1))
         n_train = train.count()
         if n_train:
-            test = fit_forest(train, settings).transform(with_feature_vector(test))
+            test = ServingModel(Forest(fit_forest(train, settings).nodes)).with_forecast(test)
         else:
             test = test.withColumn("y_hat", F.lit(None).cast("double"))
         return test.agg(

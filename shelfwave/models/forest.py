@@ -65,8 +65,8 @@ class Forest:
             path = [np.full(len(features), root)]
             for _ in range(self._depth):
                 node = path[-1]
-                goes_right = values[row_start + self._feature[node]] > self._threshold[node]
-                path.append(self._left[node] + goes_right)
+                tested = values.take(row_start + self._feature.take(node))
+                path.append(self._left.take(node) + (tested > self._threshold.take(node)))
             yield path
 
 

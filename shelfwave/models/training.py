@@ -1,39 +1,29 @@
-"""The global next-day forest: splitting by time, fitting with MLlib and measuring errors."""
+"""The global next-day forest: splitting by time, fitting and measuring errors."""
 
 import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, NODE, READING, TARGET
 from shelfwave.functions.scores import mae, rmse
+from shelfwave.models.export import export_forest
 from shelfwave.models.forest import LEAF, MAX_NODES
+from shelfwave.models.growth import MIN_LEAF_ROWS, ForestSettings, grow_forest
 from shelfwave.models.serving import ServingModel
-from shelfwave.sources.folders import scratch_folder
-
-# Breiman's leaf size for regression. Smaller leaves memorise single spikes.
-MIN_LEAF_ROWS = 5
-_PASSES_PER_CHECKPOINT = 8
+from shelfwave.sources.folders import materialize
 
 
 @dataclass(frozen=True)
-class ForestSettings:
-    """Equal settings and rows give the same forest on any cluster.
-
-    The bootstrap is drawn per partition, so ``n_partitions`` is as much part of a forest as its
-    seed. Allow about two million train rows for each. ``max_bins`` is the number of candidate
-    thresholds per feature; the default tells all 53 weeks apart.
-    """
+class FittedForest:
+    """A forest's nodes, each with the ``n`` drawn rows that reach it and its split's ``merit``."""
 
-    n_estimators: int = 100
-    max_depth: int = 10
-    random_state: int = 42
-    n_partitions: int = 8
-    max_bins: int = 64
+    nodes: pd.DataFrame
+    settings: ForestSettings
 
 
 @dataclass(frozen=True)
@@ -92,61 +82,27 @@ def require_servable(settings: ForestSettings, n_rows: int) -> None:
         raise ValueError(f"A forest with {settings} could have over {MAX_NODES} nodes")
 
 
-def fit_forest(
-    train: DataFrame, settings: ForestSettings = ForestSettings()
-) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> FittedForest:
     """Fit a random forest to all ``train`` rows, with every feature eligible at each split."""
-    context = train.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(scratch_folder(train.sparkSession).path)
-    forest = RandomForestRegressor(
-        labelCol=TARGET,
-        predictionCol="y_hat",
-        numTrees=settings.n_estimators,
-        maxDepth=settings.max_depth,
-        seed=settings.random_state,
-        featureSubsetStrategy="all",
-        maxBins=settings.max_bins,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        # Rows remember their nodes instead of walking each tree again on every level. The
-        # checkpoints bound what has to be replayed after the loss of an executor.
-        cacheNodeIds=True,
-        checkpointInterval=_PASSES_PER_CHECKPOINT,
-    )
-    return forest.fit(with_feature_vector(laid_out_for_trees(train, settings.n_partitions)))
+    return FittedForest(grow_forest(train, settings), settings)
 
 
-def save_forest(spark: SparkSession, model: RandomForestRegressionModel, path: str) -> DataFrame:
+def save_forest(spark: SparkSession, model: FittedForest, path: str) -> DataFrame:
     """Save ``model`` in the new folder ``path``, and return it as one row per node."""
-    model.save(path)
-    splits = F.col("leftChild") >= 0
-    feature = F.get(F.lit(FEATURES), F.col("split.featureIndex"))
-    threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.select(
-        F.col("treeID").cast("bigint").alias("tree_no"),
-        F.lit(1).cast("bigint").alias("node_no"),
-        F.when(splits, feature).otherwise(LEAF).alias("feature"),
-        F.when(splits, threshold).otherwise(0.0).alias("threshold"),
-        F.col("prediction").alias("node_value"),
-        "id",
-        "leftChild",
-        "rightChild",
-    )
-    return nodes.groupBy("tree_no").applyInPandas(_number_nodes, nodes.select(*NODE).schema)
-
-
-def _number_nodes(tree: pd.DataFrame) -> pd.DataFrame:
-    number = {0: 1}
-    splits = tree[tree["feature"] != LEAF].sort_values("id")
-    for parent, left, right in zip(splits["id"], splits["leftChild"], splits["rightChild"]):
-        number[left], number[right] = 2 * number[parent], 2 * number[parent] + 1
-    return tree.assign(node_no=tree["id"].map(number))[NODE]
+    nodes = spark.createDataFrame(pa.table(model.nodes[[*NODE, "feature_no", "n", "merit"]]))
+    nodes = materialize(nodes)
+    export_forest(nodes, model.settings, path)
+    return nodes.select(*NODE)
 
 
-def feature_importance(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+def feature_importance(spark: SparkSession, model: FittedForest) -> DataFrame:
     """Each feature's share of the squared error that the trees' splits remove, largest first."""
-    shares = zip(FEATURES, model.featureImportances.toArray().tolist())
+    splits = model.nodes[model.nodes["feature"] != LEAF]
+    tree = splits["tree_no"]
+    # Merits are scaled within their tree first, as the squares of huge ones would overflow.
+    removed = (splits["merit"] / splits["merit"].groupby(tree).transform("max")) ** 2 / splits["n"]
+    share = removed / removed.groupby(tree).transform("sum") / tree.nunique()
+    shares = share.groupby(splits["feature"]).sum().reindex(FEATURES, fill_value=0.0).items()
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
     table = pd.DataFrame([(*pair, rank) for rank, pair in enumerate(ranked, start=1)])
     return spark.createDataFrame(table, "feature string, importance double, importance_rank int")

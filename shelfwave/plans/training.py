@@ -77,7 +77,7 @@ def train(
 
     fitted = fit_forest(train_rows(split), settings)
     folder = run_folder(warehouse, run_id)
-    nodes = materialize(save_forest(warehouse.spark, fitted, (folder / "model").path))
+    nodes = save_forest(warehouse.spark, fitted, (folder / "model").path)
     write_importances(feature_importance(warehouse.spark, fitted), folder)
     warehouse.table(specs.FOREST_NODES).append(nodes.withColumn("run_id", F.lit(run_id)))
 
