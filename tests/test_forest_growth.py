@@ -58,3 +58,16 @@ def test_the_histograms_of_a_level_add_up_to_that_of_the_root():
 def test_a_huge_label_does_not_swamp_the_other_side_of_a_split():
     chosen = best_splits(np.array([[[5 + 5e200j, 5 + 10j]]]), min_leaf_rows=5)
     assert chosen["right_value"].tolist() == [2]
+
+
+def test_importances_are_the_shares_of_the_squared_error_removed(spark, fitted, rows):
+    assert set(fitted.nodes.feature) == {"rolling_mean_7", "dow", "leaf"}
+    shares = {row.feature: row.importance for row in feature_importance(spark, fitted).collect()}
+    of_weekday = (2.0 * (rows.dow > 3)).var() / rows[TARGET].var()
+    assert shares["dow"] == pytest.approx(of_weekday, abs=0.005)
+    assert shares["dow"] + shares["rolling_mean_7"] == pytest.approx(1)
+
+
+def test_a_forest_needs_train_rows(train):
+    with pytest.raises(ValueError, match="without train rows"):
+        fit_forest(train.limit(0), TINY)
