@@ -15,6 +15,7 @@ from shelfwave.frames import evaluate_once
 from shelfwave.functions.fingerprint import row_hash
 from shelfwave.functions.parsing import parse_day, parse_number
 from shelfwave.functions.scores import is_finite
+from shelfwave.operators.slicing import estimate_sizes, spread
 
 _DAY_COLUMN = re.compile(r"d_(\d+)")
 
@@ -56,13 +57,20 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     return evaluate_once(judged.drop("typed date", "typed demand")).dropna(subset="reason")
 
 
-def clean(bronze: DataFrame) -> DataFrame:
+def clean(bronze: DataFrame, by_series: bool = False) -> DataFrame:
     """Silver: each distinct valid reading once, with its fingerprint.
 
     5 and 5.00 are one reading; two different values for one day both stay. Each task merges its
     own repeats before the shuffle, and fingerprints are taken after it.
+
+    ``by_series`` suits a whole history. After a scan of the ids, the rows are shuffled by series
+    into tasks of a bounded size, which later windows share, unless one series is oversized.
     """
-    return with_row_hash(valid_rows(bronze).distinct())
+    valid = valid_rows(bronze)
+    if by_series:
+        n_rows, oversized = estimate_sizes(bronze.dropna(subset=SERIES), SERIES)
+        valid = valid if oversized else spread(valid, SERIES, n_rows)
+    return with_row_hash(valid.distinct())
 
 
 def with_row_hash(readings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwave.columns import SERIES, SERIES_ORDER
@@ -21,7 +21,9 @@ from shelfwave.sources.folders import materialize
 
 SLICE = "slice_no"
 SLICE_ROWS_SETTING = "spark.shelfwave.sliceRows"
+TASK_ROWS_SETTING = "spark.shelfwave.taskRows"
 
+_DEFAULT_TASK_ROWS = 1_000_000
 _DEFAULT_SLICE_ROWS = 200_000
 # Slices grow beyond the setting rather than exceed this number, which bounds every
 # computation that has one row per slice.
@@ -36,6 +38,26 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a single task may have to sort or aggregate."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``keys``, into tasks that do not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and readings take many times that in memory. The number
+    of tasks goes up by doubling, so that steps with similar estimates share one shuffle.
+    """
+    spark = rows.sparkSession
+    if n_rows <= task_rows(spark):
+        return rows.repartition(*keys)
+    n_tasks = spark.sparkContext.defaultParallelism
+    while n_tasks * task_rows(spark) < n_rows:
+        n_tasks *= 2
+    return rows.repartition(n_tasks, *keys)
+
+
 @dataclass(frozen=True)
 class Oversized:
     """The groups that are too large for one task: a test for their rows, and their total size."""
@@ -58,24 +80,37 @@ class Oversized:
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Oversized | None:
-    """Find the oversized groups, if any. This decides how rows are processed, never which.
+    """Find the oversized groups, if any. This decides how rows are processed, never which."""
+    return estimate_sizes(rows, keys, order)[1]
+
+
+def estimate_sizes(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None
+) -> tuple[int, Oversized | None]:
+    """About how many rows there are, and the oversized groups among them.
 
     Sizes are estimated from one row in a few thousand, picked by a hash: a filter that Spark
-    applies before any shuffle.
+    applies before any shuffle. Rows that no ``order`` tells apart are picked at random.
     """
     limit = slice_rows(rows.sparkSession)
     stride = max(1, limit // _PROBES_PER_SLICE)
-    probes = rows.select(*keys, *order).where(F.xxhash64(*keys, *order) % stride == 0)
+    if order is None:
+        probes = rows.select(*keys).sample(1 / stride, seed=0)
+    else:
+        probes = rows.select(*keys, *order).where(F.xxhash64(*keys, *order) % stride == 0)
     group = F.xxhash64(F.lit(0), *keys)
-    sizes = probes.groupBy(group.alias("group")).agg((F.count("*") * stride).alias("n_rows"))
-    found = sizes.where(F.col("n_rows") > limit).limit(_MAX_LISTED_GROUPS + 1).collect()
+    sizes = probes.select(group.alias("group")).rollup("group")
+    sizes = sizes.agg((F.count("*") * stride).alias("n_rows"))
+    # The total has no group, so it comes first.
+    large = sizes.where(F.isnull("group") | (F.col("n_rows") > limit)).orderBy("group")
+    total, *found = large.limit(_MAX_LISTED_GROUPS + 2).collect() or [Row(n_rows=0)]
     if not found:
-        return None
+        return total.n_rows, None
     if len(found) > _MAX_LISTED_GROUPS:
-        contains, n_rows = F.lit(True), sizes.agg(F.sum("n_rows")).first()[0]
+        contains, n_rows = F.lit(True), total.n_rows
     else:
         contains, n_rows = group.isin([r.group for r in found]), sum(r.n_rows for r in found)
-    return Oversized(contains, min(math.ceil(n_rows / limit), _MAX_SLICES))
+    return total.n_rows, Oversized(contains, min(math.ceil(n_rows / limit), _MAX_SLICES))
 
 
 def gather_series(readings: DataFrame) -> DataFrame:
@@ -84,9 +119,8 @@ def gather_series(readings: DataFrame) -> DataFrame:
     The aggregates and windows that follow within a series then share this shuffle. Otherwise
     each takes its own, and aggregates shrink the oversized series before theirs.
     """
-    if find_oversized(readings, SERIES, SERIES_ORDER):
-        return readings
-    return readings.repartition(*SERIES)
+    n_rows, oversized = estimate_sizes(readings, SERIES, SERIES_ORDER)
+    return readings if oversized else spread(readings, SERIES, n_rows)
 
 
 def with_sliding_columns(
@@ -99,9 +133,14 @@ def with_sliding_columns(
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead."""
     over_group = columns(Window.partitionBy(*keys).orderBy(*order))
-    oversized = find_oversized(rows, keys, order)
+    n_rows, oversized = estimate_sizes(rows, keys, order)
+
+    def in_whole_groups(rows: DataFrame) -> DataFrame:
+        is_large = keys and n_rows > task_rows(rows.sparkSession)
+        return (spread(rows, keys, n_rows) if is_large else rows).withColumns(over_group)
+
     if not oversized:
-        return rows.withColumns(over_group)
+        return in_whole_groups(rows)
 
     ordinary, large = oversized.split(rows)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -116,7 +155,7 @@ def with_sliding_columns(
     near_cut = F.least("n_before", "n_after") < before + after
     inner = sliced.withColumns(columns(in_slice)).where(frame_fits)
     edges = sliced.where(near_cut).withColumns(over_group).where(~frame_fits)
-    ordinary = ordinary.withColumns(over_group)
+    ordinary = in_whole_groups(ordinary)
     return ordinary.unionByName(inner.unionByName(edges).select(*ordinary.columns))
 
 

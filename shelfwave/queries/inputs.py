@@ -37,14 +37,14 @@ class Inputs(DataFolder):
     def landed_deliveries(self) -> DataFrame:
         return file_deliveries(self.read("demand_files"))
 
-    def silver(self) -> DataFrame:
-        return clean(self.bronze())
+    def silver(self, by_series: bool = False) -> DataFrame:
+        return clean(self.bronze(), by_series)
 
-    def gold(self) -> DataFrame:
-        return demand_features(self.silver())
+    def gold(self, by_series: bool = False) -> DataFrame:
+        return demand_features(self.silver(by_series))
 
-    def labelled(self) -> DataFrame:
-        return prior_window_shocks(self.silver())
+    def labelled(self, by_series: bool = False) -> DataFrame:
+        return prior_window_shocks(self.silver(by_series))
 
     def predictions(self) -> DataFrame:
         return self.read("prediction_log")
@@ -76,5 +76,5 @@ class Inputs(DataFolder):
         self, reading: Sequence[specs.TableSpec] = (), extending: Sequence[specs.TableSpec] = ()
     ) -> Warehouse:
         warehouse = self.warehouse(reading, extending)
-        warehouse.gold.replace(self.gold())
+        warehouse.gold.replace(self.gold(by_series=True))
         return warehouse

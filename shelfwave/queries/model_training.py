@@ -86,7 +86,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain at three dates and test each forest on the quarter that follows."""
-    return backtest.rolling_origin_backtest(Inputs(spark, data_dir).silver(), BACKTEST_STARTS)
+    silver = Inputs(spark, data_dir).silver(by_series=True)
+    return backtest.rolling_origin_backtest(silver, BACKTEST_STARTS)
 
 
 def train_store_forests(spark: SparkSession, data_dir: str) -> DataFrame:

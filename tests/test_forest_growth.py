@@ -71,3 +71,11 @@ def test_importances_are_the_shares_of_the_squared_error_removed(spark, fitted,
 def test_a_forest_needs_train_rows(train):
     with pytest.raises(ValueError, match="without train rows"):
         fit_forest(train.limit(0), TINY)
+
+
+def test_a_backtest_fold_sizes_its_blocks_from_all_its_train_rows(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(ForestSettings, "partitions_for", lambda _, n: counted.append(n) or 2)
+    silver = readings(spark, series([1, 9] * 100))
+    (fold,) = rolling_origin_backtest(silver, [dt.date(2014, 6, 1)], settings=TINY).collect()
+    assert (counted, fold.mae) == ([fold.n_train], 0)
