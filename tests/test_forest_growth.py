@@ -79,3 +79,11 @@ def test_a_backtest_fold_sizes_its_blocks_from_all_its_train_rows(spark, monkeyp
     silver = readings(spark, series([1, 9] * 100))
     (fold,) = rolling_origin_backtest(silver, [dt.date(2014, 6, 1)], settings=TINY).collect()
     assert (counted, fold.mae) == ([fold.n_train], 0)
+
+
+def test_mllib_reads_a_saved_forest_with_all_its_nodes_and_gains(spark, fitted, tmp_path):
+    save_forest(spark, fitted, str(tmp_path / "model"))
+    loaded = RandomForestRegressionModel.load(str(tmp_path / "model"))
+    assert loaded.totalNumNodes == len(fitted.nodes)
+    shares = {row.feature: row.importance for row in feature_importance(spark, fitted).collect()}
+    assert dict(zip(FEATURES, loaded.featureImportances.toArray())) == pytest.approx(shares)
