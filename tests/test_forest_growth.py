@@ -87,3 +87,10 @@ def test_mllib_reads_a_saved_forest_with_all_its_nodes_and_gains(spark, fitted,
     assert loaded.totalNumNodes == len(fitted.nodes)
     shares = {row.feature: row.importance for row in feature_importance(spark, fitted).collect()}
     assert dict(zip(FEATURES, loaded.featureImportances.toArray())) == pytest.approx(shares)
+
+
+def test_each_tree_has_its_own_sample_and_its_leaves_hold_all_of_it(fitted):
+    nodes = fitted.nodes
+    drawn = nodes[nodes.node_no == 1].n.tolist()
+    assert len(set(drawn)) > 1
+    assert nodes[nodes.feature == "leaf"].groupby("tree_no").n.sum().tolist() == drawn
