@@ -1,13 +1,14 @@
 """One next-day forest per store, as an alternative to the global model.
 
-The trees of all stores grow together, one level per pass. A pass sends each row down the trees of
-its store, and sums the labels by store, tree, node, feature and bin. Each node's best split is
-read off those histograms, so no task ever holds a store's rows.
+A store of ordinary size is shuffled once, to a task that grows its trees. The trees of oversized
+stores grow together, one level per pass. A pass sends each row down the trees of its store, and
+sums the labels by store, tree, node, feature and bin. Each node's best split is read off those
+histograms, so no task ever holds such a store's rows. The trees are the same either way.
 """
 
-import math
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from shelfwave.columns import CALENDAR_FEATURES, FEATURES, READING, TARGET
 from shelfwave.frames import salted_join, top_per_group
 from shelfwave.models.forest import LEAF, Forest
+from shelfwave.models.histograms import DRAWN_AT_MOST, NO_SPLIT, best_splits, with_leaves
 from shelfwave.models.training import ForestSettings
-from shelfwave.operators.slicing import slice_rows
+from shelfwave.operators.slicing import slice_rows, spread
 from shelfwave.sources.folders import materialize
 
 STORE_SETTINGS = ForestSettings(n_estimators=10, max_depth=6)
@@ -24,11 +26,10 @@ STORE_SETTINGS = ForestSettings(n_estimators=10, max_depth=6)
 _MIN_LEAF_ROWS = 20
 # Demand is binned on a logarithmic scale, which suits stores of any volume without a look at them.
 _BINS_PER_DOUBLING = 6
-# A bootstrap sample holds each row a Poisson(1) number of times; this is that distribution.
-_DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(8)))
 
 _TREE = ["store_id", "tree_no"]
 _NODE = [*_TREE, "node_no"]
+_GROWN = [*_NODE, "feature_no", "threshold", "node_value"]
 
 
 def store_sizes(split: DataFrame) -> DataFrame:
@@ -46,15 +47,89 @@ def fit_store_forests(
     settings: ForestSettings = STORE_SETTINGS,
 ) -> DataFrame:
     """The nodes of a forest for each store with ``min_rows``, fitted to all its train rows."""
-    rows = train.select(
+    fitted = sizes.where(F.col("n_train") >= min_rows)
+    is_oversized = F.col("n_train") > slice_rows(train.sparkSession)
+    n_rows, n_oversized = sizes.agg(
+        F.zeroifnull(F.sum("n_train")), F.count_if(is_oversized & (F.col("n_train") >= min_rows))
+    ).first()
+    # There is at most one of these per slice of the rows.
+    oversized = F.broadcast(sizes.where(is_oversized).select("store_id"))
+    rows = train.dropna(subset="store_id").select(
         "store_id",
         TARGET,
         F.xxhash64(F.lit(settings.random_state), *READING).alias("draw"),
-        F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("values"),
-        F.array(*map(_bin, FEATURES)).alias("bins"),
+        *FEATURES,
     )
-    rows = materialize(rows.repartition("draw"))
-    nodes = sizes.where(F.col("n_train") >= min_rows).select(
+    ordinary = spread(rows.join(oversized, "store_id", "left_anti"), ["store_id"], n_rows)
+    nodes = _grow_in_tasks(ordinary, min_rows, settings)
+    if n_oversized:
+        large = rows.join(oversized, "store_id", "left_semi")
+        nodes = nodes.unionByName(_grow_in_passes(large, fitted.where(is_oversized), settings))
+    return nodes.select(
+        "store_id",
+        F.col("tree_no").cast("bigint"),
+        F.col("node_no").cast("bigint"),
+        F.lit([LEAF, *FEATURES])[F.zeroifnull(F.col("feature_no") + 1)].alias("feature"),
+        "threshold",
+        "node_value",
+    )
+
+
+def _grow_in_tasks(rows: DataFrame, min_rows: int, settings: ForestSettings) -> DataFrame:
+    bins = [f"bin_{name}" for name in FEATURES]
+    draws = [f"draw_{tree_no}" for tree_no in range(settings.n_estimators)]
+    rows = rows.select(
+        "*",
+        *(_bin(feature).alias(name) for feature, name in zip(FEATURES, bins)),
+        *(_uniform(F.lit(tree_no)).alias(name) for tree_no, name in enumerate(draws)),
+    )
+
+    def grow(store: pd.DataFrame) -> pd.DataFrame:
+        if len(store) < min_rows:
+            return pd.DataFrame()
+        values, labels = store[FEATURES].to_numpy(float).T, store[TARGET].to_numpy(float)
+        ranks = np.array([np.unique(store[name], return_inverse=True)[1] for name in bins])
+        levels = []
+        for tree_no, name in enumerate(draws):
+            cells = np.searchsorted(DRAWN_AT_MOST, store[name], "right") * (1 + 1j * labels)
+            for level in _levels(values, ranks, cells, settings.max_depth):
+                levels.append(level | {"tree_no": np.full(len(level["n"]), tree_no)})
+        if not levels:
+            return pd.DataFrame()
+        columns = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+        nodes = with_leaves(pd.DataFrame(columns), settings.max_depth)
+        return nodes.assign(store_id=store["store_id"].iloc[0])[_GROWN]
+
+    return rows.groupBy("store_id").applyInPandas(grow, _roots(rows, settings).schema)
+
+
+def _levels(
+    values: np.ndarray, bins: np.ndarray, cells: np.ndarray, max_depth: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """The splits of one tree, level by level. ``values`` and ``bins`` have a row per feature."""
+    rows, n_bins = np.flatnonzero(cells.real), bins.max() + 1
+    numbers, places = np.array([1]), np.zeros(len(rows), np.intp)
+    for _ in range(max_depth):
+        if not len(rows):
+            return
+        sums, drawn = np.zeros((len(bins), len(numbers) * n_bins), complex), cells[rows]
+        for of_feature, binned in zip(sums, bins):
+            np.add.at(of_feature, places * n_bins + binned[rows], drawn)
+        level = best_splits(sums.reshape(len(bins), -1, n_bins).swapaxes(0, 1), _MIN_LEAF_ROWS)
+
+        splits = level["feature_no"] != NO_SPLIT
+        rows, places = rows[splits[places]], places[splits[places]]
+        tested = level["feature_no"][places], rows
+        goes_right = bins[tested] > level["last_bin"][places]
+        threshold = np.where(splits, -np.inf, 0.0)
+        np.maximum.at(threshold, places, np.where(goes_right, -np.inf, values[tested]))
+        yield level | {"node_no": numbers, "threshold": threshold}
+        numbers = (2 * numbers[splits, None] + [0, 1]).ravel()
+        places = 2 * (splits.cumsum() - 1)[places] + goes_right
+
+
+def _roots(stores: DataFrame, settings: ForestSettings) -> DataFrame:
+    return stores.select(
         "store_id",
         F.explode(F.sequence(F.lit(0), F.lit(settings.n_estimators - 1))).alias("tree_no"),
         F.lit(1).alias("node_no"),
@@ -62,17 +137,26 @@ def fit_store_forests(
         F.lit(0.0).alias("threshold"),
         F.lit(0.0).alias("node_value"),
     )
+
+
+def _grow_in_passes(rows: DataFrame, stores: DataFrame, settings: ForestSettings) -> DataFrame:
+    rows = rows.select(
+        "store_id",
+        TARGET,
+        "draw",
+        F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("values"),
+        F.array(*map(_bin, FEATURES)).alias("bins"),
+    )
+    rows, nodes = materialize(rows.repartition("draw")), _roots(stores, settings)
     for depth in range(settings.max_depth):
         grown = _split_nodes(_histograms(rows, nodes, depth))
         nodes = materialize(nodes.where(F.col("node_no") < 2**depth).unionByName(grown))
-    return nodes.select(
-        "store_id",
-        F.col("tree_no").cast("bigint"),
-        F.col("node_no").cast("bigint"),
-        F.lit([LEAF, *FEATURES])[F.zeroifnull(F.col("feature_no") + 1)].alias("feature"),
-        "threshold",
-        "node_value",
-    )
+    return nodes
+
+
+def _uniform(tree_no: Column) -> Column:
+    """A number from 0 to 1 that decides how often a tree's sample holds the row."""
+    return F.pmod(F.xxhash64("draw", tree_no), 2**30) / 2**30
 
 
 def _bin(feature: str) -> Column:
@@ -89,12 +173,12 @@ def _histograms(rows: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
     trees = nodes.groupBy(*_TREE).agg(
         F.map_from_entries(F.sort_array(F.collect_list(test))).alias("tests")
     )
-    uniform = F.pmod(F.xxhash64("draw", "tree_no"), 2**30) / 2**30
-    weight = sum((uniform >= share).cast("int") for share in _DRAWN_AT_MOST)
+    uniform = _uniform(F.col("tree_no"))
+    weight = sum((uniform >= share).cast("int") for share in DRAWN_AT_MOST)
     reached = (
         salted_join(rows, trees, "store_id", ["draw"])
         .withColumns({"weight": weight, "node_no": F.lit(1)})
-        .where(uniform >= _DRAWN_AT_MOST[0])
+        .where(uniform >= DRAWN_AT_MOST[0])
     )
     for _ in range(depth):
         # A leaf has no test, so the rows that reach one end here.

@@ -94,3 +94,11 @@ def test_each_tree_has_its_own_sample_and_its_leaves_hold_all_of_it(fitted):
     drawn = nodes[nodes.node_no == 1].n.tolist()
     assert len(set(drawn)) > 1
     assert nodes[nodes.feature == "leaf"].groupby("tree_no").n.sum().tolist() == drawn
+
+
+def test_ordinary_stores_are_shuffled_once_and_nothing_is_staged(train, monkeypatch, capsys):
+    monkeypatch.setattr(store_forests, "materialize", lambda _: pytest.fail("rows were staged"))
+    nodes = store_forests.fit_store_forests(train, store_forests.store_sizes(train), settings=TINY)
+    nodes.explain()
+    assert capsys.readouterr().out.count("REPARTITION") == 1
+    assert nodes.count() == 3 * 7
