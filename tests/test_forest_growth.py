@@ -102,3 +102,8 @@ def test_ordinary_stores_are_shuffled_once_and_nothing_is_staged(train, monkeypa
     nodes.explain()
     assert capsys.readouterr().out.count("REPARTITION") == 1
     assert nodes.count() == 3 * 7
+
+
+def test_candidates_of_different_sizes_are_grown_from_the_same_samples(train, fitted):
+    fewer = fit_forest(train, ForestSettings(n_estimators=1, max_depth=2, n_partitions=2))
+    pd.testing.assert_frame_equal(fewer.nodes[NODE], fitted.nodes.query("tree_no == 0")[NODE])
