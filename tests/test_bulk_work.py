@@ -90,3 +90,12 @@ def test_ten_times_the_rows_make_more_tasks_and_not_larger_ones(spark, small_tas
         dealt = slicing.spread(spark.range(n_rows), ["id"], n_rows)
         sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
         assert max(row["count"] for row in sizes) <= 500
+
+
+def test_a_rebuild_and_its_scoring_shuffle_only_readings(awkward, warehouse, writes):
+    warehouse.bronze.append(awkward.bronze())
+    etl.rebuild_silver(warehouse)
+    etl.rebuild_gold(warehouse)
+    scoring.score(warehouse, awkward.serving_model())
+    for table, widths in {"silver": [4], "gold_features": [4], "gold_predictions": []}.items():
+        assert [columns.count("#") for columns in shuffled(*writes[table])] == widths
