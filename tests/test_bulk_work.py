@@ -99,3 +99,12 @@ def test_a_rebuild_and_its_scoring_shuffle_only_readings(awkward, warehouse, wri
     scoring.score(warehouse, awkward.serving_model())
     for table, widths in {"silver": [4], "gold_features": [4], "gold_predictions": []}.items():
         assert [columns.count("#") for columns in shuffled(*writes[table])] == widths
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_removing_keys_keeps_rows_that_only_share_a_hash(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
+    # A hash skips nulls, so the last two rows have the same one.
+    rows = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (None, 3), (3, None)], "a int, b int")
+    left = frames.without_keys(rows, rows.where("a IN (1, 3)"), ["a", "b"])
+    assert_same_rows(left, [(2, 2), (None, 3), (3, None)])
