@@ -108,3 +108,10 @@ def test_removing_keys_keeps_rows_that_only_share_a_hash(spark, monkeypatch, bro
     rows = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (None, 3), (3, None)], "a int, b int")
     left = frames.without_keys(rows, rows.where("a IN (1, 3)"), ["a", "b"])
     assert_same_rows(left, [(2, 2), (None, 3), (3, None)])
+
+
+def test_an_upsert_rewrites_its_months_without_shuffling_them(spark, warehouse, writes):
+    warehouse.silver.append(readings(spark, series(range(40))))
+    warehouse.silver.upsert(readings(spark, series([7])), SERIES_DAY)
+    assert shuffled(writes["silver"][-1]) == []
+    assert_same_rows(warehouse.silver.read().select(*READING), series([7, *range(1, 40)]))
