@@ -7,7 +7,7 @@ from shelfwave.columns import READING, SERIES, SERIES_DAY
 from shelfwave.functions.dates import each_day
 from shelfwave.operators.incidents import zero_demand_runs
 from shelfwave.operators.shocks import is_shock, prior_window_shocks
-from shelfwave.operators.slicing import with_running_totals
+from shelfwave.operators.slicing import spread, with_running_totals
 from shelfwave.sources.folders import materialize
 
 # The cut-offs between smooth, erratic, intermittent and lumpy demand (Syntetos and Boylan, 2005).
@@ -43,7 +43,13 @@ def repaired_history(silver: DataFrame, min_usual_demand: float = 2.0) -> DataFr
     kind = (
         F.when(F.col("is_out"), "stock_out").when(F.col("has_shock"), "shock").otherwise("normal")
     )
-    reported = days.join(stock_outs.withColumn("is_out", F.lit(True)), SERIES_DAY, "left")
+    # Every day of a stock-out is a reported one. Unlike a join, this shares the windows' shuffle.
+    both = days.unionByName(stock_outs.withColumn("is_out", F.lit(True)), allowMissingColumns=True)
+    reported = (
+        spread(both, SERIES, days.count())
+        .groupBy(*SERIES_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("demand", "has_shock", "is_out")))
+    )
 
     forwards = Window.partitionBy(*SERIES).orderBy("date")
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc("date"))

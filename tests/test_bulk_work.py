@@ -115,3 +115,7 @@ def test_an_upsert_rewrites_its_months_without_shuffling_them(spark, warehouse,
     warehouse.silver.upsert(readings(spark, series([7])), SERIES_DAY)
     assert shuffled(writes["silver"][-1]) == []
     assert_same_rows(warehouse.silver.read().select(*READING), series([7, *range(1, 40)]))
+
+
+def test_a_history_is_repaired_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("repair_demand_history")
