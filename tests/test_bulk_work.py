@@ -119,3 +119,8 @@ def test_an_upsert_rewrites_its_months_without_shuffling_them(spark, warehouse,
 
 def test_a_history_is_repaired_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("repair_demand_history")
+
+
+def test_a_backfill_looks_up_origins_only_on_the_dates_of_the_sheet(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["backfill_from_wide"](spark, awkward_dir))
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
