@@ -84,7 +84,7 @@ CONFLICTING_DAY_VALUES_SQL = f"""
 
 def store_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a store's active items reported each day, to tell outages from real drops."""
-    return quality.store_feed_coverage(Inputs(spark, data_dir).silver())
+    return quality.store_feed_coverage(Inputs(spark, data_dir).silver(by_series=True))
 
 
 ACTIVE_DAYS_SQL = f"""

@@ -124,3 +124,7 @@ def test_a_history_is_repaired_in_bounded_tasks(check_in_small_tasks):
 def test_a_backfill_looks_up_origins_only_on_the_dates_of_the_sheet(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["backfill_from_wide"](spark, awkward_dir))
     assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+
+
+def test_coverage_is_counted_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("store_feed_coverage")
