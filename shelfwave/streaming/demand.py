@@ -21,6 +21,7 @@ from shelfwave.operators.cleaning import clean, with_row_hash
 from shelfwave.operators.features import changed_features, current_features, last_readings
 from shelfwave.operators.reports import WINDOW_DAYS, store_demand_windows
 from shelfwave.operators.shocks import is_shock, prior_window_shocks
+from shelfwave.operators.slicing import task_rows
 from shelfwave.plans.history import history_around, note_series_starts
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize
@@ -44,7 +45,7 @@ def follow_demand(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        readings = materialize(clean(batch).select(*READING))
+        readings = materialize(clean(batch, by_series=True).select(*READING))
         for update in updates:
             update(warehouse, readings)
 
@@ -59,27 +60,37 @@ def for_new_readings(*updates: Update) -> Update:
     """
 
     def update(warehouse: Warehouse, readings: DataFrame) -> None:
-        new = materialize(warehouse.silver.missing(readings, READING))
+        new = _unseen(warehouse, readings)
         if new.isEmpty():
             return
         for each in updates:
             each(warehouse, new)
-        note_series_starts(warehouse, new)
-        warehouse.silver.append(with_row_hash(new))
+        _add_to_silver(warehouse, new)
 
     return update
 
 
 def update_silver(warehouse: Warehouse, readings: DataFrame) -> None:
     """Add the readings that silver lacks."""
-    note_series_starts(warehouse, readings)
-    warehouse.silver.insert_missing(with_row_hash(readings), READING)
+    _add_to_silver(warehouse, _unseen(warehouse, readings))
+
+
+def _unseen(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
+    new = warehouse.silver.missing(readings, READING)
+    return readings if new is readings else materialize(new)
+
+
+def _add_to_silver(warehouse: Warehouse, new: DataFrame) -> None:
+    note_series_starts(warehouse, new)
+    is_backlog = new.count() > task_rows(warehouse.spark)
+    warehouse.silver.append(new, in_bulk=is_backlog, complete=with_row_hash)
 
 
 def update_gold(warehouse: Warehouse, readings: DataFrame) -> None:
     """Rebuild the features of the readings and of their neighbours."""
     changed = changed_features(history_around(warehouse, readings), readings)
-    warehouse.gold.upsert(materialize(changed), READING)
+    # An empty table has no rows to look up, so it evaluates the changes only once.
+    warehouse.gold.upsert(materialize(changed) if warehouse.gold.has_files() else changed, READING)
 
 
 def update_shock_alerts(warehouse: Warehouse, readings: DataFrame) -> None:

@@ -128,3 +128,9 @@ def test_a_backfill_looks_up_origins_only_on_the_dates_of_the_sheet(spark, awkwa
 
 def test_coverage_is_counted_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("store_feed_coverage")
+
+
+def test_a_first_batch_reaches_gold_without_being_staged_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(demand, "materialize", lambda _: pytest.fail("rows were staged"))
+    demand.for_new_readings(demand.update_gold)(warehouse, readings(spark, series(range(9))))
+    assert (warehouse.silver.read().count(), warehouse.gold.read().count()) == (9, 9)
