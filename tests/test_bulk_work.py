@@ -134,3 +134,18 @@ def test_a_first_batch_reaches_gold_without_being_staged_again(spark, warehouse,
     monkeypatch.setattr(demand, "materialize", lambda _: pytest.fail("rows were staged"))
     demand.for_new_readings(demand.update_gold)(warehouse, readings(spark, series(range(9))))
     assert (warehouse.silver.read().count(), warehouse.gold.read().count()) == (9, 9)
+
+
+def test_only_partly_scored_dates_are_joined_with_the_log(spark, plan_of):
+    def of(item: str, values: list) -> list:
+        return series(values, item, first_day=dt.date(2014, 1, 30))
+
+    gold = readings(spark, of("A", [1, 2, 3]), of("B", [4, 5, 6]), of("B", [None, 7]))
+    model = ServingModel(None)
+    log = readings(spark, of("A", [0, 0]) * 2, of("B", [0]), of("C", [0, 0, 0])).withColumns(
+        {"model_name": F.lit(model.name), "model_version": F.lit(model.version)}
+    )
+    pending = not_yet_scored(gold, log, model)
+    assert "unfinished" in plan_of(pending)
+    expected = of("A", [None, None, 3]) + of("B", [None, 5, 6]) + of("B", [None, 7])
+    assert_same_rows(pending, expected)
