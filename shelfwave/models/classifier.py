@@ -54,7 +54,8 @@ def fit_shock_classifier(
             seed=settings.random_state,
         ),
     ]
-    return Pipeline(stages=stages).fit(laid_out_for_trees(train, settings.n_partitions))
+    n_partitions = settings.partitions_for(sum(classes.values()))
+    return Pipeline(stages=stages).fit(laid_out_for_trees(train, n_partitions))
 
 
 def with_shock_probability(rows: DataFrame, classifier: PipelineModel) -> DataFrame:

@@ -107,3 +107,14 @@ def test_ordinary_stores_are_shuffled_once_and_nothing_is_staged(train, monkeypa
 def test_candidates_of_different_sizes_are_grown_from_the_same_samples(train, fitted):
     fewer = fit_forest(train, ForestSettings(n_estimators=1, max_depth=2, n_partitions=2))
     pd.testing.assert_frame_equal(fewer.nodes[NODE], fitted.nodes.query("tree_no == 0")[NODE])
+
+
+def test_the_classifier_gives_more_rows_more_partitions(train, monkeypatch):
+    used, lay_out = [], classifier.laid_out_for_trees
+    monkeypatch.setattr(growth, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(
+        classifier, "laid_out_for_trees", lambda rows, n: used.append(n) or lay_out(rows, n)
+    )
+    labelled = train.withColumn(classifier.LABEL, (F.col("dow") > 5).cast("int"))
+    classifier.fit_shock_classifier(labelled, TINY)
+    assert used == [4]
