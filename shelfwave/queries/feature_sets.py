@@ -11,7 +11,7 @@ from shelfwave.queries.layers import GOLD_FEATURES_SQL, VALID_ROWS_SQL, features
 
 def calendar_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling statistics by calendar day instead of by row, showing missing days."""
-    return features.calendar_day_features(Inputs(spark, data_dir).silver())
+    return features.calendar_day_features(Inputs(spark, data_dir).silver(by_series=True))
 
 
 CALENDAR_DAY_FEATURES_SQL = f"""

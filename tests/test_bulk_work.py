@@ -149,3 +149,7 @@ def test_only_partly_scored_dates_are_joined_with_the_log(spark, plan_of):
     assert "unfinished" in plan_of(pending)
     expected = of("A", [None, None, 3]) + of("B", [None, 5, 6]) + of("B", [None, 7])
     assert_same_rows(pending, expected)
+
+
+def test_calendar_features_are_built_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("calendar_day_features")
