@@ -153,3 +153,10 @@ def test_only_partly_scored_dates_are_joined_with_the_log(spark, plan_of):
 
 def test_calendar_features_are_built_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("calendar_day_features")
+
+
+def test_a_stream_takes_fingerprints_after_its_shuffle(spark, warehouse, writes):
+    demand.update_silver(warehouse, materialize(readings(spark, series(range(40)))))
+    (columns,) = shuffled(*writes["silver"])
+    assert "row_hash" not in columns
+    assert warehouse.silver.read().where(F.length("row_hash") == 64).count() == 40
