@@ -21,7 +21,7 @@ from shelfwave.operators.cleaning import clean, with_row_hash
 from shelfwave.operators.features import changed_features, current_features, last_readings
 from shelfwave.operators.reports import WINDOW_DAYS, store_demand_windows
 from shelfwave.operators.shocks import is_shock, prior_window_shocks
-from shelfwave.operators.slicing import task_rows
+from shelfwave.operators.slicing import spread, task_rows
 from shelfwave.plans.history import history_around, note_series_starts
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize
@@ -116,7 +116,8 @@ def update_store_windows(warehouse: Warehouse, readings: DataFrame) -> None:
     covered = each_day(F.col("window_start"), F.date_add("window_start", reach)).alias("date")
     days = touched.select("store_id", covered).distinct()
     stored = narrowed_to(warehouse.silver.read_overlapping(days), days, store_day).select(*READING)
-    windows = store_demand_windows(stored.unionByName(readings).distinct())
+    both = spread(stored.unionByName(readings), READING, stored.count() + readings.count())
+    windows = store_demand_windows(both.distinct())
     table = warehouse.table(specs.STORE_WINDOWS)
     table.upsert(windows.join(touched, key, "left_semi"), key, replacing=touched)
 

@@ -160,3 +160,7 @@ def test_a_stream_takes_fingerprints_after_its_shuffle(spark, warehouse, writes)
     (columns,) = shuffled(*writes["silver"])
     assert "row_hash" not in columns
     assert warehouse.silver.read().where(F.length("row_hash") == 64).count() == 40
+
+
+def test_store_windows_are_totalled_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("stream_store_demand_windows", READING)
