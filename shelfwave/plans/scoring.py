@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwave.models.forest import load_forests
 from shelfwave.models.registry import MODEL_NAME, resolve_version
 from shelfwave.models.serving import ServingModel
+from shelfwave.operators.features import scorable_rows
 from shelfwave.operators.prediction_review import compact_predictions
 from shelfwave.operators.requests import answer_requests, refused_requests, validate_requests
 from shelfwave.operators.scoring import not_yet_scored, score_gold
@@ -65,7 +66,7 @@ def score(
     if only_new:
         # Half a write could hold one of a day's two values, and the day would pass for done.
         predictions.finish_interrupted_writes()
-        gold = not_yet_scored(gold, predictions.read(), model)
+        gold = not_yet_scored(scorable_rows(gold), predictions.read(), model)
 
     scored_at = dt.datetime.now(dt.UTC)
     rows = score_gold(gold, model).withColumn("scored_at", F.lit(scored_at))

@@ -164,3 +164,16 @@ def test_a_stream_takes_fingerprints_after_its_shuffle(spark, warehouse, writes)
 
 def test_store_windows_are_totalled_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("stream_store_demand_windows", READING)
+
+
+def test_scoring_again_finds_every_date_finished(awkward, monkeypatch):
+    warehouse, offered = awkward.warehouse_with_gold(), []
+
+    def recording(gold, *others):
+        offered.append(not_yet_scored(gold, *others))
+        return offered[-1]
+
+    first = scoring.score(warehouse, awkward.serving_model())
+    monkeypatch.setattr(scoring, "not_yet_scored", recording)
+    assert scoring.score(warehouse, first.model, only_new=True).n_rows == 0
+    assert offered[0].isEmpty()
