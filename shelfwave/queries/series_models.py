@@ -89,7 +89,7 @@ FIT_SERIES_SMOOTHING_SQL = f"""
 
 def fit_series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series split into a level, a linear trend and a weekly cycle."""
-    return trend.fit_trend(Inputs(spark, data_dir).silver())
+    return trend.fit_trend(Inputs(spark, data_dir).silver(by_series=True))
 
 
 def cluster_weekly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,10 @@ def test_scoring_again_finds_every_date_finished(awkward, monkeypatch):
     monkeypatch.setattr(scoring, "not_yet_scored", recording)
     assert scoring.score(warehouse, first.model, only_new=True).n_rows == 0
     assert offered[0].isEmpty()
+
+
+def test_trends_share_one_sized_shuffle_with_cleaning(spark, awkward, small_tasks, plan_of):
+    trends = QUERIES["fit_series_trend"](spark, awkward.folder)
+    plan = plan_of(trends)
+    assert len(shuffled(plan)) == plan.count("REPARTITION_BY_NUM") == 1
+    assert_same_rows(trends, fit_trend(awkward.silver()))
