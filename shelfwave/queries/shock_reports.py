@@ -98,7 +98,7 @@ TOP_SHOCKS_PER_STORE_SQL = f"""
 
 def store_wide_shock_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which many of a store's items spike or drop together."""
-    return incidents.store_wide_shock_days(Inputs(spark, data_dir).labelled())
+    return incidents.store_wide_shock_days(Inputs(spark, data_dir).labelled(by_series=True))
 
 
 STORE_WIDE_SHOCK_DAYS_SQL = f"""

@@ -184,3 +184,7 @@ def test_trends_share_one_sized_shuffle_with_cleaning(spark, awkward, small_task
     plan = plan_of(trends)
     assert len(shuffled(plan)) == plan.count("REPARTITION_BY_NUM") == 1
     assert_same_rows(trends, fit_trend(awkward.silver()))
+
+
+def test_store_wide_days_are_found_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("store_wide_shock_days")
