@@ -188,3 +188,10 @@ def test_trends_share_one_sized_shuffle_with_cleaning(spark, awkward, small_task
 
 def test_store_wide_days_are_found_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("store_wide_shock_days")
+
+
+def test_a_backlog_reaches_silver_without_another_shuffle(spark, warehouse, writes, small_tasks):
+    backlog = readings(spark, *(series([5] * 29 + [90], f"I{number}") for number in range(20)))
+    demand.for_new_readings(demand.update_shock_alerts)(warehouse, backlog)
+    assert shuffled(*writes["silver"]) == []
+    assert warehouse.silver.read().count() == 600
