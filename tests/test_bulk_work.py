@@ -195,3 +195,9 @@ def test_a_backlog_reaches_silver_without_another_shuffle(spark, warehouse, writ
     demand.for_new_readings(demand.update_shock_alerts)(warehouse, backlog)
     assert shuffled(*writes["silver"]) == []
     assert warehouse.silver.read().count() == 600
+
+
+def test_a_replaced_table_keeps_its_months_without_a_shuffle(spark, warehouse, writes):
+    warehouse.silver.replace(readings(spark, series(range(40))).withColumn("row_hash", F.lit("")))
+    assert shuffled(*writes["silver"]) == []
+    assert warehouse.silver.read_overlapping(readings(spark, series([1]))).count() == 31
