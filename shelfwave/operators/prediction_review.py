@@ -13,7 +13,7 @@ from shelfwave.functions.scores import is_finite, mae, rmse
 from shelfwave.operators.cleaning import daily_demand
 from shelfwave.operators.reports import QUANTILE_ACCURACY
 from shelfwave.operators.shocks import is_shock
-from shelfwave.operators.slicing import with_running_totals
+from shelfwave.operators.slicing import spread, with_running_totals
 from shelfwave.sources.folders import materialize
 
 SWEPT_THRESHOLDS = tuple(step / 2 for step in range(1, 13))
@@ -49,6 +49,9 @@ def shock_hit_rate(predictions: DataFrame, gold: DataFrame) -> DataFrame:
     once without a label if there is none. Both sides are counted before the join and the
     counts multiplied, so those pairs are never formed.
     """
+    logged_days = F.broadcast(predictions.select("date").distinct())
+    gold = gold.join(logged_days, "date", "left_semi")
+    predictions = spread(predictions, SERIES_DAY, predictions.count())
     alerts = predictions.groupBy(*MODEL, *SERIES_DAY).agg(
         F.count("*").alias("n_logged"),
         F.sum("is_shock_pred").alias("flag_sum"),

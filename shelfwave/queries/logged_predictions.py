@@ -27,7 +27,7 @@ COMPACT_PREDICTION_LOG_SQL = """
 def shock_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version, how logged alerts agree with gold's label, which never fires."""
     inputs = Inputs(spark, data_dir)
-    return prediction_review.shock_hit_rate(inputs.predictions(), inputs.gold())
+    return prediction_review.shock_hit_rate(inputs.predictions(), inputs.gold(by_series=True))
 
 
 SHOCK_HIT_RATE_SQL = f"""

@@ -201,3 +201,7 @@ def test_a_replaced_table_keeps_its_months_without_a_shuffle(spark, warehouse, w
     warehouse.silver.replace(readings(spark, series(range(40))).withColumn("row_hash", F.lit("")))
     assert shuffled(*writes["silver"]) == []
     assert warehouse.silver.read_overlapping(readings(spark, series([1]))).count() == 31
+
+
+def test_hit_rates_are_counted_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("shock_hit_rate", SERIES_DAY)
