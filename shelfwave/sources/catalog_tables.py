@@ -121,7 +121,7 @@ class CatalogTable:
         self._folder.create()
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(map(column, types))})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')
             {f"PARTITIONED BY ({spec.partitioning.column})" if partitioned else ""}
             LOCATION {sql_text(self._folder.path)}
             COMMENT {sql_text(spec.comment)}

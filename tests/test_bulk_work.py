@@ -205,3 +205,10 @@ def test_a_replaced_table_keeps_its_months_without_a_shuffle(spark, warehouse, w
 
 def test_hit_rates_are_counted_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("shock_hit_rate", SERIES_DAY)
+
+
+def test_the_nightly_job_writes_zstd(awkward, warehouse):
+    etl.nightly(warehouse, awkward.landed_records())
+    for table in (warehouse.bronze, warehouse.silver, warehouse.gold):
+        path = urlparse(table.read().select(F.input_file_name()).first()[0]).path
+        assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
