@@ -212,3 +212,7 @@ def test_the_nightly_job_writes_zstd(awkward, warehouse):
     for table in (warehouse.bronze, warehouse.silver, warehouse.gold):
         path = urlparse(table.read().select(F.input_file_name()).first()[0]).path
         assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_series_are_classed_in_bounded_tasks(check_in_small_tasks):
+    check_in_small_tasks("classify_demand_patterns")
