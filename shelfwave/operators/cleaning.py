@@ -63,13 +63,14 @@ def clean(bronze: DataFrame, by_series: bool = False) -> DataFrame:
     5 and 5.00 are one reading; two different values for one day both stay. Each task merges its
     own repeats before the shuffle, and fingerprints are taken after it.
 
-    ``by_series`` suits a whole history. After a scan of the ids, the rows are shuffled by series
+    ``by_series`` suits a whole history. After two scans for sizes, rows are shuffled by series
     into tasks of a bounded size, which later windows share, unless one series is oversized.
     """
     valid = valid_rows(bronze)
-    if by_series:
-        n_rows, oversized = estimate_sizes(bronze.dropna(subset=SERIES), SERIES)
-        valid = valid if oversized else spread(valid, SERIES, n_rows)
+    if by_series and not estimate_sizes(bronze.dropna(subset=SERIES), SERIES)[1]:
+        # Later windows make the same estimate, and so ask for the same number of tasks.
+        n_rows, _ = estimate_sizes(valid.distinct(), SERIES, SERIES_ORDER)
+        valid = spread(valid, SERIES, n_rows)
     return with_row_hash(valid.distinct())
 
 

@@ -93,7 +93,7 @@ def estimate_sizes(
     applies before any shuffle. Rows that no ``order`` tells apart are picked at random.
     """
     limit = slice_rows(rows.sparkSession)
-    stride = max(1, limit // _PROBES_PER_SLICE)
+    stride = max(1, min(limit, task_rows(rows.sparkSession)) // _PROBES_PER_SLICE)
     if order is None:
         probes = rows.select(*keys).sample(1 / stride, seed=0)
     else:
