@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwave.columns import READING, SERIES, SERIES_DAY
+from shelfwave.columns import READING, SERIES, SERIES_DAY, SERIES_ORDER
 from shelfwave.frames import evaluate_once
 from shelfwave.functions.fingerprint import row_hash
 from shelfwave.functions.parsing import parse_day, parse_number
