@@ -3,18 +3,22 @@
 The rows are binned and packed into blocks once. For each level, tasks sum their blocks into
 histograms, a shuffle brings those of a tree together, and only the chosen splits return to the
 driver. Nothing is stored per row and tree: samples are drawn again from their seeds.
+
+Of two large siblings only the smaller is summed. The other's histogram is implied: it is what
+remains of the parent's.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +33,28 @@ from shelfwave.sources.folders import materialize, scratch_scope
 MIN_LEAF_ROWS = 5
 # A block of this many rows takes about 70 MB while a task works on it.
 BLOCK_ROWS = 750_000
+# Keeping the histogram of a node with fewer rows costs more than summing both its children.
+MIN_PARENT_ROWS = 20_000
 
 _MIN_QUANTILE_ROWS = 100_000
 _QUANTILE_ROWS_PER_BLOCK = 20
 _TREES_PER_BATCH = 20
+# Subtracting down to a smaller share of a label sum would leave too few correct digits.
+_MIN_IMPLIED_SHARE = 2**-10
+# In place of a block number, this marks a whole histogram of the level before.
+_PARENT = -1
 _VOLUME = "rolling_mean_7"
 _BLOCKS = "block_no int, bins binary, labels binary"
 _SUMS = "tree_no int, block_no int, nodes binary, filled binary, cells binary"
 _SPLITS = (
     "tree_no bigint, node_no bigint, feature_no int, last_bin int, merit double, n double,"
-    " node_value double, n_left double, left_value double, right_value double"
+    " node_value double, n_left double, left_value double, right_value double,"
+    " nodes binary, filled binary, cells binary"
 )
+_HISTOGRAMS = ["nodes", "filled", "cells"]
+
+# By tree and implied node, the label sum of its nearest ancestor that was summed from rows.
+_Implied = dict[int, dict[int, float]]
 
 
 @dataclass(frozen=True)
@@ -63,7 +78,7 @@ class ForestSettings:
 
 def grow_forest(train: DataFrame, settings: ForestSettings) -> pd.DataFrame:
     """The nodes of a forest fitted to all ``train`` rows, by tree and number."""
-    n_rows = train.count()
+    n_rows, lowest, highest = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
     if not n_rows:
         raise ValueError("A forest cannot be fitted without train rows")
     draw = F.pmod(F.xxhash64(F.lit(settings.random_state), *READING), 2**62).alias("draw")
@@ -77,21 +92,13 @@ def grow_forest(train: DataFrame, settings: ForestSettings) -> pd.DataFrame:
     edges = [_bin_edges(probes[name].to_numpy(), settings.max_bins) for name in FEATURES]
     volumes = np.sort(probes[_VOLUME].to_numpy())
 
-    levels, tests = [], {tree_no: {} for tree_no in range(settings.n_estimators)}
-    with scratch_scope():
-        blocks = materialize(_packed(rows, edges, volumes, n_blocks))
-        for depth in range(max(settings.max_depth, 1)):
-            shipped = ship(tests, MAX_MODEL_BYTES)
-            sums = _block_sums(blocks, shipped, depth, settings)
-            levels.append(_splits(sums, settings).toArrow().to_pandas())
-            shipped.unpersist()
-            chosen = levels[-1][levels[-1]["feature_no"] != NO_SPLIT]
-            if chosen.empty:
-                break
-            for node in chosen.itertuples():
-                tests[node.tree_no][node.node_no] = node.feature_no, node.last_bin
-
-    nodes = pd.concat(levels)
+    with scratch_scope(), _on_disk(_packed(rows, edges, volumes, n_blocks)) as blocks:
+        # Labels of both signs could cancel, and hide how many digits a subtraction loses.
+        nodes = _grow(blocks, settings, subtracts=lowest >= 0 and n_rows >= MIN_PARENT_ROWS)
+
+    # Rounding must not carry a mean beyond the labels.
+    means = ["node_value", "left_value", "right_value"]
+    nodes[means] = nodes[means].clip(float(lowest), float(highest))
     if not settings.max_depth:
         nodes = nodes.assign(feature_no=NO_SPLIT, merit=0.0)
     nodes["threshold"] = [
@@ -102,6 +109,55 @@ def grow_forest(train: DataFrame, settings: ForestSettings) -> pd.DataFrame:
     return nodes.assign(feature=np.array([*FEATURES, LEAF], object)[nodes["feature_no"]])
 
 
+@contextmanager
+def _on_disk(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``blocks`` one to a task. As files they would be dealt to a few long, uneven tasks."""
+    try:
+        yield blocks.persist(StorageLevel.DISK_ONLY)
+    finally:
+        blocks.unpersist()
+
+
+def _grow(blocks: DataFrame, settings: ForestSettings, subtracts: bool) -> pd.DataFrame:
+    """The best split of every node above the deepest level."""
+    levels, tests = [], {tree_no: {} for tree_no in range(settings.n_estimators)}
+    implied, parents = {}, None
+    for depth in range(max(settings.max_depth, 1)):
+        shipped = ship((tests, implied), MAX_MODEL_BYTES)
+        sums = _block_sums(blocks, shipped, depth, settings)
+        keeps_parents = subtracts and depth + 1 < settings.max_depth
+        splits = _splits(sums.unionByName(parents) if implied else sums, settings, keeps_parents)
+        if keeps_parents:
+            splits = materialize(splits)
+            parents = splits.where(F.isnotnull("cells")).select(
+                F.col("tree_no").cast("int"), F.lit(_PARENT).alias("block_no"), *_HISTOGRAMS
+            )
+        levels.append(splits.drop(*_HISTOGRAMS).toArrow().to_pandas())
+        shipped.unpersist()
+        chosen = levels[-1][levels[-1]["feature_no"] != NO_SPLIT]
+        if chosen.empty:
+            break
+        for node in chosen.itertuples():
+            tests[node.tree_no][node.node_no] = node.feature_no, node.last_bin
+        large = chosen[chosen["n"] >= MIN_PARENT_ROWS]
+        subtracts = keeps_parents and not large.empty
+        implied = _implied_children(large, implied) if subtracts else {}
+    return pd.concat(levels)
+
+
+def _implied_children(parents: pd.DataFrame, implied: _Implied) -> _Implied:
+    """The larger child of each of ``parents``, unless huge labels beside it would swamp its own."""
+    children = defaultdict(dict)
+    for node in parents.itertuples():
+        n_right = node.n - node.n_left
+        sums = node.n_left * node.left_value, n_right * node.right_value
+        whole = implied.get(node.tree_no, {}).get(node.node_no, sum(sums))
+        side = int(n_right > node.n_left)
+        if sums[side] > whole * _MIN_IMPLIED_SHARE:
+            children[node.tree_no][2 * node.node_no + side] = whole
+    return dict(children)
+
+
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """Midpoints between neighbouring values: all of them, or those that fill bins evenly."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -154,20 +210,25 @@ def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         yield from batch.itertuples(index=False, name=None)
 
 
+def _sparse(nodes: list[int], histograms: np.ndarray) -> tuple[bytes, ...]:
+    filled = histograms.real > 0
+    parts = np.array(nodes, np.int64), np.packbits(filled), histograms[filled]
+    return tuple(part.tobytes() for part in parts)
+
+
 def _block_sums(
-    blocks: DataFrame, tests: Broadcast, depth: int, settings: ForestSettings
+    blocks: DataFrame, grown: Broadcast, depth: int, settings: ForestSettings
 ) -> DataFrame:
-    """Per block and tree, the filled cells of the histograms of the nodes at ``depth``."""
+    """Per block and tree, the filled cells of the histograms at ``depth`` that are not implied."""
 
     def of_block(block_no: int, bins: bytes, labels: bytes) -> Iterator[tuple]:
         block = Block(*_unpack(bins, labels), settings.max_bins)
-        for tree_no, of_tree in tests.value.items():
+        tests, implied = grown.value
+        for tree_no, of_tree in tests.items():
             seed = [settings.random_state % 2**64, tree_no, block_no]
-            nodes, sums = block.histograms(of_tree, depth, seed)
+            nodes, sums = block.histograms(of_tree, depth, seed, implied.get(tree_no, ()))
             if nodes:
-                filled = sums.real > 0
-                parts = np.array(nodes, np.int64), np.packbits(filled), sums[filled]
-                yield tree_no, block_no, *(part.tobytes() for part in parts)
+                yield tree_no, block_no, *_sparse(nodes, sums)
 
     def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _each_row(batches):
@@ -176,21 +237,39 @@ def _block_sums(
     return blocks.mapInPandas(total, _SUMS)
 
 
-def _splits(sums: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Add up each tree's histograms, block by block in a fixed order, and split its nodes."""
+def _splits(sums: DataFrame, settings: ForestSettings, keeps_parents: bool) -> DataFrame:
+    """Add up each tree's histograms, block by block in a fixed order, and split its nodes.
+
+    With ``keeps_parents``, the large nodes that split come with their histogram.
+    """
     shape = len(FEATURES), settings.max_bins
 
+    def added_up(of_tree: Iterator[tuple]) -> dict[int, np.ndarray]:
+        totals, parents = (defaultdict(lambda: np.zeros(shape, complex)) for _ in range(2))
+        for _, block_no, numbers, filled, cells in of_tree:
+            nodes = np.frombuffer(numbers, np.int64)
+            part = np.zeros((len(nodes), *shape), complex)
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+            part.put(places, np.frombuffer(cells, complex))
+            level = parents if block_no == _PARENT else totals
+            for node_no, histogram in zip(nodes.tolist(), part):
+                level[node_no] += histogram
+        for node_no in list(totals):
+            if (sibling := node_no ^ 1) not in totals and node_no // 2 in parents:
+                rest = parents[node_no // 2] - totals[node_no]
+                totals[sibling] = np.where(rest.real > 0, rest, 0)
+        return totals
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tree_no, of_tree in groupby(_each_row(batches), itemgetter(0)):
-            totals = defaultdict(lambda: np.zeros(shape, complex))
-            for _, _, numbers, filled, cells in of_tree:
-                nodes = np.frombuffer(numbers, np.int64)
-                part = np.zeros((len(nodes), *shape), complex)
-                places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)))
-                part.put(places, np.frombuffer(cells, complex))
-                for node_no, histogram in zip(nodes.tolist(), part):
-                    totals[node_no] += histogram
+            totals = added_up(of_tree)
             chosen = best_splits(np.stack(list(totals.values())), MIN_LEAF_ROWS)
+            is_parent = (chosen["feature_no"] != NO_SPLIT) & (chosen["n"] >= MIN_PARENT_ROWS)
+            kept = (
+                _sparse([node_no], totals[node_no]) if is_kept else [None] * len(_HISTOGRAMS)
+                for node_no, is_kept in zip(totals, is_parent & keeps_parents)
+            )
+            chosen |= zip(_HISTOGRAMS, zip(*kept))
             yield pd.DataFrame({"tree_no": tree_no, "node_no": list(totals), **chosen})
 
     n_tasks = min(settings.n_estimators, sums.sparkSession.sparkContext.defaultParallelism)

@@ -5,9 +5,10 @@ addition updates both its weight, the real part, and its label sum, the imaginar
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,55 +20,121 @@ NO_SPLIT = -1
 _TIMES_DRAWN = np.searchsorted(DRAWN_AT_MOST, np.arange(2**16) / 2**16, "right").astype(np.uint8)
 _LOWEST_DRAW = int(np.flatnonzero(_TIMES_DRAWN)[0])
 # So many rows at a time stay in the processor's cache.
-_CHUNK_ROWS = 16_384
+_CHUNK_ROWS = 8_192
+# Summing features together pays while each combination of their bins has so many rows.
+_ROWS_PER_CODE = 1_500
 
 # The feature and the last bin on the left side, for each node of a tree that splits.
 Tests = Mapping[int, tuple[int, int]]
 
 
+class _Bundle(NamedTuple):
+    """Features that are summed in one pass: each row's code, and per feature each code's bin."""
+
+    codes: np.ndarray
+    n_codes: int
+    bins: dict[int, np.ndarray]
+
+    def paired(self, bins: np.ndarray, step: int = 1) -> np.ndarray:
+        return bins[::step].astype(np.intp) * self.n_codes + self.codes[::step]
+
+    def joined(self, feature_no: int, bins: np.ndarray) -> "_Bundle":
+        pairs = self.paired(bins)
+        occurs = np.bincount(pairs) > 0
+        own, former = np.divmod(np.flatnonzero(occurs), self.n_codes)
+        codes = (occurs.cumsum() - 1).astype(np.min_scalar_type(len(own))).take(pairs)
+        others = {other: of_code[former] for other, of_code in self.bins.items()}
+        return _Bundle(codes, len(own), others | {feature_no: own})
+
+
+def _bundles(bins: np.ndarray) -> list[_Bundle]:
+    """Group the features whose bins occur in few combinations, such as week and month.
+
+    Combinations are counted on some of the rows, which affects the speed and never the sums.
+    """
+    n_rows, bundles = bins.shape[1], []
+    for feature_no, of_feature in enumerate(bins):
+        sizes = [len(np.unique(bundle.paired(of_feature, step=61))) for bundle in bundles]
+        if sizes and min(sizes) * _ROWS_PER_CODE <= n_rows:
+            host = bundles.pop(np.argmin(sizes))
+        else:
+            host = _Bundle(np.zeros(n_rows, np.uint8), 1, {})
+        bundles.append(host.joined(feature_no, of_feature))
+    return bundles
+
+
 class Block:
     """Binned training rows. Sets of them are bit masks, which pass a test 64 rows at a time."""
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, n_bins: int):
-        self._bins, self._n_bins = bins, n_bins
-        self._cells = 1 + 1j * labels
+        self._bins, self._labels, self._n_bins = bins, labels, n_bins
+        self._bundles = _bundles(bins)
+        self._n_codes = max(bundle.n_codes for bundle in self._bundles)
+        # Padded to whole words, all the codes of a row are fetched in one step.
+        width = 4 * math.ceil(len(self._bundles) / 4)
+        self._codes = np.zeros((len(labels), width), np.min_scalar_type(self._n_codes))
+        for codes, bundle in zip(self._codes.T, self._bundles):
+            codes[:] = bundle.codes
+        self._lowest, self._highest = bins.min(axis=1).tolist(), bins.max(axis=1).tolist()
         self._above: dict[tuple[int, int], np.ndarray] = {}
 
-    def histograms(self, tests: Tests, depth: int, seed: list[int]) -> tuple[list[int], np.ndarray]:
-        """The nodes at ``depth`` that the bootstrap sample of ``seed`` reaches, and their sums."""
-        n_rows = len(self._cells)
+    def histograms(
+        self, tests: Tests, depth: int, seed: list[int], without: Container[int] = ()
+    ) -> tuple[list[int], np.ndarray]:
+        """The nodes at ``depth`` that the bootstrap sample of ``seed`` reaches, and their sums.
+
+        The nodes in ``without`` are left out.
+        """
+        n_rows = len(self._labels)
         draws = np.random.SFC64(seed).random_raw(n_rows // 4 + 1).view(np.uint16)[:n_rows]
         reached = {1: _mask(draws >= _LOWEST_DRAW)}
         for _ in range(depth):
             reached = self._descend(reached, tests)
+        reached = {node: rows for node, rows in reached.items() if node not in without}
         sums = np.zeros((len(self._bins), len(reached) * self._n_bins), complex)
         if reached:
-            rows, places = self._locate(list(reached.values()))
-            for start in range(0, len(rows), _CHUNK_ROWS):
-                chunk = rows[start : start + _CHUNK_ROWS]
-                cells = self._cells.take(chunk) * _TIMES_DRAWN.take(draws.take(chunk))
-                first_bin = places.take(chunk) * self._n_bins
-                for of_feature, bins in zip(sums, self._bins):
-                    np.add.at(of_feature, (first_bin + bins.take(chunk)).astype(np.intp), cells)
+            first_bins = np.arange(len(reached))[:, None] * self._n_bins
+            for bundle, by_code in zip(self._bundles, self._sum(list(reached.values()), draws)):
+                for feature_no, bins in bundle.bins.items():
+                    np.add.at(sums[feature_no], (first_bins + bins).ravel(), by_code)
         return list(reached), sums.reshape(len(sums), len(reached), self._n_bins).swapaxes(0, 1)
 
+    def _sum(self, masks: list[np.ndarray], draws: np.ndarray) -> list[np.ndarray]:
+        """For each bundle, the sums of the drawn rows by mask and code."""
+        rows, places = self._locate(masks)
+        sums = np.zeros((len(self._bundles), len(masks), self._n_codes), complex)
+        for start in range(0, len(rows), _CHUNK_ROWS):
+            chunk = rows[start : start + _CHUNK_ROWS]
+            weights = _TIMES_DRAWN.take(draws.take(chunk)).astype(float)
+            cells = np.empty(len(chunk), complex)
+            cells.real, cells.imag = weights, weights * self._labels.take(chunk)
+            first_code = places.take(chunk).astype(np.intp) * self._n_codes
+            for by_code, codes in zip(sums, self._codes.take(chunk, axis=0).T):
+                np.add.at(by_code.ravel(), first_code + codes, cells)
+        return [part[:, : bundle.n_codes].ravel() for part, bundle in zip(sums, self._bundles)]
+
     def _descend(self, reached: dict[int, np.ndarray], tests: Tests) -> dict[int, np.ndarray]:
         children = {}
         for node, rows in reached.items():
             if test := tests.get(node):
+                feature_no, last_bin = test
+                if not self._lowest[feature_no] <= last_bin < self._highest[feature_no]:
+                    children[2 * node + (last_bin < self._lowest[feature_no])] = rows
+                    continue
                 if test not in self._above:
-                    self._above[test] = _mask(self._bins[test[0]] > test[1])
+                    self._above[test] = _mask(self._bins[feature_no] > last_bin)
                 right = rows & self._above[test]
-                children |= {2 * node: rows ^ right, 2 * node + 1: right}
-        return {node: rows for node, rows in children.items() if rows.max()}
+                sides = enumerate([rows ^ right, right], start=2 * node)
+                children |= {child: side for child, side in sides if side.max()}
+        return children
 
     def _locate(self, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The rows that lie in one of the disjoint ``masks``, and for every row in which."""
 
         def union(some: list[np.ndarray]) -> np.ndarray:
-            return np.unpackbits(reduce(np.bitwise_or, some).view(np.uint8), count=len(self._cells))
+            return np.unpackbits(reduce(np.bitwise_or, some).view(np.uint8), count=len(places))
 
-        places = np.zeros(len(self._cells), np.min_scalar_type(len(masks) * self._n_bins))
+        places = np.zeros(len(self._labels), np.min_scalar_type(len(masks) - 1))
         for bit in reversed(range((len(masks) - 1).bit_length())):
             places += places
             places += union([mask for place, mask in enumerate(masks) if place >> bit & 1])

@@ -118,3 +118,29 @@ def test_the_classifier_gives_more_rows_more_partitions(train, monkeypatch):
     labelled = train.withColumn(classifier.LABEL, (F.col("dow") > 5).cast("int"))
     classifier.fit_shock_classifier(labelled, TINY)
     assert used == [4]
+
+
+def test_features_that_are_summed_together_keep_their_own_histograms():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, [[64], [2], [3], [64], [2], [12], [1]], (7, 60_000), np.uint16)
+    bins[6], labels = bins[5] // 4, rng.random(60_000)
+    _, (together,) = Block(bins, labels, 64).histograms({}, 0, [5])
+    for feature_no, histogram in enumerate(together):
+        _, ((alone,),) = Block(bins[[feature_no]], labels, 64).histograms({}, 0, [5])
+        assert np.allclose(histogram, alone)
+
+
+@pytest.mark.parametrize("spike", [20.0, 1e200])
+def test_subtracting_siblings_grows_the_same_forest(spark, rows, monkeypatch, spike):
+    noisy = rows[TARGET] + np.random.default_rng(4).random(len(rows))
+    train = spark.createDataFrame(rows.assign(**{TARGET: noisy.mask(rows.index < 3, spike)}))
+    settings = ForestSettings(n_estimators=3, max_depth=5, n_partitions=2)
+    summed = fit_forest(train, settings).nodes
+
+    plans, ship = [], growth.ship
+    monkeypatch.setattr(growth, "ship", lambda plan, limit: plans.append(plan) or ship(plan, limit))
+    monkeypatch.setattr(growth, "MIN_PARENT_ROWS", 100)
+    subtracted = fit_forest(train, settings).nodes
+    assert sum(len(nodes) for _, implied in plans for nodes in implied.values()) >= 6
+    columns = [*NODE, "n"]
+    pd.testing.assert_frame_equal(subtracted[columns], summed[columns], rtol=1e-10, atol=0)
