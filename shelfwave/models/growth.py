@@ -18,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,15 @@ MIN_PARENT_ROWS = 20_000
 _MIN_QUANTILE_ROWS = 100_000
 _QUANTILE_ROWS_PER_BLOCK = 20
 _TREES_PER_BATCH = 20
+# Rows are dealt to the blocks so many at a time, which keeps the pieces from getting tiny.
+_DEALT_ROWS = 200_000
 # Subtracting down to a smaller share of a label sum would leave too few correct digits.
 _MIN_IMPLIED_SHARE = 2**-10
 # In place of a block number, this marks a whole histogram of the level before.
 _PARENT = -1
 _VOLUME = "rolling_mean_7"
 _BLOCKS = "block_no int, bins binary, labels binary"
+_BLOCKS_IN_ARROW = pa.schema({"block_no": pa.int32(), "bins": pa.binary(), "labels": pa.binary()})
 _SUMS = "tree_no int, block_no int, nodes binary, filled binary, cells binary"
 _SPLITS = (
     "tree_no bigint, node_no bigint, feature_no int, last_bin int, merit double, n double,"
@@ -178,31 +182,50 @@ def _packed(
 
     A block holds rows of similar volume. They reach few nodes, which keeps its histograms small.
     """
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            by_feature = [np.searchsorted(at, batch[name]) for name, at in zip(FEATURES, edges)]
-            bins, labels = np.array(by_feature, np.uint16), batch[TARGET].to_numpy()
-            low, high = (np.searchsorted(volumes, batch[_VOLUME], end) for end in ("left", "right"))
-            rank = low + batch["draw"].to_numpy() % (high - low + 1)
-            members = batch.groupby(rank * n_blocks // (len(volumes) + 1)).indices
-            yield pd.DataFrame(_pack(no, bins[:, at], labels[at]) for no, at in members.items())
+    bin_type = np.min_scalar_type(max(map(len, edges)))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, _DEALT_ROWS):
+            # In this order neighbouring rows make similar searches, which is much faster.
+            order = np.argsort(table[_VOLUME].to_numpy())
+            values = {name: table[name].to_numpy()[order] for name in table.column_names}
+            by_feature = [np.searchsorted(at, values[name]) for name, at in zip(FEATURES, edges)]
+            bins, labels = np.array(by_feature, bin_type), values[TARGET]
+            low, high = (volumes.searchsorted(values[_VOLUME], end) for end in ("left", "right"))
+            rank = low + values["draw"] % (high - low + 1)
+            members = pd.Series(rank).groupby(rank * n_blocks // (len(volumes) + 1)).indices
+            packed = [_pack(no, bins[:, at], labels[at]) for no, at in members.items()]
+            yield pa.RecordBatch.from_pylist(packed, _BLOCKS_IN_ARROW)
 
     def whole(block: pd.DataFrame) -> pd.DataFrame:
         bins, labels = map(np.hstack, zip(*map(_unpack, block["bins"], block["labels"])))
         order = np.lexsort([*bins, labels])
         return pd.DataFrame([_pack(block["block_no"].iloc[0], bins[:, order], labels[order])])
 
-    dealt = rows.mapInPandas(pieces, _BLOCKS).repartitionById(n_blocks, "block_no")
+    dealt = rows.mapInArrow(pieces, _BLOCKS).repartitionById(n_blocks, "block_no")
     return dealt.groupBy("block_no").applyInPandas(whole, _BLOCKS)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """``batches`` put together until they have ``n_rows`` rows, and then the rest."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_waiting := n_waiting + len(batch)) >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _pack(block_no: int, bins: np.ndarray, labels: np.ndarray) -> dict:
     return {"block_no": block_no, "bins": bins.tobytes(), "labels": labels.tobytes()}
 
 
 def _unpack(bins: bytes, labels: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(bins, np.uint16).reshape(len(FEATURES), -1), np.frombuffer(labels)
+    values = np.frombuffer(labels)
+    bytes_per_bin = len(bins) // (len(FEATURES) * len(values))
+    return np.frombuffer(bins, f"u{bytes_per_bin}").reshape(len(FEATURES), -1), values
 
 
 def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -144,3 +144,14 @@ def test_subtracting_siblings_grows_the_same_forest(spark, rows, monkeypatch, sp
     assert sum(len(nodes) for _, implied in plans for nodes in implied.values()) >= 6
     columns = [*NODE, "n"]
     pd.testing.assert_frame_equal(subtracted[columns], summed[columns], rtol=1e-10, atol=0)
+
+
+@pytest.mark.parametrize(("n_edges", "bytes_per_bin"), [(63, 1), (300, 2)])
+def test_blocks_hold_every_row_in_as_few_bytes_as_its_bins_need(train, n_edges, bytes_per_bin):
+    edges = np.linspace(0, 7.5, n_edges)
+    rows = train.select(*FEATURES, TARGET, F.col("demand").alias("draw"))
+    blocks = growth._packed(rows, [edges] * 7, np.arange(1.0, 8), 3).collect()
+    assert sum(len(block.bins) for block in blocks) == 2_000 * 7 * bytes_per_bin
+    bins = np.hstack([growth._unpack(block.bins, block.labels)[0] for block in blocks])
+    expected = np.searchsorted(edges, train.select(*FEATURES).toPandas())
+    assert sorted(bins.T.tolist()) == sorted(expected.tolist())
