@@ -1,6 +1,8 @@
 """Regression forests as they are stored, one row per node, applied to batches of rows."""
 
+from collections import deque
 from collections.abc import Collection, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,8 @@ from shelfwave.columns import FEATURES, NODE
 MAX_NODES = 4_000_000
 LEAF = "leaf"
 
+_FEATURE_BITS = len(FEATURES).bit_length()
+
 
 class Forest:
     """A forest in flat arrays, walked for all rows of a batch at once.
@@ -35,10 +39,22 @@ class Forest:
         self._value = nodes["node_value"].to_numpy(float)
         # A leaf leads back to itself, so that all rows can take the same number of steps.
         self._feature = np.where(splits, feature, 0)
-        self._threshold = np.where(splits, nodes["threshold"], np.inf)
-        self._left = np.arange(len(nodes))
+        left = np.arange(len(nodes))
         # Sorted by number, pairs of children come in the order of their parents.
-        self._left[splits] = np.flatnonzero(~is_root)[::2]
+        left[splits] = np.flatnonzero(~is_root)[::2]
+
+        # A step packs a node's left child, a count and its feature in one number. Adding a value's
+        # rank among the thresholds overflows the count into the child just if the row goes right.
+        rank_bits = len(nodes).bit_length()
+        threshold, count = nodes["threshold"].to_numpy(float), np.zeros(len(nodes), np.int64)
+        self._thresholds = []
+        for feature_no in range(len(FEATURES)):
+            tests = feature == feature_no
+            distinct, rank = np.unique(threshold[tests], return_inverse=True)
+            count[tests] = 2**rank_bits - 1 - rank
+            self._thresholds.append(distinct)
+        self._child_shift = rank_bits + _FEATURE_BITS
+        self._steps = left << self._child_shift | count << _FEATURE_BITS | self._feature
 
     @property
     def base_value(self) -> float:
@@ -46,28 +62,37 @@ class Forest:
         return float(self._value[self._roots].mean())
 
     def predict(self, features: pd.DataFrame) -> np.ndarray:
-        return sum(self._value[path[-1]] for path in self._paths(features)) / len(self._roots)
+        leaves = (deque(path, maxlen=1).pop() for path in self._paths(features))
+        return sum(map(self._value.take, leaves)) / len(self._roots)
 
     def contributions(self, features: pd.DataFrame) -> np.ndarray:
         """Per row and feature, how far the splits on that feature move the forecast."""
         credit = np.zeros((len(features), len(FEATURES)))
         rows = np.arange(len(features))
         for path in self._paths(features):
-            for parent, child in zip(path, path[1:]):
+            for parent, child in pairwise(path):
                 credit[rows, self._feature[parent]] += self._value[child] - self._value[parent]
         return credit / len(self._roots)
 
-    def _paths(self, features: pd.DataFrame) -> Iterator[list[np.ndarray]]:
+    def _paths(self, features: pd.DataFrame) -> Iterator[Iterator[np.ndarray]]:
         """For each tree, the node that every row is at on each level."""
-        values = features[FEATURES].to_numpy(float).ravel()
+        values = features[FEATURES].to_numpy(float)
+        ranks = np.column_stack(list(map(np.searchsorted, self._thresholds, values.T)))
+        ranks = np.where(np.isnan(values), 0, ranks << _FEATURE_BITS).ravel()
         row_start = np.arange(len(features)) * len(FEATURES)
-        for root in self._roots:
-            path = [np.full(len(features), root)]
+
+        def path(root: int) -> Iterator[np.ndarray]:
+            node = np.full(len(features), root)
+            yield node
             for _ in range(self._depth):
-                node = path[-1]
-                tested = values.take(row_start + self._feature.take(node))
-                path.append(self._left.take(node) + (tested > self._threshold.take(node)))
-            yield path
+                node = self._steps.take(node)
+                tested = node & (2**_FEATURE_BITS - 1)
+                tested += row_start
+                node += ranks.take(tested)
+                node >>= self._child_shift
+                yield node
+
+        return map(path, self._roots)
 
 
 def collect_forest(nodes: DataFrame) -> Forest:

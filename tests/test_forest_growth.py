@@ -1,6 +1,7 @@
 """Forests use all their rows, in bounded blocks and with nothing kept per row and tree."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -155,3 +156,20 @@ def test_blocks_hold_every_row_in_as_few_bytes_as_its_bins_need(train, n_edges,
     bins = np.hstack([growth._unpack(block.bins, block.labels)[0] for block in blocks])
     expected = np.searchsorted(edges, train.select(*FEATURES).toPandas())
     assert sorted(bins.T.tolist()) == sorted(expected.tolist())
+
+
+def test_a_forecast_keeps_only_the_level_that_it_is_on():
+    depth = 40
+    chain = [(0, 2**level - 1, "lag_1", level, 0.0) for level in range(1, depth + 1)]
+    leaves = [(0, 2 ** (level + 1) - 2, "leaf", 0, level) for level in range(1, depth + 1)]
+    last = (0, 2 ** (depth + 1) - 1, "leaf", 0, 99.0)
+    forest = Forest(pd.DataFrame([*chain, *leaves, last], columns=NODE))
+    values = [-np.inf, np.nan, 7.0, np.nextafter(7, 8), 40.0, np.inf] * 5_000
+    features = pd.DataFrame({name: values for name in FEATURES})
+
+    tracemalloc.start()
+    forecasts = forest.predict(features)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert forecasts.tolist() == [1, 1, 7, 8, 40, 99] * 5_000
+    assert peak < depth * forecasts.nbytes
