@@ -1,7 +1,7 @@
 """The global next-day forest: splitting by time, fitting and measuring errors."""
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +14,7 @@ from shelfwave.functions.scores import mae, rmse
 from shelfwave.models.export import export_forest
 from shelfwave.models.forest import LEAF, MAX_NODES
 from shelfwave.models.growth import MIN_LEAF_ROWS, ForestSettings, grow_forest
+from shelfwave.models.histograms import NO_SPLIT, with_leaves
 from shelfwave.models.serving import ServingModel
 from shelfwave.sources.folders import materialize
 
@@ -25,6 +26,23 @@ class FittedForest:
     nodes: pd.DataFrame
     settings: ForestSettings
 
+    def cut_to(self, settings: ForestSettings) -> "FittedForest":
+        """The forest that the same rows give with fewer trees or levels.
+
+        A tree's sample follows from the seed and its number, and no split depends on those below.
+        """
+        n_trees, depth = settings.n_estimators, settings.max_depth
+        own = self.settings
+        is_alike = replace(own, n_estimators=n_trees, max_depth=depth) == settings
+        if not is_alike or n_trees > own.n_estimators or depth > own.max_depth:
+            raise ValueError(f"A forest with {settings} is not part of one with {own}")
+        nodes = self.nodes.query(f"tree_no < {n_trees} and node_no < {2 ** max(depth, 1)}")
+        if not depth:
+            nodes = nodes.assign(feature_no=NO_SPLIT, merit=0.0, threshold=0.0)
+        nodes = with_leaves(nodes, depth)
+        feature = nodes["feature"].mask(nodes["feature_no"] == NO_SPLIT, LEAF)
+        return FittedForest(nodes.assign(feature=feature), settings)
+
 
 @dataclass(frozen=True)
 class Periods:

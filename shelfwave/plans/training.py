@@ -9,7 +9,7 @@ import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 
@@ -24,6 +24,7 @@ from shelfwave.models.registry import CHAMPION, MODEL_NAME, resolve_version
 from shelfwave.models.runs import newest_run_id
 from shelfwave.models.serving import Predictor, ServingModel
 from shelfwave.models.training import (
+    FittedForest,
     ForestSettings,
     Periods,
     feature_importance,
@@ -67,7 +68,10 @@ def run_folder(warehouse: Warehouse, run_id: str) -> Folder:
 
 
 def train(
-    warehouse: Warehouse, settings: ForestSettings = ForestSettings(), periods: Periods = Periods()
+    warehouse: Warehouse,
+    settings: ForestSettings = ForestSettings(),
+    periods: Periods = Periods(),
+    fit: Callable[[DataFrame, ForestSettings], FittedForest] = fit_forest,
 ) -> TrainingRun:
     """Fit the forest on gold, measure it on the validation period and record the run."""
     run_id, start_time = uuid.uuid4().hex, dt.datetime.now(dt.UTC)
@@ -75,7 +79,7 @@ def train(
     n_train, n_valid = require_both_sides(split)
     require_servable(settings, n_train)
 
-    fitted = fit_forest(train_rows(split), settings)
+    fitted = fit(train_rows(split), settings)
     folder = run_folder(warehouse, run_id)
     nodes = save_forest(warehouse.spark, fitted, (folder / "model").path)
     write_importances(feature_importance(warehouse.spark, fitted), folder)
@@ -164,10 +168,21 @@ def tune(
 ) -> list[TrainingRun]:
     """Train ``settings`` in every combination of sizes, and promote the run with the lowest MAE.
 
-    Of equally good ones the smaller wins. Returns the runs, best first.
+    Of equally good ones the smaller wins. Returns the runs, best first. The trees and levels that
+    candidates have in common are grown once.
     """
+    largest = replace(settings, n_estimators=max(n_estimators), max_depth=max(max_depths))
+    grown = None
+
+    def fit(rows: DataFrame, candidate: ForestSettings) -> FittedForest:
+        nonlocal grown
+        if grown is None:
+            require_servable(largest, rows.count())
+            grown = fit_forest(rows, largest)
+        return grown.cut_to(candidate)
+
     runs = [
-        train(warehouse, replace(settings, n_estimators=n_trees, max_depth=depth), periods)
+        train(warehouse, replace(settings, n_estimators=n_trees, max_depth=depth), periods, fit)
         for n_trees, depth in sorted(product(n_estimators, max_depths))
     ]
     runs.sort(key=lambda run: run.metrics["mae"])

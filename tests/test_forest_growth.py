@@ -15,6 +15,7 @@ from shelfwave.models.backtest import rolling_origin_backtest
 from shelfwave.models.forest import Forest
 from shelfwave.models.histograms import Block, best_splits
 from shelfwave.models.training import ForestSettings, feature_importance, fit_forest, save_forest
+from shelfwave.plans import training
 from tests.rows import NEW_YEAR, readings, series
 
 TINY = ForestSettings(n_estimators=3, max_depth=2, n_partitions=2)
@@ -173,3 +174,26 @@ def test_a_forecast_keeps_only_the_level_that_it_is_on():
     tracemalloc.stop()
     assert forecasts.tolist() == [1, 1, 7, 8, 40, 99] * 5_000
     assert peak < depth * forecasts.nbytes
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+def test_a_cut_forest_is_the_one_fitted_at_that_size(train, fitted, depth):
+    smaller = ForestSettings(n_estimators=2, max_depth=depth, n_partitions=2)
+    expected = fit_forest(train, smaller).nodes
+    pd.testing.assert_frame_equal(fitted.cut_to(smaller).nodes, expected, check_exact=True)
+    with pytest.raises(ValueError, match="not part of"):
+        fitted.cut_to(smaller).cut_to(TINY)
+
+
+def test_tuning_grows_the_trees_that_candidates_share_once(awkward, monkeypatch):
+    depths, block_sums = [], growth._block_sums
+
+    def recording(blocks, grown, depth, settings):
+        depths.append(depth)
+        return block_sums(blocks, grown, depth, settings)
+
+    monkeypatch.setattr(growth, "_block_sums", recording)
+    runs = training.tune(awkward.warehouse_with_gold(), n_estimators=(2,), max_depths=(1, 2))
+    assert depths == [0, 1]
+    assert sorted(run.settings.max_depth for run in runs) == [1, 2]
+    assert runs[0].metrics != runs[1].metrics
