@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# Spark deals files to tasks by size. Short ones limit the rows that a task then has to sort.
+SHORT_FILES = {"compression": "zstd", "maxRecordsPerFile": 100_000}
+
 
 class Folder:
     """A folder as Hadoop's file system API sees it: local, HDFS or an object store."""
@@ -98,13 +101,13 @@ def _single_machine_scratch() -> str:
     return f"file:{Path(folder).as_posix()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute ``rows`` once into the scratch folder, where they outlive any executor.
 
     Parquet is used in place of ``checkpoint()`` because it is far smaller, lets readers skip
-    columns and tells the optimizer the true size.
+    columns and tells the optimizer the true size. ``options`` go to the Parquet writer.
     """
-    staged = StagedRows(rows, scratch_folder(rows.sparkSession))
+    staged = StagedRows(rows, scratch_folder(rows.sparkSession), **options)
     if (scope := _scope.get()) is not None:
         scope.callback(staged.discard)
     return staged.rows

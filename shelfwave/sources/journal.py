@@ -5,10 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from shelfwave.sources.folders import Folder, StagedRows
-
-# Spark deals files to tasks by size. Short ones limit the rows that a task then has to sort.
-_STAGED_FILES = {"compression": "zstd", "maxRecordsPerFile": 100_000}
+from shelfwave.sources.folders import SHORT_FILES, Folder, StagedRows
 
 
 class Journal:
@@ -25,7 +22,7 @@ class Journal:
     @contextmanager
     def writing(self, mode: str, write_id: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Stage ``rows`` for the block to write. They are kept unless the block succeeds."""
-        staged = StagedRows(rows, self._pending, f"{mode}.{write_id}", **_STAGED_FILES)
+        staged = StagedRows(rows, self._pending, f"{mode}.{write_id}", **SHORT_FILES)
         yield staged.rows
         self.mark_done(write_id)
         staged.discard()

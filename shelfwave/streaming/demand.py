@@ -24,7 +24,7 @@ from shelfwave.operators.shocks import is_shock, prior_window_shocks
 from shelfwave.operators.slicing import spread, task_rows
 from shelfwave.plans.history import history_around, note_series_starts
 from shelfwave.sources import specs
-from shelfwave.sources.folders import materialize
+from shelfwave.sources.folders import SHORT_FILES, materialize
 from shelfwave.sources.warehouse import Warehouse
 from shelfwave.streaming.batches import start_batches
 
@@ -45,7 +45,7 @@ def follow_demand(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        readings = materialize(clean(batch, by_series=True).select(*READING))
+        readings = _staged(clean(batch, by_series=True).select(*READING))
         for update in updates:
             update(warehouse, readings)
 
@@ -75,9 +75,14 @@ def update_silver(warehouse: Warehouse, readings: DataFrame) -> None:
     _add_to_silver(warehouse, _unseen(warehouse, readings))
 
 
+def _staged(readings: DataFrame) -> DataFrame:
+    """Keep ``readings`` for the updates, in files that a backlog spreads over many tasks."""
+    return materialize(readings, **SHORT_FILES)
+
+
 def _unseen(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     new = warehouse.silver.missing(readings, READING)
-    return readings if new is readings else materialize(new)
+    return readings if new is readings else _staged(new)
 
 
 def _add_to_silver(warehouse: Warehouse, new: DataFrame) -> None:

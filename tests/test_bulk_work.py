@@ -18,7 +18,7 @@ from shelfwave.operators.scoring import not_yet_scored
 from shelfwave.operators.shocks import robust_shock_scores
 from shelfwave.plans import etl, scoring
 from shelfwave.queries.catalog import QUERIES, equivalent_sql
-from shelfwave.sources.folders import materialize
+from shelfwave.sources.folders import SHORT_FILES, materialize
 from shelfwave.sources.tables import Table
 from shelfwave.streaming import demand
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -216,3 +216,22 @@ def test_the_nightly_job_writes_zstd(awkward, warehouse):
 
 def test_series_are_classed_in_bounded_tasks(check_in_small_tasks):
     check_in_small_tasks("classify_demand_patterns")
+
+
+def staged_files(warehouse, bronze) -> list[tuple]:
+    """The compression and the rows of each file in which a stream keeps its batch."""
+    found = []
+
+    def recording(_, batch):
+        for file in (pq.ParquetFile(urlparse(url).path) for url in batch.inputFiles()):
+            found.append((file.metadata.row_group(0).column(0).compression, file.read()))
+
+    demand.follow_demand(warehouse, bronze, [recording]).awaitTermination()
+    return found
+
+
+def test_a_stream_keeps_its_whole_batch_in_short_zstd_files(awkward, warehouse, monkeypatch):
+    monkeypatch.setitem(SHORT_FILES, "maxRecordsPerFile", 200)
+    files = staged_files(warehouse, awkward.stream("demand_raw"))
+    assert all(codec == "ZSTD" and len(rows) <= 200 for codec, rows in files)
+    assert sum(len(rows) for _, rows in files) == awkward.silver().count()
