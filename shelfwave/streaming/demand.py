@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwave.columns import READING, SERIES
+from shelfwave.columns import READING, SERIES, SERIES_ORDER
 from shelfwave.frames import narrowed_to
 from shelfwave.functions.dates import each_day
 from shelfwave.models.serving import ServingModel
@@ -76,8 +76,11 @@ def update_silver(warehouse: Warehouse, readings: DataFrame) -> None:
 
 
 def _staged(readings: DataFrame) -> DataFrame:
-    """Keep ``readings`` for the updates, in files that a backlog spreads over many tasks."""
-    return materialize(readings, **SHORT_FILES)
+    """Keep ``readings`` for the updates, in files that a backlog spreads over many tasks.
+
+    In the order of their series they compress better, here and in the shuffles of the updates.
+    """
+    return materialize(readings.sortWithinPartitions(*SERIES, *SERIES_ORDER), **SHORT_FILES)
 
 
 def _unseen(warehouse: Warehouse, readings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwave import frames
-from shelfwave.columns import READING, SERIES, SERIES_DAY
+from shelfwave.columns import READING, SERIES, SERIES_DAY, SERIES_ORDER
 from shelfwave.models.serving import ServingModel
 from shelfwave.models.trend import fit_trend
 from shelfwave.operators import slicing
@@ -235,3 +235,9 @@ def test_a_stream_keeps_its_whole_batch_in_short_zstd_files(awkward, warehouse,
     files = staged_files(warehouse, awkward.stream("demand_raw"))
     assert all(codec == "ZSTD" and len(rows) <= 200 for codec, rows in files)
     assert sum(len(rows) for _, rows in files) == awkward.silver().count()
+
+
+def test_a_stream_keeps_its_batch_in_the_order_of_the_series(awkward, warehouse):
+    order = [(name, "ascending") for name in [*SERIES, *SERIES_ORDER]]
+    files = staged_files(warehouse, awkward.stream("demand_raw"))
+    assert files and all(rows == rows.sort_by(order) for _, rows in files)
