@@ -16,7 +16,7 @@ from shelfwave.models.trend import fit_trend
 from shelfwave.operators import slicing
 from shelfwave.operators.scoring import not_yet_scored
 from shelfwave.operators.shocks import robust_shock_scores
-from shelfwave.plans import etl, scoring
+from shelfwave.plans import etl, incremental, scoring
 from shelfwave.queries.catalog import QUERIES, equivalent_sql
 from shelfwave.sources.folders import SHORT_FILES, materialize
 from shelfwave.sources.tables import Table
@@ -241,3 +241,27 @@ def test_a_stream_keeps_its_batch_in_the_order_of_the_series(awkward, warehouse)
     order = [(name, "ascending") for name in [*SERIES, *SERIES_ORDER]]
     files = staged_files(warehouse, awkward.stream("demand_raw"))
     assert files and all(rows == rows.sort_by(order) for _, rows in files)
+
+
+def test_a_merge_takes_fingerprints_after_its_shuffles(awkward, warehouse, writes):
+    inserted = incremental.merge_into_silver(warehouse, awkward.landed_records())
+    (columns,) = shuffled(*writes["silver"])
+    assert "row_hash" not in columns
+    assert pq.read_schema(urlparse(inserted.rows.inputFiles()[0]).path).names == READING
+    assert_same_rows(warehouse.silver.read(), inserted.rows)
+
+
+def test_stored_rows_are_screened_when_there_are_too_many_keys_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(frames, "_SCREEN_WORDS", 32)
+    passed = frames.screened_by(spark.range(10_000), spark.range(200), ["id"])
+    assert passed.where("id < 200").count() == 200
+    assert 200 < passed.count() < 2_000
+
+
+def test_a_full_screen_hides_no_missing_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(frames, "_SCREEN_WORDS", 1)
+    warehouse.silver.append(readings(spark, series(range(50))))
+    arrived = readings(spark, series(range(20)), series(range(50), "other"))
+    assert_same_rows(warehouse.silver.missing(arrived, READING), series(range(50), "other"))
