@@ -12,7 +12,6 @@ A repeated excerpt is then extended word by word, as far as any earlier document
 
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,16 @@ from pyspark.sql import functions as F
 
 from shelfwave.frames import narrowed_to
 from shelfwave.llm import spans
-from shelfwave.llm.batches import Columns, as_lists, map_texts, offsets_of, ranges, run_bounds
+from shelfwave.llm.batches import (
+    Columns,
+    as_lists,
+    map_batches,
+    map_groups,
+    map_texts,
+    offsets_of,
+    ranges,
+    run_bounds,
+)
 from shelfwave.llm.components import connected_components
 from shelfwave.llm.grouping import look_up, with_group_totals
 from shelfwave.llm.metric_join import exact_threshold, link_within_regions
@@ -32,6 +40,11 @@ from shelfwave.llm.words import ODD, Words, minimizers, scramble
 _OCCURRENCE = ["doc_id", "start"]
 _UNIT = [*spans.SPAN, "left_margin", "right_margin", "key"]
 
+# The margins of a more frequent excerpt are dealt into lanes of about this many.
+_LANE_MARGINS = 1_000
+# The margins that a task sorts, in about 30 MB.
+_TASK_MARGINS = 100_000
+
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The most selective ``(bands, rows)`` that finds a pair at the threshold with ``recall``."""
@@ -82,7 +95,7 @@ def remove_repeated_paragraphs(
     with interim_stages() as keep:
         shared = keep(_shared(_clustered_units(texts, rules)))
     with interim_stages() as keep:
-        extensions = keep(_repeated_parts(_open_margins(shared), texts, rules))
+        extensions = keep(_repeated_parts(_open_margins(shared), texts))
     removals = shared.where("is_repeat").select(*spans.SPAN).union(extensions)
     return spans.cut_out(texts, removals).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", "removed"
@@ -107,16 +120,19 @@ def _clustered_units(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
 
 
 def _shared(units: DataFrame) -> DataFrame:
-    """The spans whose key is in several documents. Outside the first, each ``is_repeat``."""
+    """The spans whose key is in several documents. Outside the first, each ``is_repeat``.
+
+    ``copies`` is the number of spans with that key.
+    """
     shared = with_group_totals(
         units,
         ["key"],
-        {"first_doc": F.min("doc_id"), "last_doc": F.max("doc_id")},
+        {"first_doc": F.min("doc_id"), "last_doc": F.max("doc_id"), "copies": F.count("*")},
         _OCCURRENCE,
         having=F.col("first_doc") != F.col("last_doc"),
     )
     is_repeat = F.col("doc_id") != F.col("first_doc")
-    return shared.select(*units.columns, is_repeat.alias("is_repeat"))
+    return shared.select(*units.columns, "copies", is_repeat.alias("is_repeat"))
 
 
 def _open_margins(shared: DataFrame) -> DataFrame:
@@ -131,6 +147,7 @@ def _open_margins(shared: DataFrame) -> DataFrame:
             end.alias("end"),
             F.lit(side == "left").alias("is_left"),
             F.xxhash64("key", F.lit(side)).alias("key"),
+            F.ceil(F.col("copies") / _LANE_MARGINS).alias("n_lanes"),
         )
 
     left = margin("left", F.col("start") - F.col("left_margin"), F.col("start"))
@@ -158,37 +175,46 @@ def _open_sides(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_parts(margins: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
+def _repeated_parts(margins: DataFrame, texts: DataFrame) -> DataFrame:
     """Spans that cover each margin as far as an earlier document's with the same key agrees.
 
-    Margins are compared whole, then in pieces, then by the word. A piece is split further only in
-    the first document that has it, and only if another document goes on differently from there.
+    Each margin is read once and compared with those of its key and lane. That settles it if the
+    key has no other lane, or if all of it is repeated.
     """
-    reach = max(rules.passage_words - rules.excerpt_words, 1)
-    schema = f"{spans.SPAN_SCHEMA}, is_left boolean, key long, outer_key long"
-    is_repeat = F.col("doc_id") != F.col("first_doc")
-    found = []
-    for step in sorted({reach, isqrt(reach), 1}, reverse=True):
-        wanted = narrowed_to(texts, margins.select("doc_id").distinct(), ["doc_id"])
-        split = partial(_split_outwards, step=step)
-        pieces = stage(map_texts(spans.with_bytes(margins, wanted), split, schema))
-        pieces = stage(
-            with_group_totals(pieces, ["outer_key"], {"first_doc": F.min("doc_id")}, _OCCURRENCE)
-        )
-        found.append(pieces.where(is_repeat).select(*spans.SPAN))
-        if step > 1:
-            margins = stage(_shared(pieces.where(~is_repeat).select(*spans.SPAN, "is_left", "key")))
-    return reduce(DataFrame.union, found)
-
-
-def _split_outwards(batch: pa.RecordBatch, step: int) -> Columns:
-    """Cut margins into touching pieces of ``step`` words, counted from the excerpt.
-
-    ``key`` stands for everything from the excerpt up to a piece, and ``outer_key`` includes it.
+    wanted = narrowed_to(texts, margins.select("doc_id").distinct(), ["doc_id"])
+    lane = F.xxhash64("key", F.pmod(F.xxhash64(*_OCCURRENCE), F.col("n_lanes")))
+    laned = spans.with_bytes(margins, wanted).withColumn("lane", lane)
+    schema = f"{spans.SPAN_SCHEMA}, origin int, prefixes array<long>, edges array<int>"
+    compared = stage(map_groups(laned, "lane", _compare_in_lanes, schema))
+
+    pieces = _across_lanes(compared.where(F.col("origin").isNotNull()).drop("start", "end"))
+    found = [
+        compared.where(F.col("origin").isNull()),
+        pieces.where(F.col("key").isNull()),
+        _shared(pieces.where(F.col("key").isNotNull())).where("is_repeat"),
+    ]
+    return reduce(DataFrame.union, (part.select(*spans.SPAN) for part in found))
+
+
+def _across_lanes(unsettled: DataFrame) -> DataFrame:
+    """Sort margins by their words, so that those which begin alike meet in any number of tasks."""
+    order = [F.col("prefixes")[0], "prefixes", *_OCCURRENCE]
+    n_tasks = unsettled.count() // _TASK_MARGINS + 1
+    in_order = unsettled.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    compare = partial(map, _compare_in_order)
+    return stage(map_batches(in_order, compare, f"{spans.SPAN_SCHEMA}, key long"))
+
+
+def _compare_in_lanes(batch: pa.RecordBatch) -> Columns:
+    """The repeated span of each settled margin, and the words of each other one.
+
+    Those are counted outwards from the ``origin``, where the margin touches its excerpt.
+    ``prefixes`` stand for everything up to and including a word, and ``edges`` are where that ends.
     """
     words = Words(pc.ascii_lower(batch["text"].view(pa.string())))
-    is_left, start, end, key = (
-        batch[name].to_numpy(zero_copy_only=False) for name in ("is_left", "start", "end", "key")
+    doc_id, is_left, start, end, key, n_lanes = (
+        batch[name].to_numpy(zero_copy_only=False)
+        for name in ("doc_id", "is_left", "start", "end", "key", "n_lanes")
     )
     row, word = words.windows(1)
     distance = word - words.bounds[row]
@@ -196,20 +222,59 @@ def _split_outwards(batch: pa.RecordBatch, step: int) -> Columns:
     placed = scramble(words.hashes[outwards] + distance.astype(np.uint64) * ODD)
     sums = np.insert(np.cumsum(placed), 0, 0)
     base = scramble(key.view(np.uint64)) - sums[words.bounds[:-1]]
+    prefixes = (base[row] + sums[1:]).view(np.int64)
+    edges = np.where(is_left[row], words.starts[outwards], words.ends[outwards])
+    edges += (start - words.texts.bounds[:-1])[row]
+
+    n_repeated = np.bincount(row[_in_earlier_document(prefixes, doc_id[row])], minlength=len(batch))
+    origin = np.where(is_left, end, start)
+    reached = np.where(n_repeated > 0, edges[words.bounds[:-1] + n_repeated - 1], origin)
+    settled = (n_lanes == 1) | (n_repeated == words.counts)
+    kept = np.flatnonzero(~settled | (n_repeated > 0))
+    n_listed, listed = np.where(settled, 0, words.counts)[kept], ~settled[row]
+    return {
+        **_spans_between(batch, kept, origin[kept], reached[kept]),
+        "origin": pa.array(origin[kept], mask=settled[kept]),
+        "prefixes": as_lists(prefixes[listed], n_listed),
+        "edges": as_lists(edges[listed], n_listed),
+    }
+
+
+def _compare_in_order(batch: pa.RecordBatch) -> Columns:
+    """The span of each sorted margin that is repeated within the batch, with a null ``key``.
+
+    Other batches can share only the prefixes of the first and the last margin. The first document
+    to have such a prefix here reports its span too, with the prefix as ``key``.
+    """
+    prefixes, edges = (batch[name].flatten().to_numpy() for name in ("prefixes", "edges"))
+    counts = batch["prefixes"].value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(batch)), counts)
+    is_repeat = _in_earlier_document(prefixes, batch["doc_id"].to_numpy()[row])
+    goes_on = np.append(is_repeat[1:] & (row[1:] == row[:-1]), False)
+    at_border = np.isin(prefixes, np.append(prefixes[: counts[0]], prefixes[-counts[-1] :]))
+    kept = np.flatnonzero(np.where(is_repeat, ~goes_on, at_border))
+    return {
+        **_spans_between(batch, row[kept], batch["origin"].to_numpy()[row[kept]], edges[kept]),
+        "key": pa.array(prefixes[kept], mask=is_repeat[kept]),
+    }
+
+
+def _in_earlier_document(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each key also occurs with a smaller id."""
+    coded = pa.array(keys).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    first_doc = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, codes, doc_ids)
+    return first_doc[codes] < doc_ids
+
 
-    near = np.flatnonzero(distance % step == 0)
-    row = row[near]
-    far = np.minimum(near + step, words.bounds[row + 1])
-    last = outwards[far - 1]
-    outer = np.where(is_left[row], words.starts[last], words.ends[last])
-    outer += start[row] - words.texts.bounds[row]
-    inner = np.where(distance[near] == 0, np.where(is_left, end, start)[row], np.roll(outer, 1))
+def _spans_between(
+    batch: pa.RecordBatch, row: np.ndarray, inner: np.ndarray, outer: np.ndarray
+) -> Columns:
     return {
-        **{name: batch[name].take(row) for name in (*spans.DOCUMENT, "is_left")},
+        **{name: batch[name].take(row) for name in spans.DOCUMENT},
         "start": np.minimum(inner, outer),
         "end": np.maximum(inner, outer),
-        "key": (base[row] + sums[near]).view(np.int64),
-        "outer_key": (base[row] + sums[far]).view(np.int64),
     }
 
 

@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from shelfwave.llm import paragraph_dedup, staging
 from shelfwave.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs, tune_bands
 from tests.llm.corpora import (
     documents,
@@ -82,6 +84,51 @@ def test_a_repeat_is_cut_as_far_as_any_earlier_document_has_it(spark):
     assert list(map(words_of, found[1:])) == list(map(words_of, expected[1:]))
 
 
+@pytest.fixture
+def short_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("lane_margins", [3, 1000])
+def test_branching_repeats_equal_brute_force(spark, monkeypatch, short_batches, lane_margins):
+    """The texts part ways at any distance from a passage, across lanes, tasks and batches."""
+    monkeypatch.setattr(paragraph_dedup, "_LANE_MARGINS", lane_margins)
+    monkeypatch.setattr(paragraph_dedup, "_TASK_MARGINS", 100)
+    draw, passage = random.Random(0), words_of(prose("branching", 50))
+    texts, expected, seen = [], [], set()
+    for n in range(120):
+        left, right = ([f"{side}{i}-{draw.random() < 0.2}" for i in range(12)] for side in "lr")
+        words = [*words_of(prose(("own", n), 40)), f"a{n}", *left, *passage, *right[: n % 13]]
+        words = words[::-1] if n % 2 else words
+        runs = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {i + j for i, run in enumerate(runs) if run in seen for j in range(50)}
+        seen.update(runs)
+        texts.append(wrapped(" ".join(words), 2 + n % 5, " \t"))
+        expected.append([word for i, word in enumerate(words) if i not in gone])
+    assert list(map(words_of, remaining(spark, texts))) == expected
+
+
+@pytest.mark.parametrize("n_texts", [40, 2500])
+def test_extending_a_repeat_takes_no_row_per_word(spark, monkeypatch, n_texts):
+    """No step holds more rows than the first, which lists the paragraphs and excerpts."""
+    sizes, materialize = [], staging.materialize
+
+    def counted(rows):
+        staged = materialize(rows)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(staging, "materialize", counted)
+    around = [(f"{prose(n, 30)} a{n}", f"z{n} {prose(-n - 1, 30)}") for n in range(n_texts)]
+    texts = [f"{before} {prose('common', 55)} {after}" for before, after in around]
+    assert remaining(spark, texts) == [texts[0], *map("  ".join, around[1:])]
+    assert max(sizes) == sizes[0]
+
+
 def test_short_copies_go_whole_and_a_lone_stock_line_stays(spark):
     stock = prose("stock", 8)
     originals = [
