register_and_score_custom_model: drop scans that add nothing

Symptom: Adopting a model and scoring twice read 121.3 million rows for a history of 6.9 million.
Evidence: Gold was scanned eight times and the new predictions five times. Scoring searched gold for dates done by a version that had logged nothing, read it for kinds of dates that did not occur, and looked up the rows of a run that had appended none; validation rows were read again only to count them.
Fix: Skip those scans when the log, the calendar of scored dates or the row count shows that they are empty, and count the validation rows in the pass that measures the errors.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3124 -> 2836 s, shuffle 1.24 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 14.56 -> 7.08 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 15400 -> 14613 s, shuffle 6.75 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 88.93 -> 43.08 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3474 -> 2956 s, shuffle 1.27 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 15.10 -> 7.33 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwave.columns import FEATURES, NODE, READING, TARGET
@@ -126,7 +126,12 @@ def feature_importance(spark: SparkSession, model: FittedForest) -> DataFrame:
     return spark.createDataFrame(table, "feature string, importance double, importance_rank int")
 
 
-def forecast_errors(valid: DataFrame, model: ServingModel) -> dict[str, float | None]:
-    """A model's ``mae`` and ``rmse`` on the validation rows, to 4 places; None without any."""
+def forecast_errors(
+    valid: DataFrame, model: ServingModel, *others: Column
+) -> dict[str, float | None]:
+    """A model's ``mae`` and ``rmse`` on the validation rows, to 4 places; None without any.
+
+    ``others`` are further named aggregates to take in the same pass.
+    """
     errors = (F.round(error("y_hat", TARGET), 4).alias(error.__name__) for error in (mae, rmse))
-    return model.with_forecast(valid).agg(*errors).first().asDict()
+    return model.with_forecast(valid).agg(*errors, *others).first().asDict()

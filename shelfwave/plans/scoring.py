@@ -74,6 +74,8 @@ def score(
         rows = materialize(rows.select(*predictions.spec.columns, *show))
     n_rows = predictions.append_once(rows) if only_new else predictions.append(rows, in_bulk=True)
     stored = predictions.read().where(F.col("scored_at") == scored_at)
+    if not n_rows:
+        stored = stored.limit(0)
     return ScoringRun(model, scored_at, n_rows, rows if show else stored)
 
 

@@ -99,9 +99,10 @@ def record_custom_model(
     """
     run_id, start_time = uuid.uuid4().hex, dt.datetime.now(dt.UTC)
     valid = validation_rows(train_valid_split(warehouse.gold.read(), periods))
-    metrics = forecast_errors(valid, ServingModel(predictor))
+    metrics = forecast_errors(valid, ServingModel(predictor), F.count("*").alias("n_valid"))
+    n_valid = metrics.pop("n_valid")
     run_folder(warehouse, run_id).write_bytes(CUSTOM_MODEL_FILE, cloudpickle.dumps(predictor))
-    run = TrainingRun(run_id, start_time, type(predictor).__name__, None, 0, valid.count(), metrics)
+    run = TrainingRun(run_id, start_time, type(predictor).__name__, None, 0, n_valid, metrics)
     return _record(warehouse, run)
 
 
