@@ -6,12 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwave.columns import PREDICTION
 from shelfwave.models.serving import ServingModel
 from shelfwave.models.training import Periods, train_valid_split, validation_rows
-from shelfwave.operators.scoring import not_yet_scored
-from shelfwave.plans import training
+from shelfwave.operators.scoring import not_yet_scored, score_gold
+from shelfwave.plans import scoring, training
 from shelfwave.queries import forecasts
 from shelfwave.sources import specs
+from shelfwave.sources.folders import materialize
 from tests.compare import assert_same_rows
 from tests.rows import NEW_YEAR, readings, series
 
@@ -50,10 +52,12 @@ def test_gold_is_read_only_for_the_kinds_of_dates_that_are_left(
     assert_same_rows(pending, a[n_done_a:] + b[n_done_b:])
 
 
+@pytest.mark.parametrize("short_log", [False, True])
 @pytest.mark.parametrize("odd", [(None, "S1", "I1", 1.0), (NEW_YEAR, None, "I1", 1.0)])
-def test_rows_with_a_null_key_are_never_done(spark, odd):
+def test_rows_with_a_null_key_are_never_done(spark, odd, short_log):
     rows = [*series([1, 2]), odd] * 2
-    assert_same_rows(not_yet_scored(readings(spark, rows), log_of(spark, rows), MODEL), [odd] * 2)
+    pending = not_yet_scored(readings(spark, rows), log_of(spark, rows), MODEL, short_log)
+    assert_same_rows(pending, [odd] * 2)
 
 
 @pytest.mark.parametrize("version", ["other", None])
@@ -63,8 +67,42 @@ def test_the_log_of_another_version_leaves_every_row_to_score(spark, version):
     assert_same_rows(not_yet_scored(readings(spark, rows), log, MODEL), rows)
 
 
-def test_empty_gold_leaves_nothing_to_score(spark):
-    assert not_yet_scored(readings(spark), log_of(spark, series([1])), MODEL).isEmpty()
+@pytest.mark.parametrize("short_log", [False, True])
+def test_empty_gold_leaves_nothing_to_score(spark, short_log):
+    assert not_yet_scored(readings(spark), log_of(spark, series([1])), MODEL, short_log).isEmpty()
+
+
+def test_a_short_log_skips_just_the_logged_series_days(spark):
+    def of(item: str, values: list) -> list:
+        return series(values, item, first_day=dt.date(2014, 1, 30))
+
+    gold = readings(spark, of("A", [1, 2, 3]), of("B", [4, 5, 6]), of("B", [8, 7]))
+    log = log_of(spark, of("A", [0, 0]) * 2, of("B", [0]), of("C", [0, 0]))
+    expected = of("A", [None, None, 3]) + of("B", [None, 5, 6]) + of("B", [None, 7])
+    assert_same_rows(not_yet_scored(gold, log, MODEL, short_log=True), expected)
+
+
+def test_gold_is_searched_for_finished_dates_only_when_the_log_is_long(
+    awkward, monkeypatch, n_scans
+):
+    warehouse, searches = awkward.warehouse_with_gold(), []
+    expected = materialize(score_gold(warehouse.gold.read(), MODEL).select(*PREDICTION))
+    first_day = expected.agg(F.min("date")).first()[0]
+    warehouse.predictions.append(expected.where(F.col("date") == first_day).coalesce(1))
+
+    def recording(rows):
+        searches.append(n_scans(rows, specs.GOLD))
+        return materialize(rows)
+
+    monkeypatch.setattr("shelfwave.operators.scoring.materialize", recording)
+    scoring.score(warehouse, MODEL, only_new=True)
+    assert scoring.score(warehouse, MODEL, only_new=True).n_rows == 0
+    assert searches == [0, 1]
+    assert_same_rows(warehouse.predictions.read().select(*PREDICTION), expected)
+
+
+def test_a_linked_table_has_no_size_of_its_own(awkward):
+    assert awkward.warehouse(reading=[specs.BRONZE]).bronze.n_bytes() == 0
 
 
 def test_a_run_that_appended_nothing_is_not_searched_for(spark, awkward_dir, n_scans):
