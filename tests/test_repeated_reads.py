@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shelfwave.columns import PREDICTION
 from shelfwave.models.serving import ServingModel
 from shelfwave.models.training import Periods, train_valid_split, validation_rows
+from shelfwave.operators import cleaning, slicing
 from shelfwave.operators.scoring import not_yet_scored, score_gold
-from shelfwave.plans import scoring, training
-from shelfwave.queries import forecasts
+from shelfwave.plans import etl, scoring, training
+from shelfwave.queries import forecasts, updates
 from shelfwave.sources import specs
 from shelfwave.sources.folders import materialize
-from tests.compare import assert_same_rows
+from tests.awkward_data import awkward_tables, write_folder
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.rows import NEW_YEAR, readings, series
 
 MODEL = ServingModel(forecasts.WeightedSum())
@@ -123,3 +125,43 @@ def test_validation_rows_are_counted_with_their_errors(awkward, monkeypatch):
     no_validation = Periods(valid_end=Periods().train_end)
     run = training.record_custom_model(warehouse, MODEL.predictor, no_validation)
     assert (run.n_valid, run.metrics) == (0, {"mae": None, "rmse": None})
+
+
+@pytest.mark.parametrize("slice_rows", [200_000, 100], ids=["ordinary", "oversized"])
+def test_a_silver_rebuild_scans_bronze_once_for_sizes(
+    awkward, monkeypatch, set_slice_rows, slice_rows
+):
+    warehouse, estimates = awkward.warehouse(reading=[specs.BRONZE]), []
+
+    def recording(*arguments):
+        estimates.append(slicing.estimate_sizes(*arguments))
+        return estimates[-1]
+
+    set_slice_rows(slice_rows)
+    monkeypatch.setattr(cleaning, "estimate_sizes", recording)
+    etl.rebuild_silver(warehouse)
+    assert [bool(oversized) for _, oversized in estimates] == [slice_rows == 100]
+    assert_same_rows(warehouse.silver.read(), awkward.silver())
+
+
+def test_one_scan_for_sizes_gives_no_fewer_tasks_than_two(awkward, monkeypatch):
+    monkeypatch.setattr(slicing, "_DEFAULT_TASK_ROWS", 500)
+    after_one, after_two = (
+        cleaning.clean(awkward.bronze(), by_series=True, for_windows=for_windows)
+        for for_windows in (False, True)
+    )
+    assert after_one.rdd.getNumPartitions() >= after_two.rdd.getNumPartitions() > 4
+
+
+def test_a_backfill_looks_up_origins_only_in_the_months_of_the_sheet(spark, awkward_dir, capsys):
+    history = updates.backfill_from_wide(spark, awkward_dir)
+    history.explain("formatted")
+    assert re.search(r"PartitionFilters: \[partition_month", capsys.readouterr().out)
+    assert_same_table(history, run_sql(updates.BACKFILL_FROM_WIDE_SQL, awkward_dir))
+
+
+@pytest.mark.parametrize("emptied", ["demand_wide", "demand_raw"])
+def test_a_backfill_copes_with_an_empty_source(spark, tmp_path, emptied):
+    folder = write_folder(tmp_path, awkward_tables() | {emptied: []})
+    expected = run_sql(updates.BACKFILL_FROM_WIDE_SQL, folder)
+    assert_same_table(updates.backfill_from_wide(spark, folder), expected)
